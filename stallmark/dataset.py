@@ -5,19 +5,22 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stallmark.operators.skew import reusable
+from stallmark.functions.times import utc_literal
+from stallmark.operators.sizes import reusable
 from stallmark.plans import gold, silver
-from stallmark.schemas import SELLER_MONTH, SERVING_ROWS, STAGE_LINES
+from stallmark.schemas import ARCHIVE_TABLES
 from stallmark.serving.summary import current_summary
-from stallmark.sources.feeds import Feeds, read_archive
+from stallmark.sources.feeds import Feeds, from_archive
 
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads `feed_<name>.parquet`, `serving_rows.parquet` and `stage_lines.parquet` from one folder.
 
-    Each table is opened on first use, so the folder needs to hold only those that a query reads.
+    Each may be a file or a folder of files. It is opened on first use, so the folder needs to hold only the
+    tables that a query reads.
     """
 
     spark: SparkSession
@@ -28,12 +31,25 @@ class Dataset:
         """The same data with only the feed rows that arrived before a moment."""
         return replace(self, cutoff=moment)
 
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ARCHIVE_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def table_stream(self, name: str, **options) -> DataFrame:
+        """A table's files as they appear. Options such as `maxBytesPerTrigger` go to the file source."""
+        # The braces make the path a pattern, without which the source would refuse a single file.
+        pattern = f"{self.folder}/{{{name}.parquet}}"
+        return self.spark.readStream.schema(ARCHIVE_TABLES[name]).options(**options).parquet(pattern)
 
     def feed(self, name: str) -> DataFrame:
         """One feed in bronze form."""
-        return read_archive(self.spark, self.path(f"feed_{name}"), name, before=self.cutoff)
+        return self._until_cutoff(from_archive(self.table(f"feed_{name}")))
+
+    def feed_stream(self, name: str, **options) -> DataFrame:
+        """One feed as a stream in bronze form."""
+        return self._until_cutoff(from_archive(self.table_stream(f"feed_{name}", **options)))
+
+    def _until_cutoff(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("_ingested_at") < utc_literal(self.cutoff)) if self.cutoff else rows
 
     @cached_property
     def feeds(self) -> Feeds:
@@ -76,23 +92,21 @@ class Dataset:
 
     @cached_property
     def scorecard(self) -> DataFrame:
-        return gold.scorecard(self.scored_orders, self.lines, self.reviews, self.sellers)
+        return gold.scorecard(self.scored_orders, self.sellers, self.lines, self.reviews)
 
     @cached_property
-    def lateness(self) -> DataFrame:
-        """The scorecard's order counts and states, for which lines and reviews are not needed."""
-        states = silver.seller_directory(self.sellers).drop("listed_at")
-        return gold.monthly_lateness(self.orders).join(states, "seller_id", "left")
+    def revenues(self) -> DataFrame:
+        """The scorecard without its scores, for which reviews are not read."""
+        return gold.scorecard(self.scored_orders, self.sellers, self.lines).drop("avg_review_score")
 
     @cached_property
-    def service_levels(self) -> DataFrame:
-        """The scorecard's order counts and scores, for which lines and sellers are not needed."""
-        scores = gold.monthly_scores(self.reviews, self.scored_orders)
-        return gold.monthly_lateness(self.scored_orders).join(scores, SELLER_MONTH, "left")
+    def lateness(self) -> DataFrame:
+        """The scorecard's order counts and states, for which neither lines nor reviews are read."""
+        return gold.scorecard(self.orders, self.sellers).drop("revenue", "avg_review_score")
 
     @cached_property
     def serving_rows(self) -> DataFrame:
-        return self.spark.read.schema(SERVING_ROWS).parquet(self.path("serving_rows"))
+        return self.table("serving_rows")
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -101,4 +115,4 @@ class Dataset:
 
     @cached_property
     def stage_lines(self) -> DataFrame:
-        return self.spark.read.schema(STAGE_LINES).parquet(self.path("stage_lines"))
+        return self.table("stage_lines")

@@ -10,37 +10,27 @@ SUBUNITS = 1e7
 SKETCH_BITS = 14
 
 
-def _exact_sums(amount: str, times: Column | int, unit: int) -> tuple[Column, Column]:
-    value = F.col(amount)
-    scaled = value * unit
-    whole = F.rint(scaled)
-    fraction = F.when(whole / unit == value, 0.0).otherwise(F.rint((scaled - whole) * SUBUNITS))
-    return F.sum(whole * times), F.sum(fraction * times)
-
-
-def _rounded(whole: Column, fraction: Column, unit: int) -> Column:
-    return F.round(whole + fraction / SUBUNITS) / unit
-
-
-def money_sum(amount: str, times: Column | int = 1, places: int = 2) -> Column:
-    """Sum `times * amount`, skipping nulls, and round the total once, half up. Null without values.
+def money_parts(amount: str, times: Column | int = 1, places: int = 2) -> tuple[Column, Column]:
+    """`times * amount` as whole cents and whole fractions of a cent, which can be summed exactly.
 
     A plain sum of doubles depends on row order and can land on the wrong side of half a cent; decimal
-    arithmetic is several times slower. Whole numbers, however, add exactly in a double up to 2^53. So each
-    amount is split into whole cents and whole ten-millionths of a cent, and the two are summed apart. The
-    total is exact up to 90 trillion, and beyond that loses only digits that its own type cannot hold.
+    arithmetic is several times slower. Whole numbers, however, add exactly in a double up to 2^53, so sums
+    of these parts are exact up to 90 trillion.
     """
-    return _rounded(*_exact_sums(amount, times, 10**places), 10**places)
+    value, unit = F.col(amount), 10**places
+    whole = F.rint(value * unit)
+    fraction = F.when(whole / unit == value, 0.0).otherwise(F.rint((value * unit - whole) * SUBUNITS))
+    return whole * times, fraction * times
 
 
-def money_subtotal(amount: str, times: Column | int = 1) -> Column:
-    """A `money_sum` that is not rounded yet, for `sum_of_subtotals` to finish."""
-    whole, fraction = _exact_sums(amount, times, 100)
-    return F.struct(whole.alias("whole"), fraction.alias("fraction"))
+def money_total(whole: Column, fraction: Column, places: int = 2) -> Column:
+    """The amount that summed `money_parts` stand for, rounded half up."""
+    return F.round(whole + fraction / SUBUNITS) / 10**places
 
 
-def sum_of_subtotals(subtotal: str) -> Column:
-    return _rounded(F.sum(f"{subtotal}.whole"), F.sum(f"{subtotal}.fraction"), 100)
+def money_sum(amount: str, times: Column | int = 1, places: int = 2) -> Column:
+    """Sum `times * amount` exactly, skipping nulls, and round the total once. Null without values."""
+    return money_total(*map(F.sum, money_parts(amount, times, places)), places)
 
 
 def line_revenue() -> Column:

@@ -4,6 +4,7 @@ Spark's casts alone accept too much: `NaN` and `12f` are doubles to them, and `2
 parser therefore checks the shape first, which also spares the cast an exception for every bad value.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from stallmark.functions.times import to_utc
 # Accepted shapes. Quantifiers are possessive, so matching is linear in the length of the text.
 INTEGER = r"[+-]?\d++"
 NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+SURELY_FINITE = r"[+-]?\d{1,300}+(?:\.\d*+)?"
 DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 TIME = r"[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?"
 OFFSET = r"[+-]\d\d(?::?\d\d)?"
@@ -35,17 +37,24 @@ def _looks_like(text: Column, shape: str) -> Column:
     return text.rlike(rf"\A\s*+{shape}\s*+\z")
 
 
+def parse_integer(text: Column, data_type: IntegralType) -> Column:
+    """Optionally signed digits that fit the type. Most values are one digit, which needs no pattern."""
+    one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(one_digit | _looks_like(text, INTEGER), text.try_cast(data_type))
+
+
 def parse_double(text: Column) -> Column:
     """A finite number with optional sign, point and exponent."""
     value = text.try_cast("double")
-    # Infinity times zero is NaN, which `nanvl` turns into null.
-    return F.when(_looks_like(text, NUMBER), F.nanvl(value + value * 0, F.lit(None)))
+    finite = _looks_like(text, SURELY_FINITE) | _looks_like(text, NUMBER) & (F.abs(value) < math.inf)
+    return F.when(finite, value)
 
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """A number that fits the type after rounding half up."""
     size = F.abs(parse_double(text))
-    return F.when(size >= NEGLIGIBLE, text).when(size < NEGLIGIBLE, "0").try_cast(data_type)
+    castable = _looks_like(text, SURELY_FINITE) | (size >= NEGLIGIBLE)
+    return F.when(castable, text).when(size < NEGLIGIBLE, "0").try_cast(data_type)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -62,7 +71,7 @@ def parse(text: Column, data_type: DataType) -> Column:
         case StringType():
             return text
         case IntegralType():
-            return F.when(_looks_like(text, INTEGER), text.try_cast(data_type))
+            return parse_integer(text, data_type)
         case DateType():
             return F.when(_looks_like(text, DATE), text.try_cast(data_type))
         case DoubleType():

@@ -16,9 +16,8 @@ from stallmark.functions.text import padded_id
 from stallmark.generator.draws import inject_duplicates, inject_value, standard_normal, uniform_int
 from stallmark.operators.rows import stack
 from stallmark.plans.silver import LEGACY_SELLERS
-from stallmark.schemas import text_schema
 from stallmark.session import concurrently
-from stallmark.sources.csv_files import read_typed_csv, write_csv
+from stallmark.sources.csv_files import write_csv
 
 # The calendar of a block: its orders fall in equal shares on 150 of the 181 days from the first.
 BLOCK = 6000
@@ -155,10 +154,16 @@ class SyntheticMarketplace:
         return stack(self._census(feed, f"{folder}/{feed}", rows.columns) for feed, rows in feeds.items())
 
     def _census(self, feed: str, folder: str, columns: list[str]) -> DataFrame:
+        """No generated value needs quotes, so whole lines are compared and nothing is parsed."""
+
         def rows_with(column: str, value: str) -> Column:
-            return F.sum(F.when(F.col(column) == value, F.col("count"))) if column in columns else F.lit(0)
+            if column not in columns:
+                return F.lit(0)
+            field = F.split_part("value", F.lit(","), F.lit(columns.index(column) + 1))
+            return F.sum(F.when(field == value, F.col("count")))
 
-        distinct_rows = read_typed_csv(self.spark, folder, text_schema(columns)).groupBy(*columns).count()
+        records = self.spark.read.text(folder).where(F.col("value") != ",".join(columns))
+        distinct_rows = records.groupBy("value").count()
         totals = distinct_rows.select(
             F.lit(feed).alias("feed"),
             F.sum("count").alias("row_count"),

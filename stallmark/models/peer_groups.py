@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallmark.functions.measures import ratio_of_sums
 from stallmark.operators.components import connected_components
 from stallmark.operators.joins import lookup
-from stallmark.operators.skew import reusable
+from stallmark.operators.sizes import reusable
 from stallmark.reports.lateness import order_counts
 from stallmark.sources.scratch import materialize
 

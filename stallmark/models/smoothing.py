@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.operators.skew import reusable
+from stallmark.operators.sizes import reusable
 from stallmark.reports.lateness import order_counts
 
 # Bounds on the share of all variance that lies between sellers: a prior worth 1 to 999 orders.

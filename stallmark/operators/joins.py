@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from stallmark.functions.times import time_slice
 from stallmark.operators.rows import stack
+from stallmark.operators.sizes import fits_broadcast, shuffle_partitions
 from stallmark.operators.skew import has_key_among, hot_keys
 
+# One tile of a many-to-many join pairs about this many rows of each side.
+TILE_ROWS = 1000
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
-    if not nulls_match:
-        return left.join(right, keys, how)
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on equal keys, where null equals null. For tables with few rows per key."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
@@ -31,64 +34,83 @@ def lookup(
 
     `how` is inner, left, left_semi or left_anti; the last two also accept repeated dimension keys.
 
-    Facts with a hot key are not shuffled at all. They meet a broadcast of just those keys' dimension rows,
-    of which there are at most `MAX_HOT_KEYS`. The rest take an ordinary join, which Spark broadcasts or
-    shuffles by size. Unlike a salt, this also spreads rows that are exact copies of each other.
+    A dimension that Spark will broadcast anyway needs no more thought. Otherwise the facts with a hot key
+    stay where they are and meet a broadcast of just those keys' dimension rows, of which `hot_keys` bounds
+    the number, while the rest are shuffled. Unlike a salt, this also spreads rows that are exact copies.
 
     Hot keys are found by sampling the facts, unless the caller knows them and passes them as `hot`: a loop
     that samples once, say, or `()` for facts that are unique by key.
     """
     keys = list(keys)
+    join = null_safe_join if nulls_match else DataFrame.join
+    if hot is None and fits_broadcast(dimension):
+        return join(facts, dimension, keys, how)
+    if how in ("left_semi", "left_anti"):
+        dimension = dimension.select(keys).distinct()
     hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
-        return _join(facts, dimension, keys, how, nulls_match)
+        return join(facts, dimension, keys, how)
     if facts.select(keys).dtypes != dimension.select(keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides of a lookup")
     is_hot = has_key_among(keys, hot)
-    few = F.broadcast(dimension.where(is_hot).dropDuplicates(keys))
-    in_place = _join(facts.where(is_hot), few, keys, how, nulls_match)
-    return in_place.unionByName(_join(facts.where(~is_hot), dimension, keys, how, nulls_match))
+    in_place = join(facts.where(is_hot), F.broadcast(dimension.where(is_hot)), keys, how)
+    return in_place.unionByName(join(facts.where(~is_hot), dimension, keys, how))
 
 
-def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], salts: int = 256) -> DataFrame:
-    """An inner join where both sides may repeat a key. `many` holds no two equal rows.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which both sides may repeat a key, but neither holds two equal rows.
 
-    The rows of a hot key are dealt over `salts` tasks by their hash, and only that key's partners are copied
-    to each. The hash, unlike a random salt, sends a row to the same task when a lost stage is run again.
+    A few thousand rows on each side make millions of matches. The matches of the busiest keys are therefore
+    cut into a grid of tiles: a left row picks one row of the grid, and a right row one column. They pick by
+    their hash, so that a lost stage sends them the same way again. Any other key is a single tile.
     """
-    hot = hot_keys(many, keys)
-    if not hot:
-        return many.join(few, list(keys))
-    pieces = F.when(has_key_among(keys, hot), salts).otherwise(1)
-    dealt = many.withColumn("_salt", F.pmod(F.xxhash64(*many.columns), pieces))
-    copied = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+    tasks = shuffle_partitions(left)
+    axes = {"_row": left, "_column": right}
+    marked = stack(rows.select(*keys, F.lit(True).alias(axis)) for axis, rows in axes.items())
+    lengths = [F.least(F.ceil(F.count(axis) / tile_rows), F.lit(tasks)).alias(axis) for axis in axes]
+    tiles = F.col("_row") * F.col("_column")
+    grids = marked.groupBy(*keys).agg(*lengths).where(tiles > 1).orderBy(tiles.desc(), *keys).limit(2 * tasks)
 
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = axes[own]
+        sized = rows.join(F.broadcast(grids), list(keys), "left").fillna(1, list(axes))
+        picked = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = picked.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        # With the number given, Spark does not merge tasks whose input is small but whose output is not.
+        return copied.repartition(tasks, *keys, *axes)
 
-def replace_rows(stored: DataFrame, outdated: DataFrame, keys: Sequence[str], fresh: DataFrame) -> DataFrame:
-    """Drop the stored rows whose key occurs in `outdated`, null counting as a value, and add `fresh`.
+    return dealt("_row", "_column").join(dealt("_column", "_row"), [*keys, *axes]).drop(*axes)
 
-    For tables with few rows per key.
-    """
-    rest = lookup(stored, outdated.select(*keys), keys, "left_anti", nulls_match=True, hot=())
-    return rest.unionByName(fresh)
+
+def replace_rows(stored: DataFrame, outdated: DataFrame, keys: Sequence[str], fresh: DataFrame) -> DataFrame:
+    """Drop the stored rows whose key occurs in `outdated`, null counting as a value, and add `fresh`."""
+    return null_safe_join(stored, outdated.select(*keys), keys, "left_anti").unionByName(fresh)
 
 
 def asof_join(
-    events: DataFrame, history: DataFrame, key: str, at: str, value: str, slice_seconds: int = 3600
+    events: DataFrame,
+    history: DataFrame,
+    key: str,
+    at: str,
+    value: str,
+    *,
+    hot: Sequence[int] | None = None,
+    slice_seconds: int = 3600,
 ) -> DataFrame:
     """Give each event the `value` of its key's latest history row at or before the event's time.
 
     `history` has one row per key and time. Events and history are interleaved and the value is carried
-    forward, so no event is paired with more than one history row. That happens per key and time slice; a
-    pass over one row per slice tells each slice what it starts with. A busy key thus spreads over tasks.
+    forward, so no event is paired with more than one history row. A key that is hot on either side is cut
+    into time slices, and a pass over one row per slice tells each slice what it starts with.
     """
-    period = time_slice(at, slice_seconds)
     changes = history.where(F.isnotnull(key)).select(key, at, F.struct(at, value).alias("_held"))
-    timeline = stack([events.withColumn("_event", F.lit(True)), changes]).withColumn("_slice", period)
+    timeline = stack([events.withColumn("_event", F.lit(True)), changes])
+    hot = hot_keys(timeline, [key]) if hot is None else hot
+    is_hot = has_key_among([key], hot)
+    timeline = timeline.withColumn("_slice", F.when(is_hot, time_slice(at, slice_seconds)))
 
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    closings = timeline.groupBy(key, "_slice").agg(F.max("_held").alias("_held"))
+    closings = timeline.where(is_hot).groupBy(key, "_slice").agg(F.max("_held").alias("_held"))
     openings = closings.withColumn("_held", F.max("_held").over(earlier_slices)).dropna(subset="_held")
 
     in_slice = Window.partitionBy(key, "_slice").orderBy(F.asc_nulls_first(at), F.asc_nulls_first("_event"))

@@ -1,9 +1,7 @@
 """Finding the keys that are too frequent for one task.
 
-Two session settings tune this. They choose between plans and never change a result:
-
-* `spark.stallmark.smallInputBytes`: an input of at most this size is not worth sampling or storing.
-* `spark.stallmark.hotKeyRows`: a key with about this many rows, or more, is hot.
+The session setting `spark.stallmark.hotKeyRows` is the number of rows below which no key is worth special
+treatment. It chooses between plans and never changes a result.
 """
 
 from collections.abc import Sequence
@@ -11,43 +9,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.sources.scratch import materialize
-
-SMALL_INPUT_BYTES = 16 << 20
-HOT_KEY_ROWS = 500_000
-
-# A key at the threshold shows up this often in the sample.
-EXPECTED_SIGHTINGS = 50
-
-# Any key beyond the most frequent ones holds under 0.01% of the rows, and takes the ordinary exact path.
-MAX_HOT_KEYS = 10_000
-
-
-def _setting(rows: DataFrame, name: str, default: int) -> int:
-    return int(rows.sparkSession.conf.get(f"spark.stallmark.{name}", str(default)))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the plan reads is small, going by file sizes. Runs no job."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
-    size = sum(int(str(scans.apply(i).computeStats().sizeInBytes())) for i in range(scans.size()))
-    return size <= _setting(rows, "smallInputBytes", SMALL_INPUT_BYTES)
+from stallmark.operators.sizes import shuffle_partitions
 
+HOT_KEY_ROWS = 25_000
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for several readers: store them, unless computing them again is cheaper than a write."""
-    return rows if is_small(rows) else materialize(rows)
+# A key with just that many rows shows up this often in the sample.
+EXPECTED_SIGHTINGS = 25
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, from a sample of the key columns. A null key can be hot too."""
-    if is_small(rows):
-        return []
-    threshold = _setting(rows, "hotKeyRows", HOT_KEY_ROWS)
-    fraction = min(1.0, EXPECTED_SIGHTINGS / threshold)
-    seen = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
-    frequent = seen.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    return [row[0] for row in frequent.take(MAX_HOT_KEYS)]
+    """Hashes of the keys that would each fill half an average shuffle partition. Null can be hot too.
+
+    So there are at most two per partition, however large the input. They are estimated from a sample of the
+    key columns; a key that is misjudged costs time, but no rows.
+    """
+    least_rows = int(rows.sparkSession.conf.get("spark.stallmark.hotKeyRows", str(HOT_KEY_ROWS)))
+    fraction = min(1.0, EXPECTED_SIGHTINGS / least_rows)
+    most_keys = 2 * shuffle_partitions(rows)
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    frequent = sample.rollup("hash").count().where(F.col("count") >= least_rows * fraction)
+    counts = dict(frequent.orderBy(F.desc("count")).take(most_keys + 1))
+    sampled = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count * most_keys >= sampled]
 
 
 def has_key_among(keys: Sequence[str], hashes: Sequence[int]) -> Column:

@@ -1,33 +1,49 @@
 """Bronze: the raw feeds exactly as they came, so that any later figure can be traced to a file."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallmark.functions.text import row_hash
 from stallmark.operators.rows import stack
-from stallmark.schemas import FEED_COLUMNS, PROVENANCE
+from stallmark.schemas import FEED_COLUMNS, ORIGIN, PROVENANCE
 from stallmark.session import concurrently
 from stallmark.sources.catalog import Namespace, Table
 from stallmark.sources.feeds import Feeds, read_csv_feed
 
+log = logging.getLogger(__name__)
+
 
 def bronze_table(namespace: Namespace, feed: str) -> Table:
     return namespace.table(f"bronze_{feed}")
 
 
+def with_row_hash(rows: DataFrame) -> DataFrame:
+    """Add the fingerprint of each row's source values. It is costly, so only landing computes it."""
+    return rows.withColumn("_row_hash", row_hash(name for name in rows.columns if name not in PROVENANCE))
+
+
+def store_bronze(namespace: Namespace, feeds: Feeds) -> dict[str, int]:
+    """Overwrite one bronze table per feed, and return the rows landed per feed."""
+
+    def store(feed: str, rows: DataFrame) -> tuple[str, int]:
+        table = bronze_table(namespace, feed)
+        count = table.overwrite(with_row_hash(rows)).count()
+        log.info("landed %d rows in %s", count, table.name)
+        return feed, count
+
+    return dict(concurrently(namespace.spark, [partial(store, *named) for named in feeds.named().items()]))
+
+
 def land_feeds(
     folder: str, namespace: Namespace, ingested_at: str | datetime | None = None, multiline: bool = True
 ) -> dict[str, int]:
-    """Overwrite one bronze table per feed from `<folder>/<feed>`, and return the rows landed per feed."""
-
-    def land(feed: str) -> int:
-        rows = read_csv_feed(namespace.spark, f"{folder}/{feed}", ingested_at, multiline)
-        return bronze_table(namespace, feed).overwrite(rows).count()
-
-    counts = concurrently(namespace.spark, [partial(land, feed) for feed in FEED_COLUMNS])
-    return dict(zip(FEED_COLUMNS, counts))
+    """Land the CSV files in `<folder>/<feed>` as the bronze tables, and return the rows landed per feed."""
+    reads = [partial(read_csv_feed, namespace.spark, folder, feed, ingested_at, multiline) for feed in FEED_COLUMNS]
+    return store_bronze(namespace, Feeds(*concurrently(namespace.spark, reads)))
 
 
 def read_bronze(namespace: Namespace) -> Feeds:
@@ -44,6 +60,6 @@ def read_bronze(namespace: Namespace) -> Feeds:
 def landing_register(namespace: Namespace) -> DataFrame:
     """The id and provenance of every landed row, for finding the file that a record came in."""
     return stack(
-        rows.select(F.lit(feed).alias("feed"), rows[0].alias("record_id"), "_row_hash", *PROVENANCE[:2])
+        rows.select(F.lit(feed).alias("feed"), rows[0].alias("record_id"), "_row_hash", *ORIGIN)
         for feed, rows in read_bronze(namespace).named().items()
     )

@@ -72,13 +72,17 @@ def store_reports(namespace: Namespace) -> None:
 
 
 def run_scorecard(
-    folder: str, namespace: Namespace, stop_after: str = STEPS[-1], legacy_sellers: int = LEGACY_SELLERS
+    folder: str,
+    namespace: Namespace,
+    stop_after: str = STEPS[-1],
+    legacy_sellers: int = LEGACY_SELLERS,
+    multiline: bool = True,
 ) -> list[str]:
     """Take the feeds in `<folder>/<feed>` through every step up to `stop_after`. Returns the steps that ran."""
     wanted = STEPS[: STEPS.index(stop_after) + 1]
     run = _current_run(namespace, f"{_fingerprint(namespace, folder)}, {legacy_sellers} legacy sellers")
     steps: dict[str, Callable[[], object]] = {
-        "bronze": lambda: land_feeds(folder, namespace),
+        "bronze": lambda: land_feeds(folder, namespace, multiline=multiline),
         "silver": lambda: build_silver(namespace, legacy_sellers),
         "gold": lambda: build_gold(namespace),
         "export": lambda: stage_snapshot(namespace, namespace.table(GOLD).read(), run.name),

@@ -1,27 +1,54 @@
 """Gold: the scorecard, with one row for each seller and month that has an order.
 
-Orders and reviews count for the order's seller, revenue for the line's own. Each fact is reduced to the
-seller-month before the three meet, so lines and reviews cannot multiply each other. As the joined sides are
-unique by key, Spark drops those that a report does not use, along with their scans.
+Every order, line and review becomes an *entry*: a few amounts to add to one seller-month. Orders and reviews
+count for the order's seller, revenue for the line's own. One aggregation sums all entries, so lines and
+reviews never meet and cannot multiply each other, and a big seller is reduced before the shuffle. An entry
+with the opposite sign takes one back, which is how the scorecard is kept current without a rebuild.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.functions.measures import line_revenue
+from stallmark.functions.measures import money_parts, money_total
 from stallmark.operators.joins import lookup
+from stallmark.operators.rows import stack
 from stallmark.plans.silver import read_silver, seller_directory, with_month
 from stallmark.schemas import EXPORT_COLUMNS, SELLER_MONTH
 from stallmark.sources.catalog import Namespace
 
 GOLD = "gold_seller_month"
 
+# The amounts of an entry. Each sum has a count beside it, which tells "no values" from a sum of zero.
+AMOUNTS = ["order_rows", "orders", "flags", "late_orders", "prices", "cents", "subcents", "scores", "points"]
+
+
+def _entries(rows: DataFrame, sign: Column | int, **amounts: Column) -> DataFrame:
+    signed = [(amounts[name] * sign if name in amounts else F.lit(0)).alias(name) for name in AMOUNTS]
+    return rows.select(*SELLER_MONTH, *signed)
+
+
+def _counted(value: Column | str) -> Column:
+    return F.isnotnull(value).cast("int")
+
+
+def order_entries(orders: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """The entries of clean orders. One without a seller or month counts in a group of its own."""
+    late = F.col("late").cast("int")
+    counts = {"order_rows": F.lit(1), "orders": _counted("order_id"), "flags": _counted(late)}
+    return _entries(with_month(orders), sign, **counts, late_orders=late)
+
 
-def monthly_lateness(orders: DataFrame) -> DataFrame:
-    """Orders, late orders and their ratio. Where no flag is known, the last two are null and not zero."""
-    count, late = F.count("order_id"), F.sum(F.col("late").cast("long"))
-    groups = with_month(orders).groupBy(*SELLER_MONTH)
-    return groups.agg(count.alias("orders"), late.alias("late_orders"), F.try_divide(late, count).alias("late_rate"))
+def line_entries(lines: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """The entries of `dated_lines`."""
+    cents, subcents = money_parts("unit_price", F.col("quantity"))
+    return _entries(lines, sign, prices=_counted(cents), cents=cents, subcents=subcents)
+
+
+def review_entries(reviews: DataFrame, sign: Column | int = 1) -> DataFrame:
+    """The entries of `placed_reviews`."""
+    return _entries(reviews, sign, scores=_counted("review_score"), points=F.col("review_score").cast("long"))
 
 
 def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -30,36 +57,60 @@ def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(lines, months, ["order_id"])
 
 
-def monthly_revenue(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Revenue of each seller's own lines; null if none of them has a price."""
-    return dated_lines(lines, orders).groupBy(*SELLER_MONTH).agg(line_revenue().alias("revenue"))
+def placed_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """The reviews whose order has a seller and a purchase time, with that seller and month."""
+    places = with_month(orders).select("order_id", *SELLER_MONTH).dropna(subset=SELLER_MONTH)
+    return lookup(reviews, places, ["order_id"])
+
+
+def sum_entries(entries: Iterable[DataFrame]) -> DataFrame:
+    """One entry per seller-month that stands for all the given ones."""
+    return stack(entries).groupBy(*SELLER_MONTH).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
 
 
-def monthly_scores(reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """The mean of all readable scores given to a seller-month's orders."""
-    placed = lookup(reviews, with_month(orders).select("order_id", *SELLER_MONTH), ["order_id"])
-    return placed.groupBy(*SELLER_MONTH).agg(F.avg("review_score").alias("avg_review_score"))
+def measures(entries: Iterable[DataFrame]) -> DataFrame:
+    """The five measures of each seller-month that has an order. One without any values is null, not zero."""
+    late = F.when(F.col("flags") > 0, F.col("late_orders"))
+    revenue = F.when(F.col("prices") > 0, money_total(F.col("cents"), F.col("subcents")))
+    totals = sum_entries(entries).where("order_rows > 0")
+    return totals.select(
+        *SELLER_MONTH,
+        "orders",
+        revenue.alias("revenue"),
+        late.alias("late_orders"),
+        F.try_divide(late, "orders").alias("late_rate"),
+        F.try_divide("points", "scores").alias("avg_review_score"),
+    )
+
 
+def monthly_measures(orders: DataFrame, lines: DataFrame | None = None, reviews: DataFrame | None = None) -> DataFrame:
+    """The measures of clean orders, typed lines and reviews. A report leaves out the inputs it does not need."""
+    entries = [order_entries(orders)]
+    if lines is not None:
+        entries.append(line_entries(dated_lines(lines, orders)))
+    if reviews is not None:
+        entries.append(review_entries(placed_reviews(reviews, orders)))
+    return measures(entries)
 
-def assemble(lateness: DataFrame, revenue: DataFrame, scores: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Put the monthly measures side by side with the seller's state. An unlisted seller has no revenue."""
-    measures = lateness.join(scores, SELLER_MONTH, "left").join(revenue, SELLER_MONTH, "left")
-    rows = measures.join(seller_directory(sellers), "seller_id", "left")
+
+def with_seller_state(monthly: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Turn measures into scorecard rows. An unlisted seller has no revenue, as its lines are in quarantine."""
+    rows = monthly.join(seller_directory(sellers), "seller_id", "left")
     return rows.withColumn("revenue", F.when(F.isnotnull("listed_at"), F.col("revenue"))).select(*EXPORT_COLUMNS)
 
 
-def scorecard(orders: DataFrame, lines: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The scorecard of clean orders, typed lines and reviews, and the seller master.
+def scorecard(
+    orders: DataFrame, sellers: DataFrame, lines: DataFrame | None = None, reviews: DataFrame | None = None
+) -> DataFrame:
+    """The scorecard of clean orders, the seller master, typed lines and reviews.
 
     `lines` may still hold orphans. They are dropped per seller-month, which saves shuffling every line by
     seller when the scorecard is computed straight from the feeds.
     """
-    return assemble(
-        monthly_lateness(orders), monthly_revenue(lines, orders), monthly_scores(reviews, orders), sellers
-    )
+    return with_seller_state(monthly_measures(orders, lines, reviews), sellers)
 
 
 def build_gold(namespace: Namespace) -> DataFrame:
     """Overwrite the namespace's scorecard from its silver tables."""
     silver = read_silver(namespace)
-    return namespace.table(GOLD).overwrite(scorecard(silver.orders, silver.items, silver.reviews, silver.sellers))
+    return namespace.table(GOLD).overwrite(scorecard(silver.orders, silver.sellers, silver.items, silver.reviews))

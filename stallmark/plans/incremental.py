@@ -1,8 +1,11 @@
 """Bringing stored silver tables and the scorecard up to date with one increment of the feeds.
 
-The increment is merged into silver first, where every row remembers its batch. The seller-months that it
-affects are then read off silver and recomputed. Each step can be repeated, so an interrupted increment is
-finished by applying it again.
+1. The increment is merged into silver, where every row remembers its batch.
+2. What that adds to or takes from each seller-month is stored in a ledger, under the same batch.
+3. The affected scorecard rows are recomputed from the ledger.
+
+One more order of a huge seller thus costs one entry, not a new pass over that seller's month. Each step can
+be repeated, so an interrupted increment is finished by applying it again.
 """
 
 import re
@@ -10,21 +13,33 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.operators.joins import lookup, replace_rows
-from stallmark.operators.rows import stack
-from stallmark.plans.gold import GOLD, assemble, monthly_lateness, monthly_revenue, monthly_scores, scorecard
-from stallmark.plans.order_store import upsert_orders
+from stallmark.operators.joins import lookup, null_safe_join, replace_rows
+from stallmark.plans import gold
+from stallmark.plans.order_store import order_table, upsert_orders
 from stallmark.plans.quarantine import LineStore
-from stallmark.plans.silver import Silver, clean_reviews, read_silver, seller_directory, type_lines
-from stallmark.schemas import GOLD_SCHEMA, SELLER_MONTH
+from stallmark.plans.silver import clean_reviews, seller_directory, type_lines
+from stallmark.schemas import FEED_COLUMNS, GOLD_SCHEMA, ORIGIN, SELLER_MONTH, TEXT, struct_of
 from stallmark.session import concurrently
-from stallmark.sources.catalog import BATCH, Namespace, Table, in_partitions, partition_values
+from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
 from stallmark.sources.feeds import Feeds
 from stallmark.sources.scratch import Scratch
 
 
+def seller_table(namespace: Namespace) -> Table:
+    return namespace.table("silver_sellers", BATCH).ensure(struct_of(**FEED_COLUMNS["sellers"], **ORIGIN, _batch=TEXT))
+
+
+def review_table(namespace: Namespace) -> Table:
+    return namespace.table("silver_reviews", BATCH).ensure(struct_of(**FEED_COLUMNS["order_reviews"], _batch=TEXT))
+
+
+def ledger_table(namespace: Namespace) -> Table:
+    """The net entry of each increment for each seller-month that it changed."""
+    return namespace.table("gold_ledger", BATCH)
+
+
 def scorecard_table(namespace: Namespace) -> Table:
-    return namespace.table(GOLD, "month")
+    return namespace.table(gold.GOLD, "month").ensure(GOLD_SCHEMA)
 
 
 def read_scorecard(namespace: Namespace) -> DataFrame:
@@ -45,23 +60,43 @@ def apply_increment(namespace: Namespace, increment: Feeds, batch: str) -> bool:
     if previous not in ("", batch) and not (done / previous).exists():
         raise RuntimeError(f"increment {previous!r} was interrupted; apply it again before {batch!r}")
     started.write_text(batch)
-    _merge_into_silver(namespace, increment, batch)
-    _refresh_scorecard(scorecard_table(namespace).ensure(GOLD_SCHEMA), read_silver(namespace), batch)
+    apply = _update if done.children() else _build
+    apply(namespace, increment, batch)
     (done / batch).write_text("")
     return True
 
 
+def _build(namespace: Namespace, increment: Feeds, batch: str) -> None:
+    _merge_into_silver(namespace, increment, batch)
+    orders, ledger = order_table(namespace).read(), ledger_table(namespace)
+    ledger.add_batch(gold.sum_entries([gold.order_entries(orders), *_new_facts(namespace, orders, batch)]), batch)
+    rows = gold.with_seller_state(gold.measures([ledger.read()]), seller_table(namespace).read())
+    scorecard_table(namespace).overwrite_partitions(rows)
+
+
+def _update(namespace: Namespace, increment: Feeds, batch: str) -> None:
+    _merge_into_silver(namespace, increment, batch)
+    orders = order_table(namespace).read()
+    with Scratch(namespace.spark) as scratch:
+        in_batch = orders.where(F.col(BATCH) == batch)
+        changed = scratch.store(in_batch.select("order_id", *SELLER_MONTH, "late", "_replaced"))
+        entries = [*_new_facts(namespace, orders, batch), *_order_changes(namespace, changed, batch)]
+        is_change = " OR ".join(f"{amount} != 0" for amount in gold.AMOUNTS)
+        ledger_table(namespace).add_batch(gold.sum_entries(entries).where(is_change), batch)
+        _recompute(namespace, scratch.store(_affected_keys(namespace, batch)))
+
+
 def _merge_into_silver(namespace: Namespace, increment: Feeds, batch: str) -> None:
     def sellers_and_lines() -> None:
-        master, lines = namespace.table("silver_sellers", BATCH), LineStore.of(namespace)
-        waiting = lines.rejects.has_partitions()
+        master, lines = seller_table(namespace), LineStore.of(namespace)
+        waiting = lines.rejects.recover().has_partitions()
         master.add_batch(increment.sellers, batch)
         lines.route(type_lines(increment.order_items), master.read(), batch)
         if waiting:
-            lines.release(master.read())
+            lines.release(master.read([batch]))
 
     def reviews() -> None:
-        namespace.table("silver_reviews", BATCH).add_batch(clean_reviews(increment.order_reviews), batch)
+        review_table(namespace).add_batch(clean_reviews(increment.order_reviews), batch)
 
     def orders() -> None:
         upsert_orders(namespace, increment.orders, batch)
@@ -69,47 +104,55 @@ def _merge_into_silver(namespace: Namespace, increment: Feeds, batch: str) -> No
     concurrently(namespace.spark, [orders, sellers_and_lines, reviews])
 
 
-def affected_seller_months(silver: Silver, stored: DataFrame, batch: str) -> DataFrame:
-    """The keys of the `stored` scorecard, present or not, whose row the batch can have changed."""
-    in_batch = F.col(BATCH) == batch
-    orders = silver.orders.select("order_id", *SELLER_MONTH)
-    lines = silver.items.select("order_id", "seller_id", BATCH)
+def _new_facts(namespace: Namespace, orders: DataFrame, batch: str) -> list[DataFrame]:
+    """The entries of the batch's own lines and reviews, as far as their orders are known."""
+    lines, reviews = LineStore.of(namespace).lines([batch]), review_table(namespace).read([batch])
+    return [
+        gold.line_entries(gold.dated_lines(lines, orders)),
+        gold.review_entries(gold.placed_reviews(reviews, orders)),
+    ]
+
+
+def _order_changes(namespace: Namespace, changed: DataFrame, batch: str) -> list[DataFrame]:
+    """Entries that move the changed orders, with their earlier lines and reviews, from where they counted.
+
+    A new order counted nowhere, so for it they only bring in the lines and reviews that were waiting.
+    """
+    is_earlier, sign = F.col(BATCH) != batch, F.col("sign")
+    redated = changed.where("NOT (month <=> _replaced.month)").drop("seller_id")
+    lines = lookup(LineStore.of(namespace).lines().where(is_earlier), redated, ["order_id"]).selectExpr(
+        "seller_id", "quantity", "unit_price", "stack(2, 1, month, -1, _replaced.month) AS (sign, month)"
+    )
+    moved = changed.where("NOT (month <=> _replaced.month AND seller_id <=> _replaced.seller_id)")
+    reviews = lookup(review_table(namespace).read().where(is_earlier), moved, ["order_id"]).selectExpr(
+        "review_score",
+        "stack(2, 1, seller_id, month, -1, _replaced.seller_id, _replaced.month) AS (sign, seller_id, month)",
+    )
+    return [
+        gold.order_entries(changed),
+        gold.order_entries(changed.where("_replaced IS NOT NULL").select("order_id", "_replaced.*"), sign=-1),
+        gold.line_entries(lines.dropna(subset="month"), sign),
+        gold.review_entries(reviews.dropna(subset=SELLER_MONTH), sign),
+    ]
+
+
+def _affected_keys(namespace: Namespace, batch: str) -> DataFrame:
+    """The seller-months with an entry in the batch, and all those of sellers that it lists or moves."""
+
+    def states(listings: DataFrame) -> DataFrame:
+        return seller_directory(listings).drop("listed_at")
+
+    master = seller_table(namespace)
+    mentioned = lookup(master.read(), master.read([batch]).select("seller_id"), ["seller_id"], "left_semi")
+    relisted = states(mentioned).subtract(states(mentioned.where(F.col(BATCH) != batch)))
+    of_relisted = scorecard_table(namespace).recover().read().join(relisted, "seller_id", "left_semi")
+    return ledger_table(namespace).read([batch]).select(SELLER_MONTH).union(of_relisted.select(SELLER_MONTH))
+
 
-    changed = silver.orders.where(in_batch)
-    vacated = changed.where("_replaced IS NOT NULL").select("_replaced.*")
-    redated = changed.where("NOT (month <=> _replaced.month)").select(
-        "order_id", F.array_compact(F.array("month", "_replaced.month")).alias("months")
+def _recompute(namespace: Namespace, keys: DataFrame) -> None:
+    """Replace the scorecard rows of just these keys. One that is left without orders disappears."""
+    entries = null_safe_join(ledger_table(namespace).read(), keys, SELLER_MONTH, "left_semi")
+    rows = gold.with_seller_state(gold.measures([entries]), seller_table(namespace).read())
+    scorecard_table(namespace).rewrite(
+        partition_values(keys, "month"), lambda stored: replace_rows(stored, keys, SELLER_MONTH, rows)
     )
-    carried_along = lookup(lines, redated, ["order_id"]).withColumn("month", F.explode("months"))
-    new_lines = lookup(lines.where(in_batch), orders.drop("seller_id"), ["order_id"])
-    new_reviews = lookup(silver.reviews.where(in_batch), orders, ["order_id"])
-
-    def states(sellers: DataFrame) -> DataFrame:
-        return seller_directory(sellers).drop("listed_at")
-
-    relisted = states(silver.sellers).subtract(states(silver.sellers.where(~in_batch)))
-    of_relisted = stored.join(relisted, "seller_id", "left_semi")
-
-    causes = [changed, vacated, carried_along, new_lines, new_reviews, of_relisted]
-    return stack(cause.select(*SELLER_MONTH) for cause in causes).distinct()
-
-
-def _recompute(silver: Silver, keys: DataFrame, months: list) -> DataFrame:
-    """The scorecard rows of just these keys. Orders of other months are not read."""
-    orders = silver.orders.where(in_partitions("month", months))
-    own_orders = lookup(orders, keys, SELLER_MONTH, "left_semi", nulls_match=True)
-    own_lines = lookup(silver.items, keys.select("seller_id"), ["seller_id"], "left_semi")
-    revenue, scores = monthly_revenue(own_lines, orders), monthly_scores(silver.reviews, own_orders)
-    return assemble(monthly_lateness(own_orders), revenue, scores, silver.sellers)
-
-
-def _refresh_scorecard(gold: Table, silver: Silver, batch: str) -> None:
-    if not gold.has_partitions():
-        gold.overwrite_partitions(scorecard(silver.orders, silver.items, silver.reviews, silver.sellers))
-        return
-    with Scratch(gold.spark) as scratch:
-        keys = scratch.store(affected_seller_months(silver, gold.read(), batch))
-        months = partition_values(keys, "month")
-        gold.rewrite(
-            months, lambda stored: replace_rows(stored, keys, SELLER_MONTH, _recompute(silver, keys, months))
-        )

@@ -1,51 +1,58 @@
 """The clean orders table, kept current as versions come in batches: repeated, late or out of order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from stallmark.operators.joins import lookup, replace_rows
-from stallmark.plans.silver import latest_versions, type_orders, version_key, with_month
-from stallmark.schemas import SELLER_MONTH
+from stallmark.functions.times import newest_first
+from stallmark.operators.joins import null_safe_join, replace_rows
+from stallmark.plans.silver import VERSION_TIES, latest_versions, type_orders, with_month
+from stallmark.schemas import DATE, FEED_COLUMNS, ORIGIN, TEXT, struct_of, text_schema
 from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
 from stallmark.sources.scratch import Scratch
 
-# Kept with each order: its raw sort key, the batch that last changed it, and where it was filed before.
-BOOKKEEPING = ["_version", BATCH, "_replaced"]
+CLEAN_COLUMNS = {**FEED_COLUMNS["orders"], "late": BooleanType(), **ORIGIN}
+
+# Kept with each order: the text of the columns that cleaning alters, since raw text breaks ties between
+# versions; the batch that last changed the order; and how the scorecard counted it until then.
+RAW = text_schema(["order_purchase_ts", "estimated_delivery_at", "delivered_at", "seller_id"])
+REPLACED = struct_of(seller_id=TEXT, month=DATE, late=BooleanType())
+STORED = struct_of(**CLEAN_COLUMNS, _raw=RAW, _batch=TEXT, _replaced=REPLACED, month=DATE)
 
 
 def order_table(namespace: Namespace) -> Table:
-    return namespace.table("silver_orders", "month")
+    return namespace.table("silver_orders", "month").ensure(STORED)
 
 
 def read_orders(namespace: Namespace) -> DataFrame:
     """The stored orders with the columns of `clean_orders`."""
-    return order_table(namespace).read().drop("month", *BOOKKEEPING)
+    return order_table(namespace).read().select(*CLEAN_COLUMNS)
+
+
+def _version() -> Column:
+    """`version_order` as one value of a stored order. The least wins."""
+    texts = [F.col(f"_raw.{name}" if name in RAW.names else name) for name in VERSION_TIES]
+    return F.struct(newest_first("_ingested_at"), *(part for text in texts for part in (text.isNull(), text)))
 
 
 def upsert_orders(namespace: Namespace, versions: DataFrame, batch: str) -> None:
     """Merge bronze order rows into the table. Neither batch order nor replays alter the outcome.
 
-    A version is compared with the stored one by its raw text, since parsing loses what breaks ties. Only the
-    purchase months that gain or lose a row are rewritten, so re-sent rows cost no write.
+    Only the purchase months that gain or lose a row are rewritten, so a stale version costs no write.
     """
-    keyed = latest_versions(versions).withColumns({"_version": version_key(), BATCH: F.lit(batch)})
-    incoming = with_month(type_orders(keyed))
-    as_new = incoming.withColumn("_replaced", F.lit(None).cast("struct<seller_id:string,month:date>"))
-    table = order_table(namespace).ensure(as_new.schema)
+    table = order_table(namespace).recover()
+    latest = latest_versions(versions).withColumns({"_raw": F.struct(*RAW.names), BATCH: F.lit(batch)})
+    incoming = with_month(type_orders(latest))
     if not table.has_partitions():
-        table.overwrite_partitions(as_new)
+        table.overwrite_partitions(incoming.withColumn("_replaced", F.lit(None).cast(REPLACED)))
         return
 
+    # Narrowing the table first lets Spark broadcast the ids of a small batch instead of shuffling all orders.
+    rivals = null_safe_join(table.read(), versions.select("order_id").distinct(), ["order_id"], "left_semi")
+    held = rivals.select("order_id", _version().alias("_held"), F.struct(*REPLACED.names).alias("_replaced"))
+    compared = null_safe_join(incoming, held, ["order_id"], "left")
     with Scratch(namespace.spark) as scratch:
-        incoming = scratch.store(incoming)
-        held = table.read().select(
-            "order_id", F.col("_version").alias("_held"), F.struct(*SELLER_MONTH).alias("_replaced")
-        )
-        # Narrowing the table first lets Spark broadcast a small batch instead of shuffling all orders.
-        rivals = lookup(held, incoming.select("order_id"), ["order_id"], "left_semi", nulls_match=True, hot=())
-        compared = lookup(incoming, rivals, ["order_id"], "left", nulls_match=True, hot=())
-        winners = scratch.store(compared.where("_held IS NULL OR _version < _held").drop("_held"))
-        touched = winners.selectExpr("explode(array(month, if(_replaced IS NULL, month, _replaced.month))) AS month")
-        table.rewrite(
-            partition_values(touched, "month"), lambda stored: replace_rows(stored, winners, ["order_id"], winners)
-        )
+        winners = scratch.store(compared.where(F.isnull("_held") | (_version() < F.col("_held"))).select(STORED.names))
+        replacing = winners.where("_replaced IS NOT NULL")
+        months = partition_values(winners.select("month").union(replacing.select("_replaced.month")), "month")
+        table.rewrite(months, lambda stored: replace_rows(stored, replacing, ["order_id"], winners))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from stallmark.operators.joins import lookup
 from stallmark.plans.silver import ORPHAN_REASON, of_listed_sellers, orphans, with_listing_time
+from stallmark.schemas import FEED_COLUMNS, ORIGIN, TEXT, struct_of
 from stallmark.session import concurrently
-from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
+from stallmark.sources.catalog import BATCH, Namespace, Table
 
+LINE_COLUMNS = {**FEED_COLUMNS["order_items"], **ORIGIN}
 RELEASED_SUFFIX = "+released"
 
 
@@ -22,29 +24,34 @@ class LineStore:
 
     @classmethod
     def of(cls, namespace: Namespace) -> "LineStore":
-        return cls(namespace.table("silver_items", BATCH), namespace.table("silver_rejects", BATCH))
+        return cls(
+            namespace.table("silver_items", BATCH).ensure(struct_of(**LINE_COLUMNS, _batch=TEXT)),
+            namespace.table("silver_rejects", BATCH).ensure(struct_of(**LINE_COLUMNS, reason=TEXT, _batch=TEXT)),
+        )
 
-    def add(self, kept: DataFrame, rejected: DataFrame, batch: str) -> None:
-        """Store a batch that is already divided. Repeating the call doubles nothing."""
-        writes = [lambda: self.items.add_batch(kept, batch), lambda: self.rejects.add_batch(rejected, batch)]
-        concurrently(self.items.spark, writes)
+    def lines(self, batches: list[str] | None = None) -> DataFrame:
+        """The lines of both tables: all, or those that were stored under the given batches."""
+        return self.items.read(batches).unionByName(self.rejects.read(batches).drop("reason"))
 
     def route(self, lines: DataFrame, sellers: DataFrame, batch: str) -> None:
-        """Store a batch of typed lines, checking each against the seller master."""
-        self.add(of_listed_sellers(lines, sellers), orphans(lines, sellers), batch)
+        """Store a batch of typed lines, checking each against the seller master. A repeat doubles nothing."""
+        self._add(of_listed_sellers(lines, sellers), orphans(lines, sellers), batch)
 
     def route_as_on_arrival(self, lines: DataFrame, sellers: DataFrame, batch: str) -> None:
         """Backfill old lines, checking each against the master as it stood when the line came."""
         checked = with_listing_time(lines, sellers).withColumn("known", F.expr("listed_at <= _ingested_at"))
-        rejected = checked.where("known IS NOT TRUE").select(*lines.columns, F.lit(ORPHAN_REASON).alias("reason"))
-        self.add(checked.where("known").select(lines.columns), rejected, batch)
+        rejected = checked.where("known IS NOT TRUE").withColumn("reason", F.lit(ORPHAN_REASON))
+        self._add(checked.where("known"), rejected, batch)
+
+    def _add(self, kept: DataFrame, rejected: DataFrame, batch: str) -> None:
+        writes = [lambda: self.items.add_batch(kept, batch), lambda: self.rejects.add_batch(rejected, batch)]
+        concurrently(self.items.spark, writes)
 
     def review(self, sellers: DataFrame) -> DataFrame:
         """Each quarantined line with the `status` and `released_at` that `release` would give it."""
-        waiting = self.rejects.read().drop("reason")
         status = F.when(F.isnull("listed_at"), "held").otherwise("released").alias("status")
-        listed = with_listing_time(waiting, sellers)
-        return listed.select(*waiting.columns, status, F.col("listed_at").alias("released_at"))
+        listed = with_listing_time(self.rejects.read(), sellers)
+        return listed.select(*LINE_COLUMNS, status, F.col("listed_at").alias("released_at"))
 
     def release(self, sellers: DataFrame) -> int:
         """Move the lines of sellers who are listed now out of the quarantine, and return their number.
@@ -53,16 +60,13 @@ class LineStore:
         came in, and replaces what that holds of the same sellers. So a stop between the two steps loses
         nothing, and the next call doubles nothing.
         """
-        freed = of_listed_sellers(self.rejects.read().drop("reason"), sellers)
-        batches = partition_values(freed, BATCH)
-        if not batches:
-            return 0
-        count = freed.count()
+        freed = of_listed_sellers(self.rejects.recover().read().drop("reason"), sellers)
+        lines_per_batch = dict(freed.groupBy(BATCH).count().collect())
         moved = freed.withColumn(BATCH, F.concat(BATCH, F.lit(RELEASED_SUFFIX)))
         groups = moved.select(BATCH, "seller_id").distinct()
         self.items.rewrite(
-            [batch + RELEASED_SUFFIX for batch in batches],
+            [batch + RELEASED_SUFFIX for batch in lines_per_batch],
             lambda stored: lookup(stored, groups, groups.columns, "left_anti").unionByName(moved),
         )
-        self.rejects.rewrite(batches, lambda stored: orphans(stored.drop("reason"), sellers))
-        return count
+        self.rejects.rewrite(list(lines_per_batch), lambda stored: orphans(stored.drop("reason"), sellers))
+        return sum(lines_per_batch.values())

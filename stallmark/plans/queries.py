@@ -9,24 +9,24 @@ from stallmark.dataset import Dataset
 from stallmark.plans.gold import GOLD
 from stallmark.plans.incremental import apply_increment, read_scorecard
 from stallmark.plans.quarantine import LineStore
-from stallmark.sources.catalog import BATCH, Namespace
+from stallmark.sources.catalog import Namespace
 from stallmark.sources.scratch import materialize
 
 
 def silver_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The latest version of each order, typed, with its seller and whether it was late."""
-    return Dataset(spark, folder).orders.drop("_row_hash")
+    return Dataset(spark, folder).orders
 
 
 def silver_items(spark: SparkSession, folder: str) -> DataFrame:
     """The typed order lines whose seller is in the master."""
-    return Dataset(spark, folder).items.drop("_row_hash")
+    return Dataset(spark, folder).items
 
 
 def silver_rejects(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Overwrite the quarantine with the lines whose seller is not in the master."""
     namespace = namespace or Namespace.temporary(spark, "silver")
-    return namespace.table("silver_rejects").overwrite(Dataset(spark, folder).rejects).drop("_row_hash")
+    return namespace.table("silver_rejects").overwrite(Dataset(spark, folder).rejects)
 
 
 def silver_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,13 +50,13 @@ def gold_incremental_update(
     return read_scorecard(namespace)
 
 
-def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_replay(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Store the lines as they were routed on arrival, then release those whose seller was listed later.
 
     Returns every line that was quarantined on arrival, as held or released.
     """
-    data, store = Dataset(spark, folder), LineStore.of(Namespace.temporary(spark, "quarantine"))
-    store.route_as_on_arrival(data.lines.drop("_row_hash"), data.sellers, "archive")
-    outcome = materialize(store.review(data.sellers).drop(BATCH))
+    data, store = Dataset(spark, folder), LineStore.of(namespace or Namespace.temporary(spark, "quarantine"))
+    store.route_as_on_arrival(data.lines, data.sellers, "archive")
+    outcome = materialize(store.review(data.sellers))
     store.release(data.sellers)
     return outcome

@@ -44,16 +44,10 @@ def version_order() -> list[Column]:
     return [F.desc("_ingested_at"), *map(F.asc_nulls_last, VERSION_TIES)]
 
 
-def version_key() -> Column:
-    """`version_order` as one value that can be stored and compared. The least wins."""
-    ties = [part for name in VERSION_TIES for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    return F.struct(newest_first("_ingested_at").cast("decimal(18,6)").alias("age"), *ties)
-
-
-def legacy_seller(sellers: int = LEGACY_SELLERS) -> Column:
-    """The seller implied by an order's number; null unless the id is `O` and at most 18 digits."""
+def order_seller(legacy_sellers: int = LEGACY_SELLERS) -> Column:
+    """A raw order's own seller, or else the one implied by its number if its id is `O` and up to 18 digits."""
     number = F.when(F.col("order_id").rlike(r"\AO\d{1,18}\z"), F.substring("order_id", 2, 18)).cast("long")
-    return padded_id("S", number % sellers + 1, 3)
+    return F.coalesce("seller_id", padded_id("S", number % legacy_sellers + 1, 3))
 
 
 def is_late() -> Column:
@@ -69,8 +63,7 @@ def latest_versions(orders: DataFrame) -> DataFrame:
 def type_orders(orders: DataFrame, legacy_sellers: int = LEGACY_SELLERS) -> DataFrame:
     """Parse the times of every order row, and give it a seller and a late flag."""
     source = FEED_COLUMNS["orders"]
-    seller = F.coalesce("seller_id", legacy_seller(legacy_sellers))
-    typed = cast_columns(orders, source).withColumn("seller_id", seller)
+    typed = cast_columns(orders, source).withColumn("seller_id", order_seller(legacy_sellers))
     return typed.select(*source, is_late().alias("late"), *orders.drop(*source).columns)
 
 
@@ -99,8 +92,8 @@ def of_listed_sellers(rows: DataFrame, sellers: DataFrame, aggregated: bool = Fa
 
     `aggregated` promises few rows per seller, which spares the search for hot ones.
     """
-    listed = lookup(rows, sellers.select("seller_id"), ["seller_id"], "left_semi", hot=() if aggregated else None)
-    return listed.select(rows.columns)
+    hot = () if aggregated else None
+    return lookup(rows, sellers.select("seller_id"), ["seller_id"], "left_semi", hot=hot).select(rows.columns)
 
 
 def orphans(rows: DataFrame, sellers: DataFrame) -> DataFrame:

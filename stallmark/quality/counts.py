@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.operators.rows import keep_first, stack
-from stallmark.plans.silver import latest_versions, seller_directory, version_order
+from stallmark.plans.silver import latest_versions, version_order, with_listing_time
 from stallmark.schemas import FEED_COLUMNS, SELLER_MONTH
 from stallmark.serving.summary import HAS_KEY, change_order
 
@@ -106,27 +106,17 @@ def volume_profile(scorecard: DataFrame) -> DataFrame:
 
 def file_lineage(orders: DataFrame, order_items: DataFrame, sellers: DataFrame) -> DataFrame:
     """What became of the bronze rows of each order file and line file."""
+    file_name = F.col("_source_file").alias("file_name")
     arrivals = [F.max("_ingested_at").alias("arrived_at"), F.count("*").alias("rows_in")]
-    order_files = stack(
-        [
-            orders.groupBy("_source_file").agg(*arrivals),
-            latest_versions(orders).select("_source_file", F.lit(1).alias("rows_kept")),
-        ]
-    )
-    by_seller = order_items.groupBy("_source_file", "seller_id").agg(*arrivals)
-    line_files = by_seller.join(seller_directory(sellers), "seller_id", "left").withColumn(
-        "rows_kept", F.expr("nvl2(listed_at, rows_in, 0)")
-    )
-    both = stack([order_files.withColumn("feed", F.lit("orders")), line_files.withColumn("feed", F.lit("order_items"))])
-    files = both.fillna(0, ["rows_kept"]).groupBy("feed", F.col("_source_file").alias("file_name"))
-    totals = files.agg(
-        F.max("arrived_at").alias("arrived_at"), F.sum("rows_in").alias("rows_in"), F.sum("rows_kept").alias("rows_kept")
-    )
-    return totals.selectExpr(
-        "*",
-        "if(feed = 'orders', rows_in - rows_kept, 0) AS rows_superseded",
-        "if(feed = 'order_items', rows_in - rows_kept, 0) AS rows_quarantined",
-    )
+    winners = latest_versions(orders).groupBy(file_name).agg(F.count("*").alias("rows_kept"))
+    order_files = orders.groupBy(file_name).agg(*arrivals).join(winners, "file_name", "left").fillna(0)
+    lines = with_listing_time(order_items, sellers)
+    line_files = lines.groupBy(file_name).agg(*arrivals, F.count("listed_at").alias("rows_kept"))
+    files = [
+        order_files.selectExpr("'orders' AS feed", "*", "rows_in - rows_kept AS rows_superseded"),
+        line_files.selectExpr("'order_items' AS feed", "*", "rows_in - rows_kept AS rows_quarantined"),
+    ]
+    return stack(files).fillna(0)
 
 
 def double_count_audit(serving_rows: DataFrame) -> DataFrame:

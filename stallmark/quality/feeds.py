@@ -14,6 +14,24 @@ from stallmark.plans.silver import type_orders
 from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, TEXT
 from stallmark.sources.feeds import Feeds
 
+# Values that are readable, and so reach the scorecard, but can hardly be true.
+IMPLAUSIBLE = {
+    "silver_orders": {
+        "delivered_before_purchase": "delivered_at < order_purchase_ts",
+        "promised_before_purchase": "estimated_delivery_at < order_purchase_ts",
+        "delivered_without_time": "if(order_status = 'delivered', delivered_at IS NULL, NULL)",
+    },
+    "silver_items": {
+        "no_units": "quantity = 0",
+        "price_not_positive": "unit_price <= 0",
+        "negative_freight": "freight_value < 0",
+    },
+    "silver_reviews": {
+        "score_off_scale": "review_score NOT BETWEEN 1 AND 5",
+        "reviewed_before_purchase": "review_ts < order_purchase_ts",
+    },
+}
+
 
 def _cast_failures(feed: str, rows: DataFrame) -> DataFrame:
     typed = {name: kind for name, kind in FEED_COLUMNS[feed].items() if kind != TEXT}
@@ -98,6 +116,27 @@ def broken_links(feeds: Feeds, orders: DataFrame) -> DataFrame:
     )
 
 
+def _rule_counts(table: str, rows: DataFrame) -> DataFrame:
+    counts = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(rule).alias("rule"),
+            F.count(F.expr(broken)).alias("checked_rows"),
+            F.count_if(F.expr(broken)).alias("broken_rows"),
+            F.min(F.when(F.expr(broken), F.col("order_id"))).alias("example_order_id"),
+        )
+        for rule, broken in IMPLAUSIBLE[table].items()
+    ]
+    return rows.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
+
+
+def implausible_values(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per rule: the clean rows that have the values to check, those that break it, and an order to look at."""
+    dated_reviews = lookup(reviews, orders.select("order_id", "order_purchase_ts"), ["order_id"], "left")
+    tables = {"silver_orders": orders, "silver_items": items, "silver_reviews": dated_reviews}
+    return stack(_rule_counts(table, rows) for table, rows in tables.items())
+
+
 def arrival_lag(feeds: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
     """How many days after its event each row arrived, which tells how long a month should stay open.
 

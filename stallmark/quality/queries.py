@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallmark.dataset import Dataset
-from stallmark.plans.gold import GOLD, monthly_lateness
+from stallmark.plans.gold import GOLD, monthly_measures
 from stallmark.plans.silver import Silver, of_listed_sellers, type_orders
 from stallmark.quality import counts, feeds, revenue
 
@@ -15,7 +15,7 @@ def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     bronze = {f"bronze_{feed}": rows for feed, rows in data.feeds.named().items()}
     silver = Silver(data.sellers, data.orders, data.items, data.rejects, data.reviews)
-    return counts.row_counts({**bronze, **silver.named(), GOLD: monthly_lateness(data.orders)})
+    return counts.row_counts({**bronze, **silver.named(), GOLD: monthly_measures(data.orders)})
 
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def null_audit(spark: SparkSession, folder: str) -> DataFrame:
             "typed_items": (data.lines, "unit_price"),
             "typed_orders": (type_orders(data.feed("orders")), "delivered_at"),
             "silver_items": (data.items, "unit_price"),
-            GOLD: (data.scorecard, "revenue"),
+            GOLD: (data.revenues, "revenue"),
         }
     )
 
@@ -44,7 +44,7 @@ def quarantine_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest and most orders of any seller in each month."""
-    return counts.volume_profile(monthly_lateness(Dataset(spark, folder).orders))
+    return counts.volume_profile(monthly_measures(Dataset(spark, folder).orders))
 
 
 def source_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +61,7 @@ def serving_double_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Total scorecard revenue against the total of the clean order lines."""
     data = Dataset(spark, folder)
-    return revenue.reconciliation(data.scorecard, data.items)
+    return revenue.reconciliation(data.revenues, data.items)
 
 
 def revenue_leakage(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +89,19 @@ def unpriced_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.unpriced_estimate(data.items, data.orders)
 
 
+def overpriced_line_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller revenue that rests on prices many times the product's usual one."""
+    data = Dataset(spark, folder)
+    return revenue.overpriced_line_inflation(data.items, data.orders)
+
+
+def implausible_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable values that can hardly be true, such as a delivery before the purchase."""
+    data = Dataset(spark, folder)
+    orders = data.shared_orders("order_status", "order_purchase_ts", "estimated_delivery_at", "delivered_at")
+    return feeds.implausible_values(orders, data.items, data.reviews)
+
+
 def cast_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing and unreadable values in every typed feed column."""
     data = Dataset(spark, folder)

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.functions.measures import line_revenue, money_subtotal, money_sum, sum_of_subtotals
+from stallmark.functions.measures import line_revenue, money_parts, money_sum, money_total
 from stallmark.functions.text import tidy_id
 from stallmark.operators.joins import lookup
 from stallmark.operators.ranking import medians
 from stallmark.operators.rows import stack
-from stallmark.operators.skew import reusable
+from stallmark.operators.sizes import reusable
 from stallmark.plans.gold import dated_lines
 from stallmark.plans.silver import seller_directory, with_month
 from stallmark.schemas import FEED_COLUMNS, SELLER_MONTH
 
+PRICE_COLUMNS = ["order_id", "seller_id", "product_id", "quantity", "unit_price"]
+
+# A price of this many times the usual one is taken for a slip, such as a lost decimal point.
+SUSPECT_FACTOR = 20
+
 
 def reconciliation(scorecard: DataFrame, items: DataFrame) -> DataFrame:
     """Total scorecard revenue against the total of the clean lines. `leakage` explains a difference."""
@@ -32,8 +37,9 @@ def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFram
     orders = with_month(orders)
     placed = lookup(lines, orders.selectExpr("order_id", "month", "true AS has_order"), ["order_id"], "left")
     priced = F.expr("quantity IS NOT NULL AND unit_price IS NOT NULL").alias("priced")
+    cents, subcents = money_parts("unit_price", F.col("quantity"))
     totals = placed.groupBy(*SELLER_MONTH, "has_order", priced).agg(
-        F.count("*").alias("lines"), money_subtotal("unit_price", F.col("quantity")).alias("revenue")
+        F.count("*").alias("lines"), F.sum(cents).alias("cents"), F.sum(subcents).alias("subcents")
     )
     on_scorecard = orders.select(*SELLER_MONTH, F.lit(True).alias("has_row")).distinct()
     checked = totals.join(on_scorecard, SELLER_MONTH, "left").join(seller_directory(sellers), "seller_id", "left")
@@ -46,7 +52,7 @@ def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFram
                 ELSE 'counted' END"""
     )
     return checked.groupBy(outcome.alias("outcome")).agg(
-        F.sum("lines").alias("lines"), sum_of_subtotals("revenue").alias("revenue")
+        F.sum("lines").alias("lines"), money_total(F.sum("cents"), F.sum("subcents")).alias("revenue")
     )
 
 
@@ -89,7 +95,7 @@ def repeated_line_inflation(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
     """What the lines without a readable price would have earned at their product's median price."""
-    items = reusable(items.select("order_id", "seller_id", "product_id", "quantity", "unit_price"))
+    items = reusable(items.select(PRICE_COLUMNS))
     unpriced = items.where("unit_price IS NULL")
     comparable = lookup(items, unpriced.select("product_id").distinct(), ["product_id"], "left_semi")
     usual = medians(comparable, ["product_id"], "unit_price", "usual_price")
@@ -99,3 +105,16 @@ def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
         F.count(F.expr("quantity * usual_price")).alias("estimated_lines"),
         money_sum("usual_price", F.col("quantity"), places=3).alias("estimated_revenue"),
     )
+
+
+def overpriced_line_inflation(items: DataFrame, orders: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
+    """The seller-months with lines priced far above their product's median, and what those are worth at each."""
+    items = reusable(items.select(PRICE_COLUMNS).dropna(subset="product_id"))
+    usual = medians(items, ["product_id"], "unit_price", "usual_price").where("usual_price > 0")
+    suspect = lookup(items, usual, ["product_id"]).where(F.col("unit_price") >= factor * F.col("usual_price"))
+    months = dated_lines(reusable(suspect), orders).groupBy(*SELLER_MONTH)
+    return months.agg(
+        F.count("*").alias("overpriced_lines"),
+        line_revenue().alias("reported_revenue"),
+        money_sum("usual_price", F.col("quantity")).alias("usual_revenue"),
+    )

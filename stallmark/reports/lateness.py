@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.functions.measures import ratio_of_sums
-from stallmark.functions.times import month_of
+from stallmark.functions.times import SECONDS_PER_DAY, month_of, seconds_between
 from stallmark.operators.joins import asof_join, lookup
+from stallmark.operators.ranking import medians
 from stallmark.operators.rows import first_rows
+from stallmark.operators.sizes import reusable
+from stallmark.operators.skew import hot_keys
 from stallmark.plans.silver import with_month
 from stallmark.schemas import SELLER_MONTH
 
@@ -45,7 +48,8 @@ def late_share_by_state_at_purchase(orders: DataFrame, sellers: DataFrame) -> Da
     moments = placed.groupBy("seller_id", F.col("order_purchase_ts").alias("at")).agg(*order_counts())
     listings = sellers.groupBy("seller_id", F.col("_ingested_at").alias("at"))
     states = listings.agg(F.min("seller_state").alias("seller_state"))
-    located = asof_join(moments, states, "seller_id", "at", "seller_state")
+    hot = hot_keys(placed.select("seller_id").union(sellers.select("seller_id")), ["seller_id"])
+    located = asof_join(moments, states, "seller_id", "at", "seller_state", hot=hot)
     return located.groupBy("seller_state", month_of("at").alias("month")).agg(*_summed_counts())
 
 
@@ -60,6 +64,32 @@ def overdue_open_orders(orders: DataFrame, now: Column) -> DataFrame:
     return counts.withColumn("late_or_overdue_rate", F.expr("(late_orders + overdue_orders) / orders"))
 
 
+def late_share_at_usual_promise(orders: DataFrame) -> DataFrame:
+    """Each seller's late share, and what it would be if every order had the marketplace's median promise.
+
+    Lateness is measured against the seller's own estimate, so a slow seller can look punctual by padding it.
+    """
+    deliveries = reusable(
+        orders.dropna(subset=["order_id", "seller_id"])
+        .where("delivered_at >= order_purchase_ts AND estimated_delivery_at >= order_purchase_ts")
+        .select(
+            "seller_id",
+            "late",
+            seconds_between("order_purchase_ts", "estimated_delivery_at").cast("long").alias("promised"),
+            seconds_between("order_purchase_ts", "delivered_at").cast("long").alias("taken"),
+        )
+    )
+    usual = medians(deliveries, [], "promised", "usual").scalar()
+    judged = deliveries.withColumn("slow", F.col("taken") > usual)
+    return judged.groupBy("seller_id").agg(
+        F.count("*").alias("deliveries"),
+        (F.avg("promised") / SECONDS_PER_DAY).alias("promised_days"),
+        (F.avg("taken") / SECONDS_PER_DAY).alias("delivery_days"),
+        (F.count_if("late") / F.count("*")).alias("late_share"),
+        (F.count_if("slow") / F.count("*")).alias("late_share_at_usual_promise"),
+    )
+
+
 def late_products(items: DataFrame, orders: DataFrame, top: int = 3) -> DataFrame:
     """The products in most of each seller's late orders. An order counts once per product."""
     lines = items.select("order_id", "seller_id", "product_id").dropna(subset="product_id")

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallmark.dataset import Dataset
+from stallmark.plans.gold import monthly_measures
 from stallmark.plans.silver import of_listed_sellers
 from stallmark.reports import customers, lateness, rankings, statements, trends
+from stallmark.schemas import SELLER_MONTH
+from stallmark.sources.scratch import materialize
 
 
-def top_sellers(spark: SparkSession, folder: str) -> DataFrame:
+def top_sellers(spark: SparkSession, folder: str, top: int = rankings.TOP) -> DataFrame:
     """Each month's top ten sellers by revenue, and how their rank moved."""
-    return rankings.top_sellers(Dataset(spark, folder).scorecard)
+    return rankings.top_sellers(materialize(Dataset(spark, folder).revenues.select(*SELLER_MONTH, "revenue")), top)
 
 
 def seller_reliability_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +49,11 @@ def late_share_by_state_at_purchase(spark: SparkSession, folder: str) -> DataFra
     return lateness.late_share_by_state_at_purchase(orders, data.sellers)
 
 
+def late_share_at_usual_promise(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sellers look punctual only because they promise more days than is usual."""
+    return lateness.late_share_at_usual_promise(Dataset(spark, folder).orders)
+
+
 def overdue_open_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that were past their promised time, and undelivered, when the last order file came."""
     data = Dataset(spark, folder)
@@ -65,7 +73,8 @@ def scorecard_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def deteriorating_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The months in which a seller's late rate rose while its mean review score fell."""
-    return trends.deteriorating_sellers(Dataset(spark, folder).service_levels)
+    data = Dataset(spark, folder)
+    return trends.deteriorating_sellers(monthly_measures(data.scored_orders, reviews=data.reviews))
 
 
 def escalating_sellers(spark: SparkSession, folder: str, turning_point: str = "2025-04-01") -> DataFrame:
@@ -112,6 +121,11 @@ def order_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return statements.order_change_log(Dataset(spark, folder).feed("orders"))
 
 
+def seller_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's moves between states, which explain why a state's figures shift."""
+    return statements.seller_state_history(Dataset(spark, folder).sellers)
+
+
 def review_scores_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How review scores fall with each day that a delivery is late."""
     data = Dataset(spark, folder)

@@ -20,17 +20,14 @@ def monthly_ranks(scorecard: DataFrame) -> DataFrame:
 
 def rank_movement(ranks: DataFrame, top: int = TOP) -> DataFrame:
     """The leaders of each month, with their rank in the last month they sold in, however low that was."""
-    is_leader = F.col("rank_now") <= top
-    careers = ranks.join(ranks.where(is_leader).select("seller_id"), "seller_id", "left_semi")
     previous = F.lag("rank_now").over(Window.partitionBy("seller_id").orderBy("month"))
-    moved = careers.select("month", "seller_id", "revenue", "rank_now", previous.alias("rank_prev"))
-    return moved.where(is_leader).withColumn("places_gained", F.expr("rank_prev - rank_now"))
+    moved = ranks.select("month", "seller_id", "revenue", "rank_now", previous.alias("rank_prev"))
+    return moved.where(F.col("rank_now") <= top).withColumn("places_gained", F.expr("rank_prev - rank_now"))
 
 
 def top_sellers(scorecard: DataFrame, top: int = TOP) -> DataFrame:
-    """Each month's best sellers by revenue and how their rank moved. Ties can lengthen the list."""
-    revenues = materialize(scorecard.select(*SELLER_MONTH, "revenue"))
-    return rank_movement(monthly_ranks(revenues), top).orderBy("month", "rank_now", "seller_id")
+    """Each month's best sellers in a stored scorecard, and how their rank moved. Ties can lengthen the list."""
+    return rank_movement(monthly_ranks(scorecard), top).orderBy("month", "rank_now", "seller_id")
 
 
 def revenue_by_punctuality(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -87,3 +87,10 @@ def order_change_log(orders: DataFrame) -> DataFrame:
         F.when(F.col("version") > 1, F.concat_ws(",", *differing)).alias("changed_columns"),
         row_hash(source).alias("_row_hash"),
     )
+
+
+def seller_state_history(sellers: DataFrame) -> DataFrame:
+    """The states that the master showed for each seller, and from when to when."""
+    listings = sellers.dropna(subset="seller_id")
+    history = versions(listings, ["seller_id"], "_ingested_at", ["seller_state"], [F.asc_nulls_last("seller_state")])
+    return history.select("seller_id", "version", "valid_from", "valid_to", "current.*")

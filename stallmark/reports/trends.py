@@ -13,6 +13,8 @@ from stallmark.functions.measures import ratio_of_sums
 from stallmark.functions.times import month_of, utc_literal
 from stallmark.schemas import SELLER_MONTH
 
+COMPARED_FIGURES = ["late_rate_prev", "late_rate", "review_prev", "avg_review_score"]
+
 
 def _by_month() -> WindowSpec:
     return Window.partitionBy("seller_id").orderBy("month")
@@ -32,11 +34,14 @@ def compared_with_previous(scorecard: DataFrame) -> DataFrame:
     return scorecard.dropna(subset=SELLER_MONTH).withColumns(previous).withColumn("worse", worse)
 
 
-def deteriorating_sellers(scorecard: DataFrame) -> DataFrame:
+def worse_months(scorecard: DataFrame) -> DataFrame:
     """The months in which a seller's late rate rose while its mean review score fell."""
-    worse = compared_with_previous(scorecard).where("worse")
-    figures = ["late_rate_prev", "late_rate", "review_prev", "avg_review_score"]
-    return worse.select(*SELLER_MONTH, *figures).orderBy(*SELLER_MONTH)
+    return compared_with_previous(scorecard).where("worse").select(*SELLER_MONTH, *COMPARED_FIGURES)
+
+
+def deteriorating_sellers(scorecard: DataFrame) -> DataFrame:
+    """`worse_months` as a report, sorted by seller and month."""
+    return worse_months(scorecard).orderBy(*SELLER_MONTH)
 
 
 def deterioration_streaks(scorecard: DataFrame, shortest: int = 2) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+COUNT = LongType()
+DATE = DateType()
 TIMESTAMP = TimestampNTZType()
 
 # The source columns of each feed in file order, with the type each has once it is cleaned.
@@ -52,7 +54,10 @@ FEED_KEYS = {
     "order_reviews": ["review_id"],
 }
 
-PROVENANCE = ["_source_file", "_ingested_at", "_row_hash"]
+# Where and when a feed row came. Stored bronze tables add a fingerprint of its values.
+ORIGIN = {"_source_file": TEXT, "_ingested_at": TIMESTAMP}
+PROVENANCE = [*ORIGIN, "_row_hash"]
+
 SELLER_MONTH = ["seller_id", "month"]
 MEASURES = ["orders", "revenue", "late_orders", "late_rate", "avg_review_score"]
 
@@ -60,10 +65,10 @@ MEASURES = ["orders", "revenue", "late_orders", "late_rate", "avg_review_score"]
 EXPORT_COLUMNS = {
     "seller_id": TEXT,
     "seller_state": TEXT,
-    "month": DateType(),
-    "orders": LongType(),
+    "month": DATE,
+    "orders": COUNT,
     "revenue": DecimalType(12, 2),
-    "late_orders": LongType(),
+    "late_orders": COUNT,
     "late_rate": DoubleType(),
     "avg_review_score": DoubleType(),
 }
@@ -79,11 +84,14 @@ def text_schema(names, **others) -> StructType:
     return struct_of(**dict.fromkeys(names, TEXT), **others)
 
 
-def archive_schema(feed: str) -> StructType:
-    """A feed's archive: every record as text, with the file that brought it and when that came."""
-    return text_schema(FEED_COLUMNS[feed], file_name=TEXT, arrived_at=TIMESTAMP)
-
+# The tables of an archive folder. A feed keeps every record as text, with its file and when that came.
+ARCHIVE_TABLES = {
+    **{
+        f"feed_{feed}": text_schema(columns, file_name=TEXT, arrived_at=TIMESTAMP)
+        for feed, columns in FEED_COLUMNS.items()
+    },
+    "serving_rows": struct_of(row_id=LongType(), **EXPORT_COLUMNS, file_name=TEXT, loaded_at=TIMESTAMP),
+    "stage_lines": struct_of(file_name=TEXT, line_no=LongType(), line_text=TEXT, staged_at=TIMESTAMP),
+}
 
-SERVING_ROWS = struct_of(row_id=LongType(), **EXPORT_COLUMNS, file_name=TEXT, loaded_at=TIMESTAMP)
-STAGE_LINES = struct_of(file_name=TEXT, line_no=LongType(), line_text=TEXT, staged_at=TIMESTAMP)
 GOLD_SCHEMA = struct_of(**{**EXPORT_COLUMNS, "revenue": DoubleType()})

@@ -5,31 +5,33 @@ aborted files are tried again on every run until they are repaired or removed. A
 serving table, and so appears through a single folder rename.
 """
 
+import logging
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from stallmark.functions.times import to_utc
 from stallmark.operators.joins import lookup
-from stallmark.schemas import EXPORT_COLUMNS, TEXT, TIMESTAMP, struct_of
-from stallmark.serving.stage import CSV_FILES, records_from_files, records_from_lines, staged_files, tally_records
-from stallmark.sources.catalog import BATCH, Namespace, Table
-from stallmark.sources.csv_files import literal_path
+from stallmark.schemas import COUNT, EXPORT_COLUMNS, TEXT, TIMESTAMP, struct_of
+from stallmark.serving.stage import CSV_FILES, records_from_files, records_from_lines, tally_files
+from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
+from stallmark.sources.csv_files import readable_path
 from stallmark.sources.files import list_files
 from stallmark.sources.scratch import Scratch
 
-SERVING = struct_of(file_name=TEXT, line_no=LongType(), **EXPORT_COLUMNS, loaded_at=TIMESTAMP, _batch=TEXT)
+log = logging.getLogger(__name__)
+
+SERVING = struct_of(file_name=TEXT, line_no=COUNT, **EXPORT_COLUMNS, loaded_at=TIMESTAMP, _batch=TEXT)
 HISTORY = struct_of(
     file_name=TEXT,
     staged_at=TIMESTAMP,
     status=TEXT,
-    records=LongType(),
-    bad_records=LongType(),
-    first_bad_line=LongType(),
+    records=COUNT,
+    bad_records=COUNT,
+    first_bad_line=COUNT,
     attempted_at=TIMESTAMP,
+    _batch=TEXT,
 )
 
 
@@ -53,11 +55,17 @@ def load_history(namespace: Namespace) -> Table:
     return namespace.table("load_history").ensure(HISTORY)
 
 
-def _not_loaded(namespace: Namespace, files: DataFrame) -> DataFrame:
-    """The serving table is asked too, because a run can stop between writing a load and its history."""
-    recorded = load_history(namespace).read().where("status = 'loaded'").select("file_name")
-    loaded = recorded.union(serving_table(namespace).read().select("file_name")).distinct()
-    return files.join(loaded, "file_name", "left_anti")
+def _not_loaded(namespace: Namespace, rows: DataFrame) -> DataFrame:
+    """The rows whose `file_name` is new.
+
+    A run can stop between writing a load and its history, so the loads that the history lacks are read too.
+    """
+    serving, loaded = serving_table(namespace), load_history(namespace).read().where("status = 'loaded'")
+    names = loaded.select("file_name")
+    if serving.has_partitions():
+        recorded = partition_values(loaded.dropna(subset=BATCH), BATCH)
+        names = names.union(serving.read().where(~F.col(BATCH).isin(recorded)).select("file_name").distinct())
+    return lookup(rows, names, ["file_name"], "left_anti")
 
 
 def _record_attempts(namespace: Namespace, files: DataFrame) -> None:
@@ -72,32 +80,37 @@ def mark_loaded(namespace: Namespace, files: DataFrame) -> None:
 
 
 def _load(namespace: Namespace, files: DataFrame, records: DataFrame, scratch: Scratch) -> LoadReport:
-    """Judge the new `files` by their `records`, and append those of the good loads."""
-    tallied = files.join(tally_records(records), "file_name", "left").fillna(0, ["records", "bad_records"])
-    # No file is loaded twice, so the name of any one of its files identifies a load.
-    loads = tallied.groupBy("staged_at").agg(
-        F.when(F.sum("bad_records") > 0, "aborted").otherwise("loaded").alias("status"),
-        F.sha1(F.min("file_name")).alias(BATCH),
+    """Append the records of the good loads among the tallied files, and note every attempt."""
+    loads = scratch.store(
+        files.groupBy("staged_at").agg(
+            F.when(F.sum("bad_records") > 0, "aborted").otherwise("loaded").alias("status"),
+            # No file is loaded twice, so the name of any one of its files identifies a load.
+            F.sha1(F.min("file_name")).alias(BATCH),
+            F.count("*").alias("files"),
+            F.sum("records").alias("rows"),
+        )
     )
-    judged = scratch.store(tallied.join(loads, "staged_at"))
+    judged = lookup(files, loads, ["staged_at"], "left")
     accepted = judged.where("status = 'loaded'").selectExpr("file_name", "staged_at AS loaded_at", BATCH)
-    serving_table(namespace).overwrite_partitions(lookup(records, accepted, ["file_name"]).select(SERVING.names))
+    serving_table(namespace).overwrite_partitions(lookup(records, accepted, ["file_name"]))
     _record_attempts(namespace, judged)
-    totals = judged.selectExpr(
-        "count_if(status = 'loaded')",
-        "coalesce(sum(records) FILTER (WHERE status = 'loaded'), 0)",
-        "count(DISTINCT if(status = 'aborted', staged_at, NULL))",
-        "count_if(status = 'aborted')",
+    totals = loads.selectExpr(
+        "sum(files) FILTER (WHERE status = 'loaded') AS files_loaded",
+        "sum(rows) FILTER (WHERE status = 'loaded') AS rows_loaded",
+        "count_if(status = 'aborted') AS loads_aborted",
+        "sum(files) FILTER (WHERE status = 'aborted') AS files_aborted",
     )
-    return LoadReport(*totals.first())
+    report = LoadReport(**totals.fillna(0).first().asDict())
+    log.log(logging.WARNING if report.loads_aborted else logging.INFO, "%s: %s", namespace.name, report)
+    return report
 
 
 def load_lines(namespace: Namespace, lines: DataFrame, pattern: str = CSV_FILES) -> LoadReport:
     """Load the new files of a table of staged lines. A file of any size is spread over the cluster."""
+    new = _not_loaded(namespace, lines.where(F.col("file_name").rlike(pattern)))
+    records = records_from_lines(new, pattern)
     with Scratch(namespace.spark) as scratch:
-        files = scratch.store(_not_loaded(namespace, staged_files(lines.where(F.col("file_name").rlike(pattern)))))
-        new_lines = lookup(lines, files.select("file_name"), ["file_name"], "left_semi")
-        return _load(namespace, files, records_from_lines(new_lines, pattern), scratch)
+        return _load(namespace, scratch.store(tally_files(new, records)), records, scratch)
 
 
 def load_folder(namespace: Namespace, stage: str, pattern: str = CSV_FILES) -> LoadReport:
@@ -107,16 +120,21 @@ def load_folder(namespace: Namespace, stage: str, pattern: str = CSV_FILES) -> L
     name. `line_no` counts the header and the records.
     """
     spark = namespace.spark
-    listed = list_files(spark, stage).where(F.col("path").rlike(pattern)).withColumnRenamed("path", "file_name")
-    new = _not_loaded(namespace, listed).withColumn("upload", F.regexp_replace("file_name", "[^/]*$", ""))
-    uploads = new.groupBy("upload").agg(to_utc(F.max("modificationTime")).alias("staged_at"))
+    listed = list_files(spark, stage).withColumnRenamed("file_path", "file_name")
+    new = _not_loaded(namespace, listed.where(F.col("file_name").rlike(pattern)))
+    paths = [readable_path(row.file_name) for row in new.select("file_name").collect()]
+    if not paths:
+        return LoadReport()
+    upload = Window.partitionBy(F.regexp_replace("file_name", "[^/]*$", ""))
+    staged = new.withColumn("staged_at", to_utc(F.max("file_modification_time").over(upload)))
     with Scratch(spark) as scratch:
-        files = scratch.store(new.join(uploads, "upload").select("file_name", "staged_at"))
-        paths = [literal_path(unquote(row.file_name)) for row in files.collect()]
-        if not paths:
-            return LoadReport()
         # Stored, so that the CSV is parsed once and the rows that are judged are the rows that are loaded.
         records = scratch.store(records_from_files(spark, paths))
-        starts = records.groupBy("file_name").agg(F.min("line_no").alias("start"))
-        numbered = lookup(records, starts, ["file_name"]).withColumn("line_no", F.expr("line_no - start + 2"))
-        return _load(namespace, files, numbered, scratch)
+        files = scratch.store(tally_files(staged, records))
+        numbered = lookup(records, files.select("file_name", "first_line"), ["file_name"])
+        return _load(
+            namespace,
+            files.withColumn("first_bad_line", F.expr("first_bad_line - first_line + 2")),
+            numbered.withColumn("line_no", F.expr("line_no - first_line + 2")),
+            scratch,
+        )

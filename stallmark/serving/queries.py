@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from stallmark.dataset import Dataset
 from stallmark.functions.times import utc_literal
 from stallmark.schemas import EXPORT_COLUMNS, GOLD_SCHEMA
-from stallmark.serving import summary
+from stallmark.serving import stage, summary
 from stallmark.serving.export import export_scorecard
 from stallmark.serving.load import load_lines, mark_loaded, serving_table
 from stallmark.serving.publish import publish
-from stallmark.serving.stage import validate_files
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.csv_files import read_typed_csv
 from stallmark.sources.scratch import Scratch
@@ -44,7 +43,17 @@ def publish_scorecard(
 
 def stage_validate_files(spark: SparkSession, folder: str) -> DataFrame:
     """Which staged files would abort a load."""
-    return validate_files(Dataset(spark, folder).stage_lines)
+    return stage.validate_files(Dataset(spark, folder).stage_lines)
+
+
+def stage_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged line that would abort a load, and why, so that all can be repaired at once."""
+    return stage.bad_records(Dataset(spark, folder).stage_lines)
+
+
+def stage_repeated_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged files that only repeat an earlier file under a new name."""
+    return stage.repeated_files(Dataset(spark, folder).stage_lines)
 
 
 def serving_load_once(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:

@@ -20,5 +20,6 @@ SELECT file_name, line_no, texts[1] AS seller_id, texts[2] AS seller_state,
        TRY_CAST(integers[6] AS BIGINT) AS late_orders, TRY_CAST(numbers[7] AS DOUBLE) AS late_rate,
        TRY_CAST(numbers[8] AS DOUBLE) AS avg_review_score,
        well_formed AND [f IS NULL FOR f IN bare[3:]] = [month IS NULL, orders IS NULL, revenue IS NULL,
-           late_orders IS NULL, late_rate IS NULL, avg_review_score IS NULL] AS good
+           late_orders IS NULL, late_rate IS NULL, avg_review_score IS NULL] AS good,
+       well_formed, bare
 FROM cleaned

@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallmark.functions.parsing import parse
+from stallmark.operators.joins import lookup
+from stallmark.operators.rows import stack
+from stallmark.operators.sizes import reusable
 from stallmark.schemas import EXPORT_COLUMNS, TEXT, text_schema
 from stallmark.sources.csv_files import DIALECT
 
@@ -27,7 +30,14 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _typed_records(texts: DataFrame, well_formed: Column) -> DataFrame:
+def _fields(line: Column) -> Column:
+    """The fields of a line, still in their quotes; null if a quote is misplaced. Most lines need no pattern."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    well_quoted = line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, with_quotes)
+
+
+def _typed_records(texts: DataFrame, well_formed: Column, kept: Sequence[str]) -> DataFrame:
     """Type the eight text columns. Empty and `NULL` mean null; any other unreadable value is a problem."""
     typed = {
         name: F.when(~F.col(name).isin("", "NULL"), F.col(name)) if kind == TEXT else parse(F.col(name), kind)
@@ -38,17 +48,16 @@ def _typed_records(texts: DataFrame, well_formed: Column) -> DataFrame:
         meant_null = F.col("_text")[name].rlike(r"\A\s*+(?:NULL)?\s*+\z")
         problem = problem.when(F.isnull(name) & ~meant_null, f"unreadable {name}")
     parsed = texts.withColumns({"_text": F.struct(*EXPORT_COLUMNS), **typed})
-    return parsed.select("file_name", "line_no", *EXPORT_COLUMNS, problem.alias("problem"))
+    return parsed.select(*kept, *EXPORT_COLUMNS, problem.alias("problem"))
 
 
 def records_from_lines(lines: DataFrame, pattern: str = CSV_FILES) -> DataFrame:
     """The records of a table of lines: every line but the header, of the files that match the pattern."""
     body = lines.where(F.col("file_name").rlike(pattern) & (F.col("line_no") != 1))
-    complete = F.col("line_text").rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(EXPORT_COLUMNS) - 1}}}\z")
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({FIELD}),"))
-    split = body.withColumn("_fields", F.when(complete, fields))
-    texts = {name: _unquoted(F.col("_fields")[place]) for place, name in enumerate(EXPORT_COLUMNS)}
-    return _typed_records(split.withColumns(texts), F.isnotnull("_fields"))
+    split = body.withColumn("_fields", _fields(F.col("line_text")))
+    texts = {name: _unquoted(F.get("_fields", place)) for place, name in enumerate(EXPORT_COLUMNS)}
+    complete = F.array_size("_fields").eqNullSafe(len(EXPORT_COLUMNS))
+    return _typed_records(split.withColumns(texts), complete, ["file_name", "line_no", "line_text"])
 
 
 def records_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -60,27 +69,51 @@ def records_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     reader = spark.read.options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
     texts = reader.csv(paths, schema=text_schema([*EXPORT_COLUMNS, "_malformed"]))
     position = {"file_name": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id()}
-    return _typed_records(texts.withColumns(position), F.isnull("_malformed"))
+    return _typed_records(texts.withColumns(position), F.isnull("_malformed"), list(position))
 
 
-def tally_records(records: DataFrame) -> DataFrame:
-    """Per file that has records: how many, how many are bad, and where the first bad one is."""
-    return records.groupBy("file_name").agg(
-        F.count("*").alias("records"),
+def tally_files(files: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file: when its upload finished, how many records it has, how many are bad, and where those start.
+
+    `files` names every file at least once, with a `staged_at`, so that a file without records has a row too.
+    """
+    rows = stack([files.select("file_name", "staged_at"), records.select("file_name", "line_no", "problem")])
+    return rows.groupBy("file_name").agg(
+        F.max("staged_at").alias("staged_at"),
+        F.count("line_no").alias("records"),
         F.count("problem").alias("bad_records"),
+        F.min("line_no").alias("first_line"),
         F.min(F.when(F.isnotnull("problem"), F.col("line_no"))).alias("first_bad_line"),
     )
 
 
-def staged_files(lines: DataFrame) -> DataFrame:
-    """Each file of a table of lines, and when its upload finished."""
-    return lines.groupBy("file_name").agg(F.max("staged_at").alias("staged_at"))
-
-
 def validate_files(lines: DataFrame, pattern: str = CSV_FILES) -> DataFrame:
     """A dry run: whether a load would find each file good, find it bad, or skip it."""
-    tallies = tally_records(records_from_lines(lines, pattern))
-    files = staged_files(lines).join(tallies, "file_name", "left").fillna(0, ["records", "bad_records"])
+    files = tally_files(lines, records_from_lines(lines, pattern))
     selected = F.col("file_name").rlike(pattern)
     status = F.when(~selected, "skipped").when(F.col("bad_records") > 0, "bad").otherwise("good")
     return files.select("file_name", status.alias("status"), "records", "bad_records", "first_bad_line")
+
+
+def bad_records(lines: DataFrame, pattern: str = CSV_FILES) -> DataFrame:
+    """Every line that would abort a load, with its text and its first problem."""
+    # Spark would push a plain filter down to the scan, and there split the line again for each field.
+    problem = F.explode(F.when(F.isnotnull("problem"), F.array("problem"))).alias("problem")
+    return records_from_lines(lines, pattern).select("file_name", "line_no", problem, "line_text")
+
+
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """The files that repeat an earlier one line for line. A load goes by name, and would append them again.
+
+    Files are compared by their length and a 128-bit digest that is summed up line by line, so none is ever
+    gathered in one task.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")) for half in (1, 2)]
+    files = reusable(
+        lines.groupBy("file_name").agg(
+            F.max("staged_at").alias("staged_at"), F.count("*").alias("lines"), F.struct(*halves).alias("digest")
+        )
+    )
+    first = F.min_by("file_name", F.struct("staged_at", "file_name")).alias("repeats_file")
+    copies = lookup(files, files.groupBy("lines", "digest").agg(first), ["lines", "digest"])
+    return copies.where("file_name != repeats_file").select("file_name", "repeats_file", "staged_at", "lines")

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every start of a stream makes a session. With these two, it reuses the code that earlier ones compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,12 +1,13 @@
-"""Parquet tables in a catalog namespace, with the three kinds of write that the jobs need.
+"""Parquet tables in a catalog namespace, with the kinds of write that the jobs need.
 
-`overwrite` replaces a table, `overwrite_partitions` adds a batch so that a retry cannot double it, and
-`rewrite` changes rows in place. A table has one writer at a time.
+`overwrite` replaces a table, `add_batch` extends it so that a retry cannot double the rows, and `rewrite`
+changes the rows of some partitions. A table has one writer at a time.
 """
 
 import json
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +21,9 @@ from stallmark.sources.scratch import Scratch
 # Partition column of tables that grow by whole batches.
 BATCH = "_batch"
 
+# How Spark names the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _sql_text(value: str | None) -> str:
     return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -34,12 +38,6 @@ def partition_values(rows: DataFrame, column: Column | str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
-def in_partitions(column: str, values: Collection) -> Column:
-    """A filter that Spark can prune folders by. Null is a partition like any other."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
 @dataclass(frozen=True)
 class Namespace:
     """A catalog schema, and the folder that holds its tables, staged files and stream positions."""
@@ -50,9 +48,9 @@ class Namespace:
     @classmethod
     def ensure(cls, spark: SparkSession, name: str, location: str | None = None) -> "Namespace":
         """Create the schema if it is absent. Without a location it lies where the catalog puts it."""
-        placed = f" LOCATION {_sql_text(location)}" if location else ""
+        placed = f" LOCATION {_sql_text(Location(spark, location).qualified)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_sql_name(name)}{placed}")
-        return cls(name, Location(spark, location or spark.catalog.getDatabase(name).locationUri))
+        return cls(name, Location(spark, spark.catalog.getDatabase(_sql_name(name)).locationUri))
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> "Namespace":
@@ -89,20 +87,17 @@ class Table:
         return self.spark.table(_sql_name(self.name)).schema
 
     def ensure(self, schema: StructType) -> "Table":
-        """Open the table for writing: create it if absent, and finish a rewrite that was interrupted."""
+        """Create the table if the catalog lacks it. Files that are already in its folder become its rows."""
         if not self.spark.catalog.tableExists(_sql_name(self.name)):
             columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
             layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+            self.folder.make_folder()
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {_sql_name(self.name)} ({columns}) "
                 f"USING parquet {layout} LOCATION {_sql_text(self.folder.path)}"
             )
-            self.folder.make_folder()
             if self.has_partitions():
                 self._announce_partitions()
-        for pending in self._pending.children():
-            if (pending / "ready").read_text() and not (pending / "applied").exists():
-                self._apply(pending)
         return self
 
     def ensure_like(self, other: "Table") -> "Table":
@@ -112,12 +107,20 @@ class Table:
     def has_partitions(self) -> bool:
         return any("=" in child.name for child in self.folder.children())
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Files are listed afresh, since streams write from sessions of their own."""
+    def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The rows stored now, or those with the given values of the first partition column.
+
+        Only those partitions' files are listed, which also tells Spark how large they are. Files are listed
+        afresh on each call, since streams write from sessions of their own.
+        """
         reader = self.spark.read
         if self.spark.catalog.tableExists(_sql_name(self.name)):
             reader = reader.schema(self.schema)
-        return reader.parquet(self.folder.path)
+        if partitions is None:
+            return reader.parquet(self.folder.path)
+        names = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in partitions}
+        paths = [child.path for child in self.folder.children() if unquote(child.name) in names]
+        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else self.read().limit(0)
 
     def read_appends(self) -> DataFrame:
         """The rows of an append-only table as a stream, starting with those already there."""
@@ -132,46 +135,55 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add rows to an unpartitioned log. Unlike the other writes, a repeat adds them again."""
         rows.write.parquet(self.folder.path, "append")
+        self.spark.catalog.refreshTable(_sql_name(self.name))
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and no others."""
-        self.ensure(rows.schema)._write_partitions(self._clustered(rows))
+        """Replace the partitions that the rows fall in, and no others. The first write may create the table."""
+        columns = self.ensure(rows.schema).recover().schema.names
+        self._write_partitions(self._clustered(rows.select(columns)))
 
     def add_batch(self, rows: DataFrame, batch: str | int) -> None:
-        """Store the rows under the batch's name. Storing a batch again replaces it."""
-        rows = rows.withColumn(BATCH, F.lit(batch).cast("string" if isinstance(batch, str) else "long"))
-        one_folder = self.partition_by == (BATCH,)
-        self.ensure(rows.schema)._write_partitions(rows if one_folder else self._clustered(rows))
+        """Store the rows under the batch's name or number. Storing a batch again replaces it."""
+        label = F.lit(batch) if isinstance(batch, str) else F.lit(batch).cast("long")
+        self.overwrite_partitions(rows.withColumn(BATCH, label))
 
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by `change(those rows)`; other partitions are not read.
 
         Spark swaps partitions one at a time, so a stop in the middle could lose the only copy of a row. The
-        new rows are therefore stored beside the table first, where the next `ensure` finds them.
+        new rows are therefore stored beside the table first, where `recover` finds them.
         """
         if not partitions:
             return
-        (column,) = self.partition_by
-        stored = self.read()
-        rows = change(stored.where(in_partitions(column, partitions))).select(stored.columns)
+        stored = self.recover().read(partitions)
+        rows = self._clustered(change(stored).select(stored.columns))
         if not self.has_partitions():
-            self._write_partitions(self._clustered(rows))
+            self._write_partitions(rows)
             return
         pending = self._pending / uuid4().hex
-        self._clustered(rows).write.parquet((pending / "rows").path)
+        rows.write.parquet((pending / "rows").path)
         (pending / "ready").write_text(json.dumps(list(partitions), default=str))
         self._apply(pending)
+        # The marker goes first, so that a half-removed copy is never taken for work left to do.
         for own in (pending / "ready", pending):
             system, path = own.resolve()
             system.delete(path, True)
 
+    def recover(self) -> "Table":
+        """Finish a rewrite that was interrupted. The writer calls this before it reads; readers must not."""
+        for pending in self._pending.children():
+            if (pending / "ready").read_text() and not (pending / "applied").exists():
+                self._apply(pending)
+        return self
+
     @property
     def _pending(self) -> Location:
         return self.folder / "_pending"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, yet no single task for a large one: a rebalance splits those."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        scattered = [name for name in self.partition_by if name != BATCH]
+        return rows.hint("rebalance", *scattered) if scattered else rows
 
     def _write_partitions(self, rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")

@@ -2,7 +2,6 @@
 
 import csv
 import re
-from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallmark.functions.text import quoted
+from stallmark.operators.rows import stack
 from stallmark.schemas import TEXT, text_schema
 
 # Inner quotes are doubled, outer blanks are data, and timestamps keep their microseconds.
@@ -22,14 +22,14 @@ DIALECT = {
 }
 
 
-def literal_path(path: str) -> str:
-    """A listed file's path, kept from being read as a glob pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+def readable_path(uri: str) -> str:
+    """A listed file's URI as a path for Spark's readers, which would take special characters for a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the folder's content with one headered file per task."""
-    rows.write.options(**DIALECT).csv(folder, mode="overwrite")
+def write_csv(rows: DataFrame, folder: str, **options) -> None:
+    """Replace the folder's content with headered files, by default one per task."""
+    rows.write.options(**DIALECT, **options).csv(folder, mode="overwrite")
 
 
 def read_typed_csv(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.csv") -> DataFrame:
@@ -39,39 +39,42 @@ def read_typed_csv(spark: SparkSession, folder: str, schema: StructType, glob: s
     return rows.replace("", None, [field.name for field in schema if field.dataType == TEXT])
 
 
-def _files_by_header(spark: SparkSession, folder: str) -> dict[tuple[str, ...], list[str]]:
+def _files_by_header(spark: SparkSession, folder: str, id_column: str) -> dict[tuple[str, ...], list[str]]:
     """The folder's files, grouped by the column names on their first line."""
     first_blocks = spark.read.text(folder).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    headers = (
-        first_blocks.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position"))
+    # Only a line that names the id column can be a header, so all the others collapse into one group.
+    lines = first_blocks.select(
+        "_metadata.file_path",
+        F.when(F.col("value").contains(id_column), F.col("value")).alias("text"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    candidates = lines.groupBy("file_path", "text").agg(F.min("position").alias("position"))
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, header in sorted(headers.collect()):
-        layouts.setdefault(tuple(next(csv.reader([header]))), []).append(literal_path(unquote(path)))
+    for uri, header in sorted(candidates.groupBy("file_path").agg(F.min_by("text", "position")).collect()):
+        if header is None:
+            raise ValueError(f"{uri} does not start with a header that names {id_column}")
+        layouts.setdefault(tuple(next(csv.reader([header]))), []).append(readable_path(uri))
     return layouts
 
 
-def read_text_csv(spark: SparkSession, folder: str, multiline: bool = True) -> DataFrame:
+def read_text_csv(spark: SparkSession, folder: str, id_column: str, multiline: bool = True) -> DataFrame:
     """Read a folder with every value as text, plus each row's path as `_source_file`.
 
-    Columns are matched by each file's own header. Spark alone would take one file's header for all, and so
-    drop or shift a column when old and new layouts share a folder.
+    Columns are matched by each file's own header, which must name `id_column`. Spark alone would take one
+    file's header for all, and so drop or shift a column when old and new layouts share a folder.
 
     A file that may hold line breaks inside quotes cannot be split between tasks. Pass `multiline=False` for
     feeds that have none and come in very large files.
     """
-    layouts = _files_by_header(spark, folder)
+    layouts = _files_by_header(spark, folder, id_column)
     if not layouts:
         raise FileNotFoundError(f"no CSV file with a header in {folder}")
     widest_first = sorted(layouts, key=len, reverse=True)
-    scans = [
+    rows = stack(
         spark.read.options(**DIALECT, multiLine=multiline)
-        .csv(layouts[names], schema=text_schema(names))
+        .csv(layouts[names] if len(layouts) > 1 else folder, schema=text_schema(names))
         .withColumn("_source_file", F.col("_metadata.file_path"))
         for names in widest_first
-    ]
+    )
     columns = dict.fromkeys(quoted(name) for names in widest_first for name in names)
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
     return rows.select(*columns, "_source_file")

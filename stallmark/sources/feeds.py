@@ -1,4 +1,4 @@
-"""The four feeds in bronze form: source columns as text, then file, ingestion time and fingerprint."""
+"""The four feeds in bronze form: source columns as text, then each row's file and ingestion time."""
 
 from collections.abc import Callable
 from datetime import datetime
@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallmark.functions.parsing import parse_timestamp
-from stallmark.functions.text import quoted, row_hash
 from stallmark.functions.times import to_utc, utc_literal
-from stallmark.schemas import FEED_COLUMNS, archive_schema, text_schema
+from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, text_schema
 from stallmark.sources.csv_files import DIALECT, read_text_csv
 
 
@@ -34,46 +33,31 @@ class Feeds(NamedTuple):
         return Feeds(*(rows.where(F.col("_ingested_at") >= utc_literal(moment)) for rows in self))
 
 
-def _archive_as_bronze(archive: DataFrame, feed: str) -> DataFrame:
-    renamed = archive.withColumnsRenamed({"file_name": "_source_file", "arrived_at": "_ingested_at"})
-    return renamed.withColumn("_row_hash", row_hash(FEED_COLUMNS[feed]))
-
-
-def read_archive(spark: SparkSession, path: str, feed: str, before: str | datetime | None = None) -> DataFrame:
-    """A feed's Parquet archive, whole or as it stood just before a moment."""
-    archive = spark.read.schema(archive_schema(feed)).parquet(path)
-    if before:
-        archive = archive.where(F.col("arrived_at") < utc_literal(before))
-    return _archive_as_bronze(archive, feed)
-
-
-def stream_archive(spark: SparkSession, folder: str, feed: str, **options) -> DataFrame:
-    """A growing Parquet archive as a stream. Options such as `maxBytesPerTrigger` go to the file source."""
-    files = spark.readStream.schema(archive_schema(feed)).options(**options).parquet(folder)
-    return _archive_as_bronze(files, feed)
-
-
-def _csv_as_bronze(raw: DataFrame, ingested_at: str | datetime | None) -> DataFrame:
-    source = [name for name in raw.columns if name not in ("_source_file", "arrived_at")]
-    moment = utc_literal(ingested_at) if ingested_at else to_utc(F.current_timestamp())
-    if "arrived_at" in raw.columns:
-        moment = F.coalesce(parse_timestamp(F.col("arrived_at")), moment)
-    provenance = ["_source_file", moment.alias("_ingested_at"), row_hash(source).alias("_row_hash")]
-    return raw.select(*map(quoted, source), *provenance)
+def from_archive(archive: DataFrame) -> DataFrame:
+    """The rows of a feed's archive, as a table or a stream, in bronze form."""
+    return archive.withColumnsRenamed({"file_name": "_source_file", "arrived_at": "_ingested_at"})
 
 
 def read_csv_feed(
-    spark: SparkSession, folder: str, ingested_at: str | datetime | None = None, multiline: bool = True
+    spark: SparkSession, folder: str, feed: str, ingested_at: str | datetime | None = None, multiline: bool = True
 ) -> DataFrame:
-    """A folder of raw CSV, stamped with one load time.
+    """The raw CSV in `<folder>/<feed>`, stamped with one load time.
 
     Files restored from an archive may carry an `arrived_at` column, which is then each row's ingestion time.
     """
-    return _csv_as_bronze(read_text_csv(spark, folder, multiline), ingested_at)
+    raw = read_text_csv(spark, f"{folder}/{feed}", FEED_KEYS[feed][0], multiline)
+    moment = utc_literal(ingested_at) if ingested_at else to_utc(F.current_timestamp())
+    if "arrived_at" in raw.columns:
+        moment = F.coalesce(parse_timestamp(F.col("arrived_at")), moment)
+    return raw.withColumn("_ingested_at", moment).drop("arrived_at")
 
 
 def stream_csv_feed(spark: SparkSession, folder: str, feed: str, **options) -> DataFrame:
-    """A folder of raw CSV as a stream. Columns go by position; missing trailing ones are null."""
+    """The raw CSV in `<folder>/<feed>` as a stream. Columns go by position; missing trailing ones are null.
+
+    A row's ingestion time is when its file was written, so files keep their order within one batch.
+    """
     reader = spark.readStream.options(**{**DIALECT, "multiLine": True, **options})
-    raw = reader.csv(folder, schema=text_schema(FEED_COLUMNS[feed]))
-    return _csv_as_bronze(raw.withColumn("_source_file", F.col("_metadata.file_path")), None)
+    raw = reader.csv(f"{folder}/{feed}", schema=text_schema(FEED_COLUMNS[feed]))
+    written_at = to_utc(F.col("_metadata.file_modification_time"))
+    return raw.withColumns({"_source_file": F.col("_metadata.file_path"), "_ingested_at": written_at})

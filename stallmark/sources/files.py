@@ -19,6 +19,12 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme. The catalog would place a relative one in its own folder."""
+        system, path = self.resolve()
+        return system.makeQualified(path).toString()
+
     def resolve(self):
         """The Hadoop file system and path objects behind this location."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -59,6 +65,6 @@ class Location:
 
 
 def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Path, length and modification time of the data files below a folder. No content is read."""
+    """Path (as a URI), size and modification time of the data files below a folder. No content is read."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    return files.load(folder).select("path", "length", "modificationTime")
+    return files.load(folder).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType
 
 from stallmark.functions.times import SECONDS_PER_DAY, seconds_between, time_slice
-from stallmark.operators.joins import salted_join
+from stallmark.operators.joins import lookup, tiled_join
+from stallmark.operators.rows import stack
 from stallmark.plans.silver import clean_reviews, type_orders
+from stallmark.schemas import COUNT, FEED_COLUMNS, TEXT, TIMESTAMP, struct_of
 from stallmark.session import concurrently
 from stallmark.sources.catalog import BATCH, Namespace, Table
 from stallmark.streaming.runner import for_each_joint_batch
@@ -14,9 +17,21 @@ from stallmark.streaming.runner import for_each_joint_batch
 COMPLAINT_SCORES = (1, 2)
 WITHIN_DAYS = 14
 
+DELIVERIES = struct_of(order_id=TEXT, delivered_at=TIMESTAMP, _batch=COUNT)
+COMPLAINTS = struct_of(**FEED_COLUMNS["order_reviews"], _batch=COUNT)
+MATCHES = struct_of(
+    order_id=TEXT,
+    delivered_at=TIMESTAMP,
+    review_id=TEXT,
+    review_ts=TIMESTAMP,
+    review_score=IntegerType(),
+    seconds_after=COUNT,
+    _batch=COUNT,
+)
+
 
 def match_table(namespace: Namespace) -> Table:
-    return namespace.table("late_delivery_complaints", BATCH)
+    return namespace.table("late_delivery_complaints", BATCH).ensure(MATCHES)
 
 
 def match_complaints(deliveries: DataFrame, complaints: DataFrame, within_days: int = WITHIN_DAYS) -> DataFrame:
@@ -29,41 +44,45 @@ def match_complaints(deliveries: DataFrame, complaints: DataFrame, within_days:
     in_reach = deliveries.select("order_id", "delivered_at", F.explode(F.array(period, period + 1)).alias("period"))
     dated = complaints.withColumn("period", time_slice("review_ts", limit))
     elapsed = seconds_between("delivered_at", "review_ts")
-    matches = salted_join(dated, in_reach, ["order_id", "period"]).where(elapsed.between(0, limit))
+    matches = tiled_join(dated, in_reach, ["order_id", "period"]).where(elapsed.between(0, limit))
     seconds_after = F.floor(elapsed).cast("long").alias("seconds_after")
     return matches.select("order_id", "delivered_at", "review_id", "review_ts", "review_score", seconds_after)
 
 
+def _earlier(table: Table, batch: int, of_orders: DataFrame) -> DataFrame:
+    """The events that earlier batches had for some orders. A small batch does not shuffle the others."""
+    stored = table.read().where(F.col(BATCH) < batch).drop(BATCH)
+    return lookup(stored, of_orders.select("order_id"), ["order_id"], "left_semi").select(stored.columns)
+
+
 def _remember(table: Table, events: DataFrame, batch: int) -> DataFrame:
-    """Store the events that no earlier batch had, and return all that are known, each with its first batch."""
+    """Store the events that no earlier batch had, and return them."""
     unseen = events.distinct()
-    if table.has_partitions():
-        unseen = unseen.subtract(table.read().where(F.col(BATCH) < batch).select(events.columns))
+    if batch:
+        unseen = unseen.subtract(_earlier(table, batch, events))
     table.add_batch(unseen, batch)
-    return table.read()
+    return table.read([batch]).drop(BATCH)
 
 
 def match_batch(
     namespace: Namespace, orders: DataFrame, reviews: DataFrame, batch: int, within_days: int = WITHIN_DAYS
 ) -> None:
-    """Store the matches that a batch of bronze rows completes.
+    """Store the matches that a batch of bronze rows completes. Batches are numbered from 0.
 
     A match belongs to the batch that brought the later of its two halves, so it is stored exactly once.
     """
     late = type_orders(orders).where("late AND order_id IS NOT NULL").select("order_id", "delivered_at")
     bad = clean_reviews(reviews).where(F.col("review_score").isin(*COMPLAINT_SCORES))
     bad = bad.dropna(subset=["order_id", "review_ts"])
-    deliveries, complaints = concurrently(
-        namespace.spark,
-        [
-            lambda: _remember(namespace.table("late_deliveries", BATCH), late, batch),
-            lambda: _remember(namespace.table("complaints", BATCH), bad, batch),
-        ],
-    )
-    new, old = F.col(BATCH) == batch, F.col(BATCH) < batch
-    by_new_delivery = match_complaints(deliveries.where(new), complaints.where(new | old), within_days)
-    by_new_complaint = match_complaints(deliveries.where(old), complaints.where(new), within_days)
-    match_table(namespace).add_batch(by_new_delivery.union(by_new_complaint), batch)
+    delivery_table = namespace.table("late_deliveries", BATCH).ensure(DELIVERIES)
+    complaint_table = namespace.table("complaints", BATCH).ensure(COMPLAINTS)
+    writes = [lambda: _remember(delivery_table, late, batch), lambda: _remember(complaint_table, bad, batch)]
+    deliveries, complaints = concurrently(namespace.spark, writes)
+    pairings = [(deliveries, complaints)]
+    if batch:
+        pairings.append((deliveries, _earlier(complaint_table, batch, deliveries)))
+        pairings.append((_earlier(delivery_table, batch, complaints), complaints))
+    match_table(namespace).add_batch(stack(match_complaints(*sides, within_days) for sides in pairings), batch)
 
 
 def track_complaints(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallmark.plans.bronze import bronze_table
-from stallmark.plans.incremental import apply_increment
+from stallmark.plans.bronze import bronze_table, with_row_hash
+from stallmark.plans.incremental import apply_increment, seller_table
 from stallmark.plans.order_store import upsert_orders
 from stallmark.plans.quarantine import LineStore
 from stallmark.plans.silver import type_lines
@@ -16,7 +16,7 @@ from stallmark.streaming.runner import append_to, for_each_batch, for_each_joint
 
 def ingest_bronze(rows: DataFrame, feed: str, namespace: Namespace, every: str | None = None) -> StreamingQuery:
     """Append each new file of a feed to its bronze table, once."""
-    return append_to(rows, bronze_table(namespace, feed), namespace.checkpoint(f"bronze_{feed}"), every)
+    return append_to(with_row_hash(rows), bronze_table(namespace, feed), namespace.checkpoint(f"bronze_{feed}"), every)
 
 
 def maintain_orders(orders: DataFrame, namespace: Namespace, every: str | None = None) -> StreamingQuery:
@@ -42,14 +42,12 @@ def route_lines(
 def maintain_scorecard(feeds: Feeds, namespace: Namespace, every: str | None = None) -> StreamingQuery:
     """Apply each batch of orders, lines and reviews to the silver tables and the scorecard.
 
-    The sellers may be a stream as well, or a fixed table, of which each batch takes the rows not yet stored.
+    The sellers may be a stream as well, or a fixed table, of which each batch takes the listings not yet stored.
     """
 
     def unstored_sellers(name: str) -> DataFrame:
-        master = namespace.table("silver_sellers", BATCH)
-        if not master.has_partitions():
-            return feeds.sellers
-        return feeds.sellers.exceptAll(master.read().where(F.col(BATCH) != name).select(feeds.sellers.columns))
+        stored = seller_table(namespace).read().where(F.col(BATCH) != name).drop(BATCH)
+        return feeds.sellers.select(stored.columns).distinct().subtract(stored)
 
     def apply(new: dict[str, DataFrame], batch: int) -> None:
         name = f"stream-{batch}"

@@ -7,11 +7,14 @@ after that moment arrives, and never change; order rows that come too late are s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType
 
-from stallmark.functions.times import utc_literal
+from stallmark.functions.parsing import parse_timestamp
+from stallmark.functions.times import month_of, utc_literal
 from stallmark.operators.rows import keep_first
-from stallmark.plans.silver import type_orders, version_key, with_month
-from stallmark.schemas import SELLER_MONTH
+from stallmark.plans.silver import order_seller, type_orders, version_order
+from stallmark.reports.lateness import order_counts
+from stallmark.schemas import COUNT, DATE, FEED_COLUMNS, ORIGIN, SELLER_MONTH, TEXT, struct_of, text_schema
 from stallmark.session import concurrently
 from stallmark.sources.catalog import BATCH, Namespace, Table
 from stallmark.streaming.runner import for_each_batch
@@ -19,13 +22,17 @@ from stallmark.streaming.runner import for_each_batch
 CLOSING_DAY = 15
 BEFORE_ANY_ROW = "0001-01-01 00:00:00"
 
+CLOSED = struct_of(seller_id=TEXT, month=DATE, orders=COUNT, late_orders=COUNT, late_rate=DoubleType(), _batch=COUNT)
+FILED = text_schema(FEED_COLUMNS["orders"], **ORIGIN, _batch=COUNT, month=DATE)
+
 
 def closed_months_table(namespace: Namespace) -> Table:
-    return namespace.table("closed_seller_months", BATCH)
+    return namespace.table("closed_seller_months", BATCH).ensure(CLOSED)
 
 
 def after_close_table(namespace: Namespace) -> Table:
-    return namespace.table("orders_after_close", BATCH)
+    """The order rows that came after the close of their month, as they were sent."""
+    return namespace.table("orders_after_close", BATCH).ensure(FILED)
 
 
 def _advance_clock(namespace: Namespace, rows: DataFrame, batch: int) -> tuple[Column, Column]:
@@ -41,26 +48,22 @@ def close_batch(namespace: Namespace, rows: DataFrame, batch: int, closing_day:
     """File one batch of bronze order rows, and close the months whose time has come."""
     before, after = _advance_clock(namespace, rows, batch)
     closes_at = F.date_add(F.add_months("month", 1), closing_day - 1).cast("timestamp_ntz")
-    typed = with_month(type_orders(rows.withColumn("_version", version_key())))
-    usable = typed.dropna(subset=["order_id", *SELLER_MONTH])
+    usable = rows.where(F.isnotnull("order_id") & order_seller().isNotNull())
+    dated = usable.withColumn("month", month_of(parse_timestamp(F.col("order_purchase_ts"))))
+    # Null without a month, so such a row goes to neither table.
     in_time = F.greatest("_ingested_at", before) < closes_at
 
-    counted = namespace.table("orders_before_close", BATCH, "month")
-    timely = usable.where(in_time).select("order_id", *SELLER_MONTH, "late", "_version")
-    too_late = usable.where(~in_time).drop("_version")
-    concurrently(
-        namespace.spark,
-        [lambda: counted.add_batch(timely, batch), lambda: after_close_table(namespace).add_batch(too_late, batch)],
-    )
+    counted = namespace.table("orders_before_close", BATCH, "month").ensure(FILED)
+    writes = [
+        lambda: counted.add_batch(dated.where(in_time), batch),
+        lambda: after_close_table(namespace).add_batch(dated.where(~in_time), batch),
+    ]
+    concurrently(namespace.spark, writes)
 
     due = counted.read().where((closes_at > before) & (closes_at <= after))
-    figures = (
-        keep_first(due, ["order_id", "month"], ["_version"])
-        .groupBy(*SELLER_MONTH)
-        .agg(F.count("*").alias("orders"), F.count_if("late").alias("late_orders"))
-        .withColumn("late_rate", F.expr("late_orders / orders"))
-    )
-    closed_months_table(namespace).add_batch(figures, batch)
+    orders = type_orders(keep_first(due, ["order_id", "month"], version_order()))
+    figures = orders.groupBy(*SELLER_MONTH).agg(*order_counts())
+    closed_months_table(namespace).add_batch(figures.withColumn("late_rate", F.expr("late_orders / orders")), batch)
 
 
 def close_months(

@@ -7,16 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from stallmark.functions.times import month_of
 from stallmark.operators.joins import lookup
 from stallmark.plans.silver import clean_reviews
+from stallmark.schemas import COUNT, DATE, TEXT, struct_of
 from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
 from stallmark.sources.scratch import Scratch
 from stallmark.streaming.runner import for_each_batch
 
 WINDOW_WEEKS = 4
 WINDOW = ["seller_id", "window_start", "month"]
+STORED = struct_of(seller_id=TEXT, window_start=DATE, reviews=COUNT, points=COUNT, _batch=COUNT, month=DATE)
 
 
 def window_table(namespace: Namespace) -> Table:
-    return namespace.table("review_windows", "month")
+    return namespace.table("review_windows", "month").ensure(STORED)
 
 
 def read_review_windows(namespace: Namespace) -> DataFrame:
@@ -49,8 +51,8 @@ def add_reviews(
     """Add a batch of bronze reviews to the stored windows. Batches come with rising numbers."""
     with Scratch(namespace.spark) as scratch:
         totals = scratch.store(window_totals(clean_reviews(reviews), orders, weeks))
-        table = window_table(namespace).ensure(totals.withColumn(BATCH, F.lit(batch).cast("long")).schema)
-        table.rewrite(partition_values(totals, "month"), lambda stored: _add_once(stored, totals, batch))
+        months = partition_values(totals, "month")
+        window_table(namespace).rewrite(months, lambda stored: _add_once(stored, totals, batch))
 
 
 def track_review_windows(

@@ -1,26 +1,27 @@
 """Consumers of the serving table's change feed: the summary, and the reports that hang on it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType
 
 from stallmark.operators.joins import replace_rows
-from stallmark.reports.rankings import monthly_ranks, rank_movement
-from stallmark.reports.trends import deteriorating_sellers
-from stallmark.schemas import SELLER_MONTH, SERVING_ROWS
-from stallmark.serving.summary import HAS_KEY, apply_changes, ensure_summary, read_summary
-from stallmark.sources.catalog import Namespace, Table, in_partitions, partition_values
+from stallmark.reports.rankings import TOP, monthly_ranks, rank_movement
+from stallmark.reports.trends import COMPARED_FIGURES, worse_months
+from stallmark.schemas import DATE, EXPORT_COLUMNS, TEXT, struct_of
+from stallmark.serving.summary import HAS_KEY, apply_changes, ensure_summary, read_summary, summary_table
+from stallmark.sources.catalog import Namespace, Table, partition_values
 from stallmark.streaming.runner import append_to, for_each_batch
 
-# Called after each batch with the namespace, the batch's changes and the months that they touched.
-Follower = Callable[[Namespace, DataFrame, list], None]
-
-
-def stream_serving_rows(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The change feed of an append-only serving table in Parquet, starting with the rows already there."""
-    return spark.readStream.schema(SERVING_ROWS).options(**options).parquet(folder)
+ALERTS = struct_of(seller_id=TEXT, month=DATE, **dict.fromkeys(COMPARED_FIGURES, DoubleType()))
+LEADERBOARD = struct_of(
+    month=DATE,
+    seller_id=TEXT,
+    revenue=EXPORT_COLUMNS["revenue"],
+    **dict.fromkeys(["rank_now", "rank_prev", "places_gained"], IntegerType()),
+)
 
 
 def delivered_table(namespace: Namespace, consumer: str) -> Table:
@@ -36,58 +37,74 @@ def deliver_changes(changes: DataFrame, namespace: Namespace, consumer: str) ->
     return append_to(changes.withColumn("run_no", F.lit(run_no)), table, checkpoint, every=None)
 
 
-def refresh_summary(
-    changes: DataFrame, namespace: Namespace, followers: Sequence[Follower] = (), every: str | None = None
-) -> StreamingQuery:
-    """Upsert unconsumed changes into the summary, then let each follower bring its own table up to date.
-
-    Nothing is written while nothing is new.
-    """
-    ensure_summary(namespace, changes)
-
-    def refresh(rows: DataFrame, batch: int) -> None:
-        if months := apply_changes(namespace, rows, batch):
-            for follow in followers:
-                follow(namespace, rows, months)
-
-    return for_each_batch(changes, refresh, namespace.checkpoint("summary_seller_month"), every)
-
-
 def alert_table(namespace: Namespace) -> Table:
-    return namespace.table("deterioration_alerts", "month")
+    return namespace.table("deterioration_alerts", "month").ensure(ALERTS)
 
 
 def read_alerts(namespace: Namespace) -> DataFrame:
-    alerts = alert_table(namespace).read()
-    return alerts.select(*SELLER_MONTH, *alerts.drop(*SELLER_MONTH).columns)
+    return alert_table(namespace).read().select(ALERTS.names)
 
 
 def update_alerts(namespace: Namespace, changes: DataFrame, months: list) -> None:
-    """A follower that raises and withdraws the alerts of the changed sellers.
+    """Raise and withdraw the alerts of the changed sellers.
 
     A change bears on its own month and on the seller's next, however far off that is, but on none before.
     """
-    sellers = changes.where(HAS_KEY).select("seller_id").distinct()
-    series = read_summary(namespace).join(sellers, "seller_id", "left_semi")
+    summary, sellers = read_summary(namespace), changes.where(HAS_KEY).select("seller_id").distinct()
     in_reach = F.col("month") >= min(months)
-    standing = deteriorating_sellers(series).where(in_reach)
-    alert_table(namespace).ensure(standing.schema).rewrite(
-        partition_values(series.where(in_reach), "month"),
+    standing = worse_months(summary.join(sellers, "seller_id", "left_semi")).where(in_reach)
+    alert_table(namespace).rewrite(
+        partition_values(summary.where(in_reach), "month"),
         lambda stored: replace_rows(stored, sellers, ["seller_id"], standing),
     )
 
 
 def leaderboard_table(namespace: Namespace) -> Table:
-    return namespace.table("leaderboard")
+    return namespace.table("leaderboard").ensure(LEADERBOARD)
 
 
 def update_leaderboard(namespace: Namespace, _changes: DataFrame, months: list) -> None:
-    """A follower that keeps the monthly top ten current.
+    """Keep the monthly top ten current.
 
     Every seller's rank is stored, since a leader may have come from anywhere. Only changed months are ranked
-    again.
+    again, and only the ranks of sellers who ever led are shuffled.
+    """
+    table = namespace.table("revenue_ranks", "month")
+    table.overwrite_partitions(monthly_ranks(summary_table(namespace).read(months)))
+    ranks = table.read()
+    leaders = ranks.where(F.col("rank_now") <= TOP).select("seller_id")
+    leaderboard_table(namespace).overwrite(rank_movement(ranks.join(leaders, "seller_id", "left_semi")))
+
+
+# The reports that can follow the summary. Each is given a batch's changes and the months that they touched.
+FOLLOWERS = {"alerts": update_alerts, "leaderboard": update_leaderboard}
+
+
+def _enrol(namespace: Namespace, summary: Table, reports: Collection[str]) -> list[str]:
+    """Bring each new report up to the stored summary, and return all that the namespace keeps."""
+    enrolled = namespace.folder / "summary_reports"
+    for report in reports:
+        follow = FOLLOWERS[report]
+        if not (enrolled / report).exists():
+            if summary.recover().has_partitions():
+                follow(namespace, summary.read(), partition_values(summary.read(), "month"))
+            (enrolled / report).write_text("")
+    return [marker.name for marker in enrolled.children()]
+
+
+def refresh_summary(
+    changes: DataFrame, namespace: Namespace, reports: Collection[str] = (), every: str | None = None
+) -> StreamingQuery:
+    """Upsert unconsumed changes into the summary. Nothing is written while nothing is new.
+
+    `reports` names `FOLLOWERS` to keep current as well. The namespace remembers them, so that a later
+    refresh cannot leave one behind.
     """
-    fresh = monthly_ranks(read_summary(namespace).where(in_partitions("month", months)))
-    ranks = namespace.table("revenue_ranks", "month")
-    ranks.overwrite_partitions(fresh)
-    leaderboard_table(namespace).overwrite(rank_movement(ranks.read()))
+    followers = [FOLLOWERS[name] for name in _enrol(namespace, ensure_summary(namespace, changes), reports)]
+
+    def refresh(rows: DataFrame, batch: int) -> None:
+        if months := apply_changes(namespace, rows, batch):
+            for follow in followers:
+                follow(namespace, rows, months)
+
+    return for_each_batch(changes, refresh, namespace.checkpoint("summary_seller_month"), every)
