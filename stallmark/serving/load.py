@@ -1,6 +1,6 @@
 """Appending staged files to the serving table: each file once, and each load whole or not at all.
 
-Files staged at the same time form a *load*. One bad record aborts its load, and other loads go on; the
+Files that were uploaded together form a *load*. One bad record aborts its load, and other loads go on; the
 aborted files are tried again on every run until they are repaired or removed. A load is one partition of the
 serving table, and so appears through a single folder rename.
 """
@@ -80,27 +80,23 @@ def mark_loaded(namespace: Namespace, files: DataFrame) -> None:
 
 
 def _load(namespace: Namespace, files: DataFrame, records: DataFrame, scratch: Scratch) -> LoadReport:
-    """Append the records of the good loads among the tallied files, and note every attempt."""
-    loads = scratch.store(
-        files.groupBy("staged_at").agg(
-            F.when(F.sum("bad_records") > 0, "aborted").otherwise("loaded").alias("status"),
-            # No file is loaded twice, so the name of any one of its files identifies a load.
-            F.sha1(F.min("file_name")).alias(BATCH),
-            F.count("*").alias("files"),
-            F.sum("records").alias("rows"),
-        )
+    """Append the records of the tallied files whose whole `upload` is good, and note every attempt."""
+    # No file is loaded twice, so the name of any one of its files identifies a load.
+    loads = files.groupBy("upload").agg(
+        F.when(F.sum("bad_records") > 0, "aborted").otherwise("loaded").alias("status"),
+        F.sha1(F.min("file_name")).alias(BATCH),
     )
-    judged = lookup(files, loads, ["staged_at"], "left")
+    judged = scratch.store(lookup(files, loads, ["upload"]))
     accepted = judged.where("status = 'loaded'").selectExpr("file_name", "staged_at AS loaded_at", BATCH)
     serving_table(namespace).overwrite_partitions(lookup(records, accepted, ["file_name"]))
     _record_attempts(namespace, judged)
-    totals = loads.selectExpr(
-        "sum(files) FILTER (WHERE status = 'loaded') AS files_loaded",
-        "sum(rows) FILTER (WHERE status = 'loaded') AS rows_loaded",
-        "count_if(status = 'aborted') AS loads_aborted",
-        "sum(files) FILTER (WHERE status = 'aborted') AS files_aborted",
+    totals = judged.selectExpr(
+        "count_if(status = 'loaded') AS files_loaded",
+        "coalesce(sum(records) FILTER (WHERE status = 'loaded'), 0) AS rows_loaded",
+        "count(DISTINCT if(status = 'aborted', staged_at, NULL)) AS loads_aborted",
+        "count_if(status = 'aborted') AS files_aborted",
     )
-    report = LoadReport(**totals.fillna(0).first().asDict())
+    report = LoadReport(**totals.first().asDict())
     log.log(logging.WARNING if report.loads_aborted else logging.INFO, "%s: %s", namespace.name, report)
     return report
 
@@ -110,7 +106,8 @@ def load_lines(namespace: Namespace, lines: DataFrame, pattern: str = CSV_FILES)
     new = _not_loaded(namespace, lines.where(F.col("file_name").rlike(pattern)))
     records = records_from_lines(new, pattern)
     with Scratch(namespace.spark) as scratch:
-        return _load(namespace, scratch.store(tally_files(new, records)), records, scratch)
+        files = scratch.store(tally_files(new, records).withColumn("upload", F.col("staged_at")))
+        return _load(namespace, files, records, scratch)
 
 
 def load_folder(namespace: Namespace, stage: str, pattern: str = CSV_FILES) -> LoadReport:
@@ -125,12 +122,12 @@ def load_folder(namespace: Namespace, stage: str, pattern: str = CSV_FILES) -> L
     paths = [readable_path(row.file_name) for row in new.select("file_name").collect()]
     if not paths:
         return LoadReport()
-    upload = Window.partitionBy(F.regexp_replace("file_name", "[^/]*$", ""))
-    staged = new.withColumn("staged_at", to_utc(F.max("file_modification_time").over(upload)))
+    upload = F.regexp_replace("file_name", "[^/]*$", "")
+    staged = new.withColumn("staged_at", to_utc(F.max("file_modification_time").over(Window.partitionBy(upload))))
     with Scratch(spark) as scratch:
         # Stored, so that the CSV is parsed once and the rows that are judged are the rows that are loaded.
         records = scratch.store(records_from_files(spark, paths))
-        files = scratch.store(tally_files(staged, records))
+        files = scratch.store(tally_files(staged, records).withColumn("upload", upload))
         numbered = lookup(records, files.select("file_name", "first_line"), ["file_name"])
         return _load(
             namespace,
