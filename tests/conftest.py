@@ -32,6 +32,7 @@ def cluster(spark) -> SparkSession:
     """A session that plans tiny inputs as it would huge ones: nothing is small, and a few rows make a hot key."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     session.conf.set("spark.stallmark.smallInputBytes", "0")
     session.conf.set("spark.stallmark.hotKeyRows", "3")
     return session

@@ -132,7 +132,10 @@ def _stage_lines() -> list[tuple]:
         {"good.csv": GOOD_LINES, "header_only.csv": []},
         {"same_again.csv": GOOD_LINES, "notes.txt": BAD_LINES, "loud.CSV": BAD_LINES},
         {"load_03.csv": BAD_LINES, "big.csv": GOOD_LINES * 9},
-        *({f"bad_{n}.csv": [*GOOD_LINES[:n], bad, bad], f"with_{n}.csv": GOOD_LINES[:1]} for n, bad in enumerate(BAD_LINES)),
+        *(
+            {f"bad_{number}.csv": [*GOOD_LINES[:number], bad, bad], f"beside_{number}.csv": GOOD_LINES[:1]}
+            for number, bad in enumerate(BAD_LINES)
+        ),
         {"last.csv": GOOD_LINES[::-1]},
     ]
     return [

@@ -1,12 +1,11 @@
 """Every query against its SQL twin: on the sample archive, and on odd rows with the plans of a large cluster."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from stallmark import sql_twins
 from stallmark.registry import QUERIES
 from tests.compare import assert_matches_sql
+from tests.parallel import side_by_side
 
 TWINS = sql_twins.load()
 
@@ -29,38 +28,26 @@ ALWAYS_REPORTED = {
 }
 
 
-def check_against_twin(session, name: str, folder: str) -> None:
-    assert_matches_sql(QUERIES[name](session, folder), TWINS[name], folder, 1.1e-6 if name in ROUNDED else 1e-9)
-
-
-def check_without_rows(session, name: str, folder: str) -> None:
-    assert QUERIES[name](session, folder).count() == ALWAYS_REPORTED.get(name, 0)
-
-
 @pytest.fixture(scope="module")
-def outcomes(request, spark, cluster, sample_archive, odd_archive, empty_archive):
-    """Starts the selected checks side by side, since each spends most of its time waiting on tiny jobs."""
-    setups = {
-        "sample": (check_against_twin, spark, sample_archive),
-        "odd": (check_against_twin, cluster, odd_archive),
-        "empty": (check_without_rows, spark, empty_archive),
-    }
-    pool, started = ThreadPoolExecutor(6), {}
-    for item in (item for item in request.session.items if "outcomes" in item.fixturenames):
-        name, archive = item.callspec.params["name"], item.callspec.params["archive"]
-        check, session, folder = setups[archive]
-        started[name, archive] = pool.submit(check, session, name, folder)
-    yield started
-    pool.shutdown(cancel_futures=True)
+def compared_with_twin(request, spark, cluster, sample_archive, odd_archive):
+    def compare(name: str, archive: str) -> None:
+        session, folder = (spark, sample_archive) if archive == "sample" else (cluster, odd_archive)
+        assert_matches_sql(QUERIES[name](session, folder), TWINS[name], folder, 1.1e-6 if name in ROUNDED else 1e-9)
+
+    yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("archive", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in TWINS])
-def test_query_matches_its_twin(outcomes, name, archive):
-    outcomes[name, archive].result()
+def test_query_matches_its_twin(compared_with_twin, name, archive):
+    compared_with_twin(name=name, archive=archive)
+
+
+@pytest.fixture(scope="module")
+def rows_from_nothing(request, spark, empty_archive):
+    yield from side_by_side(request, lambda name: len(QUERIES[name](spark, empty_archive).collect()))
 
 
-@pytest.mark.parametrize("archive", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_without_rows(outcomes, name, archive):
-    outcomes[name, archive].result()
+def test_query_copes_with_empty_tables(rows_from_nothing, name):
+    assert rows_from_nothing(name=name) == ALWAYS_REPORTED.get(name, 0)
