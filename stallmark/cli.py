@@ -35,9 +35,6 @@ def run(options: argparse.Namespace) -> None:
     namespace = _namespace(build_session(), options)
     steps = run_scorecard(options.folder, namespace, options.stop_after, options.legacy_sellers, options.multiline)
     print("steps run:", ", ".join(steps) or "none")
-    if options.stop_after == STEPS[-1]:
-        for check in ("check_row_counts", "check_nulls", "check_revenue"):
-            namespace.table(check).read().show(truncate=False)
 
 
 def follow(options: argparse.Namespace) -> None:

@@ -13,6 +13,7 @@ from stallmark.plans import gold, silver
 from stallmark.schemas import ARCHIVE_TABLES
 from stallmark.serving.summary import current_summary
 from stallmark.sources.feeds import Feeds, from_archive
+from stallmark.sources.files import file_stream
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Dataset:
         """A table's files as they appear. Options such as `maxBytesPerTrigger` go to the file source."""
         # The braces make the path a pattern, without which the source would refuse a single file.
         pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ARCHIVE_TABLES[name]).options(**options).parquet(pattern)
+        return file_stream(self.spark, ARCHIVE_TABLES[name], **options).parquet(pattern)
 
     def feed(self, name: str) -> DataFrame:
         """One feed in bronze form."""

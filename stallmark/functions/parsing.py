@@ -1,24 +1,16 @@
 """Lenient typing of feed text: an unreadable value becomes null and never fails a job.
 
-Spark's casts alone accept too much: `NaN` and `12f` are doubles to them, and `2020` is a timestamp. Each
-parser therefore checks the shape first, which also spares the cast an exception for every bad value.
+Spark's casts alone accept too much: `NaN` and `12f` are doubles to them, and `2020` is a timestamp. The shape
+of a text is therefore checked first, which also spares the cast an exception for every bad value.
 """
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    IntegralType,
-    StringType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType, DateType, DecimalType, DoubleType, IntegralType, StringType, TimestampNTZType
 
+from stallmark.functions.text import quoted
 from stallmark.functions.times import to_utc
 
 # Accepted shapes. Quantifiers are possessive, so matching is linear in the length of the text.
@@ -33,57 +25,39 @@ OFFSET = r"[+-]\d\d(?::?\d\d)?"
 NEGLIGIBLE = 1e-40
 
 
-def _looks_like(text: Column, shape: str) -> Column:
-    return text.rlike(rf"\A\s*+{shape}\s*+\z")
+def parse(column: str, data_type: DataType) -> Column:
+    """Read a text column as the given type, ignoring outer whitespace.
 
+    * An integer is optionally signed digits that fit the type.
+    * A double or decimal is a finite number with optional sign, point and exponent. A decimal rounds half up.
+    * A timestamp is an ISO date (midnight) or date-time with a space or `T`, moved to UTC if it has an offset.
+    """
+    text = quoted(column)
 
-def parse_integer(text: Column, data_type: IntegralType) -> Column:
-    """Optionally signed digits that fit the type. Most values are one digit, which needs no pattern."""
-    one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
-    return F.when(one_digit | _looks_like(text, INTEGER), text.try_cast(data_type))
+    def looks_like(shape: str) -> str:
+        return rf"{text} RLIKE r'\A\s*+{shape}\s*+\z'"
 
+    def cast_if(condition: str) -> Column:
+        return F.when(F.expr(condition), F.expr(f"try_cast({text} AS {data_type.simpleString()})"))
 
-def parse_double(text: Column) -> Column:
-    """A finite number with optional sign, point and exponent."""
-    value = text.try_cast("double")
-    finite = _looks_like(text, SURELY_FINITE) | _looks_like(text, NUMBER) & (F.abs(value) < math.inf)
-    return F.when(finite, value)
-
-
-def parse_decimal(text: Column, data_type: DecimalType) -> Column:
-    """A number that fits the type after rounding half up."""
-    size = F.abs(parse_double(text))
-    castable = _looks_like(text, SURELY_FINITE) | (size >= NEGLIGIBLE)
-    return F.when(castable, text).when(size < NEGLIGIBLE, "0").try_cast(data_type)
-
-
-def parse_timestamp(text: Column) -> Column:
-    """An ISO date (midnight) or date-time with a space or `T`, moved to UTC if it names an offset."""
-    in_utc = _looks_like(text, f"{DATE}(?:{TIME}Z?)?")
-    with_offset = _looks_like(text, DATE + TIME + OFFSET)
-    shifted = to_utc(text.try_cast("timestamp_ltz"))
-    return F.when(in_utc, text.try_cast("timestamp_ntz")).when(with_offset, shifted)
-
-
-def parse(text: Column, data_type: DataType) -> Column:
-    """Read text as the given type, ignoring outer whitespace. Text itself passes unchanged."""
+    size = f"if({looks_like(NUMBER)}, abs(try_cast({text} AS double)), NULL)"
     match data_type:
-        case StringType():
-            return text
         case IntegralType():
-            return parse_integer(text, data_type)
-        case DateType():
-            return F.when(_looks_like(text, DATE), text.try_cast(data_type))
+            # Most values are one digit, which needs no pattern.
+            return cast_if(f"octet_length({text}) = 1 AND {text} >= '0' AND {text} <= '9' OR {looks_like(INTEGER)}")
         case DoubleType():
-            return parse_double(text)
+            return cast_if(f"{looks_like(SURELY_FINITE)} OR {size} < double('inf')")
         case DecimalType():
-            return parse_decimal(text, data_type)
+            readable = cast_if(f"{looks_like(SURELY_FINITE)} OR {size} >= {NEGLIGIBLE} AND {size} < double('inf')")
+            return readable.when(F.expr(f"{size} < {NEGLIGIBLE}"), F.lit(0).cast(data_type))
+        case DateType():
+            return cast_if(looks_like(DATE))
         case TimestampNTZType():
-            return parse_timestamp(text)
+            shifted = to_utc(F.expr(f"try_cast({text} AS timestamp_ltz)"))
+            return cast_if(looks_like(f"{DATE}(?:{TIME}Z?)?")).when(F.expr(looks_like(DATE + TIME + OFFSET)), shifted)
     raise TypeError(f"cannot parse text as {data_type.simpleString()}")
 
 
 def cast_columns(rows: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
-    """Parse the named text columns in place. No row is lost."""
-    typed = {name: kind for name, kind in types.items() if not isinstance(kind, StringType)}
-    return rows.withColumns({name: parse(F.col(name), kind) for name, kind in typed.items()})
+    """Parse in place the named text columns that are to have another type. No row is lost."""
+    return rows.withColumns({name: parse(name, kind) for name, kind in types.items() if kind != StringType()})

@@ -46,6 +46,9 @@ FREIGHT_CENTS = range(1500, 5500)
 # One salt per drawn value keeps the draws independent of each other.
 SALTS = {"customer": 1, "late": 2, "transit": 3, "product": 4, "quantity": 5, "freight": 6, "score": 7, "price": 42}
 
+# This keeps the largest file of a feed near 200 MB.
+ORDERS_PER_TASK = 2_000_000
+
 
 def _among(places: tuple[int, int]) -> Column:
     return (F.col("id") % BLOCK).between(*places)
@@ -91,7 +94,8 @@ class SyntheticMarketplace:
         usual = F.rint(1000 * (LEAST_CHANCE + CHANCE_SPREAD * seller / max(self.seller_count - 1, 1)))
         escalated = (purchased >= ESCALATES_FROM) & (seller % ESCALATING_EVERY == 0)
         per_mille = F.when(escalated, F.least(usual * ESCALATION, F.lit(1000 * GREATEST_CHANCE))).otherwise(usual)
-        return self.spark.range(0, self.order_count, 1, self.partitions).select(
+        tasks = max(self.order_count // ORDERS_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return self.spark.range(0, self.order_count, 1, self.partitions or tasks).select(
             "id",
             padded_id("O", number, 6).alias("order_id"),
             padded_id("S", seller + 1, 3).alias("seller_id"),

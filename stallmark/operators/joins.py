@@ -34,7 +34,7 @@ def lookup(
 
     `how` is inner, left, left_semi or left_anti; the last two also accept repeated dimension keys.
 
-    A dimension that Spark will broadcast anyway needs no more thought. Otherwise the facts with a hot key
+    A dimension within the session's broadcast limit is broadcast whole. Otherwise the facts with a hot key
     stay where they are and meet a broadcast of just those keys' dimension rows, of which `hot_keys` bounds
     the number, while the rest are shuffled. Unlike a salt, this also spreads rows that are exact copies.
 
@@ -44,7 +44,7 @@ def lookup(
     keys = list(keys)
     join = null_safe_join if nulls_match else DataFrame.join
     if hot is None and fits_broadcast(dimension):
-        return join(facts, dimension, keys, how)
+        return join(facts, F.broadcast(dimension), keys, how)
     if how in ("left_semi", "left_anti"):
         dimension = dimension.select(keys).distinct()
     hot = hot_keys(facts, keys) if hot is None else hot

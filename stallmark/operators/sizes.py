@@ -1,4 +1,4 @@
-"""Choosing between plans by the size of their input. No function here runs a job to find that out.
+"""Choosing between plans by the size of the files that they read. No job is run to find that out.
 
 The session setting `spark.stallmark.smallInputBytes` is the size up to which computing a result twice is
 cheaper than storing it. It never changes a result.
@@ -13,14 +13,23 @@ from stallmark.sources.scratch import materialize
 SMALL_INPUT_BYTES = "16m"
 
 
-def _bytes(size: str) -> int:
-    """A size as Spark's settings give it, such as `-1`, `1024b` or `10MB`."""
+def _reads_at_most(rows: DataFrame, size: str) -> bool:
+    """Compare all of a plan's inputs with a size as Spark's settings give it, such as `-1` or `10MB`."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
+    read = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
+    return read <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether even the whole input of these rows is within the session's limit for a broadcast."""
+    return _reads_at_most(rows, rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare rows for several readers: store them, unless their input is small."""
+    small = rows.sparkSession.conf.get("spark.stallmark.smallInputBytes", SMALL_INPUT_BYTES)
+    return rows if _reads_at_most(rows, small) else materialize(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -28,17 +37,3 @@ def shuffle_partitions(rows: DataFrame) -> int:
     conf = rows.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark, by its own estimate and limit, will broadcast these rows in a join."""
-    limit = _bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """Prepare rows for several readers: store them, unless the files that they come from are small."""
-    scans = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
-    size = sum(_estimated_bytes(scans.apply(place)) for place in range(scans.size()))
-    limit = _bytes(rows.sparkSession.conf.get("spark.stallmark.smallInputBytes", SMALL_INPUT_BYTES))
-    return rows if size <= limit else materialize(rows)

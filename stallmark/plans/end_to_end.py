@@ -25,7 +25,10 @@ from stallmark.sources.files import Location, list_files
 
 log = logging.getLogger(__name__)
 
-STEPS = ("bronze", "silver", "gold", "export", "load", "merge", "reports")
+STEPS = ("bronze", "silver", "gold", "checks", "export", "load", "merge", "reports")
+
+# The health checks that have a few rows, whatever the size of the feeds.
+TOTALS = ("check_row_counts", "check_nulls", "check_revenue")
 
 ANSWERS = {
     "top_sellers": rankings.top_sellers,
@@ -59,16 +62,22 @@ def health_checks(namespace: Namespace) -> dict[str, DataFrame]:
     }
 
 
-def store_reports(namespace: Namespace) -> None:
-    """Store the health checks, and the business answers. Those read the summary, which never counts double."""
-    summary = read_summary(namespace)
+def store_checks(namespace: Namespace) -> None:
+    """Store the health checks, and log their totals."""
+    checks = health_checks(namespace)
+    concurrently(namespace.spark, [partial(namespace.table(name).overwrite, rows) for name, rows in checks.items()])
+    for name in TOTALS:
+        for row in namespace.table(name).read().collect():
+            log.info("%s: %s", name, row.asDict())
+
+
+def store_answers(namespace: Namespace) -> None:
+    """Store the business answers. They read the summary, which never counts double."""
 
     def answer(name: str) -> None:
-        namespace.table(name).overwrite(ANSWERS[name](summary))
+        namespace.table(name).overwrite(ANSWERS[name](read_summary(namespace)))
 
-    answers = [partial(answer, name) for name in ANSWERS]
-    checks = [partial(namespace.table(name).overwrite, rows) for name, rows in health_checks(namespace).items()]
-    concurrently(namespace.spark, answers + checks)
+    concurrently(namespace.spark, [partial(answer, name) for name in ANSWERS])
 
 
 def run_scorecard(
@@ -85,10 +94,11 @@ def run_scorecard(
         "bronze": lambda: land_feeds(folder, namespace, multiline=multiline),
         "silver": lambda: build_silver(namespace, legacy_sellers),
         "gold": lambda: build_gold(namespace),
+        "checks": lambda: store_checks(namespace),
         "export": lambda: stage_snapshot(namespace, namespace.table(GOLD).read(), run.name),
         "load": lambda: load_snapshot(namespace, run.name),
         "merge": lambda: merge_new_rows(namespace),
-        "reports": lambda: store_reports(namespace),
+        "reports": lambda: store_answers(namespace),
     }
     pending = [step for step in wanted if not (run / step).exists()]
     for step in pending:

@@ -8,7 +8,7 @@ with the opposite sign takes one back, which is how the scorecard is kept curren
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.functions.measures import money_parts, money_total
@@ -24,31 +24,26 @@ GOLD = "gold_seller_month"
 AMOUNTS = ["order_rows", "orders", "flags", "late_orders", "prices", "cents", "subcents", "scores", "points"]
 
 
-def _entries(rows: DataFrame, sign: Column | int, **amounts: Column) -> DataFrame:
-    signed = [(amounts[name] * sign if name in amounts else F.lit(0)).alias(name) for name in AMOUNTS]
-    return rows.select(*SELLER_MONTH, *signed)
+def _entries(rows: DataFrame, sign: str | int, **amounts: str) -> DataFrame:
+    """One entry per row. The amounts are SQL, and the sign is 1, -1 or a column that holds either."""
+    return rows.selectExpr(*SELLER_MONTH, *(f"{sign} * {amounts.get(name, 0)} AS {name}" for name in AMOUNTS))
 
 
-def _counted(value: Column | str) -> Column:
-    return F.isnotnull(value).cast("int")
-
-
-def order_entries(orders: DataFrame, sign: Column | int = 1) -> DataFrame:
+def order_entries(orders: DataFrame, sign: str | int = 1) -> DataFrame:
     """The entries of clean orders. One without a seller or month counts in a group of its own."""
-    late = F.col("late").cast("int")
-    counts = {"order_rows": F.lit(1), "orders": _counted("order_id"), "flags": _counted(late)}
-    return _entries(with_month(orders), sign, **counts, late_orders=late)
+    counts = {"order_rows": "1", "orders": "int(order_id IS NOT NULL)", "flags": "int(late IS NOT NULL)"}
+    return _entries(with_month(orders), sign, **counts, late_orders="int(late)")
 
 
-def line_entries(lines: DataFrame, sign: Column | int = 1) -> DataFrame:
+def line_entries(lines: DataFrame, sign: str | int = 1) -> DataFrame:
     """The entries of `dated_lines`."""
-    cents, subcents = money_parts("unit_price", F.col("quantity"))
-    return _entries(lines, sign, prices=_counted(cents), cents=cents, subcents=subcents)
+    cents, subcents = money_parts("unit_price", "quantity")
+    return _entries(lines, sign, prices=f"int({cents} IS NOT NULL)", cents=cents, subcents=subcents)
 
 
-def review_entries(reviews: DataFrame, sign: Column | int = 1) -> DataFrame:
+def review_entries(reviews: DataFrame, sign: str | int = 1) -> DataFrame:
     """The entries of `placed_reviews`."""
-    return _entries(reviews, sign, scores=_counted("review_score"), points=F.col("review_score").cast("long"))
+    return _entries(reviews, sign, scores="int(review_score IS NOT NULL)", points="bigint(review_score)")
 
 
 def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -65,13 +60,13 @@ def placed_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def sum_entries(entries: Iterable[DataFrame]) -> DataFrame:
     """One entry per seller-month that stands for all the given ones."""
-    return stack(entries).groupBy(*SELLER_MONTH).agg(*(F.sum(name).alias(name) for name in AMOUNTS))
+    return stack(entries).groupBy(*SELLER_MONTH).agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
 
 
 def measures(entries: Iterable[DataFrame]) -> DataFrame:
     """The five measures of each seller-month that has an order. One without any values is null, not zero."""
     late = F.when(F.col("flags") > 0, F.col("late_orders"))
-    revenue = F.when(F.col("prices") > 0, money_total(F.col("cents"), F.col("subcents")))
+    revenue = F.when(F.col("prices") > 0, money_total("cents", "subcents"))
     totals = sum_entries(entries).where("order_rows > 0")
     return totals.select(
         *SELLER_MONTH,

@@ -118,7 +118,7 @@ def _order_changes(namespace: Namespace, changed: DataFrame, batch: str) -> list
 
     A new order counted nowhere, so for it they only bring in the lines and reviews that were waiting.
     """
-    is_earlier, sign = F.col(BATCH) != batch, F.col("sign")
+    is_earlier = F.col(BATCH) != batch
     redated = changed.where("NOT (month <=> _replaced.month)").drop("seller_id")
     lines = lookup(LineStore.of(namespace).lines().where(is_earlier), redated, ["order_id"]).selectExpr(
         "seller_id", "quantity", "unit_price", "stack(2, 1, month, -1, _replaced.month) AS (sign, month)"
@@ -131,8 +131,8 @@ def _order_changes(namespace: Namespace, changed: DataFrame, batch: str) -> list
     return [
         gold.order_entries(changed),
         gold.order_entries(changed.where("_replaced IS NOT NULL").select("order_id", "_replaced.*"), sign=-1),
-        gold.line_entries(lines.dropna(subset="month"), sign),
-        gold.review_entries(reviews.dropna(subset=SELLER_MONTH), sign),
+        gold.line_entries(lines.dropna(subset="month"), "sign"),
+        gold.review_entries(reviews.dropna(subset=SELLER_MONTH), "sign"),
     ]
 
 

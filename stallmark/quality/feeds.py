@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallmark.functions.measures import distinct_sketch
-from stallmark.functions.parsing import parse, parse_timestamp
+from stallmark.functions.parsing import parse
 from stallmark.operators.joins import lookup
 from stallmark.operators.rows import stack
-from stallmark.plans.silver import type_orders
+from stallmark.plans.silver import clean_reviews, type_orders
 from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, TEXT
 from stallmark.sources.feeds import Feeds
 
@@ -39,7 +39,7 @@ def _cast_failures(feed: str, rows: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.isnull(name).alias("is_missing"),
-            F.when(parse(F.col(name), kind).isNull(), F.col(name)).alias("bad_value"),
+            F.when(parse(name, kind).isNull(), F.col(name)).alias("bad_value"),
         )
         for name, kind in typed.items()
     ]
@@ -146,7 +146,7 @@ def arrival_lag(feeds: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
     events = {
         "orders": (type_orders(feeds["orders"]), F.coalesce("delivered_at", "order_purchase_ts")),
         "order_items": (lookup(feeds["order_items"], purchases, ["order_id"], "left"), F.col("order_purchase_ts")),
-        "order_reviews": (feeds["order_reviews"], parse_timestamp(F.col("review_ts"))),
+        "order_reviews": (clean_reviews(feeds["order_reviews"]), F.col("review_ts")),
     }
     lags = stack(
         rows.select(F.lit(feed).alias("feed"), F.datediff("_ingested_at", event).alias("lag_days"))

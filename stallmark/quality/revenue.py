@@ -37,7 +37,7 @@ def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFram
     orders = with_month(orders)
     placed = lookup(lines, orders.selectExpr("order_id", "month", "true AS has_order"), ["order_id"], "left")
     priced = F.expr("quantity IS NOT NULL AND unit_price IS NOT NULL").alias("priced")
-    cents, subcents = money_parts("unit_price", F.col("quantity"))
+    cents, subcents = map(F.expr, money_parts("unit_price", "quantity"))
     totals = placed.groupBy(*SELLER_MONTH, "has_order", priced).agg(
         F.count("*").alias("lines"), F.sum(cents).alias("cents"), F.sum(subcents).alias("subcents")
     )
@@ -52,7 +52,7 @@ def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFram
                 ELSE 'counted' END"""
     )
     return checked.groupBy(outcome.alias("outcome")).agg(
-        F.sum("lines").alias("lines"), money_total(F.sum("cents"), F.sum("subcents")).alias("revenue")
+        F.sum("lines").alias("lines"), money_total("sum(cents)", "sum(subcents)").alias("revenue")
     )
 
 
@@ -84,11 +84,10 @@ def orphan_exposure(rejects: DataFrame, sellers: DataFrame) -> DataFrame:
 def repeated_line_inflation(items: DataFrame, orders: DataFrame) -> DataFrame:
     """The seller-months with lines that were sent more than once, and the revenue of the extra copies."""
     distinct_lines = dated_lines(items, orders).groupBy(*FEED_COLUMNS["order_items"], "month").count()
-    surplus = F.col("count") - 1
     totals = distinct_lines.dropna(subset="item_no").groupBy(*SELLER_MONTH).agg(
         F.sum("count").alias("lines"),
-        F.sum(surplus).alias("surplus_lines"),
-        money_sum("unit_price", F.nullifzero(surplus).cast("double") * F.col("quantity")).alias("surplus_revenue"),
+        F.sum(F.col("count") - 1).alias("surplus_lines"),
+        money_sum("unit_price", "nullif(count - 1, 0) * double(quantity)").alias("surplus_revenue"),
     )
     return totals.where("surplus_lines > 0")
 
@@ -103,7 +102,7 @@ def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
     return estimated.groupBy(*SELLER_MONTH).agg(
         F.count("*").alias("unpriced_lines"),
         F.count(F.expr("quantity * usual_price")).alias("estimated_lines"),
-        money_sum("usual_price", F.col("quantity"), places=3).alias("estimated_revenue"),
+        money_sum("usual_price", "quantity", places=3).alias("estimated_revenue"),
     )
 
 
@@ -116,5 +115,5 @@ def overpriced_line_inflation(items: DataFrame, orders: DataFrame, factor: float
     return months.agg(
         F.count("*").alias("overpriced_lines"),
         line_revenue().alias("reported_revenue"),
-        money_sum("usual_price", F.col("quantity")).alias("usual_revenue"),
+        money_sum("usual_price", "quantity").alias("usual_revenue"),
     )

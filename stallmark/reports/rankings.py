@@ -34,7 +34,7 @@ def revenue_by_punctuality(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each seller's all-time revenue, and the part of it that is known to have been delivered on time."""
     punctuality = orders.selectExpr("order_id", "delivered_at <= estimated_delivery_at AS on_time")
     sold = lookup(items.dropna(subset=["quantity", "unit_price"]), punctuality, ["order_id"])
-    on_time = money_sum("unit_price", F.expr("if(on_time, quantity, 0)"))
+    on_time = money_sum("unit_price", "if(on_time, quantity, 0)")
     return sold.groupBy("seller_id").agg(line_revenue().alias("revenue"), on_time.alias("on_time_revenue"))
 
 

@@ -28,7 +28,7 @@ def order_facts(orders: DataFrame, lines: DataFrame, reviews: DataFrame, sellers
             F.count_if(accepted).alias("lines"),
             F.count_if(accepted & F.expr("NOT (seller_id <=> order_seller)")).alias("other_seller_lines"),
             F.count_if(~accepted).alias("rejected_lines"),
-            money_sum("unit_price", F.when(accepted, F.col("quantity"))).alias("revenue"),
+            money_sum("unit_price", "if(listed_at IS NULL, NULL, quantity)").alias("revenue"),
         )
     )
     review_totals = reviews.groupBy("order_id").agg(

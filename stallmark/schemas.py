@@ -73,6 +73,10 @@ EXPORT_COLUMNS = {
     "avg_review_score": DoubleType(),
 }
 
+# These columns rarely repeat a value. Parquet would spend much of a write on dictionaries that it then drops.
+DIVERSE_COLUMNS = ["order_id", "review_id", "customer_id", "product_id", "unit_price", "_row_hash"]
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": False for name in DIVERSE_COLUMNS}
+
 
 def struct_of(**columns) -> StructType:
     """A schema of nullable columns."""

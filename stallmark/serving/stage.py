@@ -40,7 +40,7 @@ def _fields(line: Column) -> Column:
 def _typed_records(texts: DataFrame, well_formed: Column, kept: Sequence[str]) -> DataFrame:
     """Type the eight text columns. Empty and `NULL` mean null; any other unreadable value is a problem."""
     typed = {
-        name: F.when(~F.col(name).isin("", "NULL"), F.col(name)) if kind == TEXT else parse(F.col(name), kind)
+        name: F.expr(f"if({name} IN ('', 'NULL'), NULL, {name})") if kind == TEXT else parse(name, kind)
         for name, kind in EXPORT_COLUMNS.items()
     }
     problem = F.when(~well_formed, MALFORMED)

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallmark.functions.text import quoted
-from stallmark.sources.files import Location
+from stallmark.schemas import PARQUET_OPTIONS
+from stallmark.sources.files import Location, file_stream
 from stallmark.sources.scratch import Scratch
 
 # Partition column of tables that grow by whole batches.
@@ -124,12 +125,12 @@ class Table:
 
     def read_appends(self) -> DataFrame:
         """The rows of an append-only table as a stream, starting with those already there."""
-        return self.spark.readStream.schema(self.schema).parquet(self.folder.path)
+        return file_stream(self.spark, self.schema).parquet(self.folder.path)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        writer = self._clustered(rows).write.options(path=self.folder.path, partitionOverwriteMode="static")
-        writer.saveAsTable(_sql_name(self.name), "parquet", "overwrite", list(self.partition_by) or None)
+        writer = self._writer(self._clustered(rows), "static")
+        writer.saveAsTable(_sql_name(self.name), path=self.folder.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
@@ -161,7 +162,7 @@ class Table:
             self._write_partitions(rows)
             return
         pending = self._pending / uuid4().hex
-        rows.write.parquet((pending / "rows").path)
+        rows.write.options(**PARQUET_OPTIONS).parquet((pending / "rows").path)
         (pending / "ready").write_text(json.dumps(list(partitions), default=str))
         self._apply(pending)
         # The marker goes first, so that a half-removed copy is never taken for work left to do.
@@ -185,9 +186,12 @@ class Table:
         scattered = [name for name in self.partition_by if name != BATCH]
         return rows.hint("rebalance", *scattered) if scattered else rows
 
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*self.partition_by)
+        return writer.options(partitionOverwriteMode=overwrite_mode, **PARQUET_OPTIONS)
+
     def _write_partitions(self, rows: DataFrame) -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.path, "overwrite", list(self.partition_by))
+        self._writer(rows, "dynamic").save(self.folder.path)
         self._announce_partitions()
 
     def _announce_partitions(self) -> None:

@@ -7,10 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallmark.functions.parsing import parse_timestamp
+from stallmark.functions.parsing import parse
 from stallmark.functions.times import to_utc, utc_literal
-from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, text_schema
+from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, TIMESTAMP, text_schema
 from stallmark.sources.csv_files import DIALECT, read_text_csv
+from stallmark.sources.files import file_stream
 
 
 class Feeds(NamedTuple):
@@ -48,16 +49,21 @@ def read_csv_feed(
     raw = read_text_csv(spark, f"{folder}/{feed}", FEED_KEYS[feed][0], multiline)
     moment = utc_literal(ingested_at) if ingested_at else to_utc(F.current_timestamp())
     if "arrived_at" in raw.columns:
-        moment = F.coalesce(parse_timestamp(F.col("arrived_at")), moment)
+        moment = F.coalesce(parse("arrived_at", TIMESTAMP), moment)
     return raw.withColumn("_ingested_at", moment).drop("arrived_at")
 
 
 def stream_csv_feed(spark: SparkSession, folder: str, feed: str, **options) -> DataFrame:
-    """The raw CSV in `<folder>/<feed>` as a stream. Columns go by position; missing trailing ones are null.
+    """The raw CSV in `<folder>/<feed>` as a stream. A row's ingestion time is when its file was written.
 
-    A row's ingestion time is when its file was written, so files keep their order within one batch.
+    A stream has one schema, so every file must have the feed's columns in order, though it may lack the last
+    ones. Header lines are read as rows in order to check that, and any other header fails the stream.
     """
-    reader = spark.readStream.options(**{**DIALECT, "multiLine": True, **options})
-    raw = reader.csv(f"{folder}/{feed}", schema=text_schema(FEED_COLUMNS[feed]))
-    written_at = to_utc(F.col("_metadata.file_modification_time"))
-    return raw.withColumns({"_source_file": F.col("_metadata.file_path"), "_ingested_at": written_at})
+    columns = list(FEED_COLUMNS[feed])
+    reader = file_stream(spark, text_schema(columns), **{**DIALECT, "multiLine": True, **options, "header": False})
+    file, written_at = F.col("_metadata.file_path"), to_utc(F.col("_metadata.file_modification_time"))
+    rows = reader.csv(f"{folder}/{feed}").withColumns({"_source_file": file, "_ingested_at": written_at})
+    is_header = F.arrays_overlap(F.array(*columns), F.lit(columns))
+    as_declared = F.expr(" AND ".join(f"coalesce({name} = '{name}', true)" for name in columns))
+    refusal = F.raise_error(F.concat(file, F.lit(f" does not have the columns {', '.join(columns)} in this order")))
+    return rows.where(F.when(is_header & as_declared, False).when(is_header, refusal).otherwise(True))

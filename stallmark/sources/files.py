@@ -1,8 +1,10 @@
-"""Marker files and listings, on whichever file system Spark resolves a path to."""
+"""Marker files, listings and streams of files, on whichever file system Spark resolves a path to."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -68,3 +70,8 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     """Path (as a URI), size and modification time of the data files below a folder. No content is read."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
     return files.load(folder).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
+
+def file_stream(spark: SparkSession, schema: StructType, **options) -> DataStreamReader:
+    """A reader that takes every new file. Spark's default skips one whose date is a week behind the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options)

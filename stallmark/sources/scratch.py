@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallmark.schemas import PARQUET_OPTIONS
 from stallmark.sources.files import Location
 
 
@@ -46,7 +47,7 @@ class Scratch:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return a scan of the stored copy."""
         path = (self.folder / uuid4().hex).path
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
-from stallmark.functions.parsing import parse_timestamp
+from stallmark.functions.parsing import parse
 from stallmark.functions.times import month_of, utc_literal
 from stallmark.operators.rows import keep_first
 from stallmark.plans.silver import order_seller, type_orders, version_order
 from stallmark.reports.lateness import order_counts
-from stallmark.schemas import COUNT, DATE, FEED_COLUMNS, ORIGIN, SELLER_MONTH, TEXT, struct_of, text_schema
+from stallmark.schemas import COUNT, DATE, FEED_COLUMNS, ORIGIN, SELLER_MONTH, TEXT, TIMESTAMP, struct_of, text_schema
 from stallmark.session import concurrently
 from stallmark.sources.catalog import BATCH, Namespace, Table
 from stallmark.streaming.runner import for_each_batch
@@ -49,7 +49,7 @@ def close_batch(namespace: Namespace, rows: DataFrame, batch: int, closing_day:
     before, after = _advance_clock(namespace, rows, batch)
     closes_at = F.date_add(F.add_months("month", 1), closing_day - 1).cast("timestamp_ntz")
     usable = rows.where(F.isnotnull("order_id") & order_seller().isNotNull())
-    dated = usable.withColumn("month", month_of(parse_timestamp(F.col("order_purchase_ts"))))
+    dated = usable.withColumn("month", month_of(parse("order_purchase_ts", TIMESTAMP)))
     # Null without a month, so such a row goes to neither table.
     in_time = F.greatest("_ingested_at", before) < closes_at
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallmark.operators.rows import stack
+from stallmark.schemas import PARQUET_OPTIONS
 from stallmark.sources.catalog import Table
 
 
@@ -18,7 +19,7 @@ def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStream
 def append_to(stream: DataFrame, table: Table, checkpoint: str, every: str | None) -> StreamingQuery:
     """Append each row to the table exactly once; the file sink's own log hides unfinished batches."""
     table.ensure(stream.schema)
-    return _writer(stream, checkpoint, every).format("parquet").start(table.folder.path)
+    return _writer(stream, checkpoint, every).start(table.folder.path, "parquet", **PARQUET_OPTIONS)
 
 
 def for_each_batch(

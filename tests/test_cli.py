@@ -3,7 +3,7 @@
 import pytest
 
 from stallmark import cli
-from stallmark.plans.end_to_end import annotated_summary, run_scorecard
+from stallmark.plans.end_to_end import STEPS, annotated_summary, run_scorecard
 from stallmark.plans.incremental import read_scorecard
 from stallmark.registry import QUERIES
 from stallmark.serving.load import serving_table
@@ -36,7 +36,7 @@ def test_a_stopped_run_resumes_and_finds_every_planted_defect(stallmark, raw, na
         return namespace.table(table).read()
 
     run = ("run", raw, "--namespace", namespace.name)
-    assert "steps run: bronze, silver, gold, export, load\n" in stallmark(*run, "--stop-after", "load")
+    assert "steps run: bronze, silver, gold, checks, export, load\n" in stallmark(*run, "--stop-after", "load")
     assert "steps run: merge, reports\n" in stallmark(*run)
     assert "steps run: none\n" in stallmark(*run)
 
@@ -61,7 +61,7 @@ def test_a_stopped_run_resumes_and_finds_every_planted_defect(stallmark, raw, na
     assert marks.first() == (240, 60, stored("deteriorating_sellers").count())
 
     (raw / "orders" / "more.csv").write_text("order_id,seller_id,order_purchase_ts\nO900000,S001,2025-07-01\n")
-    assert len(run_scorecard(str(raw), namespace)) == 7
+    assert run_scorecard(str(raw), namespace) == list(STEPS)
     assert (serving_table(namespace).read().count(), annotated_summary(namespace).count()) == (481, 241)
 
 

@@ -47,12 +47,12 @@ UNREADABLE = {
 def test_parse_reads_good_text_and_nulls_the_rest(spark, kind):
     expected = READABLE[kind] | dict.fromkeys([*UNREADABLE[kind], "", " ", None])
     texts = frame(spark, "text string", [(text,) for text in expected]).repartition(2)
-    assert dict(texts.select("text", parse(F.col("text"), DataType.fromDDL(kind))).collect()) == expected
+    assert dict(texts.select("text", parse("text", DataType.fromDDL(kind))).collect()) == expected
 
 
 def test_parse_refuses_a_type_that_it_has_no_rule_for(spark):
     with pytest.raises(TypeError, match="boolean"):
-        parse(F.col("text"), BooleanType())
+        parse("text", BooleanType())
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -1,14 +1,19 @@
 """The streams end with the batch result, however the rows are cut into batches and wherever they stop."""
 
+import os
 import random
 from datetime import date
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stallmark import sql_twins
+from stallmark.plans.bronze import bronze_table
 from stallmark.registry import QUERIES
 from stallmark.sources.catalog import Namespace
+from stallmark.sources.feeds import stream_csv_feed
 from stallmark.streaming import month_close, queries
+from stallmark.streaming.layers import ingest_bronze
 from stallmark.streaming.summary import read_alerts
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import local_path
@@ -75,6 +80,22 @@ def test_the_change_feed_hands_over_each_row_in_exactly_one_run(spark, namespace
     assert_same_rows(delivered, [(row[0], 1 if place < 100 else 2, *row[1:-2]) for place, row in enumerate(rows)])
 
 
+def test_a_csv_stream_takes_backdated_files_and_refuses_reordered_columns(spark, namespace, tmp_path):
+    def deliver(name: str, text: str, written: int) -> None:
+        file = tmp_path / "sellers" / name
+        file.parent.mkdir(exist_ok=True)
+        file.write_text(text)
+        os.utime(file, (written, written))
+        ingest_bronze(stream_csv_feed(spark, str(tmp_path), "sellers"), "sellers", namespace).awaitTermination()
+
+    deliver("new.csv", "\ufeffseller_id,seller_state,seller_city\nS1,KA,Hub\n,,\n", 1_700_000_000)
+    deliver("years_older.csv", "seller_id,seller_state\nS2,MH\n", 1_600_000_000)
+    with pytest.raises(StreamingQueryException, match="swapped.csv does not have the columns"):
+        deliver("swapped.csv", "seller_state,seller_id\nTN,S3\n", 1_700_000_000)
+    landed = bronze_table(namespace, "sellers").read().select("seller_id", "seller_state", "seller_city")
+    assert_same_rows(landed, [("S1", "KA", "Hub"), (None, None, None), ("S2", "MH", None)])
+
+
 def test_a_report_that_is_added_later_catches_up_and_stays_current(spark, namespace, tmp_path):
     jobs = [queries.summary_refresh_stream, queries.stream_deterioration_alerts, queries.summary_refresh_stream]
     rows = sorted(odd_tables()["serving_rows"], key=lambda row: row[1] or "")
