@@ -74,13 +74,18 @@ class Dataset:
         """Every typed order line, orphans included."""
         return silver.type_lines(self.feed("order_items"))
 
+    @cached_property
+    def checked_lines(self) -> DataFrame:
+        """`lines`, and whether each one's seller is `listed`."""
+        return silver.check_sellers(self.lines, self.sellers)
+
     @cached_property
     def items(self) -> DataFrame:
-        return silver.of_listed_sellers(self.lines, self.sellers)
+        return silver.accepted(self.checked_lines)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return silver.orphans(self.lines, self.sellers)
+        return silver.orphans(self.checked_lines)
 
     @cached_property
     def reviews(self) -> DataFrame:

@@ -36,7 +36,8 @@ def _log_odds(share: Column) -> Column:
 def _examples(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
     """The orders to learn from, which have a `label`, and those to score, which all lie in period 0."""
     known = orders.dropna(subset=["order_id", "order_purchase_ts", "estimated_delivery_at"])
-    usable = known.withColumn("cutoff", utc_literal(cutoff)).where("order_purchase_ts >= cutoff OR delivered_at < cutoff")
+    dated = known.withColumn("cutoff", utc_literal(cutoff))
+    usable = dated.where("order_purchase_ts >= cutoff OR delivered_at < cutoff")
     age = seconds_between("cutoff", "order_purchase_ts").cast("double") / SECONDS_PER_DAY
     promised = seconds_between("order_purchase_ts", "estimated_delivery_at").cast("double") / SECONDS_PER_DAY
     return usable.select(
@@ -73,7 +74,8 @@ def late_delivery_risk(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
     featured = lookup(examples, _seller_records(examples, overall), ["seller_id", "period"], nulls_match=True)
     risk = F.lit(overall)
     if 0 < late < count:
-        training = featured.dropna(subset="label").select("label", array_to_vector(F.array(*FEATURES)).alias("features"))
+        features = array_to_vector(F.array(*FEATURES)).alias("features")
+        training = featured.dropna(subset="label").select("label", features)
         model = LogisticRegression(regParam=REGULARIZATION).fit(training)
         margin = sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
         risk = 1 / (1 + F.exp(-model.intercept - margin))

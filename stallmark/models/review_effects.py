@@ -82,7 +82,7 @@ def bias_adjusted_scores(
             F.sum("surplus").alias("customer_surplus"),
             (F.count("*") > 1).alias("shared"),
         )
-        pairs = lookup(pairs, customers, ["customer_id"]).withColumn("weight", F.expr("reviews / sqrt(customer_weight)"))
+        pairs = lookup(pairs, customers, ["customer_id"]).selectExpr("*", "reviews / sqrt(customer_weight) AS weight")
         # A customer of one seller only ties that seller to itself, so it leaves the loop for `own_weight`.
         system = pairs.groupBy("seller_id").agg(
             F.sum("reviews").alias("reviews"),

@@ -99,8 +99,8 @@ def scorecard(
 ) -> DataFrame:
     """The scorecard of clean orders, the seller master, typed lines and reviews.
 
-    `lines` may still hold orphans. They are dropped per seller-month, which saves shuffling every line by
-    seller when the scorecard is computed straight from the feeds.
+    `lines` may still hold orphans. They are dropped per seller-month, which saves looking up the seller of
+    every line when the scorecard is computed straight from the feeds.
     """
     return with_seller_state(monthly_measures(orders, lines, reviews), sellers)
 

@@ -1,20 +1,27 @@
 """Order lines that come in batches: routed on arrival, and released once their seller is listed."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.operators.joins import lookup
-from stallmark.plans.silver import ORPHAN_REASON, of_listed_sellers, orphans, with_listing_time
+from stallmark.plans.silver import accepted, check_sellers, orphans, seller_directory
 from stallmark.schemas import FEED_COLUMNS, ORIGIN, TEXT, struct_of
 from stallmark.session import concurrently
 from stallmark.sources.catalog import BATCH, Namespace, Table
+from stallmark.sources.scratch import Scratch
 
 LINE_COLUMNS = {**FEED_COLUMNS["order_items"], **ORIGIN}
 RELEASED_SUFFIX = "+released"
 
 
+def _with_listing_time(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Add when each line's seller was first `listed_at`; null marks an orphan."""
+    return lookup(lines, seller_directory(sellers).drop("seller_state"), ["seller_id"], "left")
+
+
 @dataclass(frozen=True)
 class LineStore:
     """The clean lines and the quarantine. Between them they hold each line once."""
@@ -35,22 +42,23 @@ class LineStore:
 
     def route(self, lines: DataFrame, sellers: DataFrame, batch: str) -> None:
         """Store a batch of typed lines, checking each against the seller master. A repeat doubles nothing."""
-        self._add(of_listed_sellers(lines, sellers), orphans(lines, sellers), batch)
+        with Scratch(self.items.spark) as scratch:
+            self._add(check_sellers(lines, sellers, scratch.store), batch)
 
     def route_as_on_arrival(self, lines: DataFrame, sellers: DataFrame, batch: str) -> None:
         """Backfill old lines, checking each against the master as it stood when the line came."""
-        checked = with_listing_time(lines, sellers).withColumn("known", F.expr("listed_at <= _ingested_at"))
-        rejected = checked.where("known IS NOT TRUE").withColumn("reason", F.lit(ORPHAN_REASON))
-        self._add(checked.where("known"), rejected, batch)
+        listed_then = F.expr("coalesce(listed_at <= _ingested_at, false)")
+        self._add(_with_listing_time(lines, sellers).withColumn("listed", listed_then), batch)
 
-    def _add(self, kept: DataFrame, rejected: DataFrame, batch: str) -> None:
-        writes = [lambda: self.items.add_batch(kept, batch), lambda: self.rejects.add_batch(rejected, batch)]
-        concurrently(self.items.spark, writes)
+    def _add(self, checked: DataFrame, batch: str) -> None:
+        keep = partial(self.items.add_batch, accepted(checked), batch)
+        reject = partial(self.rejects.add_batch, orphans(checked), batch)
+        concurrently(self.items.spark, [keep, reject])
 
     def review(self, sellers: DataFrame) -> DataFrame:
         """Each quarantined line with the `status` and `released_at` that `release` would give it."""
         status = F.when(F.isnull("listed_at"), "held").otherwise("released").alias("status")
-        listed = with_listing_time(self.rejects.read(), sellers)
+        listed = _with_listing_time(self.rejects.read(), sellers)
         return listed.select(*LINE_COLUMNS, status, F.col("listed_at").alias("released_at"))
 
     def release(self, sellers: DataFrame) -> int:
@@ -60,7 +68,8 @@ class LineStore:
         came in, and replaces what that holds of the same sellers. So a stop between the two steps loses
         nothing, and the next call doubles nothing.
         """
-        freed = of_listed_sellers(self.rejects.recover().read().drop("reason"), sellers)
+        master = sellers.select("seller_id")
+        freed = lookup(self.rejects.recover().read().drop("reason"), master, ["seller_id"], "left_semi")
         lines_per_batch = dict(freed.groupBy(BATCH).count().collect())
         moved = freed.withColumn(BATCH, F.concat(BATCH, F.lit(RELEASED_SUFFIX)))
         groups = moved.select(BATCH, "seller_id").distinct()
@@ -68,5 +77,5 @@ class LineStore:
             [batch + RELEASED_SUFFIX for batch in lines_per_batch],
             lambda stored: lookup(stored, groups, groups.columns, "left_anti").unionByName(moved),
         )
-        self.rejects.rewrite(list(lines_per_batch), lambda stored: orphans(stored.drop("reason"), sellers))
+        self.rejects.rewrite(list(lines_per_batch), lambda stored: lookup(stored, master, ["seller_id"], "left_anti"))
         return sum(lines_per_batch.values())

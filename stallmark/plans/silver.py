@@ -1,5 +1,6 @@
 """Silver: typed rows, one version per order, one definition of "late", and lines of known sellers only."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +12,13 @@ from stallmark.functions.text import padded_id
 from stallmark.functions.times import month_of, newest_first
 from stallmark.operators.joins import lookup
 from stallmark.operators.rows import keep_first
+from stallmark.operators.sizes import fits_broadcast
 from stallmark.plans.bronze import read_bronze
 from stallmark.schemas import FEED_COLUMNS, PROVENANCE
 from stallmark.session import concurrently
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import Feeds
+from stallmark.sources.scratch import materialize
 
 # Legacy order files name no seller: their orders were dealt to this many sellers in turn.
 LEGACY_SELLERS = 40
@@ -87,19 +90,37 @@ def clean_reviews(order_reviews: DataFrame) -> DataFrame:
     return cast_columns(order_reviews, FEED_COLUMNS["order_reviews"]).drop(*PROVENANCE)
 
 
-def of_listed_sellers(rows: DataFrame, sellers: DataFrame, aggregated: bool = False) -> DataFrame:
-    """The rows whose seller is in the master. A seller listed twice does not double them.
+def check_sellers(
+    lines: DataFrame, sellers: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
+    """Add whether each line's seller is `listed` in the master. A seller listed twice does not double a line.
 
-    `aggregated` promises few rows per seller, which spares the search for hot ones.
+    If the master is too large to broadcast, a pass over one column first finds and stores the ids that it
+    lacks. Those are far fewer, so as a rule the lines still need no shuffle.
     """
-    hot = () if aggregated else None
-    return lookup(rows, sellers.select("seller_id"), ["seller_id"], "left_semi", hot=hot).select(rows.columns)
+    master = sellers.select("seller_id").distinct()
+    if fits_broadcast(master):
+        ids, listed = master, True
+    else:
+        ids, listed = store(lines.select("seller_id").distinct().join(master, "seller_id", "left_anti")), False
+    found = lookup(lines, ids.withColumn("listed", F.lit(listed)), ["seller_id"], "left")
+    verdict = F.isnotnull("seller_id") & F.coalesce("listed", F.lit(not listed))
+    return found.select(*lines.columns, verdict.alias("listed"))
 
 
-def orphans(rows: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The exact complement of `of_listed_sellers`, with the reason."""
-    unlisted = lookup(rows, sellers.select("seller_id"), ["seller_id"], "left_anti")
-    return unlisted.select(*rows.columns, F.lit(ORPHAN_REASON).alias("reason"))
+def accepted(checked: DataFrame) -> DataFrame:
+    """The lines that passed `check_sellers`."""
+    return checked.where("listed").drop("listed")
+
+
+def orphans(checked: DataFrame) -> DataFrame:
+    """All the other lines, with the reason."""
+    return checked.where("NOT listed").drop("listed").withColumn("reason", F.lit(ORPHAN_REASON))
+
+
+def of_listed_sellers(totals: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Drop the unlisted sellers from a result that has few rows per seller."""
+    return totals.join(sellers.select("seller_id").distinct(), "seller_id", "left_semi")
 
 
 def seller_directory(sellers: DataFrame) -> DataFrame:
@@ -111,19 +132,14 @@ def seller_directory(sellers: DataFrame) -> DataFrame:
     )
 
 
-def with_listing_time(rows: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Add when each row's seller was first `listed_at`; null marks an orphan."""
-    return lookup(rows, seller_directory(sellers).drop("seller_state"), ["seller_id"], "left")
-
-
 def clean(feeds: Feeds, legacy_sellers: int = LEGACY_SELLERS) -> Silver:
     """The silver layer of the feeds, not yet stored."""
-    lines = type_lines(feeds.order_items)
+    lines = check_sellers(type_lines(feeds.order_items), feeds.sellers)
     return Silver(
         sellers=feeds.sellers,
         orders=clean_orders(feeds.orders, legacy_sellers),
-        items=of_listed_sellers(lines, feeds.sellers),
-        rejects=orphans(lines, feeds.sellers),
+        items=accepted(lines),
+        rejects=orphans(lines),
         reviews=clean_reviews(feeds.order_reviews),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.operators.rows import keep_first, stack
-from stallmark.plans.silver import latest_versions, version_order, with_listing_time
+from stallmark.plans.silver import latest_versions, version_order
 from stallmark.schemas import FEED_COLUMNS, SELLER_MONTH
 from stallmark.serving.summary import HAS_KEY, change_order
 
@@ -104,14 +104,13 @@ def volume_profile(scorecard: DataFrame) -> DataFrame:
     return scorecard.groupBy("month").agg(F.count("*").alias("seller_rows"), *extremes).orderBy("month")
 
 
-def file_lineage(orders: DataFrame, order_items: DataFrame, sellers: DataFrame) -> DataFrame:
+def file_lineage(orders: DataFrame, checked_lines: DataFrame) -> DataFrame:
     """What became of the bronze rows of each order file and line file."""
     file_name = F.col("_source_file").alias("file_name")
     arrivals = [F.max("_ingested_at").alias("arrived_at"), F.count("*").alias("rows_in")]
     winners = latest_versions(orders).groupBy(file_name).agg(F.count("*").alias("rows_kept"))
     order_files = orders.groupBy(file_name).agg(*arrivals).join(winners, "file_name", "left").fillna(0)
-    lines = with_listing_time(order_items, sellers)
-    line_files = lines.groupBy(file_name).agg(*arrivals, F.count("listed_at").alias("rows_kept"))
+    line_files = checked_lines.groupBy(file_name).agg(*arrivals, F.count_if("listed").alias("rows_kept"))
     files = [
         order_files.selectExpr("'orders' AS feed", "*", "rows_in - rows_kept AS rows_superseded"),
         line_files.selectExpr("'order_items' AS feed", "*", "rows_in - rows_kept AS rows_quarantined"),

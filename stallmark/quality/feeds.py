@@ -10,8 +10,8 @@ from stallmark.functions.measures import distinct_sketch
 from stallmark.functions.parsing import parse
 from stallmark.operators.joins import lookup
 from stallmark.operators.rows import stack
-from stallmark.plans.silver import clean_reviews, type_orders
-from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, TEXT
+from stallmark.plans.silver import type_orders
+from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, TEXT, TIMESTAMP
 from stallmark.sources.feeds import Feeds
 
 # Values that are readable, and so reach the scorecard, but can hardly be true.
@@ -146,7 +146,7 @@ def arrival_lag(feeds: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
     events = {
         "orders": (type_orders(feeds["orders"]), F.coalesce("delivered_at", "order_purchase_ts")),
         "order_items": (lookup(feeds["order_items"], purchases, ["order_id"], "left"), F.col("order_purchase_ts")),
-        "order_reviews": (clean_reviews(feeds["order_reviews"]), F.col("review_ts")),
+        "order_reviews": (feeds["order_reviews"], parse("review_ts", TIMESTAMP)),
     }
     lags = stack(
         rows.select(F.lit(feed).alias("feed"), F.datediff("_ingested_at", event).alias("lag_days"))

@@ -50,7 +50,7 @@ def volume_profile(spark: SparkSession, folder: str) -> DataFrame:
 def source_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the rows of each delivered order file and line file."""
     data = Dataset(spark, folder)
-    return counts.file_lineage(data.feed("orders"), data.feed("order_items"), data.sellers)
+    return counts.file_lineage(data.feed("orders"), data.checked_lines)
 
 
 def serving_double_count_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,8 +79,7 @@ def orphan_seller_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_line_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """Seller revenue that comes from lines sent more than once."""
     data = Dataset(spark, folder)
-    inflated = revenue.repeated_line_inflation(data.lines, data.orders)
-    return of_listed_sellers(inflated, data.sellers, aggregated=True)
+    return of_listed_sellers(revenue.repeated_line_inflation(data.lines, data.orders), data.sellers)
 
 
 def unpriced_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The reports, each run straight from a folder of archived tables.
 
 A report per line seller takes all typed lines and drops the unlisted sellers from its result. That gives the
-same rows as starting from the silver items, without shuffling every line by seller.
+same rows as starting from the silver items, without looking up the seller of every line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ def seller_reliability_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All sellers ranked by revenue, and by revenue delivered on time."""
     data = Dataset(spark, folder)
     revenues = rankings.revenue_by_punctuality(data.lines, data.orders)
-    return rankings.reliability_ranking(of_listed_sellers(revenues, data.sellers, aggregated=True))
+    return rankings.reliability_ranking(of_listed_sellers(revenues, data.sellers))
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,7 @@ def overdue_open_orders(spark: SparkSession, folder: str) -> DataFrame:
 def late_products_per_seller(spark: SparkSession, folder: str) -> DataFrame:
     """The three products behind most of each seller's late deliveries."""
     data = Dataset(spark, folder)
-    return of_listed_sellers(lateness.late_products(data.lines, data.orders), data.sellers, aggregated=True)
+    return of_listed_sellers(lateness.late_products(data.lines, data.orders), data.sellers)
 
 
 def scorecard_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,13 +101,13 @@ def late_rate_change_point(spark: SparkSession, folder: str) -> DataFrame:
 def order_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order, for drilling into a scorecard figure."""
     data = Dataset(spark, folder)
-    return statements.order_facts(data.scored_orders, data.lines, data.reviews, data.sellers)
+    return statements.order_facts(data.scored_orders, data.checked_lines, data.reviews)
 
 
 def seller_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's own lines totalled per month, as the basis of its payment."""
     data = Dataset(spark, folder)
-    return of_listed_sellers(statements.monthly_statement(data.lines, data.orders), data.sellers, aggregated=True)
+    return of_listed_sellers(statements.monthly_statement(data.lines, data.orders), data.sellers)
 
 
 def gold_restatements(spark: SparkSession, folder: str, closed_at: str = "2025-04-01") -> DataFrame:

@@ -9,26 +9,24 @@ from stallmark.functions.measures import line_revenue, money_sum
 from stallmark.functions.text import row_hash
 from stallmark.functions.times import month_of, utc_literal
 from stallmark.operators.joins import lookup
-from stallmark.operators.skew import hot_keys
 from stallmark.operators.versions import versions
 from stallmark.plans.gold import dated_lines
-from stallmark.plans.silver import with_listing_time, with_month
+from stallmark.plans.silver import with_month
 from stallmark.schemas import FEED_COLUMNS, SELLER_MONTH
 
 
-def order_facts(orders: DataFrame, lines: DataFrame, reviews: DataFrame, sellers: DataFrame) -> DataFrame:
-    """One row per order with its lateness, line totals and reviews. `lines` includes the orphans."""
+def order_facts(orders: DataFrame, checked_lines: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row per order with its lateness, line totals and reviews."""
     known = with_month(orders).dropna(subset="order_id").select("order_id", *SELLER_MONTH, "late")
     owners = known.selectExpr("order_id", "seller_id AS order_seller")
-    accepted = F.isnotnull("listed_at")
     line_totals = (
-        lookup(with_listing_time(lines, sellers), owners, ["order_id"], hot=hot_keys(lines, ["order_id"]))
+        lookup(checked_lines, owners, ["order_id"])
         .groupBy("order_id")
         .agg(
-            F.count_if(accepted).alias("lines"),
-            F.count_if(accepted & F.expr("NOT (seller_id <=> order_seller)")).alias("other_seller_lines"),
-            F.count_if(~accepted).alias("rejected_lines"),
-            money_sum("unit_price", "if(listed_at IS NULL, NULL, quantity)").alias("revenue"),
+            F.expr("count_if(listed) AS lines"),
+            F.expr("count_if(listed AND NOT (seller_id <=> order_seller)) AS other_seller_lines"),
+            F.expr("count_if(NOT listed) AS rejected_lines"),
+            money_sum("unit_price", "if(listed, quantity, NULL)").alias("revenue"),
         )
     )
     review_totals = reviews.groupBy("order_id").agg(

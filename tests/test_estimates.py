@@ -120,7 +120,7 @@ def test_adjusted_scores_solve_the_ridge_problem(archive):
 def test_late_risk_beats_the_simple_rules_on_held_out_orders(spark, sample_archive):
     archive = Archive(spark, sample_archive)
     orders = archive.exact("silver_orders").dropna(subset=["order_id", "order_purchase_ts", "estimated_delivery_at"])
-    past = orders[(orders.order_purchase_ts < "2025-05-01") & (orders.delivered_at < "2025-05-01")].astype({"late": int})
+    past = orders.query("order_purchase_ts < '2025-05-01' and delivered_at < '2025-05-01'").astype({"late": int})
     scored = archive.run("late_delivery_risk")
     assert sorted(scored.order_id) == sorted(orders.order_id[orders.order_purchase_ts >= "2025-05-01"])
     known = scored.dropna(subset="was_late")

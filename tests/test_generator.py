@@ -15,7 +15,8 @@ ORDERS = 18_000
 @pytest.fixture(scope="module")
 def orders(spark, sample_archive) -> pd.DataFrame:
     rows = queries.generate_orders(spark, sample_archive).toArrow().to_pandas()
-    return rows.assign(number=rows.order_id.str[1:].astype(int), days=(rows.delivered_at - rows.order_purchase_ts).dt.days)
+    transit = rows.delivered_at - rows.order_purchase_ts
+    return rows.assign(number=rows.order_id.str[1:].astype(int), days=transit.dt.days)
 
 
 def test_orders_follow_the_calendar_of_their_block(orders):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from stallmark.dataset import Dataset
 from stallmark.plans import gold
+from stallmark.plans.silver import check_sellers, orphans
 from stallmark.registry import QUERIES
 
 RANKINGS = ["top_sellers", "seller_reliability_ranking", "revenue_concentration"]
@@ -46,9 +47,16 @@ def test_all_entries_share_one_shuffle_by_seller_month(data):
     assert plan.count("hashpartitioning(seller_id") == 1 and "partial_sum(cents)" in plan
 
 
+def test_lines_are_not_shuffled_even_if_the_master_is_too_large_to_broadcast(spark):
+    lines = spark.range(3_000_000).selectExpr("string(id % 100 - 1) AS seller_id")
+    checked = check_sellers(lines, spark.range(1_500_000).selectExpr("string(id) AS seller_id"))
+    assert "hashpartitioning" not in plan_of(checked) and orphans(checked).count() == 30_000
+
+
 @pytest.mark.parametrize("name", RANKINGS)
 def test_rankings_sort_amounts_only_within_bands(data, name):
-    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan_of(QUERIES[name](data.spark, data.folder)))
+    plan = plan_of(QUERIES[name](data.spark, data.folder))
+    windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     by_amount = [window for window in windows if "revenue" in window]
     assert by_amount and all("_band" in window for window in by_amount)
 

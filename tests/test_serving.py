@@ -69,7 +69,8 @@ def test_files_load_once_and_the_latest_figures_win(namespace, stage):
     stage.put("y/c.csv", ("B", "MH", JANUARY, 23), ("B", "MH", JANUARY, 22))
     assert load_folder(namespace, stage.path) == LoadReport(files_loaded=2, rows_loaded=5)
     merge_new_rows(namespace)
-    assert_same_rows(served(namespace), [("A", "KA", JANUARY, None), ("A", "TN", FEBRUARY, 5), ("B", "MH", JANUARY, 22)])
+    current = [("A", "KA", JANUARY, None), ("A", "TN", FEBRUARY, 5), ("B", "MH", JANUARY, 22)]
+    assert_same_rows(served(namespace), current)
     assert_same_rows(keyless_table(namespace).read().select("seller_id", "line_no"), [(None, 4)])
 
 
