@@ -41,6 +41,11 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("decimal(18,6)")
 
 
+def whole_seconds_between(start: str, end: str) -> Column:
+    """Elapsed seconds without their fraction, which spares the decimal arithmetic."""
+    return (F.col(end) - F.col(start)).cast("long")
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(moment, "month")

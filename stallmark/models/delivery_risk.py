@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallmark.functions.times import SECONDS_PER_DAY, seconds_between, utc_literal
+from stallmark.functions.times import SECONDS_PER_DAY, utc_literal, whole_seconds_between
 from stallmark.operators.joins import lookup
 from stallmark.sources.scratch import materialize
 
@@ -38,14 +38,15 @@ def _examples(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
     known = orders.dropna(subset=["order_id", "order_purchase_ts", "estimated_delivery_at"])
     dated = known.withColumn("cutoff", utc_literal(cutoff))
     usable = dated.where("order_purchase_ts >= cutoff OR delivered_at < cutoff")
-    age = seconds_between("cutoff", "order_purchase_ts").cast("double") / SECONDS_PER_DAY
-    promised = seconds_between("order_purchase_ts", "estimated_delivery_at").cast("double") / SECONDS_PER_DAY
+    age = whole_seconds_between("order_purchase_ts", "cutoff") / SECONDS_PER_DAY
+    promised = whole_seconds_between("order_purchase_ts", "estimated_delivery_at") / SECONDS_PER_DAY
+    is_past = F.col("order_purchase_ts") < F.col("cutoff")
     return usable.select(
         "order_id",
         "seller_id",
         F.expr("nvl2(delivered_at, late, NULL) AS was_late"),
-        F.expr("if(order_purchase_ts < cutoff, double(late), NULL) AS label"),
-        F.least(F.floor(age / PERIOD_DAYS), F.lit(0)).alias("period"),
+        F.when(is_past, F.col("late").cast("double")).alias("label"),
+        F.when(is_past, -1 - F.floor(age / PERIOD_DAYS)).otherwise(0).alias("period"),
         F.log1p(F.least(F.greatest(promised, F.lit(0)), F.lit(LONGEST_PROMISE_DAYS))).alias("promise"),
         (F.weekday("order_purchase_ts") >= 5).cast("double").alias("weekend"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.functions.measures import distinct_sketch
-from stallmark.functions.times import SECONDS_PER_DAY, month_of, seconds_between
+from stallmark.functions.times import SECONDS_PER_DAY, month_of, seconds_between, whole_seconds_between
 from stallmark.operators.joins import lookup
 from stallmark.operators.rows import first_rows, stack
 from stallmark.plans.silver import with_month
@@ -82,7 +82,7 @@ def distinct_customers(orders: DataFrame) -> DataFrame:
 def delivery_percentiles(orders: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """About how many seconds deliveries take: per seller, and for the marketplace (with a null seller)."""
     delivered = orders.dropna(subset=["order_id", "seller_id"]).where("delivered_at >= order_purchase_ts")
-    seconds = seconds_between("order_purchase_ts", "delivered_at").cast("long")
+    seconds = whole_seconds_between("order_purchase_ts", "delivered_at")
     figures = [
         F.count("*").alias("deliveries"),
         F.percentile_approx(seconds, [percent / 100 for percent in percents], PERCENTILE_ACCURACY).alias("at"),

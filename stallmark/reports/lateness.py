@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.functions.measures import ratio_of_sums
-from stallmark.functions.times import SECONDS_PER_DAY, month_of, seconds_between
+from stallmark.functions.times import SECONDS_PER_DAY, month_of, whole_seconds_between
 from stallmark.operators.joins import asof_join, lookup
 from stallmark.operators.ranking import medians
 from stallmark.operators.rows import first_rows
@@ -75,8 +75,8 @@ def late_share_at_usual_promise(orders: DataFrame) -> DataFrame:
         .select(
             "seller_id",
             "late",
-            seconds_between("order_purchase_ts", "estimated_delivery_at").cast("long").alias("promised"),
-            seconds_between("order_purchase_ts", "delivered_at").cast("long").alias("taken"),
+            whole_seconds_between("order_purchase_ts", "estimated_delivery_at").alias("promised"),
+            whole_seconds_between("order_purchase_ts", "delivered_at").alias("taken"),
         )
     )
     usual = medians(deliveries, [], "promised", "usual").scalar()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType
 
-from stallmark.functions.times import SECONDS_PER_DAY, seconds_between, time_slice
+from stallmark.functions.times import SECONDS_PER_DAY, time_slice, whole_seconds_between
 from stallmark.operators.joins import lookup, tiled_join
 from stallmark.operators.rows import stack
 from stallmark.plans.silver import clean_reviews, type_orders
@@ -43,9 +43,9 @@ def match_complaints(deliveries: DataFrame, complaints: DataFrame, within_days:
     period = time_slice("delivered_at", limit)
     in_reach = deliveries.select("order_id", "delivered_at", F.explode(F.array(period, period + 1)).alias("period"))
     dated = complaints.withColumn("period", time_slice("review_ts", limit))
-    elapsed = seconds_between("delivered_at", "review_ts")
-    matches = tiled_join(dated, in_reach, ["order_id", "period"]).where(elapsed.between(0, limit))
-    seconds_after = F.floor(elapsed).cast("long").alias("seconds_after")
+    follows = f"review_ts BETWEEN delivered_at AND delivered_at + INTERVAL {within_days} DAYS"
+    matches = tiled_join(dated, in_reach, ["order_id", "period"]).where(follows)
+    seconds_after = whole_seconds_between("delivered_at", "review_ts").alias("seconds_after")
     return matches.select("order_id", "delivered_at", "review_id", "review_ts", "review_score", seconds_after)
 
 

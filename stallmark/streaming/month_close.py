@@ -4,6 +4,8 @@ A month closes at midnight UTC on a fixed day of the next. Its figures are writt
 after that moment arrives, and never change; order rows that come too late are set aside for a person.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,26 +46,29 @@ def _advance_clock(namespace: Namespace, rows: DataFrame, batch: int) -> tuple[C
     return utc_literal(before), utc_literal(after)
 
 
+def _latest_per_month(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, ["order_id", "month"], version_order())
+
+
 def close_batch(namespace: Namespace, rows: DataFrame, batch: int, closing_day: int = CLOSING_DAY) -> None:
-    """File one batch of bronze order rows, and close the months whose time has come."""
+    """Take one batch of bronze order rows: close the months whose time has come, and file the other rows."""
     before, after = _advance_clock(namespace, rows, batch)
     closes_at = F.date_add(F.add_months("month", 1), closing_day - 1).cast("timestamp_ntz")
-    usable = rows.where(F.isnotnull("order_id") & order_seller().isNotNull())
+    usable = rows.select(*FEED_COLUMNS["orders"], *ORIGIN).where(F.isnotnull("order_id") & order_seller().isNotNull())
     dated = usable.withColumn("month", month_of(parse("order_purchase_ts", TIMESTAMP)))
-    # Null without a month, so such a row goes to neither table.
+    # Null without a month, so such a row is neither in time nor too late.
     in_time = F.greatest("_ingested_at", before) < closes_at
 
-    counted = namespace.table("orders_before_close", BATCH, "month").ensure(FILED)
-    writes = [
-        lambda: counted.add_batch(dated.where(in_time), batch),
-        lambda: after_close_table(namespace).add_batch(dated.where(~in_time), batch),
+    waiting = namespace.table("orders_before_close", BATCH, "month").ensure(FILED)
+    filed = waiting.read().where((F.col(BATCH) < batch) & (closes_at > before)).drop(BATCH)
+    due = filed.unionByName(dated.where(in_time)).where(closes_at <= after)
+    figures = type_orders(_latest_per_month(due)).groupBy(*SELLER_MONTH).agg(*order_counts())
+    destinations = [
+        (closed_months_table(namespace), figures.withColumn("late_rate", F.expr("late_orders / orders"))),
+        (waiting, _latest_per_month(dated.where(in_time & (closes_at > after)))),
+        (after_close_table(namespace), dated.where(~in_time)),
     ]
-    concurrently(namespace.spark, writes)
-
-    due = counted.read().where((closes_at > before) & (closes_at <= after))
-    orders = type_orders(keep_first(due, ["order_id", "month"], version_order()))
-    figures = orders.groupBy(*SELLER_MONTH).agg(*order_counts())
-    closed_months_table(namespace).add_batch(figures.withColumn("late_rate", F.expr("late_orders / orders")), batch)
+    concurrently(namespace.spark, [partial(table.add_batch, part, batch) for table, part in destinations])
 
 
 def close_months(
