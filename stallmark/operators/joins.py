@@ -38,15 +38,14 @@ def lookup(
     stay where they are and meet a broadcast of just those keys' dimension rows, of which `hot_keys` bounds
     the number, while the rest are shuffled. Unlike a salt, this also spreads rows that are exact copies.
 
-    Hot keys are found by sampling the facts, unless the caller knows them and passes them as `hot`: a loop
-    that samples once, say, or `()` for facts that are unique by key.
+    Hot keys are found by sampling the facts. A loop can sample once, and pass the result as `hot`.
     """
     keys = list(keys)
     join = null_safe_join if nulls_match else DataFrame.join
-    if hot is None and fits_broadcast(dimension):
-        return join(facts, F.broadcast(dimension), keys, how)
     if how in ("left_semi", "left_anti"):
         dimension = dimension.select(keys).distinct()
+    if fits_broadcast(dimension):
+        return join(facts, F.broadcast(dimension), keys, how)
     hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return join(facts, dimension, keys, how)

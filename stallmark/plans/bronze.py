@@ -28,6 +28,7 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
 
 def store_bronze(namespace: Namespace, feeds: Feeds) -> dict[str, int]:
     """Overwrite one bronze table per feed, and return the rows landed per feed."""
+    namespace.claim("bronze", "rebuilds")
 
     def store(feed: str, rows: DataFrame) -> tuple[str, int]:
         table = bronze_table(namespace, feed)

@@ -105,7 +105,13 @@ def scorecard(
     return with_seller_state(monthly_measures(orders, lines, reviews), sellers)
 
 
+def store_gold(namespace: Namespace, rows: DataFrame) -> DataFrame:
+    """Overwrite the namespace's scorecard, and return it as stored."""
+    namespace.claim("gold", "rebuilds")
+    return namespace.table(GOLD).overwrite(rows)
+
+
 def build_gold(namespace: Namespace) -> DataFrame:
-    """Overwrite the namespace's scorecard from its silver tables."""
+    """Rebuild the namespace's scorecard from its silver tables."""
     silver = read_silver(namespace)
-    return namespace.table(GOLD).overwrite(scorecard(silver.orders, silver.sellers, silver.items, silver.reviews))
+    return store_gold(namespace, scorecard(silver.orders, silver.sellers, silver.items, silver.reviews))

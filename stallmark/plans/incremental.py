@@ -53,6 +53,8 @@ def apply_increment(namespace: Namespace, increment: Feeds, batch: str) -> bool:
     """
     if not re.fullmatch(r"\w[\w.-]*", batch):
         raise ValueError(f"an increment is named with letters, digits, '_', '.' and '-', not {batch!r}")
+    for layer in ("silver", "gold"):
+        namespace.claim(layer, "increments")
     done, started = namespace.folder / "increments" / "done", namespace.folder / "increments" / "started"
     if (done / batch).exists():
         return False

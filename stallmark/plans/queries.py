@@ -6,7 +6,7 @@ A job that stores tables puts them in the given namespace, or else in a temporar
 from pyspark.sql import DataFrame, SparkSession
 
 from stallmark.dataset import Dataset
-from stallmark.plans.gold import GOLD
+from stallmark.plans.gold import store_gold
 from stallmark.plans.incremental import apply_increment, read_scorecard
 from stallmark.plans.quarantine import LineStore
 from stallmark.sources.catalog import Namespace
@@ -26,6 +26,7 @@ def silver_items(spark: SparkSession, folder: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Overwrite the quarantine with the lines whose seller is not in the master."""
     namespace = namespace or Namespace.temporary(spark, "silver")
+    namespace.claim("silver", "rebuilds")
     return namespace.table("silver_rejects").overwrite(Dataset(spark, folder).rejects)
 
 
@@ -37,7 +38,7 @@ def silver_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def gold_seller_month(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Overwrite the scorecard: orders, revenue, late rate and mean score for each seller and month."""
     namespace = namespace or Namespace.temporary(spark, "gold")
-    return namespace.table(GOLD).overwrite(Dataset(spark, folder).scorecard)
+    return store_gold(namespace, Dataset(spark, folder).scorecard)
 
 
 def gold_incremental_update(
@@ -55,7 +56,9 @@ def quarantine_replay(spark: SparkSession, folder: str, namespace: Namespace | N
 
     Returns every line that was quarantined on arrival, as held or released.
     """
-    data, store = Dataset(spark, folder), LineStore.of(namespace or Namespace.temporary(spark, "quarantine"))
+    data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "quarantine")
+    namespace.claim("silver", "backfills")
+    store = LineStore.of(namespace)
     store.route_as_on_arrival(data.lines, data.sellers, "archive")
     outcome = materialize(store.review(data.sellers))
     store.release(data.sellers)

@@ -26,7 +26,7 @@ LEGACY_SELLERS = 40
 ORPHAN_REASON = "seller_id not in master (orphan)"
 
 # Between versions of an order that arrive together, the least raw text in these columns wins.
-VERSION_TIES = [*FEED_COLUMNS["orders"], "_source_file"][1:]
+VERSION_TIES = [*(name for name in FEED_COLUMNS["orders"] if name != "order_id"), "_source_file"]
 
 
 class Silver(NamedTuple):
@@ -146,6 +146,7 @@ def clean(feeds: Feeds, legacy_sellers: int = LEGACY_SELLERS) -> Silver:
 
 def build_silver(namespace: Namespace, legacy_sellers: int = LEGACY_SELLERS) -> Silver:
     """Read the namespace's four bronze tables and overwrite its five silver tables."""
+    namespace.claim("silver", "rebuilds")
     tables = clean(read_bronze(namespace), legacy_sellers).named()
     writes = [partial(namespace.table(name).overwrite, rows) for name, rows in tables.items()]
     return Silver(*concurrently(namespace.spark, writes))

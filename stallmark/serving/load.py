@@ -93,7 +93,7 @@ def _load(namespace: Namespace, files: DataFrame, records: DataFrame, scratch: S
     totals = judged.selectExpr(
         "count_if(status = 'loaded') AS files_loaded",
         "coalesce(sum(records) FILTER (WHERE status = 'loaded'), 0) AS rows_loaded",
-        "count(DISTINCT if(status = 'aborted', staged_at, NULL)) AS loads_aborted",
+        "count(DISTINCT if(status = 'aborted', upload, NULL)) AS loads_aborted",
         "count_if(status = 'aborted') AS files_aborted",
     )
     report = LoadReport(**totals.first().asDict())

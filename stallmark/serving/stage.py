@@ -64,7 +64,7 @@ def records_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     """The records of CSV files, which may hold line breaks inside quotes.
 
     `file_name` is the file's whole path. `line_no` rises by one with each record of a file, from an
-    arbitrary start.
+    arbitrary start. Spark's CSV reader skips empty lines, and takes a stray quote in a text as part of it.
     """
     reader = spark.read.options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
     texts = reader.csv(paths, schema=text_schema([*EXPORT_COLUMNS, "_malformed"]))

@@ -66,6 +66,14 @@ class Namespace:
     def table(self, name: str, *partition_by: str) -> "Table":
         return Table(f"{self.name}.{name}", self.folder / name, partition_by)
 
+    def claim(self, layer: str, method: str) -> None:
+        """Note by which method a layer is kept, and refuse any other, which would corrupt its tables."""
+        marker = self.folder / "kept_by" / layer
+        if not (current := marker.read_text()):
+            marker.write_text(method)
+        elif current != method:
+            raise RuntimeError(f"{layer} in {self.name} is kept by {current}; use another namespace for {method}")
+
     def checkpoint(self, consumer: str) -> str:
         """Where the named stream keeps its position."""
         return (self.folder / "checkpoints" / consumer).path

@@ -16,11 +16,13 @@ from stallmark.streaming.runner import append_to, for_each_batch, for_each_joint
 
 def ingest_bronze(rows: DataFrame, feed: str, namespace: Namespace, every: str | None = None) -> StreamingQuery:
     """Append each new file of a feed to its bronze table, once."""
+    namespace.claim("bronze", "table streams")
     return append_to(with_row_hash(rows), bronze_table(namespace, feed), namespace.checkpoint(f"bronze_{feed}"), every)
 
 
 def maintain_orders(orders: DataFrame, namespace: Namespace, every: str | None = None) -> StreamingQuery:
     """Keep one clean row per order. An older version never replaces a newer one, whenever it comes."""
+    namespace.claim("silver", "table streams")
 
     def upsert(versions: DataFrame, batch: int) -> None:
         upsert_orders(namespace, versions, f"stream-{batch}")
@@ -32,6 +34,7 @@ def route_lines(
     order_items: DataFrame, sellers: DataFrame, namespace: Namespace, every: str | None = None
 ) -> StreamingQuery:
     """Send each line to the clean table or the quarantine, going by a fixed seller master."""
+    namespace.claim("silver", "table streams")
 
     def route(lines: DataFrame, batch: int) -> None:
         LineStore.of(namespace).route(type_lines(lines), sellers, f"stream-{batch}")

@@ -1,5 +1,8 @@
 """From synthetic CSV to the served scorecard, through the command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from stallmark import cli
@@ -94,3 +97,5 @@ def test_a_query_takes_its_own_options_and_no_others(spark, stallmark, sample_ar
 
 def test_every_query_is_listed_with_its_purpose(stallmark):
     assert [line.split()[0] for line in stallmark("queries").splitlines()] == list(QUERIES)
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", documented, re.MULTILINE) == list(QUERIES)

@@ -7,7 +7,7 @@ import pytest
 from stallmark.plans import incremental
 from stallmark.plans.incremental import apply_increment, read_scorecard, scorecard_table
 from stallmark.plans.quarantine import LineStore
-from stallmark.plans.silver import type_lines
+from stallmark.plans.silver import build_silver, type_lines
 from stallmark.sources.catalog import Table
 from tests.compare import assert_same_rows
 from tests.faults import data_files, stopped_at
@@ -91,6 +91,13 @@ def test_an_interrupted_increment_must_be_finished_before_the_next(spark, namesp
         apply_increment(namespace, bronze(spark), "../first")
 
 
+def test_a_rebuild_may_not_replace_tables_that_increments_keep(spark, namespace):
+    with stopped_at(incremental, "_merge_into_silver"):
+        apply_increment(namespace, bronze(spark), "first")
+    with pytest.raises(RuntimeError, match="kept by increments"):
+        build_silver(namespace)
+
+
 def test_release_moves_each_line_once_even_if_it_stops_half_way(spark, namespace):
     def master(*sellers: str):
         return bronze(spark, sellers=[(seller, None, None) for seller in sellers]).sellers

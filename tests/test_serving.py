@@ -88,9 +88,10 @@ def test_one_bad_record_holds_back_its_whole_load_until_it_is_repaired(namespace
 def test_uploads_that_finish_in_the_same_second_stay_separate_loads(namespace, stage):
     stage.put("one/good.csv", ("A", "KA", JANUARY, 1))
     stage.put("two/bad.csv", ("B", "KA", JANUARY, "oops"))
+    stage.put("three/bad.csv", ("C", "KA", JANUARY, "oops"))
     for file in Path(stage.path).glob("*/*.csv"):
         os.utime(file, (1_700_000_000,) * 2)
-    assert load_folder(namespace, stage.path) == LoadReport(1, 1, loads_aborted=1, files_aborted=1)
+    assert load_folder(namespace, stage.path) == LoadReport(1, 1, loads_aborted=2, files_aborted=2)
 
 
 def test_a_stop_between_a_load_and_its_history_loads_nothing_twice(namespace, stage):
