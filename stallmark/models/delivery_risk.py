@@ -1,7 +1,8 @@
 """The chance, known at purchase time, that an order will arrive late.
 
 A logistic regression on the promise made, the day of the week and the seller's record. An order's features
-use only the record of earlier periods, in training as in scoring, so no label explains itself.
+use only the record of earlier periods, in training as in scoring, so no label explains itself. Orders with
+the same features are counted into one *cell* first, so a big seller costs the fit no more than a small one.
 """
 
 from datetime import datetime
@@ -26,6 +27,7 @@ RECENT_PRIOR_ORDERS = 30
 LONGEST_PROMISE_DAYS = 30
 
 REGULARIZATION = 1e-3
+CELL = ["seller_id", "period", "promised_days", "weekend"]
 FEATURES = ["seller_odds", "recent_change", "promise", "weekend"]
 
 
@@ -39,7 +41,7 @@ def _examples(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
     dated = known.withColumn("cutoff", utc_literal(cutoff))
     usable = dated.where("order_purchase_ts >= cutoff OR delivered_at < cutoff")
     age = whole_seconds_between("order_purchase_ts", "cutoff") / SECONDS_PER_DAY
-    promised = whole_seconds_between("order_purchase_ts", "estimated_delivery_at") / SECONDS_PER_DAY
+    promised = F.greatest(F.datediff("estimated_delivery_at", "order_purchase_ts"), F.lit(0))
     is_past = F.col("order_purchase_ts") < F.col("cutoff")
     return usable.select(
         "order_id",
@@ -47,14 +49,14 @@ def _examples(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
         F.expr("nvl2(delivered_at, late, NULL) AS was_late"),
         F.when(is_past, F.col("late").cast("double")).alias("label"),
         F.when(is_past, -1 - F.floor(age / PERIOD_DAYS)).otherwise(0).alias("period"),
-        F.log1p(F.least(F.greatest(promised, F.lit(0)), F.lit(LONGEST_PROMISE_DAYS))).alias("promise"),
+        F.least(promised, F.lit(LONGEST_PROMISE_DAYS)).alias("promised_days"),
         (F.weekday("order_purchase_ts") >= 5).cast("double").alias("weekend"),
     )
 
 
-def _seller_records(examples: DataFrame, overall: float) -> DataFrame:
-    """Each seller's odds of being late as each period begins, and how the last few periods differ."""
-    periods = examples.groupBy("seller_id", "period").agg(F.count("label").alias("n"), F.sum("label").alias("late"))
+def _cells(examples: DataFrame, overall: float) -> DataFrame:
+    """Each cell's counts and features: the seller's odds as the period begins, and how the last few differ."""
+    cells = examples.groupBy(*CELL).agg(F.count("label").alias("n"), F.sum("label").alias("late"))
 
     def share(since: int, prior: Column | float, weight: int) -> Column:
         past = Window.partitionBy("seller_id").orderBy("period").rangeBetween(since, -1)
@@ -63,8 +65,22 @@ def _seller_records(examples: DataFrame, overall: float) -> DataFrame:
 
     usual = share(Window.unboundedPreceding, overall, PRIOR_ORDERS)
     recent = share(-RECENT_PERIODS, usual, RECENT_PRIOR_ORDERS)
-    change = _log_odds(recent) - _log_odds(usual)
-    return periods.select("seller_id", "period", _log_odds(usual).alias("seller_odds"), change.alias("recent_change"))
+    return cells.withColumns(
+        {
+            "seller_odds": _log_odds(usual),
+            "recent_change": _log_odds(recent) - _log_odds(usual),
+            "promise": F.log1p("promised_days"),
+        }
+    )
+
+
+def _fit(cells: DataFrame) -> Column:
+    """The fitted risk as an expression over a cell's features."""
+    outcomes = F.expr("stack(2, 1d, late, 0d, n - late) AS (label, weight)")
+    training = cells.select(array_to_vector(F.array(*FEATURES)).alias("features"), outcomes).where("weight > 0")
+    model = LogisticRegression(regParam=REGULARIZATION, weightCol="weight").fit(training)
+    margin = sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
+    return 1 / (1 + F.exp(-model.intercept - margin))
 
 
 def late_delivery_risk(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
@@ -72,12 +88,8 @@ def late_delivery_risk(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
     examples = materialize(_examples(orders, cutoff))
     count, late = examples.selectExpr("count(label)", "count_if(label = 1)").first()
     overall = (late + 0.5) / (count + 1)
-    featured = lookup(examples, _seller_records(examples, overall), ["seller_id", "period"], nulls_match=True)
-    risk = F.lit(overall)
-    if 0 < late < count:
-        features = array_to_vector(F.array(*FEATURES)).alias("features")
-        training = featured.dropna(subset="label").select("label", features)
-        model = LogisticRegression(regParam=REGULARIZATION).fit(training)
-        margin = sum(float(weight) * F.col(name) for name, weight in zip(FEATURES, model.coefficients))
-        risk = 1 / (1 + F.exp(-model.intercept - margin))
-    return featured.where("period = 0").select("order_id", "seller_id", "was_late", risk.alias("late_risk"))
+    cells = materialize(_cells(examples, overall))
+    risk = _fit(cells) if 0 < late < count else F.lit(overall)
+    risks = cells.where("period = 0").select(*CELL, risk.alias("late_risk"))
+    scored = lookup(examples.where("period = 0"), risks, CELL, nulls_match=True)
+    return scored.select("order_id", "seller_id", "was_late", "late_risk")

@@ -60,12 +60,12 @@ def file_fingerprints(bronze: Mapping[str, DataFrame]) -> DataFrame:
         rows.select(F.lit(feed).alias("feed"), F.col("_source_file").alias("file_name"), "_row_hash")
         for feed, rows in bronze.items()
     )
-    hashes = rows.groupBy("feed", "file_name", "_row_hash").count()
+    hashes = rows.groupBy("feed", "file_name", F.unhex("_row_hash").alias("digest")).count()
     return hashes.groupBy("feed", "file_name").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_hashes"),
-        F.min("_row_hash").alias("min_hash"),
-        F.max("_row_hash").alias("max_hash"),
+        F.expr("lower(hex(min(digest))) AS min_hash"),
+        F.expr("lower(hex(max(digest))) AS max_hash"),
     )
 
 

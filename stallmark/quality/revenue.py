@@ -92,14 +92,17 @@ def repeated_line_inflation(items: DataFrame, orders: DataFrame) -> DataFrame:
     return totals.where("surplus_lines > 0")
 
 
+def _usual_prices(items: DataFrame) -> DataFrame:
+    return reusable(medians(items.dropna(subset="product_id"), ["product_id"], "unit_price", "usual_price"))
+
+
 def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
     """What the lines without a readable price would have earned at their product's median price."""
-    items = reusable(items.select(PRICE_COLUMNS))
-    unpriced = items.where("unit_price IS NULL")
-    comparable = lookup(items, unpriced.select("product_id").distinct(), ["product_id"], "left_semi")
-    usual = medians(comparable, ["product_id"], "unit_price", "usual_price")
-    estimated = lookup(reusable(dated_lines(unpriced, orders)), usual, ["product_id"], "left")
-    return estimated.groupBy(*SELLER_MONTH).agg(
+    unpriced = reusable(items.select(PRICE_COLUMNS).where("unit_price IS NULL"))
+    comparable = lookup(items, unpriced, ["product_id"], "left_semi")
+    estimated = lookup(unpriced, _usual_prices(comparable), ["product_id"], "left")
+    months = dated_lines(estimated, orders).groupBy(*SELLER_MONTH)
+    return months.agg(
         F.count("*").alias("unpriced_lines"),
         F.count(F.expr("quantity * usual_price")).alias("estimated_lines"),
         money_sum("usual_price", "quantity", places=3).alias("estimated_revenue"),
@@ -108,9 +111,8 @@ def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def overpriced_line_inflation(items: DataFrame, orders: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
     """The seller-months with lines priced far above their product's median, and what those are worth at each."""
-    items = reusable(items.select(PRICE_COLUMNS).dropna(subset="product_id"))
-    usual = medians(items, ["product_id"], "unit_price", "usual_price").where("usual_price > 0")
-    suspect = lookup(items, usual, ["product_id"]).where(F.col("unit_price") >= factor * F.col("usual_price"))
+    compared = lookup(items.select(PRICE_COLUMNS), _usual_prices(items).where("usual_price > 0"), ["product_id"])
+    suspect = compared.where(F.col("unit_price") >= factor * F.col("usual_price"))
     months = dated_lines(reusable(suspect), orders).groupBy(*SELLER_MONTH)
     return months.agg(
         F.count("*").alias("overpriced_lines"),

@@ -28,7 +28,7 @@ def test_text_survives_a_trip_through_csv(spark, tmp_path):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, multiline):
     (tmp_path / "old 100%[1].csv").write_text("id,status\n1,paid\n")
-    (tmp_path / "new.csv").write_text("﻿seller,id,status\r\nS1,2,void\r\n")
+    (tmp_path / "new.csv").write_text("\ufeffseller,id,status\r\nS1,2,void\r\n")
     (tmp_path / "nothing.csv").write_text("")
     rows = read_text_csv(spark, str(tmp_path), "id", multiline)
     assert_same_rows(rows.select("id", "status", "seller"), [("1", "paid", None), ("2", "void", "S1")])
