@@ -44,7 +44,10 @@ def gold_seller_month(spark: SparkSession, folder: str, namespace: Namespace | N
 def gold_incremental_update(
     spark: SparkSession, folder: str, cutoff: str = "2025-06-01", namespace: Namespace | None = None
 ) -> DataFrame:
-    """Build the tables from the rows that arrived before a day, then apply the rest as one increment."""
+    """Build the tables from the rows that arrived before a day, then apply the rest as one increment.
+
+    Each of the two is applied once. To follow an archive that keeps growing, use `stream_gold_seller_month`.
+    """
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "incremental")
     apply_increment(namespace, data.as_of(cutoff).feeds, f"before-{cutoff}")
     apply_increment(namespace, data.feeds.since(cutoff), f"since-{cutoff}")

@@ -32,12 +32,19 @@ def gold_export_csv(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def publish_scorecard(
-    spark: SparkSession, folder: str, earlier: str = "2025-04-01", namespace: Namespace | None = None
+    spark: SparkSession,
+    folder: str,
+    earlier: str = "2025-04-01",
+    snapshot: str = "whole-archive",
+    namespace: Namespace | None = None,
 ) -> DataFrame:
-    """Publish the scorecard as it stood on an earlier day, then as it stands now, and return the summary."""
+    """Publish the scorecard as it stood on an earlier day, then as it stands now, and return the summary.
+
+    A snapshot is published once, so name a new one when the archive has grown.
+    """
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "published")
     publish(namespace, data.as_of(earlier).scorecard, f"before-{earlier}")
-    publish(namespace, data.scorecard, "whole-archive")
+    publish(namespace, data.scorecard, snapshot)
     return summary.read_summary(namespace)
 
 

@@ -127,8 +127,7 @@ class Table:
             reader = reader.schema(self.schema)
         if partitions is None:
             return reader.parquet(self.folder.path)
-        names = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in partitions}
-        paths = [child.path for child in self.folder.children() if unquote(child.name) in names]
+        paths = self._partition_paths(partitions)
         return reader.option("basePath", self.folder.path).parquet(*paths) if paths else self.read().limit(0)
 
     def read_appends(self) -> DataFrame:
@@ -189,6 +188,11 @@ class Table:
     def _pending(self) -> Location:
         return self.folder / "_pending"
 
+    def _partition_paths(self, values: Collection) -> list[str]:
+        """The folders that exist for these values of the first partition column."""
+        names = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in values}
+        return [child.path for child in self.folder.children() if unquote(child.name) in names]
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, yet no single task for a large one: a rebalance splits those."""
         scattered = [name for name in self.partition_by if name != BATCH]
@@ -206,13 +210,15 @@ class Table:
         self.spark.catalog.recoverPartitions(_sql_name(self.name))
 
     def _apply(self, pending: Location) -> None:
+        """Copy a rewrite's rows into the table. A dynamic overwrite skips partitions that are left without any."""
         (column,) = self.partition_by
         rows = self.spark.read.schema(self.schema).parquet((pending / "rows").path)
         self._write_partitions(rows)
         filled = partition_values(rows, F.col(column).cast("string"))
-        for emptied in set(json.loads((pending / "ready").read_text())) - set(filled):
-            self.spark.sql(
-                f"INSERT OVERWRITE {_sql_name(self.name)} PARTITION ({column} = {_sql_text(emptied)}) "
-                f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
-            )
+        for value in json.loads((pending / "ready").read_text()):
+            if value not in filled and self._partition_paths([value]):
+                self.spark.sql(
+                    f"INSERT OVERWRITE {_sql_name(self.name)} PARTITION ({column} = {_sql_text(value)}) "
+                    f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
+                )
         (pending / "applied").write_text("")

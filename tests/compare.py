@@ -1,6 +1,9 @@
-"""Comparing Spark results with DuckDB's."""
+"""Looking at Spark's results and plans, and comparing results with DuckDB's."""
 
+import io
 import math
+import re
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,3 +52,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str, toleranc
         columns = [(name, str(kind).lower()) for name, kind in zip(expected.columns, expected.types)]
         assert [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in result.dtypes] == columns, columns
         assert_same_rows(result, expected.fetchall(), tolerance)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, without the ids of its columns."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return re.sub(r"#\d+L?", "", text.getvalue())

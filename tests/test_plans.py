@@ -1,26 +1,18 @@
 """What the physical plans look like when nothing is small enough to broadcast."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import DataFrame
 
 from stallmark.dataset import Dataset
 from stallmark.plans import gold
 from stallmark.plans.silver import check_sellers, orphans
 from stallmark.registry import QUERIES
+from tests.compare import plan_of
 
 RANKINGS = ["top_sellers", "seller_reliability_ranking", "revenue_concentration"]
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return re.sub(r"#\d+L?", "", text.getvalue())
-
-
 @pytest.fixture(scope="module")
 def data(cluster, sample_archive) -> Dataset:
     return Dataset(cluster, sample_archive)
@@ -59,8 +51,3 @@ def test_rankings_sort_amounts_only_within_bands(data, name):
     windows = re.findall(r"windowspecdefinition\((.*?), specifiedwindowframe", plan)
     by_amount = [window for window in windows if "revenue" in window]
     assert by_amount and all("_band" in window for window in by_amount)
-
-
-@pytest.mark.parametrize("name", ["order_facts", "late_share_by_state_at_purchase", "overdue_open_orders", *RANKINGS])
-def test_no_plan_pairs_all_rows_or_leaves_the_jvm(data, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(QUERIES[name](data.spark, data.folder)))

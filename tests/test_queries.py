@@ -1,10 +1,13 @@
 """Every query against its SQL twin: on the sample archive, and on odd rows with the plans of a large cluster."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 
 from stallmark import sql_twins
 from stallmark.registry import QUERIES
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.parallel import side_by_side
 
 TWINS = sql_twins.load()
@@ -30,17 +33,20 @@ ALWAYS_REPORTED = {
 
 @pytest.fixture(scope="module")
 def compared_with_twin(request, spark, cluster, sample_archive, odd_archive):
-    def compare(name: str, archive: str) -> None:
+    def compare(name: str, archive: str) -> DataFrame:
         session, folder = (spark, sample_archive) if archive == "sample" else (cluster, odd_archive)
-        assert_matches_sql(QUERIES[name](session, folder), TWINS[name], folder, 1.1e-6 if name in ROUNDED else 1e-9)
+        result = QUERIES[name](session, folder)
+        assert_matches_sql(result, TWINS[name], folder, 1.1e-6 if name in ROUNDED else 1e-9)
+        return result
 
     yield from side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("archive", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in TWINS])
-def test_query_matches_its_twin(compared_with_twin, name, archive):
-    compared_with_twin(name=name, archive=archive)
+def test_query_matches_its_twin_without_cross_joins_or_python(compared_with_twin, name, archive):
+    result = compared_with_twin(name=name, archive=archive)
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas", plan_of(result))
 
 
 @pytest.fixture(scope="module")

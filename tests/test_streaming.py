@@ -8,13 +8,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallmark import sql_twins
+from stallmark.dataset import Dataset
 from stallmark.plans.bronze import bronze_table
 from stallmark.registry import QUERIES
+from stallmark.serving.summary import read_summary
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import stream_csv_feed
 from stallmark.streaming import month_close, queries
 from stallmark.streaming.layers import ingest_bronze
-from stallmark.streaming.summary import read_alerts
+from stallmark.streaming.summary import read_alerts, refresh_summary
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import local_path
 from tests.odd_tables import odd_tables
@@ -80,6 +82,22 @@ def test_the_change_feed_hands_over_each_row_in_exactly_one_run(spark, namespace
     assert_same_rows(delivered, [(row[0], 1 if place < 100 else 2, *row[1:-2]) for place, row in enumerate(rows)])
 
 
+def test_a_stream_that_keeps_running_takes_files_as_they_come(spark, namespace, tmp_path):
+    rows = odd_tables()["serving_rows"]
+    archive = write_archive(tmp_path / "archive", {"serving_rows": rows[:300]})
+    write_archive(tmp_path / "upload", {"serving_rows": rows[300:]})
+    query = refresh_summary(Dataset(spark, archive).table_stream("serving_rows"), namespace, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        (finished,) = tmp_path.glob("upload/*/*.parquet")
+        finished.rename(tmp_path / "archive" / "serving_rows.parquet" / finished.name)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert_matches_sql(read_summary(namespace), TWINS["summary_refresh_stream"], archive)
+
+
 def test_a_csv_stream_takes_backdated_files_and_refuses_reordered_columns(spark, namespace, tmp_path):
     def deliver(name: str, text: str, written: int) -> None:
         file = tmp_path / "sellers" / name
