@@ -19,13 +19,20 @@ PRICE_COLUMNS = ["order_id", "seller_id", "product_id", "quantity", "unit_price"
 SUSPECT_FACTOR = 20
 
 
+def _grand_total(rows: DataFrame, name: str, amount: str, times: str = "1") -> DataFrame:
+    """A `money_sum` of a whole table as a decimal. That can be too large for a double to keep its cents."""
+    cents, subcents = (F.sum(F.expr(part)).cast("decimal(28,0)") for part in money_parts(amount, times))
+    per_task = rows.groupBy(F.spark_partition_id()).agg(cents.alias("cents"), subcents.alias("subcents"))
+    return per_task.agg(money_total("sum(cents)", "sum(subcents)").alias(name))
+
+
 def reconciliation(scorecard: DataFrame, items: DataFrame) -> DataFrame:
     """Total scorecard revenue against the total of the clean lines. `leakage` explains a difference."""
-    totals = stack(
-        [scorecard.agg(money_sum("revenue").alias("gold")), items.agg(line_revenue().alias("silver"))]
-    )
-    return totals.selectExpr(
-        "max(gold) AS gold_revenue", "max(silver) AS silver_revenue", "round(max(gold) - max(silver), 2) AS difference"
+    totals = [_grand_total(scorecard, "gold", "revenue"), _grand_total(items, "silver", "unit_price", "quantity")]
+    return stack(totals).selectExpr(
+        "double(max(gold)) AS gold_revenue",
+        "double(max(silver)) AS silver_revenue",
+        "double(max(gold) - max(silver)) AS difference",
     )
 
 

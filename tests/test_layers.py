@@ -71,6 +71,13 @@ def test_reconciliation_shows_the_line_whose_seller_had_no_order(scorecard, clea
     assert_same_rows(reconciliation(scorecard, clean.items), [(39.75, 48.75, -9.0)])
 
 
+def test_reconciliation_finds_one_cent_among_hundreds_of_trillions(spark):
+    months = spark.range(0, 20, 1, 20)
+    scorecard = months.selectExpr("1e13 AS revenue")
+    items = months.selectExpr("1 AS quantity", "if(id = 7, 10000000000000.01d, 1e13) AS unit_price")
+    assert reconciliation(scorecard, items).first().difference == -0.01
+
+
 def test_late_shares_are_ratios_of_sums_with_the_worst_first(scorecard):
     sellers = [("KA", "S001", 4, 2, 0.5), ("KA", "S002", 1, 0, 0.0), ("MH", "S003", 1, None, None)]
     assert lateness.late_share_by_seller(scorecard).collect() == sellers
