@@ -11,9 +11,11 @@ from pyspark.sql import SparkSession
 
 from stallmark.generator.feeds import BLOCK, SyntheticMarketplace
 from stallmark.plans.end_to_end import STEPS, run_scorecard
+from stallmark.plans.gold import GOLD
 from stallmark.plans.silver import LEGACY_SELLERS
 from stallmark.registry import QUERIES
 from stallmark.serving.load import load_folder, serving_table
+from stallmark.serving.publish import publish_snapshot
 from stallmark.session import build_session
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import Feeds, stream_csv_feed
@@ -44,6 +46,12 @@ def follow(options: argparse.Namespace) -> None:
     maintain_scorecard(feeds, _namespace(spark, options), options.every).awaitTermination()
 
 
+def publish(options: argparse.Namespace) -> None:
+    """Export the stored scorecard as a named snapshot, load it once and merge it into the summary."""
+    namespace = _namespace(build_session(), options)
+    print(publish_snapshot(namespace, namespace.table(GOLD).read(), options.snapshot))
+
+
 def load(options: argparse.Namespace) -> None:
     """Append the new files of a staging folder to the serving table. Fails if a load is aborted."""
     report = load_folder(_namespace(build_session(), options), options.folder)
@@ -95,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallmark", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (generate, run, follow, load, refresh, query, queries):
+    for command in (generate, run, follow, publish, load, refresh, query, queries):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -106,10 +114,11 @@ def _parser() -> argparse.ArgumentParser:
     option([query], "name", choices=QUERIES, metavar="name", help="one of those that `queries` lists")
     option([query], "folder", help="holds the archived Parquet tables")
     option([generate, run, follow], "folder", help="holds one folder of CSV files per feed")
+    option([publish], "snapshot", help="a name for this state of the scorecard, such as the date")
     option([load], "folder", help="holds the staged exports")
-    option([run, follow, load, refresh], "--namespace", required=True, help="the catalog schema for the tables")
+    option([run, follow, publish, load, refresh], "--namespace", required=True, help="the tables' catalog schema")
     option([query], "--namespace", help="the catalog schema for the tables that the query stores")
-    option([run, follow, load, refresh, query], "--location", help="the folder of a new namespace")
+    option([run, follow, publish, load, refresh, query], "--location", help="the folder of a new namespace")
     option([follow, refresh], "--every", help="keep running, and look for new files at an interval such as '1 hour'")
     option([generate], "--orders", type=int, default=BLOCK)
     option([generate], "--sellers", type=int, default=LEGACY_SELLERS)

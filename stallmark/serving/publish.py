@@ -38,7 +38,7 @@ def merge_new_rows(namespace: Namespace) -> None:
     refresh_summary(serving_table(namespace).read_appends(), namespace).awaitTermination()
 
 
-def publish(namespace: Namespace, scorecard: DataFrame, snapshot: str) -> LoadReport:
+def publish_snapshot(namespace: Namespace, scorecard: DataFrame, snapshot: str) -> LoadReport:
     """Make a snapshot the current summary. Publishing a name again finishes what is left, if anything."""
     stage_snapshot(namespace, scorecard, snapshot)
     report = load_snapshot(namespace, snapshot)

@@ -12,7 +12,7 @@ from stallmark.schemas import EXPORT_COLUMNS, GOLD_SCHEMA
 from stallmark.serving import stage, summary
 from stallmark.serving.export import export_scorecard
 from stallmark.serving.load import load_lines, mark_loaded, serving_table
-from stallmark.serving.publish import publish
+from stallmark.serving.publish import publish_snapshot
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.csv_files import read_typed_csv
 from stallmark.sources.scratch import Scratch
@@ -43,8 +43,8 @@ def publish_scorecard(
     A snapshot is published once, so name a new one when the archive has grown.
     """
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "published")
-    publish(namespace, data.as_of(earlier).scorecard, f"before-{earlier}")
-    publish(namespace, data.scorecard, snapshot)
+    publish_snapshot(namespace, data.as_of(earlier).scorecard, f"before-{earlier}")
+    publish_snapshot(namespace, data.scorecard, snapshot)
     return summary.read_summary(namespace)
 
 

@@ -10,6 +10,7 @@ from stallmark.plans.end_to_end import STEPS, annotated_summary, run_scorecard
 from stallmark.plans.incremental import read_scorecard
 from stallmark.registry import QUERIES
 from stallmark.serving.load import serving_table
+from stallmark.serving.summary import read_summary
 from stallmark.sources.catalog import Namespace
 from stallmark.streaming.summary import leaderboard_table
 from tests.compare import assert_same_rows
@@ -76,6 +77,8 @@ def test_following_the_feeds_gives_the_scorecard_of_a_full_run(spark, stallmark,
     stallmark("run", raw, "--namespace", rebuilt.name, "--stop-after", "gold")
     assert_same_rows(read_scorecard(namespace), rebuilt.table("gold_seller_month").read())
     assert namespace.table("silver_rejects").read().isEmpty()
+    assert "rows_loaded=240," in stallmark("publish", "july", "--namespace", namespace.name)
+    assert read_summary(namespace).count() == 240
 
 
 def test_an_aborted_load_fails_the_command_but_not_the_other_loads(stallmark, namespace, tmp_path):

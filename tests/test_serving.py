@@ -13,7 +13,7 @@ from stallmark.schemas import GOLD_SCHEMA
 from stallmark.serving import load
 from stallmark.serving.export import export_scorecard
 from stallmark.serving.load import LoadReport, load_folder, load_history, load_lines, serving_table
-from stallmark.serving.publish import LoadAborted, merge_new_rows, publish
+from stallmark.serving.publish import LoadAborted, merge_new_rows, publish_snapshot
 from stallmark.serving.summary import keyless_table, read_summary, summary_table
 from tests.compare import assert_same_rows
 from tests.faults import data_files, stopped_at
@@ -114,8 +114,8 @@ def test_publishing_again_changes_nothing_and_an_oversized_revenue_is_refused(sp
     def snapshot(revenue: float):
         return frame(spark, GOLD_SCHEMA, [("A", "K\nA", JANUARY, 1, revenue, 0, 0.0, 5.0)])
 
-    assert publish(namespace, snapshot(1.25), "monday").rows_loaded == 1
-    assert publish(namespace, snapshot(2.5), "monday") == LoadReport()
+    assert publish_snapshot(namespace, snapshot(1.25), "monday").rows_loaded == 1
+    assert publish_snapshot(namespace, snapshot(2.5), "monday") == LoadReport()
     with pytest.raises(LoadAborted):
-        publish(namespace, snapshot(1e10), "tuesday")
+        publish_snapshot(namespace, snapshot(1e10), "tuesday")
     assert served(namespace) == [("A", "K\nA", JANUARY, Decimal("1.25"))]
