@@ -3,7 +3,11 @@
 A written table cuts lineage, outlives any executor, and gives the optimizer real sizes to plan with.
 """
 
-import tempfile
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +15,64 @@ from pyspark.sql import DataFrame, SparkSession
 from stallmark.schemas import PARQUET_OPTIONS
 from stallmark.sources.files import Location
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = Lock()
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stallmark-"))
-    return context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir`, or else one in the warehouse, which all executors reach too."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/stallmark_scratch"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free every intermediate table made in the block when it ends. Write or collect results inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def at_scope_end(release: Callable[[], object]) -> None:
+    """Have the innermost `scratch_scope`, if there is one, call a function when it ends."""
+    if scope := _scope.get():
+        scope.callback(release)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files at once, and not at some later garbage collection.
+
+    A session that sets this option itself keeps its choice.
+    """
+    with _writers_lock:
+        managed = spark in _writers or spark.conf.get(SHUFFLE_CLEANUP, None) is None
+        if managed:
+            _writers[spark] += 1
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _writers_lock:
+            if managed:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 class Scratch:
-    """A new, uniquely named folder that lasts until its `with` block or the application ends."""
+    """A new, uniquely named folder. It lasts until its `with` block, its `scratch_scope` or the application ends."""
 
     def __init__(self, spark: SparkSession, label: str = "scratch"):
         self.folder = Location(spark, scratch_root(spark)) / f"{label}_{uuid4().hex}"
         self._system, self._path = self.folder.resolve()
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+        at_scope_end(self.discard)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -44,10 +85,11 @@ class Scratch:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows once and return a scan of the stored copy."""
+    def store(self, rows: DataFrame, **options) -> DataFrame:
+        """Compute the rows once and return a scan of the stored copy. Options go to the Parquet writer."""
         path = (self.folder / uuid4().hex).path
-        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+        with _releasing_shuffles(rows.sparkSession):
+            rows.write.options(**PARQUET_OPTIONS | options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -65,6 +107,6 @@ class IterationState:
         return stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them for the rest of the application."""
-    return Scratch(rows.sparkSession).store(rows)
+def materialize(rows: DataFrame, **options) -> DataFrame:
+    """Compute the rows once and keep them until the `scratch_scope`, or else the application, ends."""
+    return Scratch(rows.sparkSession).store(rows, **options)
