@@ -20,9 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.llm.arrays import changes, codes_of, expand, from_cells, packed_rows, text_chunks, to_cells
+from stallmark.llm.arrays import changes, expand, from_cells, packed_rows, text_chunks, to_cells
 from stallmark.llm.corpus import WIDE_ROWS, by_part, part_count, texts_by_id
-from stallmark.llm.words import Words, gram_hashes, part_of
+from stallmark.llm.words import Words, gram_hashes, part_of, stable_order
 from stallmark.operators.rows import stack
 from stallmark.sources.scratch import Scratch, materialize
 
@@ -71,10 +71,11 @@ def _joined_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
 
     def count_and_join(part: pa.Table) -> pa.Table:
         grams, sizes = from_cells(part["grams"], np.uint64)
-        table_rows = codes_of(grams)
-        count_table = np.bincount(table_rows, from_cells(part["counts"], np.int32)[0]).astype(np.int64)
-        joined = part.select(["block", "part"]).append_column("counts", to_cells(count_table[table_rows], sizes))
-        return joined.filter(part["scored"])
+        by_gram, counts = stable_order(grams), np.empty(len(grams), np.int64)
+        table_rows = np.cumsum(changes(grams[by_gram])) - 1
+        count_table = np.bincount(table_rows, from_cells(part["counts"], np.int32)[0][by_gram])
+        counts[by_gram] = count_table[table_rows]
+        return part.select(["block", "part"]).append_column("counts", to_cells(counts, sizes)).filter(part["scored"])
 
     dealt = blocks.mapInArrow(deal, "part int, grams binary, counts binary, block long, scored boolean")
     joined = by_part(dealt).applyInArrow(count_and_join, "block long, part int, counts binary")
@@ -83,14 +84,14 @@ def _joined_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
 
 def _seen(grams: np.ndarray, docs: np.ndarray, model_counts: np.ndarray, leave_out: bool) -> np.ndarray:
     """How often the model has seen each n-gram of a block; with `leave_out`, in other documents only."""
-    by_gram = np.argsort(grams)
-    ranks = np.empty(len(grams), np.int64)
-    ranks[by_gram] = np.cumsum(changes(grams[by_gram])) - 1
-    seen = model_counts[ranks]
+    order = stable_order(grams)
+    opens_gram = changes(grams[order])
+    in_order = model_counts[np.cumsum(opens_gram) - 1]
     if leave_out:
-        in_order = np.sort(ranks << 32 | np.arange(len(grams))) & 0xFFFFFFFF
-        runs = np.cumsum(changes(ranks[in_order], docs[in_order])) - 1
-        seen[in_order] -= np.bincount(runs)[runs]
+        own = np.cumsum(opens_gram | changes(docs[order]))
+        in_order -= np.bincount(own)[own]
+    seen = np.empty_like(in_order)
+    seen[order] = in_order
     return seen
 
 

@@ -23,10 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.llm.arrays import codes_of, expand, find, is_first, lists, offsets_of, run_sums, text_chunks
+from stallmark.llm.arrays import changes, expand, find, lists, offsets_of, run_sums, text_chunks
 from stallmark.llm.corpus import one_per_id, part_count, texts_by_id
 from stallmark.llm.places import Grams, possibly_repeated, runs_by_document
-from stallmark.llm.words import Words, gram_hashes, part_of, rehashed, windows
+from stallmark.llm.words import Words, gram_hashes, part_of, rehashed, stable_order, windows
 from stallmark.operators.components import connected_components
 from stallmark.operators.joins import lookup
 from stallmark.operators.ranking import running_totals
@@ -55,7 +55,9 @@ def _shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.insert(words.hashes(), np.repeat(np.cumsum(words.lengths), padding), 0)
     places, rows, _ = windows(words.lengths + padding, size)
     shingles = gram_hashes(padded, size)[places]
-    distinct = is_first(codes_of(rows << 32 | codes_of(shingles)))
+    order, distinct = stable_order(shingles), np.ones(len(shingles), bool)
+    later = np.flatnonzero(~changes(shingles[order]))
+    distinct[order[later]] = rows[order[later]] != rows[order[later - 1]]
     return shingles[distinct], np.bincount(rows[distinct], minlength=len(texts))
 
 

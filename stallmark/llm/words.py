@@ -51,9 +51,9 @@ def windows(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.
     return offsets_of(lengths)[rows] + starts, rows, starts
 
 
-def extended(grams: np.ndarray, next_words: np.ndarray) -> np.ndarray:
-    """The hashes of n-grams with one more word."""
-    mixed = grams * GOLDEN + next_words
+def extended(grams: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams that are followed by a word, or by another n-gram."""
+    mixed = grams * GOLDEN + following
     mixed ^= mixed >> 32
     mixed *= MIX_A
     return mixed
@@ -61,13 +61,23 @@ def extended(grams: np.ndarray, next_words: np.ndarray) -> np.ndarray:
 
 def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of the `size` words from each place on, for every place that has as many."""
-    count = max(0, len(word_hashes) - size + 1)
-    grams = np.zeros(count, np.uint64)
-    for shift in range(size):
-        grams = extended(grams, word_hashes[shift : shift + count])
+    grams, covered = word_hashes, 1
+    while shift := min(covered, size - covered):
+        grams, covered = extended(grams[:-shift], grams[shift:]), covered + shift
     return grams
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The places of the hashes in sorted order, equal ones by place.
+
+    Sorting values is several times faster than sorting places. So each place rides in the low bits of its hash, and a
+    second sort, which finds next to nothing to do, settles those bits.
+    """
+    bits = len(hashes).bit_length()
+    rough = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)).view(np.int64) & (1 << bits) - 1
+    return rough[np.argsort(hashes[rough], kind="stable")]
+
+
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Cut the range of hashes into equal parts, and say which holds each hash. Sorted hashes stay sorted."""
     return ((hashes >> 32) * np.uint64(parts) >> 32).astype(np.int64)
