@@ -23,9 +23,6 @@ RECENT_PERIODS = 3
 PRIOR_ORDERS = 10
 RECENT_PRIOR_ORDERS = 30
 
-# Longer promises are nearly always wrong dates, and should not steer the fit.
-LONGEST_PROMISE_DAYS = 30
-
 REGULARIZATION = 1e-3
 CELL = ["seller_id", "period", "promised_days", "weekend"]
 FEATURES = ["seller_odds", "recent_change", "promise", "weekend"]
@@ -49,7 +46,7 @@ def _examples(orders: DataFrame, cutoff: str | datetime) -> DataFrame:
         F.expr("nvl2(delivered_at, late, NULL) AS was_late"),
         F.when(is_past, F.col("late").cast("double")).alias("label"),
         F.when(is_past, -1 - F.floor(age / PERIOD_DAYS)).otherwise(0).alias("period"),
-        F.least(promised, F.lit(LONGEST_PROMISE_DAYS)).alias("promised_days"),
+        promised.alias("promised_days"),
         (F.weekday("order_purchase_ts") >= 5).cast("double").alias("weekend"),
     )
 

@@ -13,7 +13,7 @@ TRAITS = ["log_orders", "late_share", "review_score"]
 
 # Fitting ends when no centre moves by more than this many standard deviations.
 CENTRE_TOLERANCE = 1e-3
-MAX_ITERATIONS = 200
+MAX_ITERATIONS = 1000
 
 
 def _profiles(summary: DataFrame) -> DataFrame:
@@ -43,7 +43,10 @@ def _clustered(points: DataFrame, count: int) -> DataFrame:
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     k_means = KMeans(k=count, predictionCol="cluster", seed=1, tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS)
     # Each seeding pass finds at least one new centre, even where most sellers are copies of each other.
-    return k_means.setInitSteps(count).fit(vectors).transform(vectors)
+    model = k_means.setInitSteps(count).fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"the segments did not settle within {MAX_ITERATIONS} iterations")
+    return model.transform(vectors)
 
 
 def segment_sellers(summary: DataFrame, count: int = SEGMENTS) -> DataFrame:
