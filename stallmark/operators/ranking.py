@@ -70,4 +70,7 @@ def medians(rows: DataFrame, groups: Sequence[str], amount: str, name: str) -> D
     """The exact median of each non-null group's non-null amounts; the mean of the middle two if even."""
     levels = _levels(rows.where(F.isnotnull(amount)), groups, amount)
     middle = levels.where("weight_total BETWEEN 2 * weight_before AND 2 * (weight_before + count)")
-    return middle.groupBy(*groups).agg(F.avg(amount).alias(name))
+    # In doubles, the mean of 1.01 and 1.02 would fall just off the half cent.
+    low, high = (f"try_cast({end}({amount}) AS decimal(35, 20))" for end in ("min", "max"))
+    halfway = F.expr(f"if(count(*) = 2, double(({low} + {high}) * 0.5), NULL)")
+    return middle.groupBy(*groups).agg(F.coalesce(halfway, F.avg(amount)).alias(name))
