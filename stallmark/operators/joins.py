@@ -13,6 +13,10 @@ from stallmark.operators.skew import has_key_among, hot_keys
 # One tile of a many-to-many join pairs about this many rows of each side.
 TILE_ROWS = 1000
 
+# As the `hot` keys of a lookup: leave them to Spark's adaptive skew join, which reads the facts only once. Spark can
+# split a hot key only if the dimension is a stored table, and the next step does not group by the same key.
+ADAPTIVE = ()
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equal keys, where null equals null. For tables with few rows per key."""
@@ -38,7 +42,8 @@ def lookup(
     stay where they are and meet a broadcast of just those keys' dimension rows, of which `hot_keys` bounds
     the number, while the rest are shuffled. Unlike a salt, this also spreads rows that are exact copies.
 
-    Hot keys are found by sampling the facts. A loop can sample once, and pass the result as `hot`.
+    Hot keys are found by sampling the facts, which are thus computed up to three times. So store derived facts
+    first, or pass as `hot` either `ADAPTIVE` or the result of an earlier sample.
     """
     keys = list(keys)
     join = null_safe_join if nulls_match else DataFrame.join

@@ -13,12 +13,16 @@ from stallmark.sources.scratch import materialize
 SMALL_INPUT_BYTES = "16m"
 
 
-def _reads_at_most(rows: DataFrame, size: str) -> bool:
-    """Compare all of a plan's inputs with a size as Spark's settings give it, such as `-1` or `10MB`."""
+def byte_count(size: str) -> int:
+    """A size as Spark's settings give it, such as `-1` or `10MB`."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def _reads_at_most(rows: DataFrame, size: str) -> bool:
     scans = rows._jdf.queryExecution().analyzed().collectLeaves().distinct()
     read = sum(int(str(scans.apply(place).stats().sizeInBytes())) for place in range(scans.size()))
-    return read <= int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return read <= byte_count(size)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

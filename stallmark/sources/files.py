@@ -1,11 +1,15 @@
 """Marker files, listings and streams of files, on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+# A stream works off a backlog in batches of this size, unless the session sets `spark.stallmark.bytesPerBatch`.
+BYTES_PER_BATCH = 256 << 30
+
 
 @dataclass(frozen=True)
 class Location:
@@ -57,6 +61,19 @@ class Location:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        system, path = self.resolve()
+        return system.getFileStatus(path).getLen()
+
+    def first_line(self) -> str | None:
+        """The first line of a text file that is not blank, if any. The rest is not read."""
+        (system, path), java = self.resolve(), self.spark._jvm
+        codec = java.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(path)
+        stream = codec.createInputStream(system.open(path)) if codec else system.open(path)
+        with closing(java.java.io.BufferedReader(java.java.io.InputStreamReader(stream, "UTF-8"))) as reader:
+            lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+            return next(filter(str.strip, lines), None)
+
     def write_text(self, text: str) -> None:
         system, path = self.resolve()
         stream = system.create(path, True)
@@ -74,4 +91,12 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 def file_stream(spark: SparkSession, schema: StructType, **options) -> DataStreamReader:
     """A reader that takes every new file. Spark's default skips one whose date is a week behind the newest."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**options)
+    batch_bytes = spark.conf.get("spark.stallmark.bytesPerBatch", str(BYTES_PER_BATCH))
+    limit = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").options(**limit | options)
+
+
+def new_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream with the `file_path`, as a URI, of each file that appears in a folder. No content is read."""
+    schema = StructType.fromDDL("path string, modificationTime timestamp_ltz, length long, content binary")
+    return file_stream(spark, schema).load(folder, "binaryFile").select("_metadata.file_path")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.operators.components import connected_components
+from stallmark.operators.id_ranges import near_ids_of
 from stallmark.operators.joins import asof_join, lookup, tiled_join
 from stallmark.operators.ranking import medians, running_totals, with_rank
 from stallmark.operators.sizes import fits_broadcast, reusable
@@ -174,3 +175,15 @@ def test_components_follow_long_chains_and_big_stars(cluster, dice):
     groups = [range(100), [*range(200, 260), 300], [400, 401]]
     found = connected_components(frame(cluster, "a int, b int", links), "a", "b")
     assert_same_rows(found, [(node, group[0]) for group in groups for node in group[1:]])
+
+
+def test_id_ranges_hold_every_wanted_id_and_few_others(spark):
+    def ids(numbers) -> list[str]:
+        return [f"O{number:06d}" for number in numbers]
+
+    odd = [None, "", "o7", "O000002 ", "O" + "9" * 60, "Sé", "S\U0001f600", "S￮"]
+    table = frame(spark, "id string", zip([*ids(range(100_000)), *odd]))
+    one_day = [*ids([5, 40_000, *range(99_000, 100_000)]), *odd]
+    for wanted, most in (([], 0), (one_day, 1020), (ids(range(0, 100_000, 7)), 10**6)):
+        found = {row.id for row in table.where(near_ids_of(frame(spark, "id string", zip(wanted)), "id")).collect()}
+        assert found >= set(wanted) and len(found) <= most
