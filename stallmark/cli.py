@@ -5,26 +5,43 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallmark.generator.feeds import BLOCK, SyntheticMarketplace
+from stallmark.plans import incremental
+from stallmark.plans.checked_gold import build_and_check_gold
 from stallmark.plans.end_to_end import STEPS, run_scorecard
-from stallmark.plans.gold import GOLD
+from stallmark.plans.gold import GOLD, SilverNames
 from stallmark.plans.silver import LEGACY_SELLERS
 from stallmark.registry import QUERIES
-from stallmark.serving.load import load_folder, serving_table
-from stallmark.serving.publish import publish_snapshot
+from stallmark.reports.answers import business_answers
+from stallmark.serving.load import LoadReport, load_folder
+from stallmark.serving.publish import merge_new_rows, publish_snapshot
+from stallmark.serving.rollback import withdraw_loads
+from stallmark.serving.summary import summary_name
 from stallmark.session import build_session
 from stallmark.sources.catalog import Namespace
-from stallmark.sources.feeds import Feeds, stream_csv_feed
-from stallmark.streaming.layers import maintain_scorecard
-from stallmark.streaming.summary import FOLLOWERS, refresh_summary
+from stallmark.sources.scratch import scratch_scope
+from stallmark.streaming.layers import follow_csv_feeds
+from stallmark.streaming.summary import FOLLOWERS
 
 
 def _namespace(spark: SparkSession, options: argparse.Namespace) -> Namespace:
-    return Namespace.ensure(spark, options.namespace, options.location)
+    return Namespace.ensure(spark, options.namespace, options.location, options.format)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=False)
+
+
+def _report(report: LoadReport, options: argparse.Namespace) -> None:
+    print(report)
+    if report.loads_aborted:
+        sys.exit(f"see {options.namespace}.load_history for the files that have bad records")
 
 
 def generate(options: argparse.Namespace) -> None:
@@ -35,36 +52,53 @@ def generate(options: argparse.Namespace) -> None:
 def run(options: argparse.Namespace) -> None:
     """Take raw CSV feeds to the served scorecard and its reports. Run it again to resume after a stop."""
     namespace = _namespace(build_session(), options)
-    steps = run_scorecard(options.folder, namespace, options.stop_after, options.legacy_sellers, options.multiline)
+    steps = run_scorecard(options.folder, namespace, options.stop_after, options.legacy_sellers)
     print("steps run:", ", ".join(steps) or "none")
 
 
+def gold(options: argparse.Namespace) -> None:
+    """Rebuild the scorecard from silver tables of any namespace, and check it against them month by month."""
+    names = SilverNames(*(f"{options.silver}.{name}" for name in SilverNames())) if options.silver else SilverNames()
+    _deliver(build_and_check_gold(_namespace(build_session(), options), names).orderBy("month"), options.output)
+
+
 def follow(options: argparse.Namespace) -> None:
     """Apply only the new CSV files of the feeds to the silver tables and the scorecard."""
-    spark = build_session()
-    feeds = Feeds.of(partial(stream_csv_feed, spark, options.folder))
-    maintain_scorecard(feeds, _namespace(spark, options), options.every).awaitTermination()
+    follow_csv_feeds(options.folder, _namespace(build_session(), options), options.every).awaitTermination()
+
+
+def compact(options: argparse.Namespace) -> None:
+    """Fold the order versions and ledger entries that `follow` has appended. No figure changes."""
+    incremental.compact(_namespace(build_session(), options))
 
 
 def publish(options: argparse.Namespace) -> None:
     """Export the stored scorecard as a named snapshot, load it once and merge it into the summary."""
     namespace = _namespace(build_session(), options)
-    print(publish_snapshot(namespace, namespace.table(GOLD).read(), options.snapshot))
+    _report(publish_snapshot(namespace, namespace.read(GOLD), options.snapshot), options)
 
 
 def load(options: argparse.Namespace) -> None:
     """Append the new files of a staging folder to the serving table. Fails if a load is aborted."""
-    report = load_folder(_namespace(build_session(), options), options.folder)
-    print(report)
-    if report.loads_aborted:
-        sys.exit(f"see {options.namespace}.load_history for the files that have bad records")
+    _report(load_folder(_namespace(build_session(), options), options.folder), options)
 
 
 def refresh(options: argparse.Namespace) -> None:
     """Merge the new rows of the serving table into the summary."""
-    namespace = _namespace(build_session(), options)
-    changes = serving_table(namespace).read_appends()
-    refresh_summary(changes, namespace, options.report, options.every).awaitTermination()
+    merge_new_rows(_namespace(build_session(), options), options.report, options.every)
+
+
+def withdraw(options: argparse.Namespace) -> None:
+    """Take the loads of a period out of the serving table, and repair the summary."""
+    print("rows withdrawn:", withdraw_loads(_namespace(build_session(), options), options.since, options.until))
+
+
+def answers(options: argparse.Namespace) -> None:
+    """Answer the four business questions from the stored summary."""
+    spark = build_session()
+    for question, rows in business_answers(spark, summary_name(_namespace(spark, options))).items():
+        print(question)
+        _deliver(rows, options.output and f"{options.output}/{question}")
 
 
 def query(options: argparse.Namespace) -> None:
@@ -79,11 +113,7 @@ def query(options: argparse.Namespace) -> None:
     arguments = {name: int(text) if isinstance(defaults[name], int) else text for name, text in given.items()}
     if options.namespace:
         arguments["namespace"] = _namespace(spark, options)
-    rows = job(spark, options.folder, **arguments)
-    if options.output:
-        rows.write.parquet(options.output)
-    else:
-        rows.show(truncate=False)
+    _deliver(job(spark, options.folder, **arguments), options.output)
 
 
 def queries(_options: argparse.Namespace) -> None:
@@ -102,8 +132,8 @@ def _assignment(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="stallmark", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for command in (generate, run, follow, publish, load, refresh, query, queries):
+    commands, on_tables = {}, [run, gold, follow, compact, publish, load, refresh, withdraw, answers]
+    for command in (generate, *on_tables, query, queries):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -116,18 +146,21 @@ def _parser() -> argparse.ArgumentParser:
     option([generate, run, follow], "folder", help="holds one folder of CSV files per feed")
     option([publish], "snapshot", help="a name for this state of the scorecard, such as the date")
     option([load], "folder", help="holds the staged exports")
-    option([run, follow, publish, load, refresh], "--namespace", required=True, help="the tables' catalog schema")
+    option([withdraw], "since", help="the first moment of the period, in UTC")
+    option([withdraw], "until", help="the first moment after it")
+    option(on_tables, "--namespace", required=True, help="the tables' catalog schema")
     option([query], "--namespace", help="the catalog schema for the tables that the query stores")
-    option([run, follow, publish, load, refresh, query], "--location", help="the folder of a new namespace")
+    option([*on_tables, query], "--location", help="the folder of a new namespace")
+    option([*on_tables, query], "--format", help="the table format of a new namespace; parquet by default")
+    option([gold], "--silver", help="the catalog schema of the silver tables, if it is another")
     option([follow, refresh], "--every", help="keep running, and look for new files at an interval such as '1 hour'")
     option([generate], "--orders", type=int, default=BLOCK)
     option([generate], "--sellers", type=int, default=LEGACY_SELLERS)
     option([run], "--stop-after", choices=STEPS, default=STEPS[-1])
     option([run], "--legacy-sellers", type=int, default=LEGACY_SELLERS, help="for orders that name no seller")
-    option([run], "--no-multiline", dest="multiline", action="store_false", help="no value holds a line break")
     option([refresh], "--report", action="append", default=[], choices=FOLLOWERS, help="keep this current too")
     option([query], "--set", action="append", default=[], type=_assignment, metavar="NAME=VALUE")
-    option([query], "--output", help="a new folder for the whole result as Parquet; else the first rows are shown")
+    option([gold, answers, query], "--output", help="a new folder for all rows as Parquet; else the first are shown")
     return parser
 
 
@@ -135,4 +168,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stallmark").setLevel(logging.INFO)
-    options.command(options)
+    with scratch_scope():
+        options.command(options)

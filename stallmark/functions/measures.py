@@ -1,44 +1,12 @@
-"""Aggregate expressions for money and rates."""
+"""Aggregate expressions for rates and distinct counts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Fractions of a cent are carried in units of this many to the cent.
-SUBUNITS = 10_000_000
-
 # A distinct-count sketch grows to at most two to this power of registers.
 SKETCH_BITS = 14
 
 
-def money_parts(amount: str, times: str = "1", places: int = 2) -> tuple[str, str]:
-    """SQL for `times * amount` as whole cents and whole fractions of a cent, which can be summed exactly.
-
-    A plain sum of doubles depends on row order and can land on the wrong side of half a cent; decimal
-    arithmetic is several times slower. Whole numbers, however, add exactly in a double up to 2^53, so sums
-    of these parts are exact up to 90 trillion.
-    """
-    unit = 10**places
-    whole = f"rint({amount} * {unit})"
-    fraction = f"if({whole} / {unit} = {amount}, 0, rint(({amount} * {unit} - {whole}) * {SUBUNITS}))"
-    return f"{whole} * ({times})", f"{fraction} * ({times})"
-
-
-def money_total(whole: str, fraction: str, places: int = 2) -> Column:
-    """The amount that summed `money_parts` stand for, rounded half up."""
-    return F.expr(f"round({whole} + {fraction} / {SUBUNITS}) / {10**places}")
-
-
-def money_sum(amount: str, times: str = "1", places: int = 2) -> Column:
-    """Sum `times * amount` exactly, skipping nulls, and round the total once. Null without values."""
-    whole, fraction = money_parts(amount, times, places)
-    return money_total(f"sum({whole})", f"sum({fraction})", places)
-
-
-def line_revenue() -> Column:
-    """Quantity times price over the lines that have both. Freight is not revenue."""
-    return money_sum("unit_price", "quantity")
-
-
 def ratio_of_sums(numerator: Column | str, denominator: Column | str) -> Column:
     """A rate rebuilt from its parts; a mean of rates would overweight small groups. Null over zero."""
     return F.try_divide(F.sum(numerator), F.sum(denominator))

@@ -12,7 +12,7 @@ from stallmark.operators.rows import stack
 from stallmark.schemas import FEED_COLUMNS, ORIGIN, PROVENANCE
 from stallmark.session import concurrently
 from stallmark.sources.catalog import Namespace, Table
-from stallmark.sources.feeds import Feeds, read_csv_feed
+from stallmark.sources.feeds import Feeds, in_feed_layout, read_csv_feed
 
 log = logging.getLogger(__name__)
 
@@ -39,23 +39,15 @@ def store_bronze(namespace: Namespace, feeds: Feeds) -> dict[str, int]:
     return dict(concurrently(namespace.spark, [partial(store, *named) for named in feeds.named().items()]))
 
 
-def land_feeds(
-    folder: str, namespace: Namespace, ingested_at: str | datetime | None = None, multiline: bool = True
-) -> dict[str, int]:
+def land_feeds(folder: str, namespace: Namespace, ingested_at: str | datetime | None = None) -> dict[str, int]:
     """Land the CSV files in `<folder>/<feed>` as the bronze tables, and return the rows landed per feed."""
-    reads = [partial(read_csv_feed, namespace.spark, folder, feed, ingested_at, multiline) for feed in FEED_COLUMNS]
+    reads = [partial(read_csv_feed, namespace.spark, folder, feed, ingested_at) for feed in FEED_COLUMNS]
     return store_bronze(namespace, Feeds(*concurrently(namespace.spark, reads)))
 
 
 def read_bronze(namespace: Namespace) -> Feeds:
     """The stored bronze tables in the standard layout. A column that no file had is null."""
-
-    def read(feed: str) -> DataFrame:
-        rows = bronze_table(namespace, feed).read()
-        absent = {name: F.lit(None).cast("string") for name in FEED_COLUMNS[feed] if name not in rows.columns}
-        return rows.withColumns(absent).select(*FEED_COLUMNS[feed], *PROVENANCE)
-
-    return Feeds.of(read)
+    return Feeds.of(lambda feed: in_feed_layout(bronze_table(namespace, feed).read(), feed, *PROVENANCE))
 
 
 def landing_register(namespace: Namespace) -> DataFrame:

@@ -15,13 +15,15 @@ from stallmark.plans.bronze import land_feeds, read_bronze
 from stallmark.plans.gold import GOLD, build_gold
 from stallmark.plans.silver import LEGACY_SELLERS, build_silver, read_silver
 from stallmark.quality import counts, revenue
-from stallmark.reports import lateness, rankings, trends
+from stallmark.reports.answers import business_answers
 from stallmark.schemas import SELLER_MONTH
+from stallmark.serving.load import load_history
 from stallmark.serving.publish import load_snapshot, merge_new_rows, stage_snapshot
-from stallmark.serving.summary import read_summary
+from stallmark.serving.summary import read_summary, summary_name
 from stallmark.session import concurrently
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.files import Location, list_files
+from stallmark.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -30,12 +32,9 @@ STEPS = ("bronze", "silver", "gold", "checks", "export", "load", "merge", "repor
 # The health checks that have a few rows, whatever the size of the feeds.
 TOTALS = ("check_row_counts", "check_nulls", "check_revenue")
 
-ANSWERS = {
-    "top_sellers": rankings.top_sellers,
-    "late_share_by_seller": lateness.late_share_by_seller,
-    "late_share_by_state": lateness.late_share_by_state,
-    "deteriorating_sellers": trends.deteriorating_sellers,
-}
+
+class LoadAborted(RuntimeError):
+    """The scorecard holds a record that the serving table cannot take."""
 
 
 def _fingerprint(namespace: Namespace, folder: str) -> str:
@@ -73,37 +72,37 @@ def store_checks(namespace: Namespace) -> None:
 
 def store_answers(namespace: Namespace) -> None:
     """Store the business answers. They read the summary, which never counts double."""
+    answers = business_answers(namespace.spark, summary_name(namespace))
+    concurrently(namespace.spark, [partial(namespace.table(name).overwrite, rows) for name, rows in answers.items()])
 
-    def answer(name: str) -> None:
-        namespace.table(name).overwrite(ANSWERS[name](read_summary(namespace)))
 
-    concurrently(namespace.spark, [partial(answer, name) for name in ANSWERS])
+def _load_or_stop(namespace: Namespace, snapshot: str) -> None:
+    """A run must not go on to report the old figures as its own."""
+    if load_snapshot(namespace, snapshot).loads_aborted:
+        raise LoadAborted(f"snapshot {snapshot!r} has bad records; see {load_history(namespace).name}")
 
 
 def run_scorecard(
-    folder: str,
-    namespace: Namespace,
-    stop_after: str = STEPS[-1],
-    legacy_sellers: int = LEGACY_SELLERS,
-    multiline: bool = True,
+    folder: str, namespace: Namespace, stop_after: str = STEPS[-1], legacy_sellers: int = LEGACY_SELLERS
 ) -> list[str]:
     """Take the feeds in `<folder>/<feed>` through every step up to `stop_after`. Returns the steps that ran."""
     wanted = STEPS[: STEPS.index(stop_after) + 1]
     run = _current_run(namespace, f"{_fingerprint(namespace, folder)}, {legacy_sellers} legacy sellers")
     steps: dict[str, Callable[[], object]] = {
-        "bronze": lambda: land_feeds(folder, namespace, multiline=multiline),
+        "bronze": lambda: land_feeds(folder, namespace),
         "silver": lambda: build_silver(namespace, legacy_sellers),
         "gold": lambda: build_gold(namespace),
         "checks": lambda: store_checks(namespace),
         "export": lambda: stage_snapshot(namespace, namespace.table(GOLD).read(), run.name),
-        "load": lambda: load_snapshot(namespace, run.name),
+        "load": lambda: _load_or_stop(namespace, run.name),
         "merge": lambda: merge_new_rows(namespace),
         "reports": lambda: store_answers(namespace),
     }
     pending = [step for step in wanted if not (run / step).exists()]
     for step in pending:
         log.info("run %s: starting %s", run.name, step)
-        steps[step]()
+        with scratch_scope():
+            steps[step]()
         (run / step).write_text("")
     return pending
 

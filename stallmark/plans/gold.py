@@ -6,27 +6,43 @@ reviews never meet and cannot multiply each other, and a big seller is reduced b
 with the opposite sign takes one back, which is how the scorecard is kept current without a rebuild.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.functions.measures import money_parts, money_total
-from stallmark.operators.joins import lookup
+from stallmark.functions.money import PARTS, money_parts, money_total
+from stallmark.operators.joins import ADAPTIVE, lookup
 from stallmark.operators.rows import stack
-from stallmark.plans.silver import read_silver, seller_directory, with_month
+from stallmark.plans.silver import seller_directory, with_month
 from stallmark.schemas import EXPORT_COLUMNS, SELLER_MONTH
 from stallmark.sources.catalog import Namespace
 
 GOLD = "gold_seller_month"
 
 # The amounts of an entry. Each sum has a count beside it, which tells "no values" from a sum of zero.
-AMOUNTS = ["order_rows", "orders", "flags", "late_orders", "prices", "cents", "subcents", "scores", "points"]
+LINE_AMOUNTS = ["prices", *PARTS, "vast_lines"]
+AMOUNTS = ["order_rows", "orders", "flags", "late_orders", *LINE_AMOUNTS, "scores", "points"]
 
+# The one amount that is a double may not cancel exactly, so it counts only while a line is behind it.
+STANDING_VAST = "if(vast_lines > 0, vast, 0)"
 
-def _entries(rows: DataFrame, sign: str | int, **amounts: str) -> DataFrame:
+
+class SilverNames(NamedTuple):
+    """The catalog names of the tables that the scorecard is built from. A plain name is one in its own namespace."""
+
+    orders: str = "silver_orders"
+    sellers: str = "silver_sellers"
+    items: str = "silver_items"
+    reviews: str = "silver_reviews"
+
+
+def _entries(rows: DataFrame, sign: str | int, keys: Sequence[str] = SELLER_MONTH, **amounts: str) -> DataFrame:
     """One entry per row. The amounts are SQL, and the sign is 1, -1 or a column that holds either."""
-    return rows.selectExpr(*SELLER_MONTH, *(f"{sign} * {amounts.get(name, 0)} AS {name}" for name in AMOUNTS))
+    unsigned = rows.selectExpr(*keys, f"{sign} AS _sign", *(f"{amounts.get(name, 0)} AS {name}" for name in AMOUNTS))
+    # Multiplying by the sign would cost the decimals some of their places.
+    return unsigned.selectExpr(*keys, *(f"if(_sign > 0, {name}, -{name}) AS {name}" for name in AMOUNTS))
 
 
 def order_entries(orders: DataFrame, sign: str | int = 1) -> DataFrame:
@@ -35,10 +51,12 @@ def order_entries(orders: DataFrame, sign: str | int = 1) -> DataFrame:
     return _entries(with_month(orders), sign, **counts, late_orders="int(late)")
 
 
-def line_entries(lines: DataFrame, sign: str | int = 1) -> DataFrame:
+def line_entries(lines: DataFrame, sign: str | int = 1, keys: Sequence[str] = SELLER_MONTH) -> DataFrame:
     """The entries of `dated_lines`."""
-    cents, subcents = money_parts("unit_price", "quantity")
-    return _entries(lines, sign, prices=f"int({cents} IS NOT NULL)", cents=cents, subcents=subcents)
+    parts = money_parts("unit_price", "quantity")
+    priced = "unit_price IS NOT NULL AND quantity IS NOT NULL"
+    counts = {"prices": f"int({priced})", "vast_lines": f"int({parts['vast']} != 0)"}
+    return _entries(lines, sign, keys, **parts, **counts)
 
 
 def review_entries(reviews: DataFrame, sign: str | int = 1) -> DataFrame:
@@ -46,27 +64,27 @@ def review_entries(reviews: DataFrame, sign: str | int = 1) -> DataFrame:
     return _entries(reviews, sign, scores="int(review_score IS NOT NULL)", points="bigint(review_score)")
 
 
-def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The lines whose order has a purchase time, with its month."""
+def dated_lines(lines: DataFrame, orders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
+    """The lines whose order has a purchase time, with its month. `hot` is as for `lookup`."""
     months = with_month(orders).select("order_id", "month").dropna(subset="month")
-    return lookup(lines, months, ["order_id"])
+    return lookup(lines, months, ["order_id"], hot=hot)
 
 
-def placed_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
+def placed_reviews(reviews: DataFrame, orders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """The reviews whose order has a seller and a purchase time, with that seller and month."""
     places = with_month(orders).select("order_id", *SELLER_MONTH).dropna(subset=SELLER_MONTH)
-    return lookup(reviews, places, ["order_id"])
+    return lookup(reviews, places, ["order_id"], hot=hot)
 
 
-def sum_entries(entries: Iterable[DataFrame]) -> DataFrame:
-    """One entry per seller-month that stands for all the given ones."""
-    return stack(entries).groupBy(*SELLER_MONTH).agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
+def sum_entries(entries: Iterable[DataFrame], keys: Sequence[str] = SELLER_MONTH) -> DataFrame:
+    """One entry per seller-month, or other key, that stands for all the given ones."""
+    return stack(entries).groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
 
 
 def measures(entries: Iterable[DataFrame]) -> DataFrame:
     """The five measures of each seller-month that has an order. One without any values is null, not zero."""
     late = F.when(F.col("flags") > 0, F.col("late_orders"))
-    revenue = F.when(F.col("prices") > 0, money_total("cents", "subcents"))
+    revenue = F.when(F.col("prices") > 0, money_total(vast=STANDING_VAST))
     totals = sum_entries(entries).where("order_rows > 0")
     return totals.select(
         *SELLER_MONTH,
@@ -79,12 +97,15 @@ def measures(entries: Iterable[DataFrame]) -> DataFrame:
 
 
 def monthly_measures(orders: DataFrame, lines: DataFrame | None = None, reviews: DataFrame | None = None) -> DataFrame:
-    """The measures of clean orders, typed lines and reviews. A report leaves out the inputs it does not need."""
+    """The measures of clean orders, typed lines and reviews. A report leaves out the inputs it does not need.
+
+    Lines and reviews are read once. Orders are read for each input, and so should be a stored table if large.
+    """
     entries = [order_entries(orders)]
     if lines is not None:
-        entries.append(line_entries(dated_lines(lines, orders)))
+        entries.append(line_entries(dated_lines(lines, orders, ADAPTIVE)))
     if reviews is not None:
-        entries.append(review_entries(placed_reviews(reviews, orders)))
+        entries.append(review_entries(placed_reviews(reviews, orders, ADAPTIVE)))
     return measures(entries)
 
 
@@ -111,7 +132,6 @@ def store_gold(namespace: Namespace, rows: DataFrame) -> DataFrame:
     return namespace.table(GOLD).overwrite(rows)
 
 
-def build_gold(namespace: Namespace) -> DataFrame:
-    """Rebuild the namespace's scorecard from its silver tables."""
-    silver = read_silver(namespace)
-    return store_gold(namespace, scorecard(silver.orders, silver.sellers, silver.items, silver.reviews))
+def build_gold(namespace: Namespace, silver: SilverNames = SilverNames()) -> DataFrame:
+    """Rebuild the namespace's scorecard, in its table format, from silver tables of any location and format."""
+    return store_gold(namespace, scorecard(*map(namespace.read, silver)))

@@ -4,8 +4,10 @@
 2. What that adds to or takes from each seller-month is stored in a ledger, under the same batch.
 3. The affected scorecard rows are recomputed from the ledger.
 
-One more order of a huge seller thus costs one entry, not a new pass over that seller's month. Each step can
-be repeated, so an interrupted increment is finished by applying it again.
+One more order of a huge seller thus costs one entry, not a new pass over that seller's month. The silver tables
+and the ledger are only appended to. They are sorted, so an increment reads just the pages near its own order ids
+and months, however long the history is. Each step can be repeated, so an interrupted increment is finished by
+applying it again.
 """
 
 import re
@@ -13,9 +15,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.operators.joins import lookup, null_safe_join, replace_rows
+from stallmark.operators.id_ranges import near_ids_of
+from stallmark.operators.joins import ADAPTIVE, lookup, null_safe_join, replace_rows
+from stallmark.operators.rows import stack
 from stallmark.plans import gold
-from stallmark.plans.order_store import order_table, upsert_orders
+from stallmark.plans.order_store import FOLDED, add_winners, fold_orders, held_orders, version_table
 from stallmark.plans.quarantine import LineStore
 from stallmark.plans.silver import clean_reviews, seller_directory, type_lines
 from stallmark.schemas import FEED_COLUMNS, GOLD_SCHEMA, ORIGIN, SELLER_MONTH, TEXT, struct_of
@@ -30,12 +34,13 @@ def seller_table(namespace: Namespace) -> Table:
 
 
 def review_table(namespace: Namespace) -> Table:
-    return namespace.table("silver_reviews", BATCH).ensure(struct_of(**FEED_COLUMNS["order_reviews"], _batch=TEXT))
+    table = namespace.table("silver_reviews", BATCH, sorted_by=("order_id",))
+    return table.ensure(struct_of(**FEED_COLUMNS["order_reviews"], _batch=TEXT))
 
 
 def ledger_table(namespace: Namespace) -> Table:
     """The net entry of each increment for each seller-month that it changed."""
-    return namespace.table("gold_ledger", BATCH)
+    return namespace.table("gold_ledger", BATCH, sorted_by=("month", "seller_id"))
 
 
 def scorecard_table(namespace: Namespace) -> Table:
@@ -53,65 +58,86 @@ def apply_increment(namespace: Namespace, increment: Feeds, batch: str) -> bool:
     """
     if not re.fullmatch(r"\w[\w.-]*", batch):
         raise ValueError(f"an increment is named with letters, digits, '_', '.' and '-', not {batch!r}")
-    for layer in ("silver", "gold"):
-        namespace.claim(layer, "increments")
-    done, started = namespace.folder / "increments" / "done", namespace.folder / "increments" / "started"
+    done = namespace.folder / "increments" / "done"
     if (done / batch).exists():
         return False
-    previous = started.read_text()
-    if previous not in ("", batch) and not (done / previous).exists():
-        raise RuntimeError(f"increment {previous!r} was interrupted; apply it again before {batch!r}")
-    started.write_text(batch)
-    apply = _update if done.children() else _build
-    apply(namespace, increment, batch)
+    _take_turn(namespace, batch)
+    (namespace.folder / "increments" / "started").write_text(batch)
+    with Scratch(namespace.spark) as scratch:
+        held = _merge_into_silver(namespace, increment, batch, scratch)
+        if done.children():
+            _update(namespace, held, batch, scratch)
+        else:
+            _build(namespace, batch)
     (done / batch).write_text("")
     return True
 
 
-def _build(namespace: Namespace, increment: Feeds, batch: str) -> None:
-    _merge_into_silver(namespace, increment, batch)
-    orders, ledger = order_table(namespace).read(), ledger_table(namespace)
-    ledger.add_batch(gold.sum_entries([gold.order_entries(orders), *_new_facts(namespace, orders, batch)]), batch)
-    rows = gold.with_seller_state(gold.measures([ledger.read()]), seller_table(namespace).read())
-    scorecard_table(namespace).overwrite_partitions(rows)
+def compact(namespace: Namespace) -> None:
+    """Fold the order versions and the ledger into one row per key. No figure changes, but reads get shorter."""
+    _take_turn(namespace, FOLDED)
+    fold_orders(namespace)
+    ledger = ledger_table(namespace)
+    if batches := ledger.partitions():
+        ledger.ensure(ledger.read().withColumn(BATCH, F.lit(FOLDED)).schema)
+        ledger.rewrite({*batches, FOLDED}, lambda entries: gold.sum_entries([entries]).withColumn(BATCH, F.lit(FOLDED)))
 
 
-def _update(namespace: Namespace, increment: Feeds, batch: str) -> None:
-    _merge_into_silver(namespace, increment, batch)
-    orders = order_table(namespace).read()
-    with Scratch(namespace.spark) as scratch:
-        in_batch = orders.where(F.col(BATCH) == batch)
-        changed = scratch.store(in_batch.select("order_id", *SELLER_MONTH, "late", "_replaced"))
-        entries = [*_new_facts(namespace, orders, batch), *_order_changes(namespace, changed, batch)]
-        is_change = " OR ".join(f"{amount} != 0" for amount in gold.AMOUNTS)
-        ledger_table(namespace).add_batch(gold.sum_entries(entries).where(is_change), batch)
-        _recompute(namespace, scratch.store(_affected_keys(namespace, batch)))
+def _take_turn(namespace: Namespace, batch: str) -> None:
+    """Make sure that increments keep the namespace's tables, and that no other one is unfinished."""
+    for layer in ("silver", "gold"):
+        namespace.claim(layer, "increments")
+    previous = (namespace.folder / "increments" / "started").read_text()
+    if previous not in ("", batch) and not (namespace.folder / "increments" / "done" / previous).exists():
+        raise RuntimeError(f"increment {previous!r} was interrupted; apply it again first")
+
 
+def _merge_into_silver(namespace: Namespace, increment: Feeds, batch: str, scratch: Scratch) -> DataFrame:
+    """Store the increment's rows, and return how the orders that any of them name stood before it."""
 
-def _merge_into_silver(namespace: Namespace, increment: Feeds, batch: str) -> None:
     def sellers_and_lines() -> None:
         master, lines = seller_table(namespace), LineStore.of(namespace)
         waiting = lines.rejects.recover().has_partitions()
         master.add_batch(increment.sellers, batch)
         lines.route(type_lines(increment.order_items), master.read(), batch)
-        if waiting:
+        if waiting and batch in master.partitions():
             lines.release(master.read([batch]))
 
     def reviews() -> None:
         review_table(namespace).add_batch(clean_reviews(increment.order_reviews), batch)
 
-    def orders() -> None:
-        upsert_orders(namespace, increment.orders, batch)
+    def orders() -> DataFrame:
+        naming = (increment.orders, increment.order_items, increment.order_reviews)
+        held = held_orders(namespace, stack(rows.select("order_id") for rows in naming), batch, scratch)
+        add_winners(namespace, increment.orders, held, batch)
+        return held
 
-    concurrently(namespace.spark, [orders, sellers_and_lines, reviews])
+    return concurrently(namespace.spark, [orders, sellers_and_lines, reviews])[0]
+
+
+def _build(namespace: Namespace, batch: str) -> None:
+    orders, ledger = version_table(namespace).read([batch]), ledger_table(namespace)
+    ledger.add_batch(gold.sum_entries([gold.order_entries(orders), *_new_facts(namespace, orders, batch)]), batch)
+    rows = gold.with_seller_state(gold.measures([ledger.read()]), seller_table(namespace).read())
+    scorecard_table(namespace).overwrite_partitions(rows)
+
+
+def _update(namespace: Namespace, held: DataFrame, batch: str, scratch: Scratch) -> None:
+    changed = version_table(namespace).read([batch])
+    current = scratch.store(replace_rows(held, changed, ["order_id"], changed).select("order_id", *SELLER_MONTH))
+    changed = changed.select("order_id", *SELLER_MONTH, "late", "_replaced")
+    entries = [*_new_facts(namespace, current, batch), *_order_changes(namespace, changed, batch)]
+    is_change = " OR ".join(f"{amount} != 0" for amount in gold.AMOUNTS)
+    ledger_table(namespace).add_batch(gold.sum_entries(entries).where(is_change), batch)
+    _recompute(namespace, scratch.store(_affected_keys(namespace, batch)))
 
 
 def _new_facts(namespace: Namespace, orders: DataFrame, batch: str) -> list[DataFrame]:
     """The entries of the batch's own lines and reviews, as far as their orders are known."""
     lines, reviews = LineStore.of(namespace).lines([batch]), review_table(namespace).read([batch])
     return [
-        gold.line_entries(gold.dated_lines(lines, orders)),
-        gold.review_entries(gold.placed_reviews(reviews, orders)),
+        gold.line_entries(gold.dated_lines(lines, orders, ADAPTIVE)),
+        gold.review_entries(gold.placed_reviews(reviews, orders, ADAPTIVE)),
     ]
 
 
@@ -120,13 +146,13 @@ def _order_changes(namespace: Namespace, changed: DataFrame, batch: str) -> list
 
     A new order counted nowhere, so for it they only bring in the lines and reviews that were waiting.
     """
-    is_earlier = F.col(BATCH) != batch
-    redated = changed.where("NOT (month <=> _replaced.month)").drop("seller_id")
-    lines = lookup(LineStore.of(namespace).lines().where(is_earlier), redated, ["order_id"]).selectExpr(
+    moved = changed.where("NOT (month <=> _replaced.month AND seller_id <=> _replaced.seller_id)")
+    redated = moved.where("NOT (month <=> _replaced.month)").drop("seller_id")
+    in_reach = (F.col(BATCH) != batch) & near_ids_of(moved, "order_id")
+    lines = lookup(LineStore.of(namespace).lines().where(in_reach), redated, ["order_id"], hot=ADAPTIVE).selectExpr(
         "seller_id", "quantity", "unit_price", "stack(2, 1, month, -1, _replaced.month) AS (sign, month)"
     )
-    moved = changed.where("NOT (month <=> _replaced.month AND seller_id <=> _replaced.seller_id)")
-    reviews = lookup(review_table(namespace).read().where(is_earlier), moved, ["order_id"]).selectExpr(
+    reviews = lookup(review_table(namespace).read().where(in_reach), moved, ["order_id"], hot=ADAPTIVE).selectExpr(
         "review_score",
         "stack(2, 1, seller_id, month, -1, _replaced.seller_id, _replaced.month) AS (sign, seller_id, month)",
     )
@@ -144,17 +170,20 @@ def _affected_keys(namespace: Namespace, batch: str) -> DataFrame:
     def states(listings: DataFrame) -> DataFrame:
         return seller_directory(listings).drop("listed_at")
 
-    master = seller_table(namespace)
+    master, entered = seller_table(namespace), ledger_table(namespace).read([batch]).select(SELLER_MONTH)
+    if batch not in master.partitions():
+        return entered
     mentioned = lookup(master.read(), master.read([batch]).select("seller_id"), ["seller_id"], "left_semi")
     relisted = states(mentioned).subtract(states(mentioned.where(F.col(BATCH) != batch)))
     of_relisted = scorecard_table(namespace).recover().read().join(relisted, "seller_id", "left_semi")
-    return ledger_table(namespace).read([batch]).select(SELLER_MONTH).union(of_relisted.select(SELLER_MONTH))
+    return entered.union(of_relisted.select(SELLER_MONTH))
 
 
 def _recompute(namespace: Namespace, keys: DataFrame) -> None:
     """Replace the scorecard rows of just these keys. One that is left without orders disappears."""
-    entries = null_safe_join(ledger_table(namespace).read(), keys, SELLER_MONTH, "left_semi")
-    rows = gold.with_seller_state(gold.measures([entries]), seller_table(namespace).read())
-    scorecard_table(namespace).rewrite(
-        partition_values(keys, "month"), lambda stored: replace_rows(stored, keys, SELLER_MONTH, rows)
-    )
+    months = partition_values(keys, "month")
+    in_months = F.col("month").isin([F.lit(month).cast("date") for month in months if month])
+    entries = ledger_table(namespace).read().where(in_months | F.isnull("month") if None in months else in_months)
+    monthly = gold.measures([null_safe_join(entries, keys, SELLER_MONTH, "left_semi")])
+    rows = gold.with_seller_state(monthly, seller_table(namespace).read())
+    scorecard_table(namespace).rewrite(months, lambda stored: replace_rows(stored, keys, SELLER_MONTH, rows))

@@ -1,32 +1,50 @@
-"""The clean orders table, kept current as versions come in batches: repeated, late or out of order."""
+"""The clean orders, kept current as versions come in batches: repeated, late or out of order.
+
+A batch appends only the versions that win, each with a note of the one that it replaces, and rewrites nothing.
+Readers use the view `silver_orders`, which hides the replaced versions until `fold_orders` removes them.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from stallmark.functions.times import newest_first
-from stallmark.operators.joins import null_safe_join, replace_rows
+from stallmark.operators.id_ranges import near_ids_of
+from stallmark.operators.joins import null_safe_join
+from stallmark.operators.rows import keep_first
 from stallmark.plans.silver import VERSION_TIES, latest_versions, type_orders, with_month
 from stallmark.schemas import DATE, FEED_COLUMNS, ORIGIN, TEXT, struct_of, text_schema
-from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
+from stallmark.sources.catalog import BATCH, Namespace, Table
 from stallmark.sources.scratch import Scratch
 
+ORDERS = "silver_orders"
 CLEAN_COLUMNS = {**FEED_COLUMNS["orders"], "late": BooleanType(), **ORIGIN}
 
-# Kept with each order: the text of the columns that cleaning alters, since raw text breaks ties between
-# versions; the batch that last changed the order; and how the scorecard counted it until then.
+# The batch that earlier ones are folded into. No increment can have this name.
+FOLDED = "+folded"
+
+# Kept with each version: the text of the columns that cleaning alters, since raw text breaks ties between
+# versions; and where the replaced version is stored, and how the scorecard counted it.
 RAW = text_schema(["order_purchase_ts", "estimated_delivery_at", "delivered_at", "seller_id"])
-REPLACED = struct_of(seller_id=TEXT, month=DATE, late=BooleanType())
-STORED = struct_of(**CLEAN_COLUMNS, _raw=RAW, _batch=TEXT, _replaced=REPLACED, month=DATE)
+REPLACED = struct_of(seller_id=TEXT, month=DATE, late=BooleanType(), _batch=TEXT)
+STORED = struct_of(**CLEAN_COLUMNS, month=DATE, _raw=RAW, _replaced=REPLACED, _batch=TEXT)
+
 
+def _without_replaced(table: Table) -> str:
+    notes = f"SELECT order_id AS id, _replaced._batch AS batch FROM {table.sql_name} WHERE _replaced._batch IS NOT NULL"
+    return f"LEFT ANTI JOIN ({notes}) AS replaced ON stored.order_id <=> replaced.id AND stored._batch = replaced.batch"
 
-def order_table(namespace: Namespace) -> Table:
-    return namespace.table("silver_orders", "month").ensure(STORED)
+
+def version_table(namespace: Namespace) -> Table:
+    table = namespace.table("silver_order_versions", BATCH, sorted_by=("order_id",)).ensure(STORED)
+    namespace.ensure_view(ORDERS, table, CLEAN_COLUMNS, _without_replaced(table))
+    return table
 
 
 def read_orders(namespace: Namespace) -> DataFrame:
     """The stored orders with the columns of `clean_orders`."""
-    return order_table(namespace).read().select(*CLEAN_COLUMNS)
+    version_table(namespace)
+    return namespace.read(ORDERS)
 
 
 def _version() -> Column:
@@ -35,24 +53,37 @@ def _version() -> Column:
     return F.struct(newest_first("_ingested_at"), *(part for text in texts for part in (text.isNull(), text)))
 
 
+def held_orders(namespace: Namespace, ids: DataFrame, batch: str, scratch: Scratch) -> DataFrame:
+    """The versions that stood before the batch for some `order_id`s. Only pages near those ids are read."""
+    table = version_table(namespace).recover()
+    earlier = table.read().where(F.col(BATCH) != batch)
+    if set(table.partitions()) <= {batch}:
+        return earlier.limit(0)
+    wanted = scratch.store(ids.select("order_id").distinct())
+    found = null_safe_join(earlier.where(near_ids_of(wanted, "order_id")), wanted, ["order_id"], "left_semi")
+    return scratch.store(keep_first(found, ["order_id"], [_version()]))
+
+
+def add_winners(namespace: Namespace, versions: DataFrame, held: DataFrame, batch: str) -> None:
+    """Store those bronze order rows that beat the others of their batch, and their order's `held` version."""
+    incoming = with_month(type_orders(latest_versions(versions).withColumn("_raw", F.struct(*RAW.names))))
+    rivals = held.select("order_id", _version().alias("_held"), F.struct(*REPLACED.names).alias("_replaced"))
+    compared = null_safe_join(incoming, rivals, ["order_id"], "left")
+    version_table(namespace).add_batch(compared.where(F.isnull("_held") | (_version() < F.col("_held"))), batch)
+
+
 def upsert_orders(namespace: Namespace, versions: DataFrame, batch: str) -> None:
-    """Merge bronze order rows into the table. Neither batch order nor replays alter the outcome.
-
-    Only the purchase months that gain or lose a row are rewritten, so a stale version costs no write.
-    """
-    table = order_table(namespace).recover()
-    latest = latest_versions(versions).withColumns({"_raw": F.struct(*RAW.names), BATCH: F.lit(batch)})
-    incoming = with_month(type_orders(latest))
-    if not table.has_partitions():
-        table.overwrite_partitions(incoming.withColumn("_replaced", F.lit(None).cast(REPLACED)))
-        return
-
-    # Narrowing the table first lets Spark broadcast the ids of a small batch instead of shuffling all orders.
-    rivals = null_safe_join(table.read(), versions.select("order_id").distinct(), ["order_id"], "left_semi")
-    held = rivals.select("order_id", _version().alias("_held"), F.struct(*REPLACED.names).alias("_replaced"))
-    compared = null_safe_join(incoming, held, ["order_id"], "left")
+    """Merge bronze order rows into the stored orders. Neither batch order nor a replay alters the outcome."""
     with Scratch(namespace.spark) as scratch:
-        winners = scratch.store(compared.where(F.isnull("_held") | (_version() < F.col("_held"))).select(STORED.names))
-        replacing = winners.where("_replaced IS NOT NULL")
-        months = partition_values(winners.select("month").union(replacing.select("_replaced.month")), "month")
-        table.rewrite(months, lambda stored: replace_rows(stored, replacing, ["order_id"], winners))
+        add_winners(namespace, versions, held_orders(namespace, versions, batch, scratch), batch)
+
+
+def fold_orders(namespace: Namespace) -> None:
+    """Rewrite all batches as one that holds only the current versions. No batch may be unfinished."""
+
+    def current(versions: DataFrame) -> DataFrame:
+        kept = keep_first(versions, ["order_id"], [_version()]).repartitionByRange("order_id")
+        return kept.withColumns({"_replaced": F.lit(None).cast(REPLACED), BATCH: F.lit(FOLDED)})
+
+    table = version_table(namespace)
+    table.rewrite({*table.partitions(), FOLDED}, current)

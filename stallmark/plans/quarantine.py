@@ -31,9 +31,11 @@ class LineStore:
 
     @classmethod
     def of(cls, namespace: Namespace) -> "LineStore":
+        table = partial(namespace.table, sorted_by=("order_id",))
+        items, rejects = table("silver_items", BATCH), table("silver_rejects", BATCH)
         return cls(
-            namespace.table("silver_items", BATCH).ensure(struct_of(**LINE_COLUMNS, _batch=TEXT)),
-            namespace.table("silver_rejects", BATCH).ensure(struct_of(**LINE_COLUMNS, reason=TEXT, _batch=TEXT)),
+            items.ensure(struct_of(**LINE_COLUMNS, _batch=TEXT)),
+            rejects.ensure(struct_of(**LINE_COLUMNS, reason=TEXT, _batch=TEXT)),
         )
 
     def lines(self, batches: list[str] | None = None) -> DataFrame:

@@ -57,12 +57,13 @@ def gold_incremental_update(
 def quarantine_replay(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Store the lines as they were routed on arrival, then release those whose seller was listed later.
 
-    Returns every line that was quarantined on arrival, as held or released.
+    Returns every line that was in quarantine, as held or released. The lines are stored only once, so a second
+    replay in the same namespace finds just those that are still held.
     """
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "quarantine")
     namespace.claim("silver", "backfills")
     store = LineStore.of(namespace)
-    store.route_as_on_arrival(data.lines, data.sellers, "archive")
+    namespace.once("route_archive", lambda: store.route_as_on_arrival(data.lines, data.sellers, "archive"))
     outcome = materialize(store.review(data.sellers))
     store.release(data.sellers)
     return outcome

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.operators.rows import keep_first, stack
-from stallmark.plans.silver import latest_versions, version_order
+from stallmark.plans.silver import latest_versions, seller_directory, version_order, with_month
 from stallmark.schemas import FEED_COLUMNS, SELLER_MONTH
 from stallmark.serving.summary import HAS_KEY, change_order
 
@@ -85,19 +85,56 @@ def dedupe_audit(orders: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_audit(lines: DataFrame, kept: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Whether every line was kept or quarantined. The three tables are counted independently."""
-    parts = stack(
-        [
-            lines.selectExpr("count(*) AS lines_in"),
-            kept.selectExpr("count(*) AS lines_kept"),
-            rejected.selectExpr("count(*) AS lines_rejected", "count_if(seller_id IS NULL) AS rejected_null_seller"),
-        ]
-    )
-    counts = parts.select([F.sum(name).alias(name) for name in parts.columns])
+def quarantine_audit(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Whether every line is either kept or quarantined. Lines are counted per seller before they meet the master."""
+    per_seller = lines.groupBy("seller_id").count().join(seller_directory(sellers), "seller_id", "left")
+    conditions = {
+        "lines_in": "true",
+        "lines_kept": "listed_at IS NOT NULL",
+        "lines_rejected": "listed_at IS NULL",
+        "rejected_null_seller": "seller_id IS NULL",
+    }
+    sums = [f"coalesce(sum(count) FILTER (WHERE {condition}), 0) AS {name}" for name, condition in conditions.items()]
+    counts = per_seller.selectExpr(*sums)
     return counts.withColumn("balanced", F.expr("lines_in = lines_kept + lines_rejected"))
 
 
+def line_row_counts(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The `row_counts` of the three tables of order lines, from one pass over them."""
+    return quarantine_audit(lines, sellers).selectExpr(
+        """stack(3, 'bronze', 'bronze_order_items', lines_in,
+                    'silver', 'silver_items', lines_kept,
+                    'silver', 'silver_rejects', lines_rejected) AS (layer, table_name, row_count)"""
+    )
+
+
+def order_row_counts(orders: DataFrame) -> DataFrame:
+    """The `row_counts` of the clean orders and of the scorecard, from one pass over them."""
+    totals = with_month(orders).groupBy(*SELLER_MONTH).count().selectExpr("sum(count) AS orders", "count(*) AS keys")
+    return totals.selectExpr(
+        """stack(2, 'silver', 'silver_orders', coalesce(orders, 0),
+                    'gold', 'gold_seller_month', keys) AS (layer, table_name, row_count)"""
+    )
+
+
+def money_null_counts(accounts: DataFrame) -> DataFrame:
+    """The `null_counts` of prices before and after the quarantine and of scorecard revenue, from `line_accounts`."""
+    totals = accounts.selectExpr(
+        "sum(lines) AS typed",
+        "sum(unpriced_lines) AS typed_nulls",
+        "sum(if(listed, lines, 0)) AS kept",
+        "sum(if(listed, unpriced_lines, 0)) AS kept_nulls",
+        "count_if(has_orders) AS scored",
+        "count_if(has_orders AND revenue IS NULL) AS scored_nulls",
+    )
+    return totals.fillna(0).selectExpr(
+        """stack(3, 'typed_items', 'unit_price', typed, typed_nulls,
+                    'silver_items', 'unit_price', kept, kept_nulls,
+                    'gold_seller_month', 'revenue', scored, scored_nulls
+           ) AS (stage, column_name, row_count, null_count)"""
+    )
+
+
 def volume_profile(scorecard: DataFrame) -> DataFrame:
     """The fewest and most orders of any seller in each month, where gaps and spikes stand out."""
     extremes = [F.min("orders").alias("min_orders"), F.max("orders").alias("max_orders")]

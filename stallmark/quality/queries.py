@@ -3,32 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallmark.dataset import Dataset
-from stallmark.plans.gold import GOLD, monthly_measures
-from stallmark.plans.silver import Silver, of_listed_sellers, type_orders
+from stallmark.operators.rows import stack
+from stallmark.plans.gold import monthly_measures
+from stallmark.plans.silver import of_listed_sellers, type_orders
 from stallmark.quality import counts, feeds, revenue
 
 EVENT_FEEDS = ("orders", "order_items", "order_reviews")
 
 
+def _line_accounts(data: Dataset) -> DataFrame:
+    return revenue.line_accounts(data.lines, data.shared_orders("seller_id", "month"), data.sellers)
+
+
 def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of every table in every layer."""
     data = Dataset(spark, folder)
-    bronze = {f"bronze_{feed}": rows for feed, rows in data.feeds.named().items()}
-    silver = Silver(data.sellers, data.orders, data.items, data.rejects, data.reviews)
-    return counts.row_counts({**bronze, **silver.named(), GOLD: monthly_measures(data.orders)})
+    tables = {f"bronze_{feed}": data.feed(feed) for feed in ("sellers", "orders", "order_reviews")}
+    unchanged = counts.row_counts({**tables, "silver_sellers": data.sellers, "silver_reviews": data.reviews})
+    return stack([unchanged, counts.line_row_counts(data.lines, data.sellers), counts.order_row_counts(data.orders)])
 
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Missing prices, delivery times and revenue, at the stages where they matter."""
     data = Dataset(spark, folder)
-    return counts.null_counts(
-        {
-            "typed_items": (data.lines, "unit_price"),
-            "typed_orders": (type_orders(data.feed("orders")), "delivered_at"),
-            "silver_items": (data.items, "unit_price"),
-            GOLD: (data.revenues, "revenue"),
-        }
-    )
+    deliveries = counts.null_counts({"typed_orders": (type_orders(data.feed("orders")), "delivered_at")})
+    return stack([counts.money_null_counts(_line_accounts(data)), deliveries])
 
 
 def dedupe_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +38,7 @@ def dedupe_audit(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Proof that every order line was either kept or quarantined."""
     data = Dataset(spark, folder)
-    return counts.quarantine_audit(data.lines, data.items, data.rejects)
+    return counts.quarantine_audit(data.lines, data.sellers)
 
 
 def volume_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +59,7 @@ def serving_double_count_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Total scorecard revenue against the total of the clean order lines."""
-    data = Dataset(spark, folder)
-    return revenue.reconciliation(data.revenues, data.items)
+    return revenue.reconcile_accounts(_line_accounts(Dataset(spark, folder)))
 
 
 def revenue_leakage(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +83,14 @@ def repeated_line_inflation(spark: SparkSession, folder: str) -> DataFrame:
 def unpriced_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The revenue that each seller loses on the scorecard to unreadable prices."""
     data = Dataset(spark, folder)
-    return revenue.unpriced_estimate(data.items, data.orders)
+    return revenue.unpriced_estimate(revenue.listed_prices(data.lines, data.sellers), data.shared_orders("month"))
 
 
 def overpriced_line_inflation(spark: SparkSession, folder: str) -> DataFrame:
     """Seller revenue that rests on prices many times the product's usual one."""
     data = Dataset(spark, folder)
-    return revenue.overpriced_line_inflation(data.items, data.orders)
+    items = revenue.listed_prices(data.lines, data.sellers)
+    return revenue.overpriced_line_inflation(items, data.shared_orders("month"))
 
 
 def implausible_value_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.functions.measures import line_revenue, money_parts, money_sum, money_total
+from stallmark.functions import money
+from stallmark.functions.money import line_revenue, line_revenue_parts, money_sum
 from stallmark.functions.text import tidy_id
-from stallmark.operators.joins import lookup
+from stallmark.operators.joins import ADAPTIVE, lookup
 from stallmark.operators.ranking import medians
 from stallmark.operators.rows import stack
 from stallmark.operators.sizes import reusable
@@ -19,21 +20,71 @@ PRICE_COLUMNS = ["order_id", "seller_id", "product_id", "quantity", "unit_price"
 SUSPECT_FACTOR = 20
 
 
-def _grand_total(rows: DataFrame, name: str, amount: str, times: str = "1") -> DataFrame:
-    """A `money_sum` of a whole table as a decimal. That can be too large for a double to keep its cents."""
-    cents, subcents = (F.sum(F.expr(part)).cast("decimal(28,0)") for part in money_parts(amount, times))
-    per_task = rows.groupBy(F.spark_partition_id()).agg(cents.alias("cents"), subcents.alias("subcents"))
-    return per_task.agg(money_total("sum(cents)", "sum(subcents)").alias(name))
+def _with_order_month(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every line with its order's `month`, and `has_order` true or null. Large orders should be a stored table."""
+    months = with_month(orders).selectExpr("order_id", "month", "true AS has_order")
+    return lookup(lines, months, ["order_id"], "left", hot=ADAPTIVE)
+
+
+def line_accounts(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """All typed lines totalled by seller-month in one pass, beside what the scorecard shows for that key.
+
+    Has `lines`, `unpriced_lines`, the `line_revenue_parts`, whether the seller is `listed`, whether the key
+    `has_orders` and so a scorecard row, and that row's `revenue`.
+    """
+    orders = with_month(orders)
+    rows = stack([_with_order_month(lines, orders), orders.selectExpr(*SELLER_MONTH, "true AS is_order")])
+    totals = rows.groupBy(*SELLER_MONTH).agg(
+        F.expr("count_if(is_order IS NULL) AS lines"),
+        F.expr("count_if(is_order IS NULL AND unit_price IS NULL) AS unpriced_lines"),
+        F.expr("count(is_order) > 0 AS has_orders"),
+        *line_revenue_parts(),
+    )
+    checked = totals.join(seller_directory(sellers), "seller_id", "left").withColumn("listed", F.isnotnull("listed_at"))
+    on_scorecard = F.expr("listed AND has_orders AND month IS NOT NULL")
+    return checked.withColumn("revenue", F.when(on_scorecard, money.money_total()))
+
+
+def reconcile_accounts(accounts: DataFrame) -> DataFrame:
+    """Total scorecard revenue against the total of the clean lines, from `line_accounts`.
+
+    The difference is taken in decimals, since the totals can be too large for a double to keep their cents.
+    """
+    clean = [f"if(listed, {part}, NULL)" for part in money.PARTS]
+    sides = {"gold": money.money_parts("revenue").values(), "silver": clean}
+    sums = []
+    for side, (cents, subcents, vast) in sides.items():
+        sums += [f"{money.rounded_cents(f'sum({cents})', f'sum({subcents})')} AS {side}", f"sum({vast}) AS vast_{side}"]
+    return accounts.selectExpr(*sums).select(
+        money.as_amount("gold", "vast_gold").alias("gold_revenue"),
+        money.as_amount("silver", "vast_silver").alias("silver_revenue"),
+        money.as_amount("gold - silver", "vast_gold - vast_silver").alias("difference"),
+    )
 
 
 def reconciliation(scorecard: DataFrame, items: DataFrame) -> DataFrame:
-    """Total scorecard revenue against the total of the clean lines. `leakage` explains a difference."""
-    totals = [_grand_total(scorecard, "gold", "revenue"), _grand_total(items, "silver", "unit_price", "quantity")]
-    return stack(totals).selectExpr(
-        "double(max(gold)) AS gold_revenue",
-        "double(max(silver)) AS silver_revenue",
-        "double(max(gold) - max(silver)) AS difference",
+    """The total of a stored scorecard against that of the stored clean lines. `leakage` explains a difference."""
+    lines = items.agg(*line_revenue_parts()).withColumn("listed", F.lit(True))
+    return reconcile_accounts(stack([scorecard.select("revenue"), lines]))
+
+
+def monthly_reconciliation(scorecard: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each month of a stored scorecard: its rows, order volumes and revenue, beside that of the clean lines.
+
+    The null month is always there, since it holds the lines that have no dated order.
+    """
+    undated = scorecard.sparkSession.range(1).selectExpr("date(NULL) AS month")
+    scored = scorecard.selectExpr("month", "orders", "revenue", "true AS scored")
+    rows = stack([scored, _with_order_month(items, orders), undated])
+    months = rows.groupBy("month").agg(
+        F.count("scored").alias("seller_rows"),
+        F.expr("count_if(scored AND revenue IS NULL) AS null_revenue_rows"),
+        F.min("orders").alias("min_orders"),
+        F.max("orders").alias("max_orders"),
+        money_sum("revenue").alias("gold_revenue"),
+        line_revenue().alias("silver_revenue"),
     )
+    return months.where("seller_rows > 0 OR month IS NULL")
 
 
 def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -42,12 +93,9 @@ def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFram
     Lines are totalled as soon as they have met their order; sellers are looked up for the totals only.
     """
     orders = with_month(orders)
-    placed = lookup(lines, orders.selectExpr("order_id", "month", "true AS has_order"), ["order_id"], "left")
+    placed = _with_order_month(lines, orders)
     priced = F.expr("quantity IS NOT NULL AND unit_price IS NOT NULL").alias("priced")
-    cents, subcents = map(F.expr, money_parts("unit_price", "quantity"))
-    totals = placed.groupBy(*SELLER_MONTH, "has_order", priced).agg(
-        F.count("*").alias("lines"), F.sum(cents).alias("cents"), F.sum(subcents).alias("subcents")
-    )
+    totals = placed.groupBy(*SELLER_MONTH, "has_order", priced).agg(F.count("*").alias("lines"), *line_revenue_parts())
     on_scorecard = orders.select(*SELLER_MONTH, F.lit(True).alias("has_row")).distinct()
     checked = totals.join(on_scorecard, SELLER_MONTH, "left").join(seller_directory(sellers), "seller_id", "left")
     outcome = F.expr(
@@ -59,7 +107,7 @@ def leakage(lines: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFram
                 ELSE 'counted' END"""
     )
     return checked.groupBy(outcome.alias("outcome")).agg(
-        F.sum("lines").alias("lines"), money_total("sum(cents)", "sum(subcents)").alias("revenue")
+        F.sum("lines").alias("lines"), money.total_of_parts().alias("revenue")
     )
 
 
@@ -94,21 +142,29 @@ def repeated_line_inflation(items: DataFrame, orders: DataFrame) -> DataFrame:
     totals = distinct_lines.dropna(subset="item_no").groupBy(*SELLER_MONTH).agg(
         F.sum("count").alias("lines"),
         F.sum(F.col("count") - 1).alias("surplus_lines"),
-        money_sum("unit_price", "nullif(count - 1, 0) * double(quantity)").alias("surplus_revenue"),
+        money_sum("unit_price", "nullif(count - 1, 0) * quantity").alias("surplus_revenue"),
     )
     return totals.where("surplus_lines > 0")
 
 
+def listed_prices(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What the two price checks need of the clean lines. Each goes over it twice, but the feed is parsed once."""
+    return reusable(lines.select(PRICE_COLUMNS).join(sellers.select("seller_id"), "seller_id", "left_semi"))
+
+
 def _usual_prices(items: DataFrame) -> DataFrame:
     return reusable(medians(items.dropna(subset="product_id"), ["product_id"], "unit_price", "usual_price"))
 
 
 def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """What the lines without a readable price would have earned at their product's median price."""
+    """What the lines without a readable price would have earned at their product's median price.
+
+    If the inputs are large, they should be stored tables. That goes for `overpriced_line_inflation` too.
+    """
     unpriced = reusable(items.select(PRICE_COLUMNS).where("unit_price IS NULL"))
-    comparable = lookup(items, unpriced, ["product_id"], "left_semi")
-    estimated = lookup(unpriced, _usual_prices(comparable), ["product_id"], "left")
-    months = dated_lines(estimated, orders).groupBy(*SELLER_MONTH)
+    comparable = items.join(unpriced.select("product_id"), "product_id", "left_semi")
+    estimated = lookup(unpriced, _usual_prices(comparable), ["product_id"], "left", hot=ADAPTIVE)
+    months = dated_lines(estimated, orders, ADAPTIVE).groupBy(*SELLER_MONTH)
     return months.agg(
         F.count("*").alias("unpriced_lines"),
         F.count(F.expr("quantity * usual_price")).alias("estimated_lines"),
@@ -118,9 +174,9 @@ def unpriced_estimate(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def overpriced_line_inflation(items: DataFrame, orders: DataFrame, factor: float = SUSPECT_FACTOR) -> DataFrame:
     """The seller-months with lines priced far above their product's median, and what those are worth at each."""
-    compared = lookup(items.select(PRICE_COLUMNS), _usual_prices(items).where("usual_price > 0"), ["product_id"])
+    compared = lookup(items, _usual_prices(items).where("usual_price > 0"), ["product_id"], hot=ADAPTIVE)
     suspect = compared.where(F.col("unit_price") >= factor * F.col("usual_price"))
-    months = dated_lines(reusable(suspect), orders).groupBy(*SELLER_MONTH)
+    months = dated_lines(suspect, orders, ADAPTIVE).groupBy(*SELLER_MONTH)
     return months.agg(
         F.count("*").alias("overpriced_lines"),
         line_revenue().alias("reported_revenue"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallmark.dataset import Dataset
 from stallmark.plans.gold import monthly_measures
 from stallmark.plans.silver import of_listed_sellers
-from stallmark.reports import customers, lateness, rankings, statements, trends
+from stallmark.reports import customers, lateness, payments, rankings, statements, trends
 from stallmark.schemas import SELLER_MONTH
 from stallmark.sources.scratch import materialize
 
@@ -110,6 +110,12 @@ def seller_monthly_statement(spark: SparkSession, folder: str) -> DataFrame:
     return of_listed_sellers(statements.monthly_statement(data.lines, data.orders), data.sellers)
 
 
+def seller_payment_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's statements, with late and corrected revenue carried into the next open one."""
+    data = Dataset(spark, folder)
+    return payments.payment_adjustments(data.sellers, data.feed("orders"), data.feed("order_items"))
+
+
 def gold_restatements(spark: SparkSession, folder: str, closed_at: str = "2025-04-01") -> DataFrame:
     """The seller-months whose figures changed after the books were closed."""
     data = Dataset(spark, folder)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallmark.functions.measures import line_revenue, money_sum, ratio_of_sums
+from stallmark.functions.measures import ratio_of_sums
+from stallmark.functions.money import line_revenue, money_sum
 from stallmark.operators.joins import lookup
 from stallmark.operators.ranking import running_totals, with_rank
 from stallmark.schemas import SELLER_MONTH

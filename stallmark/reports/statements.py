@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.functions.measures import line_revenue, money_sum
+from stallmark.functions.money import line_revenue, money_sum
 from stallmark.functions.text import row_hash
 from stallmark.functions.times import month_of, utc_literal
 from stallmark.operators.joins import lookup

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stallmark.functions.times import to_utc
+from stallmark.functions.times import month_of, to_utc
 from stallmark.operators.joins import lookup
 from stallmark.schemas import COUNT, EXPORT_COLUMNS, TEXT, TIMESTAMP, struct_of
 from stallmark.serving.stage import CSV_FILES, records_from_files, records_from_lines, tally_files
@@ -22,7 +23,9 @@ from stallmark.sources.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-SERVING = struct_of(file_name=TEXT, line_no=COUNT, **EXPORT_COLUMNS, loaded_at=TIMESTAMP, _batch=TEXT)
+SERVING = "serving_seller_month"
+
+LOADED = struct_of(file_name=TEXT, line_no=COUNT, **EXPORT_COLUMNS, loaded_at=TIMESTAMP, _batch=TEXT)
 HISTORY = struct_of(
     file_name=TEXT,
     staged_at=TIMESTAMP,
@@ -45,9 +48,21 @@ class LoadReport:
     files_aborted: int = 0
 
 
-def serving_table(namespace: Namespace) -> Table:
-    """Every record ever loaded. `loaded_at` is the staging time of its load, which fixes the order of loads."""
-    return namespace.table("serving_seller_month", BATCH).ensure(SERVING)
+def serving_table(namespace: Namespace, schema: StructType = LOADED) -> Table:
+    """Every record ever loaded, with its origin. `loaded_at`, the staging time, fixes the order of loads.
+
+    Readers use the view `serving_seller_month`, which has just the eight exported columns.
+    """
+    table = namespace.table("serving_records", BATCH).ensure(schema)
+    namespace.ensure_view(SERVING, table, EXPORT_COLUMNS)
+    return table
+
+
+def restore_serving_table(namespace: Namespace, archived: DataFrame) -> None:
+    """Fill a new namespace's serving table from an archived one, once. Rows are filed by their month of loading."""
+    rows = archived.withColumn(BATCH, month_of("loaded_at").cast("string"))
+    table = serving_table(namespace, rows.schema)
+    namespace.once("restore_serving_table", lambda: table.overwrite_partitions(rows))
 
 
 def load_history(namespace: Namespace) -> Table:
@@ -62,9 +77,11 @@ def _not_loaded(namespace: Namespace, rows: DataFrame) -> DataFrame:
     """
     serving, loaded = serving_table(namespace), load_history(namespace).read().where("status = 'loaded'")
     names = loaded.select("file_name")
-    if serving.has_partitions():
-        recorded = partition_values(loaded.dropna(subset=BATCH), BATCH)
-        names = names.union(serving.read().where(~F.col(BATCH).isin(recorded)).select("file_name").distinct())
+    if written := serving.partitions():
+        loads = namespace.spark.range(1).select(F.explode(F.split(F.lit("/".join(written)), "/")).alias(BATCH))
+        unrecorded = partition_values(loads.join(loaded, BATCH, "left_anti"), BATCH)
+        serving.announce(unrecorded)
+        names = names.union(serving.read(unrecorded).select("file_name").distinct())
     return lookup(rows, names, ["file_name"], "left_anti")
 
 
@@ -114,7 +131,7 @@ def load_folder(namespace: Namespace, stage: str, pattern: str = CSV_FILES) -> L
     """Load the new files below a staging folder. The new files of each subfolder form one load.
 
     A file is known by its path, so a file that was loaded must not be edited: stage a correction under a new
-    name. `line_no` counts the header and the records.
+    name. A file of any size is spread over the cluster.
     """
     spark = namespace.spark
     listed = list_files(spark, stage).withColumnRenamed("file_path", "file_name")
@@ -125,13 +142,6 @@ def load_folder(namespace: Namespace, stage: str, pattern: str = CSV_FILES) -> L
     upload = F.regexp_replace("file_name", "[^/]*$", "")
     staged = new.withColumn("staged_at", to_utc(F.max("file_modification_time").over(Window.partitionBy(upload))))
     with Scratch(spark) as scratch:
-        # Stored, so that the CSV is parsed once and the rows that are judged are the rows that are loaded.
-        records = scratch.store(records_from_files(spark, paths))
+        records = records_from_files(spark, paths, scratch)
         files = scratch.store(tally_files(staged, records).withColumn("upload", upload))
-        numbered = lookup(records, files.select("file_name", "first_line"), ["file_name"])
-        return _load(
-            namespace,
-            files.withColumn("first_bad_line", F.expr("first_bad_line - first_line + 2")),
-            numbered.withColumn("line_no", F.expr("line_no - first_line + 2")),
-            scratch,
-        )
+        return _load(namespace, files, records, scratch)

@@ -1,18 +1,17 @@
 """Publishing a snapshot of the scorecard: export it, load it once, and merge it into the summary."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from stallmark.serving.export import export_scorecard
-from stallmark.serving.load import LoadReport, load_folder, load_history, serving_table
+from stallmark.serving.load import LoadReport, load_folder, serving_table
+from stallmark.serving.summary import withdrawals
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.files import Location
 from stallmark.streaming.summary import refresh_summary
 
 
-class LoadAborted(RuntimeError):
-    """A snapshot holds a record that the serving table cannot take."""
-
-
 def _upload(namespace: Namespace, snapshot: str) -> Location:
     return namespace.folder / "stage" / snapshot
 
@@ -26,20 +25,22 @@ def stage_snapshot(namespace: Namespace, scorecard: DataFrame, snapshot: str) ->
 
 
 def load_snapshot(namespace: Namespace, snapshot: str) -> LoadReport:
-    """Append a staged snapshot to the serving table, unless it is there already."""
-    report = load_folder(namespace, _upload(namespace, snapshot).path)
-    if report.loads_aborted:
-        raise LoadAborted(f"snapshot {snapshot!r} has bad records; see {load_history(namespace).name}")
-    return report
+    """Append a staged snapshot to the serving table, unless it is there already or has a bad record."""
+    return load_folder(namespace, _upload(namespace, snapshot).path)
 
 
-def merge_new_rows(namespace: Namespace) -> None:
-    """Merge the serving rows that the summary has not seen yet."""
-    refresh_summary(serving_table(namespace).read_appends(), namespace).awaitTermination()
+def merge_new_rows(namespace: Namespace, reports: Collection[str] = (), every: str | None = None) -> None:
+    """Merge the serving rows that the summary has not seen yet. A load that was withdrawn meanwhile is skipped."""
+    changes = serving_table(namespace).read_appends(ignoreMissingFiles=bool(withdrawals(namespace).children()))
+    refresh_summary(changes, namespace, reports, every).awaitTermination()
 
 
 def publish_snapshot(namespace: Namespace, scorecard: DataFrame, snapshot: str) -> LoadReport:
-    """Make a snapshot the current summary. Publishing a name again finishes what is left, if anything."""
+    """Make a snapshot the current summary. Publishing a name again finishes what is left, if anything.
+
+    A snapshot with a bad record changes neither table. The report and the load history say so, and later
+    snapshots can still be published.
+    """
     stage_snapshot(namespace, scorecard, snapshot)
     report = load_snapshot(namespace, snapshot)
     merge_new_rows(namespace)

@@ -8,26 +8,22 @@ from pyspark.sql import functions as F
 
 from stallmark.dataset import Dataset
 from stallmark.functions.times import utc_literal
+from stallmark.reports.answers import as_one_table, business_answers
 from stallmark.schemas import EXPORT_COLUMNS, GOLD_SCHEMA
 from stallmark.serving import stage, summary
 from stallmark.serving.export import export_scorecard
-from stallmark.serving.load import load_lines, mark_loaded, serving_table
-from stallmark.serving.publish import publish_snapshot
+from stallmark.serving.load import load_lines, mark_loaded, restore_serving_table, serving_table
+from stallmark.serving.publish import merge_new_rows, publish_snapshot
+from stallmark.serving.rollback import withdraw_loads
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.csv_files import read_typed_csv
-from stallmark.sources.scratch import Scratch
+from stallmark.sources.scratch import Scratch, materialize
 
 
 def gold_export_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the scorecard as one CSV file, and return it as the recipient will read it.
-
-    The export is made twice, as it is whenever a delivery is retried; the second must replace the first.
-    """
+    """Export the scorecard as one CSV file in place of any earlier one, and return it as the recipient will read it."""
     output = output or (Scratch(spark, "export").folder / "scorecard").path
-    with Scratch(spark) as scratch:
-        scorecard = scratch.store(Dataset(spark, folder).scorecard)
-        for _ in range(2):
-            export_scorecard(scorecard, output, single_file=True)
+    export_scorecard(Dataset(spark, folder).scorecard, output, single_file=True)
     return read_typed_csv(spark, output, GOLD_SCHEMA)
 
 
@@ -40,7 +36,8 @@ def publish_scorecard(
 ) -> DataFrame:
     """Publish the scorecard as it stood on an earlier day, then as it stands now, and return the summary.
 
-    A snapshot is published once, so name a new one when the archive has grown.
+    A snapshot is published once, so name a new one when the archive has grown. One with a bad record is reported
+    in the load history, and leaves the summary as it was.
     """
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "published")
     publish_snapshot(namespace, data.as_of(earlier).scorecard, f"before-{earlier}")
@@ -89,3 +86,30 @@ def summary_version_history(spark: SparkSession, folder: str, namespace: Namespa
     namespace = namespace or Namespace.temporary(spark, "history")
     history = summary.version_history(Dataset(spark, folder).serving_rows)
     return namespace.table("summary_version_history").overwrite(history)
+
+
+def _served(spark: SparkSession, folder: str, namespace: Namespace | None) -> Namespace:
+    """A namespace that holds the archived serving table and its summary."""
+    namespace = namespace or Namespace.temporary(spark, "served")
+    restore_serving_table(namespace, Dataset(spark, folder).serving_rows)
+    merge_new_rows(namespace)
+    return namespace
+
+
+def summary_business_answers(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
+    """All four business answers from the stored summary, each row marked with its question."""
+    return as_one_table(business_answers(spark, summary.summary_name(_served(spark, folder, namespace))))
+
+
+def serving_load_rollback(
+    spark: SparkSession,
+    folder: str,
+    since: str = "2023-12-01",
+    until: str = "2024-02-01",
+    namespace: Namespace | None = None,
+) -> DataFrame:
+    """Withdraw the loads of a period, repair the summary, and say what became of each of its seller-months."""
+    namespace = _served(spark, folder, namespace)
+    before = materialize(summary.read_summary(namespace))
+    withdraw_loads(namespace, since, until)
+    return summary.compare_summaries(before, summary.read_summary(namespace))

@@ -1,7 +1,7 @@
 """Reading staged exports strictly.
 
-Staged files come as a folder, or as a table of their lines. Both readers give *records*: `file_name`,
-`line_no`, the eight typed columns, and a `problem` that is null when the record is good.
+Staged files come as a folder, or as a table of their lines. One reader judges both, and gives *records*:
+`file_name`, `line_no`, the eight typed columns, and a `problem` that is null when the record is good.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,26 @@ from pyspark.sql import functions as F
 
 from stallmark.functions.parsing import parse
 from stallmark.operators.joins import lookup
+from stallmark.operators.ranking import running_totals
 from stallmark.operators.rows import stack
 from stallmark.operators.sizes import reusable
-from stallmark.schemas import EXPORT_COLUMNS, TEXT, text_schema
-from stallmark.sources.csv_files import DIALECT
+from stallmark.schemas import EXPORT_COLUMNS, TEXT
+from stallmark.sources.csv_files import QUOTED_TEXT
+from stallmark.sources.scratch import Scratch
+from stallmark.sources.text_files import numbered_lines
 
 # The names of the files to load. Case counts.
 CSV_FILES = r"\.csv\z"
 
 # One field: in quotes with inner quotes doubled, or free of quotes and commas.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",]*+)'
+
+# The first and the last line of a record that has a line break inside quotes.
+OPENING_LINE = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+CLOSING_LINE = rf'\A{QUOTED_TEXT}"(?:,{FIELD})*+\r?\z'
+
+# A line looks for the record that it is part of among those that touch its stretch of this many lines.
+STRETCH = 64
 
 MALFORMED = f"not {len(EXPORT_COLUMNS)} well-formed fields"
 
@@ -60,16 +70,39 @@ def records_from_lines(lines: DataFrame, pattern: str = CSV_FILES) -> DataFrame:
     return _typed_records(split.withColumns(texts), complete, ["file_name", "line_no", "line_text"])
 
 
-def records_from_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The records of CSV files, which may hold line breaks inside quotes.
+def _broken_records(edges: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that spans several, from the lines that open or close a quote."""
+    numbered = running_totals(edges.withColumn("one", F.lit(1)), ["file_name"], ["line_no"], "one")
+    pairs = numbered.groupBy("file_name", F.expr("weight_before div 2")).agg(
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.expr("count(*) = 2 AND min_by(opens, line_no) AND max_by(closes, line_no) AS matched"),
+    )
+    return pairs.where("matched").select("file_name", "first", "last")
 
-    `file_name` is the file's whole path. `line_no` rises by one with each record of a file, from an
-    arbitrary start. Spark's CSV reader skips empty lines, and takes a stray quote in a text as part of it.
-    """
-    reader = spark.read.options(**DIALECT, multiLine=True, columnNameOfCorruptRecord="_malformed")
-    texts = reader.csv(paths, schema=text_schema([*EXPORT_COLUMNS, "_malformed"]))
-    position = {"file_name": F.col("_metadata.file_path"), "line_no": F.monotonically_increasing_id()}
-    return _typed_records(texts.withColumns(position), F.isnull("_malformed"), list(position))
+
+def _rejoined(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Put the lines of a record with line breaks inside quotes together again, under the number of its first."""
+    text = F.col("line_text")
+    edges = lines.where(text.contains('"') & (F.col("line_no") > 1)).select(
+        "file_name", "line_no", text.rlike(OPENING_LINE).alias("opens"), text.rlike(CLOSING_LINE).alias("closes")
+    )
+    if (edges := edges.where("opens OR closes")).isEmpty():
+        return lines
+    stretches = f"explode(sequence(first div {STRETCH}, last div {STRETCH})) AS stretch"
+    spans = scratch.store(_broken_records(edges).selectExpr("file_name AS file", "first", "last", stretches))
+    within = f"file_name = file AND line_no div {STRETCH} = stretch AND line_no >= first AND line_no <= last"
+    placed = lines.join(spans, F.expr(within), "left")
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"], "\n")
+    joined = placed.where("first IS NOT NULL").groupBy("file_name", "first").agg(whole)
+    return placed.where("first IS NULL").select(lines.columns).union(joined)
+
+
+def records_from_files(spark: SparkSession, paths: str | Sequence[str], scratch: Scratch) -> DataFrame:
+    """The records of CSV files, which may hold line breaks inside quotes. `file_name` is the file's URI."""
+    lines = _rejoined(numbered_lines(spark, paths, scratch), scratch)
+    ended = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    return records_from_lines(lines.withColumn("line_text", ended), pattern="")
 
 
 def tally_files(files: DataFrame, records: DataFrame) -> DataFrame:
@@ -102,15 +135,16 @@ def bad_records(lines: DataFrame, pattern: str = CSV_FILES) -> DataFrame:
     return records_from_lines(lines, pattern).select("file_name", "line_no", problem, "line_text")
 
 
-def repeated_files(lines: DataFrame) -> DataFrame:
-    """The files that repeat an earlier one line for line. A load goes by name, and would append them again.
+def repeated_files(lines: DataFrame, pattern: str = CSV_FILES) -> DataFrame:
+    """The loadable files that repeat an earlier one line for line. A load goes by name, and would append them again.
 
     Files are compared by their length and a 128-bit digest that is summed up line by line, so none is ever
     gathered in one task.
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "line_no", "line_text")) for half in (1, 2)]
+    loadable = lines.where(F.col("file_name").rlike(pattern))
     files = reusable(
-        lines.groupBy("file_name").agg(
+        loadable.groupBy("file_name").agg(
             F.max("staged_at").alias("staged_at"), F.count("*").alias("lines"), F.struct(*halves).alias("digest")
         )
     )

@@ -4,15 +4,23 @@ The serving table only grows, and each export repeats most seller-months, so rep
 In the summary a key's first change fixes its state, and its last gives all five measures, nulls included.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallmark.functions.times import utc_literal
+from stallmark.operators.joins import replace_rows
 from stallmark.operators.rows import keep_first
 from stallmark.operators.upsert import upsert
 from stallmark.operators.versions import versions
 from stallmark.schemas import EXPORT_COLUMNS, MEASURES, SELLER_MONTH
+from stallmark.serving.load import SERVING, serving_table
 from stallmark.session import concurrently
 from stallmark.sources.catalog import BATCH, Namespace, Table, partition_values
+from stallmark.sources.files import Location
+
+SUMMARY = "summary_seller_month"
 
 HAS_KEY = "seller_id IS NOT NULL AND month IS NOT NULL"
 LACKS_KEY = f"NOT ({HAS_KEY})"
@@ -43,7 +51,25 @@ def current_summary(changes: DataFrame) -> DataFrame:
 
 
 def summary_table(namespace: Namespace) -> Table:
-    return namespace.table("summary_seller_month", "month")
+    """The summary with each key's first and last change. Readers use the view `summary_seller_month`."""
+    return namespace.table("summary_state", "month")
+
+
+def withdrawals(namespace: Namespace) -> Location:
+    """The folder with one note for each period whose loads were withdrawn."""
+    return namespace.folder / "withdrawn"
+
+
+def loaded_in(period: str) -> Column:
+    """Whether a serving row was loaded from the first moment of `since/until` to before the second."""
+    since, until = map(utc_literal, period.split("/"))
+    return (F.col("loaded_at") >= since) & (F.col("loaded_at") < until)
+
+
+def standing(namespace: Namespace, changes: DataFrame) -> DataFrame:
+    """The serving rows that have not been withdrawn."""
+    periods = filter(None, (note.read_text() for note in withdrawals(namespace).children()))
+    return reduce(lambda rows, period: rows.where(~loaded_in(period)), periods, changes)
 
 
 def keyless_table(namespace: Namespace) -> Table:
@@ -51,13 +77,34 @@ def keyless_table(namespace: Namespace) -> Table:
     return namespace.table("summary_keyless_changes", BATCH)
 
 
+def summary_name(namespace: Namespace) -> str:
+    """The catalog name of the stored summary. A catalog that does not last is told about it again."""
+    if not (table := summary_table(namespace)).is_registered():
+        table.ensure(table.read().withColumn("month", F.col("month").cast("date")).schema)
+    namespace.ensure_view(SUMMARY, table, EXPORT_COLUMNS)
+    return namespace.table(SUMMARY).name
+
+
 def read_summary(namespace: Namespace) -> DataFrame:
-    return summary_table(namespace).read().select(*EXPORT_COLUMNS)
+    """The summary, with exactly the eight exported columns."""
+    return namespace.read(summary_name(namespace))
 
 
 def ensure_summary(namespace: Namespace, changes: DataFrame) -> Table:
-    """Create the summary for a change feed of this shape if it is absent."""
-    return summary_table(namespace).ensure(_as_entries(changes).schema)
+    """Create the summary from the serving table's definition if it is absent, for a change feed of this shape."""
+    if not (table := summary_table(namespace)).is_registered():
+        serving_table(namespace)
+        position = changes.select(change_order(changes)).schema
+        table.ensure_like(namespace.table(SERVING), _first=position, _last=position)
+    summary_name(namespace)
+    return table
+
+
+def restate_keys(namespace: Namespace, keys: DataFrame, months: list) -> None:
+    """Work out some seller-months afresh from the standing serving rows. A key that has none is deleted."""
+    rows = standing(namespace, serving_table(namespace).read()).join(keys, SELLER_MONTH, "left_semi")
+    entries = _combine(_as_entries(rows))
+    ensure_summary(namespace, rows).rewrite(months, lambda stored: replace_rows(stored, keys, SELLER_MONTH, entries))
 
 
 def apply_changes(namespace: Namespace, changes: DataFrame, batch: int) -> list:
@@ -93,6 +140,15 @@ def merge_changes(table: Table, changes: DataFrame) -> None:
     table.rewrite(partition_values(changes, "month"), lambda stored: upsert(stored, source, SELLER_MONTH, updated))
 
 
+def compare_summaries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each key of an earlier summary with its later figures, and the `action`: kept, changed or removed."""
+    figures = F.struct("seller_state", *MEASURES)
+    former = before.select(*SELLER_MONTH, figures.alias("former"))
+    paired = former.join(after.withColumn("later", figures), SELLER_MONTH, "left")
+    action = "CASE WHEN later IS NULL THEN 'removed' WHEN later <=> former THEN 'kept' ELSE 'changed' END AS action"
+    return paired.selectExpr(*EXPORT_COLUMNS, action)
+
+
 def version_history(changes: DataFrame) -> DataFrame:
     """What was reported for each seller-month, and from when to when. Equal figures make no new version."""
     within_load = [F.desc(name) for name in change_order(changes)[1:]]

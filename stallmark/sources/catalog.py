@@ -1,23 +1,23 @@
-"""Parquet tables in a catalog namespace, with the kinds of write that the jobs need.
+"""Tables in a catalog namespace, with the kinds of write that the jobs need.
 
 `overwrite` replaces a table, `add_batch` extends it so that a retry cannot double the rows, and `rewrite`
 changes the rows of some partitions. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from stallmark.functions.text import quoted
-from stallmark.schemas import PARQUET_OPTIONS
+from stallmark.schemas import PARQUET_OPTIONS, struct_of
 from stallmark.sources.files import Location, file_stream
-from stallmark.sources.scratch import Scratch
+from stallmark.sources.scratch import Scratch, at_scope_end
 
 # Partition column of tables that grow by whole batches.
 BATCH = "_batch"
@@ -25,6 +25,11 @@ BATCH = "_batch"
 # How Spark names the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+DEFAULT_FORMAT = "parquet"
+
+# A reader of a sorted table can skip by the least and greatest value of each stretch of this many rows.
+SORTED_OPTIONS = {"parquet.page.row.count.limit": 1000, "orc.row.index.stride": 1000}
+
 
 def _sql_text(value: str | None) -> str:
     return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -34,9 +39,24 @@ def _sql_name(dotted: str) -> str:
     return ".".join(map(quoted, dotted.split(".")))
 
 
-def partition_values(rows: DataFrame, column: Column | str) -> list:
-    """The distinct values of a partition column: one per folder, however many rows there are."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def _partition_value(folder: Location) -> str | None:
+    value = unquote(folder.name.partition("=")[2])
+    return None if value == NULL_PARTITION else value
+
+
+def _partition_folders(parent: Location) -> list[Location]:
+    return [child for child in parent.children() if "=" in child.name]
+
+
+def partition_values(rows: DataFrame, column: str) -> list[str | None]:
+    """The distinct values of a partition column: one per folder. They are text, as Python's dates end at year 9999."""
+    return [row[0] for row in rows.select(F.col(column).cast("string")).distinct().collect()]
+
+
+def read_by_name(spark: SparkSession, name: str) -> DataFrame:
+    """The current rows of a catalog table or view, wherever and however it is stored."""
+    spark.catalog.refreshTable(_sql_name(name))
+    return spark.table(_sql_name(name))
 
 
 @dataclass(frozen=True)
@@ -45,26 +65,49 @@ class Namespace:
 
     name: str
     folder: Location
+    table_format: str = DEFAULT_FORMAT
 
     @classmethod
-    def ensure(cls, spark: SparkSession, name: str, location: str | None = None) -> "Namespace":
-        """Create the schema if it is absent. Without a location it lies where the catalog puts it."""
+    def ensure(
+        cls, spark: SparkSession, name: str, location: str | None = None, table_format: str | None = None
+    ) -> "Namespace":
+        """Create the schema if it is absent. Without a location it lies where the catalog puts it.
+
+        All its tables are written in `table_format`, which it remembers. Rebuilds take any of Spark's table
+        formats; increments and streams need a columnar file format, `parquet` or `orc`.
+        """
         placed = f" LOCATION {_sql_text(Location(spark, location).qualified)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_sql_name(name)}{placed}")
-        return cls(name, Location(spark, spark.catalog.getDatabase(_sql_name(name)).locationUri))
+        folder = Location(spark, spark.catalog.getDatabase(_sql_name(name)).locationUri)
+        table_format = table_format or (folder / "kept_by" / "format").read_text() or DEFAULT_FORMAT
+        namespace = cls(name, folder, table_format.lower())
+        namespace.claim("format", namespace.table_format)
+        return namespace
 
     @classmethod
-    def temporary(cls, spark: SparkSession, label: str) -> "Namespace":
-        """An empty namespace in scratch space, whose files last as long as the application."""
+    def temporary(cls, spark: SparkSession, label: str, table_format: str | None = None) -> "Namespace":
+        """An empty namespace in scratch space. A `scratch_scope` drops it; else its files go with the application."""
         folder = Scratch(spark, label).folder
-        return cls.ensure(spark, folder.name, folder.path)
+        at_scope_end(lambda: spark.sql(f"DROP SCHEMA IF EXISTS {_sql_name(folder.name)} CASCADE"))
+        return cls.ensure(spark, folder.name, folder.path, table_format)
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
-    def table(self, name: str, *partition_by: str) -> "Table":
-        return Table(f"{self.name}.{name}", self.folder / name, partition_by)
+    def table(self, name: str, *partition_by: str, sorted_by: tuple[str, ...] = ()) -> "Table":
+        return Table(f"{self.name}.{name}", self.folder / name, partition_by, sorted_by, self.table_format)
+
+    def read(self, name: str) -> DataFrame:
+        """A table of this namespace by its plain name, or any other by its qualified one."""
+        return read_by_name(self.spark, name) if "." in name else self.table(name).read()
+
+    def ensure_view(self, name: str, table: "Table", columns: Iterable[str], clauses: str = "") -> None:
+        """Show readers some columns of a table, which further SQL `clauses` know as `stored`."""
+        view = _sql_name(f"{self.name}.{name}")
+        if not self.spark.catalog.tableExists(view):
+            query = f"SELECT {', '.join(map(quoted, columns))} FROM {table.sql_name} AS stored {clauses}"
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
 
     def claim(self, layer: str, method: str) -> None:
         """Note by which method a layer is kept, and refuse any other, which would corrupt its tables."""
@@ -74,6 +117,13 @@ class Namespace:
         elif current != method:
             raise RuntimeError(f"{layer} in {self.name} is kept by {current}; use another namespace for {method}")
 
+    def once(self, step: str, action: Callable[[], object]) -> None:
+        """Run a repeatable action, unless it has run to its end in this namespace before."""
+        marker = self.folder / "finished" / step
+        if not marker.exists():
+            action()
+            marker.write_text("")
+
     def checkpoint(self, consumer: str) -> str:
         """Where the named stream keeps its position."""
         return (self.folder / "checkpoints" / consumer).path
@@ -81,79 +131,101 @@ class Namespace:
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table and its folder."""
+    """A catalog table, and the folder that it is written to. Each file holds its rows in the order `sorted_by`."""
 
     name: str
     folder: Location
     partition_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
+    format: str = DEFAULT_FORMAT
 
     @property
     def spark(self) -> SparkSession:
         return self.folder.spark
 
+    @property
+    def sql_name(self) -> str:
+        return _sql_name(self.name)
+
     @property
     def schema(self) -> StructType:
-        return self.spark.table(_sql_name(self.name)).schema
+        return self.spark.table(self.sql_name).schema
+
+    def is_registered(self) -> bool:
+        return self.spark.catalog.tableExists(self.sql_name)
+
+    def registered_format(self) -> str:
+        """The table's format according to the catalog."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.sql_name}").where("col_name = 'Provider'")
+        return details.first().data_type.lower()
 
     def ensure(self, schema: StructType) -> "Table":
         """Create the table if the catalog lacks it. Files that are already in its folder become its rows."""
-        if not self.spark.catalog.tableExists(_sql_name(self.name)):
+        if not self.is_registered():
             columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
             layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
             self.folder.make_folder()
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {_sql_name(self.name)} ({columns}) "
-                f"USING parquet {layout} LOCATION {_sql_text(self.folder.path)}"
+                f"CREATE TABLE IF NOT EXISTS {self.sql_name} ({columns}) "
+                f"USING {quoted(self.format)} {layout} LOCATION {_sql_text(self.folder.path)}"
             )
             if self.has_partitions():
-                self._announce_partitions()
+                self.spark.catalog.recoverPartitions(self.sql_name)
         return self
 
-    def ensure_like(self, other: "Table") -> "Table":
-        """Create the table with another's columns if it is absent."""
-        return self.ensure(other.schema)
+    def ensure_like(self, other: "Table", **more: DataType) -> "Table":
+        """Create the table if it is absent, with another's columns followed by `more`."""
+        return self if self.is_registered() else self.ensure(StructType([*other.schema, *struct_of(**more)]))
+
+    def partitions(self) -> list[str | None]:
+        """The values of the first partition column that have a folder."""
+        return [_partition_value(folder) for folder in _partition_folders(self.folder)]
 
     def has_partitions(self) -> bool:
-        return any("=" in child.name for child in self.folder.children())
+        return bool(self.partitions())
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The rows stored now, or those with the given values of the first partition column.
 
-        Only those partitions' files are listed, which also tells Spark how large they are. Files are listed
-        afresh on each call, since streams write from sessions of their own.
+        A whole table is read by its catalog name. The folder is read where that is known to be the table: if a
+        catalog that does not last has forgotten it, or if these jobs keep it partition by partition. Then only the
+        wanted partitions are listed, which also tells Spark how large they are.
         """
-        reader = self.spark.read
-        if self.spark.catalog.tableExists(_sql_name(self.name)):
-            reader = reader.schema(self.schema)
+        registered = self.is_registered()
+        if registered and not self.partition_by:
+            return read_by_name(self.spark, self.name)
+        reader = self.spark.read.format(self.format)
+        reader = reader.schema(self.schema) if registered else reader
         if partitions is None:
-            return reader.parquet(self.folder.path)
-        paths = self._partition_paths(partitions)
-        return reader.option("basePath", self.folder.path).parquet(*paths) if paths else self.read().limit(0)
+            return reader.load(self.folder.path)
+        paths = [folder.path for folder in self._folders_of(partitions)]
+        return reader.option("basePath", self.folder.path).load(paths) if paths else self.read().limit(0)
 
-    def read_appends(self) -> DataFrame:
+    def read_appends(self, **options) -> DataFrame:
         """The rows of an append-only table as a stream, starting with those already there."""
-        return file_stream(self.spark, self.schema).parquet(self.folder.path)
+        return file_stream(self.spark, self.schema, **options).load(self.folder.path, self.format)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        writer = self._writer(self._clustered(rows), "static")
-        writer.saveAsTable(_sql_name(self.name), path=self.folder.path)
+        self._writer(self._clustered(rows), "static").saveAsTable(self.sql_name, path=self.folder.path)
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an unpartitioned log. Unlike the other writes, a repeat adds them again."""
-        rows.write.parquet(self.folder.path, "append")
-        self.spark.catalog.refreshTable(_sql_name(self.name))
+        rows.write.insertInto(self.sql_name)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall in, and no others. The first write may create the table."""
+    def overwrite_partitions(self, rows: DataFrame, among: Collection | None = None) -> None:
+        """Replace the partitions that the rows fall in, and no others. The first write may create the table.
+
+        If it is known `among` which values of the first partition column those are, the others are not listed.
+        """
         columns = self.ensure(rows.schema).recover().schema.names
-        self._write_partitions(self._clustered(rows.select(columns)))
+        self._write_partitions(self._clustered(rows.select(columns)), among)
 
     def add_batch(self, rows: DataFrame, batch: str | int) -> None:
         """Store the rows under the batch's name or number. Storing a batch again replaces it."""
         label = F.lit(batch) if isinstance(batch, str) else F.lit(batch).cast("long")
-        self.overwrite_partitions(rows.withColumn(BATCH, label))
+        self.overwrite_partitions(rows.withColumn(BATCH, label), [batch])
 
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by `change(those rows)`; other partitions are not read.
@@ -165,8 +237,8 @@ class Table:
             return
         stored = self.recover().read(partitions)
         rows = self._clustered(change(stored).select(stored.columns))
-        if not self.has_partitions():
-            self._write_partitions(rows)
+        if not self._folders_of(partitions):
+            self._write_partitions(rows, partitions)
             return
         pending = self._pending / uuid4().hex
         rows.write.options(**PARQUET_OPTIONS).parquet((pending / "rows").path)
@@ -184,14 +256,23 @@ class Table:
                 self._apply(pending)
         return self
 
+    def announce(self, partitions: Collection) -> None:
+        """Tell the catalog about the folders that exist for these values of the first partition column."""
+        found = [(folder, [_partition_value(folder)]) for folder in self._folders_of(partitions)]
+        for _ in self.partition_by[1:]:
+            found = [(sub, [*above, _partition_value(sub)]) for top, above in found for sub in _partition_folders(top)]
+        specs = [", ".join(map("{} = {}".format, self.partition_by, map(_sql_text, values))) for _, values in found]
+        if specs:
+            self.spark.sql(f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS PARTITION ({') PARTITION ('.join(specs)})")
+
     @property
     def _pending(self) -> Location:
         return self.folder / "_pending"
 
-    def _partition_paths(self, values: Collection) -> list[str]:
+    def _folders_of(self, values: Collection) -> list[Location]:
         """The folders that exist for these values of the first partition column."""
-        names = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in values}
-        return [child.path for child in self.folder.children() if unquote(child.name) in names]
+        texts = {None if value is None else str(value) for value in values}
+        return [folder for folder in _partition_folders(self.folder) if _partition_value(folder) in texts]
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Few files per partition, yet no single task for a large one: a rebalance splits those."""
@@ -199,26 +280,24 @@ class Table:
         return rows.hint("rebalance", *scattered) if scattered else rows
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        writer = rows.write.format("parquet").mode("overwrite").partitionBy(*self.partition_by)
-        return writer.options(partitionOverwriteMode=overwrite_mode, **PARQUET_OPTIONS)
+        options = {"partitionOverwriteMode": overwrite_mode, **(PARQUET_OPTIONS if self.format == "parquet" else {})}
+        if self.sorted_by:
+            rows, options = rows.sortWithinPartitions(*self.partition_by, *self.sorted_by), options | SORTED_OPTIONS
+        return rows.write.format(self.format).mode("overwrite").partitionBy(*self.partition_by).options(**options)
 
-    def _write_partitions(self, rows: DataFrame) -> None:
+    def _write_partitions(self, rows: DataFrame, among: Collection | None) -> None:
         self._writer(rows, "dynamic").save(self.folder.path)
-        self._announce_partitions()
-
-    def _announce_partitions(self) -> None:
-        self.spark.catalog.recoverPartitions(_sql_name(self.name))
+        self.announce(self.partitions() if among is None else among)
 
     def _apply(self, pending: Location) -> None:
         """Copy a rewrite's rows into the table. A dynamic overwrite skips partitions that are left without any."""
         (column,) = self.partition_by
+        partitions = json.loads((pending / "ready").read_text())
         rows = self.spark.read.schema(self.schema).parquet((pending / "rows").path)
-        self._write_partitions(rows)
-        filled = partition_values(rows, F.col(column).cast("string"))
-        for value in json.loads((pending / "ready").read_text()):
-            if value not in filled and self._partition_paths([value]):
-                self.spark.sql(
-                    f"INSERT OVERWRITE {_sql_name(self.name)} PARTITION ({column} = {_sql_text(value)}) "
-                    f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
-                )
+        self._write_partitions(rows, partitions)
+        for emptied in self._folders_of(set(partitions) - set(partition_values(rows, column))):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.sql_name} PARTITION ({column} = {_sql_text(_partition_value(emptied))}) "
+                f"SELECT {', '.join(['NULL'] * (len(rows.columns) - 1))} WHERE false"
+            )
         (pending / "applied").write_text("")

@@ -1,7 +1,13 @@
-"""Headered CSV that survives a trip through a file: blanks, quotes, commas and line breaks all stay."""
+"""Headered CSV that survives a trip through a file: blanks, quotes, commas and line breaks all stay.
+
+Spark gives a file that may hold line breaks inside quotes to a single task. So a file larger than one task's share
+is first searched, in parallel, for a line that ends inside quotes, and is split between tasks if it has none.
+"""
 
 import csv
 import re
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +15,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stallmark.functions.text import quoted
+from stallmark.functions.times import to_utc
 from stallmark.operators.rows import stack
+from stallmark.operators.sizes import byte_count
 from stallmark.schemas import TEXT, text_schema
+from stallmark.sources.files import Location
 
 # Inner quotes are doubled, outer blanks are data, and timestamps keep their microseconds.
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# What stands between a field's quotes, and a field as the lenient reader takes it: quotes count only at its start.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+LENIENT_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
+
+FILES_AT_ONCE = 32
+
 
 def readable_path(uri: str) -> str:
     """A listed file's URI as a path for Spark's readers, which would take special characters for a glob."""
@@ -32,49 +48,66 @@ def write_csv(rows: DataFrame, folder: str, **options) -> None:
     rows.write.options(**DIALECT, **options).csv(folder, mode="overwrite")
 
 
-def read_typed_csv(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.csv") -> DataFrame:
-    """Read matching files with declared types. Empty and `NULL` mean null; a bad value that is read fails."""
-    options = {**DIALECT, "multiLine": True, "mode": "FAILFAST", "nullValue": "NULL", "pathGlobFilter": glob}
-    rows = spark.read.options(**options).csv(folder, schema=schema)
-    return rows.replace("", None, [field.name for field in schema if field.dataType == TEXT])
-
-
-def _files_by_header(spark: SparkSession, folder: str, id_column: str) -> dict[tuple[str, ...], list[str]]:
-    """The folder's files, grouped by the column names on their first line."""
-    first_blocks = spark.read.text(folder).where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    # Only a line that names the id column can be a header, so all the others collapse into one group.
-    lines = first_blocks.select(
-        "_metadata.file_path",
-        F.when(F.col("value").contains(id_column), F.col("value")).alias("text"),
-        F.monotonically_increasing_id().alias("position"),
+def files_in(spark: SparkSession, folder: str, glob: str = "*") -> list[str]:
+    """The URIs of the folder's data files, from Spark's own listing."""
+    return sorted(spark.read.text(folder, pathGlobFilter=glob).inputFiles())
+
+
+def _of_each(spark: SparkSession, files: Sequence[str], look) -> dict:
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return dict(zip(files, pool.map(look, (Location(spark, unquote(uri)) for uri in files))))
+
+
+def _splittable(spark: SparkSession, files: Sequence[str]) -> set[str]:
+    """The files that are worth splitting, and in which every line is one record."""
+    share = byte_count(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    large = [uri for uri, size in _of_each(spark, files, Location.size).items() if size > share]
+    if not large:
+        return set()
+    line = F.col("value")
+    # Line by line, Spark would also skip a record of nothing but blanks.
+    is_open = line.contains('"') & ~line.rlike(rf"\A{LENIENT_FIELD}(?:,{LENIENT_FIELD})*+\z")
+    awkward = spark.read.text([*map(readable_path, large)]).where(is_open | line.rlike(r"\A[\x00- ]++\z"))
+    named = awkward.select("_metadata.file_path").distinct().collect()
+    whole = {Location(spark, unquote(row.file_path)).qualified for row in named}
+    return {uri for uri in large if Location(spark, unquote(uri)).qualified not in whole}
+
+
+def _scan(spark: SparkSession, files: Sequence[str], schema: StructType, options: Mapping) -> DataFrame:
+    """The files' rows, with each one's `_source_file` and when that was `_written_at`."""
+    splittable = _splittable(spark, files)
+    origin = {
+        "_source_file": F.col("_metadata.file_path"),
+        "_written_at": to_utc(F.col("_metadata.file_modification_time")),
+    }
+    scans = [(True, [uri for uri in files if uri not in splittable]), (False, sorted(splittable))]
+    return stack(
+        spark.read.options(**options, multiLine=whole).csv([*map(readable_path, uris)], schema).withColumns(origin)
+        for whole, uris in scans
+        if uris or not files
     )
-    candidates = lines.groupBy("file_path", "text").agg(F.min("position").alias("position"))
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for uri, header in sorted(candidates.groupBy("file_path").agg(F.min_by("text", "position")).collect()):
-        if header is None:
-            raise ValueError(f"{uri} does not start with a header that names {id_column}")
-        layouts.setdefault(tuple(next(csv.reader([header]))), []).append(readable_path(uri))
-    return layouts
 
 
-def read_text_csv(spark: SparkSession, folder: str, id_column: str, multiline: bool = True) -> DataFrame:
-    """Read a folder with every value as text, plus each row's path as `_source_file`.
+def read_typed_csv(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.csv") -> DataFrame:
+    """Read matching files with declared types. Empty and `NULL` mean null; a bad value that is read fails."""
+    rows = _scan(spark, files_in(spark, folder, glob), schema, {**DIALECT, "mode": "FAILFAST", "nullValue": "NULL"})
+    return rows.select(schema.names).replace("", None, [field.name for field in schema if field.dataType == TEXT])
+
 
-    Columns are matched by each file's own header, which must name `id_column`. Spark alone would take one
-    file's header for all, and so drop or shift a column when old and new layouts share a folder.
+def read_text_csv(spark: SparkSession, files: Sequence[str], id_column: str) -> DataFrame:
+    """Read files with every value as text, plus each row's `_source_file` and when that was `_written_at`.
 
-    A file that may hold line breaks inside quotes cannot be split between tasks. Pass `multiline=False` for
-    feeds that have none and come in very large files.
+    Columns are matched by each file's own header: its first line, which must name `id_column`. Spark alone would
+    take one file's header for all, and so drop or shift a column when old and new layouts share a folder.
     """
-    layouts = _files_by_header(spark, folder, id_column)
-    if not layouts:
-        raise FileNotFoundError(f"no CSV file with a header in {folder}")
-    widest_first = sorted(layouts, key=len, reverse=True)
-    rows = stack(
-        spark.read.options(**DIALECT, multiLine=multiline)
-        .csv(layouts[names] if len(layouts) > 1 else folder, schema=text_schema(names))
-        .withColumn("_source_file", F.col("_metadata.file_path"))
-        for names in widest_first
-    )
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for uri, header in _of_each(spark, files, Location.first_line).items():
+        if header is not None:
+            names = tuple(next(csv.reader([header])))
+            if id_column not in names:
+                raise ValueError(f"{uri} does not start with a header that names {id_column}")
+            layouts.setdefault(names, []).append(uri)
+    widest_first = sorted(layouts, key=len, reverse=True) or [(id_column,)]
+    rows = stack(_scan(spark, layouts.get(names, []), text_schema(names), DIALECT) for names in widest_first)
     columns = dict.fromkeys(quoted(name) for names in widest_first for name in names)
-    return rows.select(*columns, "_source_file")
+    return rows.select(*columns, "_source_file", "_written_at")

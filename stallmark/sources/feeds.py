@@ -1,17 +1,16 @@
 """The four feeds in bronze form: source columns as text, then each row's file and ingestion time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallmark.functions.parsing import parse
 from stallmark.functions.times import to_utc, utc_literal
-from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, TIMESTAMP, text_schema
-from stallmark.sources.csv_files import DIALECT, read_text_csv
-from stallmark.sources.files import file_stream
+from stallmark.schemas import FEED_COLUMNS, FEED_KEYS, ORIGIN, TIMESTAMP
+from stallmark.sources.csv_files import files_in, read_text_csv
 
 
 class Feeds(NamedTuple):
@@ -39,31 +38,28 @@ def from_archive(archive: DataFrame) -> DataFrame:
     return archive.withColumnsRenamed({"file_name": "_source_file", "arrived_at": "_ingested_at"})
 
 
-def read_csv_feed(
-    spark: SparkSession, folder: str, feed: str, ingested_at: str | datetime | None = None, multiline: bool = True
-) -> DataFrame:
-    """The raw CSV in `<folder>/<feed>`, stamped with one load time.
+def in_feed_layout(rows: DataFrame, feed: str, *others: str) -> DataFrame:
+    """The feed's source columns in their order, followed by `others`. A column that no file had is null."""
+    absent = {name: F.lit(None).cast("string") for name in FEED_COLUMNS[feed] if name not in rows.columns}
+    return rows.withColumns(absent).select(*FEED_COLUMNS[feed], *others)
 
-    Files restored from an archive may carry an `arrived_at` column, which is then each row's ingestion time.
-    """
-    raw = read_text_csv(spark, f"{folder}/{feed}", FEED_KEYS[feed][0], multiline)
-    moment = utc_literal(ingested_at) if ingested_at else to_utc(F.current_timestamp())
+
+def _stamped(raw: DataFrame, moment: Column) -> DataFrame:
+    """Files restored from an archive may carry an `arrived_at` column, which is then each row's ingestion time."""
     if "arrived_at" in raw.columns:
         moment = F.coalesce(parse("arrived_at", TIMESTAMP), moment)
-    return raw.withColumn("_ingested_at", moment).drop("arrived_at")
-
-
-def stream_csv_feed(spark: SparkSession, folder: str, feed: str, **options) -> DataFrame:
-    """The raw CSV in `<folder>/<feed>` as a stream. A row's ingestion time is when its file was written.
-
-    A stream has one schema, so every file must have the feed's columns in order, though it may lack the last
-    ones. Header lines are read as rows in order to check that, and any other header fails the stream.
-    """
-    columns = list(FEED_COLUMNS[feed])
-    reader = file_stream(spark, text_schema(columns), **{**DIALECT, "multiLine": True, **options, "header": False})
-    file, written_at = F.col("_metadata.file_path"), to_utc(F.col("_metadata.file_modification_time"))
-    rows = reader.csv(f"{folder}/{feed}").withColumns({"_source_file": file, "_ingested_at": written_at})
-    is_header = F.arrays_overlap(F.array(*columns), F.lit(columns))
-    as_declared = F.expr(" AND ".join(f"coalesce({name} = '{name}', true)" for name in columns))
-    refusal = F.raise_error(F.concat(file, F.lit(f" does not have the columns {', '.join(columns)} in this order")))
-    return rows.where(F.when(is_header & as_declared, False).when(is_header, refusal).otherwise(True))
+    return raw.withColumn("_ingested_at", moment).drop("arrived_at", "_written_at")
+
+
+def read_csv_feed(spark: SparkSession, folder: str, feed: str, ingested_at: str | datetime | None = None) -> DataFrame:
+    """All the raw CSV in `<folder>/<feed>`, stamped with one load time."""
+    if not (files := files_in(spark, f"{folder}/{feed}")):
+        raise FileNotFoundError(f"no CSV file in {folder}/{feed}")
+    moment = utc_literal(ingested_at) if ingested_at else to_utc(F.current_timestamp())
+    return _stamped(read_text_csv(spark, files, FEED_KEYS[feed][0]), moment)
+
+
+def read_feed_files(spark: SparkSession, files: Sequence[str], feed: str) -> DataFrame:
+    """Some CSV files of a feed, or none. A row's ingestion time is when its file was written."""
+    raw = read_text_csv(spark, files, FEED_KEYS[feed][0])
+    return in_feed_layout(_stamped(raw, F.col("_written_at")), feed, *ORIGIN)

@@ -10,7 +10,8 @@ from stallmark.plans.order_store import upsert_orders
 from stallmark.plans.quarantine import LineStore
 from stallmark.plans.silver import type_lines
 from stallmark.sources.catalog import BATCH, Namespace
-from stallmark.sources.feeds import Feeds
+from stallmark.sources.feeds import Feeds, read_feed_files
+from stallmark.sources.files import new_files
 from stallmark.streaming.runner import append_to, for_each_batch, for_each_joint_batch
 
 
@@ -59,3 +60,18 @@ def maintain_scorecard(feeds: Feeds, namespace: Namespace, every: str | None = N
 
     streams = {feed: rows for feed, rows in feeds.named().items() if rows.isStreaming}
     return for_each_joint_batch(streams, apply, namespace.checkpoint("gold_seller_month"), every)
+
+
+def follow_csv_feeds(folder: str, namespace: Namespace, every: str | None = None) -> StreamingQuery:
+    """Apply the new CSV files in `<folder>/<feed>` to the silver tables and the scorecard.
+
+    The stream carries only the files' names. Each batch reads them as a full run would, by their own headers.
+    """
+
+    def apply(new: dict[str, DataFrame], batch: int) -> None:
+        files = {feed: [row.file_path for row in names.collect()] for feed, names in new.items()}
+        increment = Feeds.of(lambda feed: read_feed_files(namespace.spark, files[feed], feed))
+        apply_increment(namespace, increment, f"stream-{batch}")
+
+    streams = {feed: new_files(namespace.spark, f"{folder}/{feed}") for feed in Feeds._fields}
+    return for_each_joint_batch(streams, apply, namespace.checkpoint("gold_seller_month"), every)

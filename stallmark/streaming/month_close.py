@@ -16,12 +16,12 @@ from stallmark.functions.times import month_of, utc_literal
 from stallmark.operators.rows import keep_first
 from stallmark.plans.silver import order_seller, type_orders, version_order
 from stallmark.reports.lateness import order_counts
+from stallmark.reports.payments import CLOSING_DAY
 from stallmark.schemas import COUNT, DATE, FEED_COLUMNS, ORIGIN, SELLER_MONTH, TEXT, TIMESTAMP, struct_of, text_schema
 from stallmark.session import concurrently
 from stallmark.sources.catalog import BATCH, Namespace, Table
 from stallmark.streaming.runner import for_each_batch
 
-CLOSING_DAY = 15
 BEFORE_ANY_ROW = "0001-01-01 00:00:00"
 
 CLOSED = struct_of(seller_id=TEXT, month=DATE, orders=COUNT, late_orders=COUNT, late_rate=DoubleType(), _batch=COUNT)

@@ -4,6 +4,8 @@ A call takes in the files that its namespace has not seen yet, stops, and return
 with the same namespace once the archive has grown. Without a namespace, it starts afresh in a temporary one.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stallmark.dataset import Dataset
@@ -17,6 +19,7 @@ from stallmark.schemas import EXPORT_COLUMNS, FEED_COLUMNS
 from stallmark.serving.summary import read_summary
 from stallmark.sources.catalog import BATCH, Namespace
 from stallmark.sources.feeds import Feeds
+from stallmark.sources.scratch import scratch_scope
 from stallmark.streaming import complaints, layers, month_close, review_windows, summary
 
 
@@ -54,7 +57,8 @@ def stream_gold_seller_month(spark: SparkSession, folder: str, namespace: Namesp
 def stream_month_close(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Close each month once for the seller payment, and set aside the order rows that come after."""
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "close")
-    month_close.close_months(data.feed_stream("orders"), namespace).awaitTermination()
+    # An archive's files need not be in arrival order, so all the new ones must form one batch.
+    month_close.close_months(data.feed_stream("orders", maxBytesPerTrigger=sys.maxsize), namespace).awaitTermination()
     return month_close.closed_months_table(namespace).read().drop(BATCH)
 
 
@@ -69,7 +73,9 @@ def stream_late_delivery_complaints(spark: SparkSession, folder: str, namespace:
 def stream_review_windows(spark: SparkSession, folder: str, namespace: Namespace | None = None) -> DataFrame:
     """Keep each seller's review score over sliding four-week windows current."""
     data, namespace = Dataset(spark, folder), namespace or Namespace.temporary(spark, "reviews")
-    review_windows.track_review_windows(data.feed_stream("order_reviews"), data.orders, namespace).awaitTermination()
+    with scratch_scope():
+        reviews, sellers = data.feed_stream("order_reviews"), data.shared_orders("seller_id")
+        review_windows.track_review_windows(reviews, sellers, namespace).awaitTermination()
     return review_windows.read_review_windows(namespace)
 
 

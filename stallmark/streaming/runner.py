@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from stallmark.operators.rows import stack
 from stallmark.schemas import PARQUET_OPTIONS
 from stallmark.sources.catalog import Table
+from stallmark.sources.scratch import scratch_scope
 
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -19,14 +20,14 @@ def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStream
 def append_to(stream: DataFrame, table: Table, checkpoint: str, every: str | None) -> StreamingQuery:
     """Append each row to the table exactly once; the file sink's own log hides unfinished batches."""
     table.ensure(stream.schema)
-    return _writer(stream, checkpoint, every).start(table.folder.path, "parquet", **PARQUET_OPTIONS)
+    return _writer(stream, checkpoint, every).start(table.folder.path, table.format, **PARQUET_OPTIONS)
 
 
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Call `handle(rows, batch number)` whenever there is something new."""
-    return _writer(stream, checkpoint, every).foreachBatch(handle).start()
+    """Call `handle(rows, batch number)` whenever there is something new, and then free its intermediate tables."""
+    return _writer(stream, checkpoint, every).foreachBatch(scratch_scope()(handle)).start()
 
 
 def for_each_joint_batch(

@@ -11,8 +11,9 @@ from stallmark.operators.joins import replace_rows
 from stallmark.reports.rankings import TOP, monthly_ranks, rank_movement
 from stallmark.reports.trends import COMPARED_FIGURES, worse_months
 from stallmark.schemas import DATE, EXPORT_COLUMNS, TEXT, struct_of
-from stallmark.serving.summary import HAS_KEY, apply_changes, ensure_summary, read_summary, summary_table
+from stallmark.serving.summary import HAS_KEY, apply_changes, ensure_summary, standing, summary_table
 from stallmark.sources.catalog import Namespace, Table, partition_values
+from stallmark.sources.scratch import Scratch
 from stallmark.streaming.runner import append_to, for_each_batch
 
 ALERTS = struct_of(seller_id=TEXT, month=DATE, **dict.fromkeys(COMPARED_FIGURES, DoubleType()))
@@ -45,18 +46,22 @@ def read_alerts(namespace: Namespace) -> DataFrame:
     return alert_table(namespace).read().select(ALERTS.names)
 
 
-def update_alerts(namespace: Namespace, changes: DataFrame, months: list) -> None:
-    """Raise and withdraw the alerts of the changed sellers.
+def update_alerts(namespace: Namespace, changes: DataFrame, months: list[str]) -> None:
+    """Raise and withdraw the alerts of the changed sellers. Only the months in which they differ are rewritten.
 
     A change bears on its own month and on the seller's next, however far off that is, but on none before.
     """
-    summary, sellers = read_summary(namespace), changes.where(HAS_KEY).select("seller_id").distinct()
-    in_reach = F.col("month") >= min(months)
-    standing = worse_months(summary.join(sellers, "seller_id", "left_semi")).where(in_reach)
-    alert_table(namespace).rewrite(
-        partition_values(summary.where(in_reach), "month"),
-        lambda stored: replace_rows(stored, sellers, ["seller_id"], standing),
-    )
+    table = alert_table(namespace).recover()
+    in_reach = F.col("month") >= F.array_min(F.lit(months).cast("array<date>"))
+    with Scratch(namespace.spark) as scratch:
+        sellers = scratch.store(changes.where(HAS_KEY).select("seller_id").distinct())
+        theirs = summary_table(namespace).read().join(sellers, "seller_id", "left_semi")
+        due = scratch.store(worse_months(theirs).where(in_reach))
+        raised = table.read().where(in_reach).join(sellers, "seller_id", "left_semi")
+        differing = due.unionByName(raised).groupBy(ALERTS.names).count().where("count = 1")
+        altered = partition_values(differing, "month")
+        fresh = due.where(F.col("month").cast("string").isin(altered))
+        table.rewrite(altered, lambda stored: replace_rows(stored, sellers, ["seller_id"], fresh))
 
 
 def leaderboard_table(namespace: Namespace) -> Table:
@@ -69,8 +74,9 @@ def update_leaderboard(namespace: Namespace, _changes: DataFrame, months: list)
     Every seller's rank is stored, since a leader may have come from anywhere. Only changed months are ranked
     again, and only the ranks of sellers who ever led are shuffled.
     """
-    table = namespace.table("revenue_ranks", "month")
-    table.overwrite_partitions(monthly_ranks(summary_table(namespace).read(months)))
+    changed = monthly_ranks(summary_table(namespace).read(months))
+    table = namespace.table("revenue_ranks", "month").ensure(changed.schema)
+    table.rewrite(months, lambda _: changed)
     ranks = table.read()
     leaders = ranks.where(F.col("rank_now") <= TOP).select("seller_id")
     leaderboard_table(namespace).overwrite(rank_movement(ranks.join(leaders, "seller_id", "left_semi")))
@@ -80,16 +86,20 @@ def update_leaderboard(namespace: Namespace, _changes: DataFrame, months: list)
 FOLLOWERS = {"alerts": update_alerts, "leaderboard": update_leaderboard}
 
 
-def _enrol(namespace: Namespace, summary: Table, reports: Collection[str]) -> list[str]:
-    """Bring each new report up to the stored summary, and return all that the namespace keeps."""
-    enrolled = namespace.folder / "summary_reports"
+def _enrol(namespace: Namespace, summary: Table, reports: Collection[str]) -> None:
+    """Bring each new report up to the stored summary, and note that the namespace keeps it."""
     for report in reports:
-        follow = FOLLOWERS[report]
-        if not (enrolled / report).exists():
-            if summary.recover().has_partitions():
-                follow(namespace, summary.read(), partition_values(summary.read(), "month"))
-            (enrolled / report).write_text("")
-    return [marker.name for marker in enrolled.children()]
+        follow, marker = FOLLOWERS[report], namespace.folder / "summary_reports" / report
+        if not marker.exists():
+            if months := summary.recover().partitions():
+                follow(namespace, summary.read(), months)
+            marker.write_text("")
+
+
+def update_reports(namespace: Namespace, changes: DataFrame, months: list[str]) -> None:
+    """Bring every report that the namespace keeps up to changes in some months of the summary."""
+    for marker in (namespace.folder / "summary_reports").children() if months else []:
+        FOLLOWERS[marker.name](namespace, changes, months)
 
 
 def refresh_summary(
@@ -100,11 +110,10 @@ def refresh_summary(
     `reports` names `FOLLOWERS` to keep current as well. The namespace remembers them, so that a later
     refresh cannot leave one behind.
     """
-    followers = [FOLLOWERS[name] for name in _enrol(namespace, ensure_summary(namespace, changes), reports)]
+    _enrol(namespace, ensure_summary(namespace, changes), reports)
 
     def refresh(rows: DataFrame, batch: int) -> None:
-        if months := apply_changes(namespace, rows, batch):
-            for follow in followers:
-                follow(namespace, rows, months)
+        rows = standing(namespace, rows)
+        update_reports(namespace, rows, apply_changes(namespace, rows, batch))
 
     return for_each_batch(changes, refresh, namespace.checkpoint("summary_seller_month"), every)

@@ -11,6 +11,9 @@ from stallmark.sources.catalog import Namespace
 from tests.odd_tables import odd_tables
 from tests.tables import write_archive
 
+# Thousands of tiny jobs never repay the optimizing compiler.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -20,7 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -47,6 +50,8 @@ def namespace(spark, tmp_path) -> Namespace:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample archives sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample archives")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

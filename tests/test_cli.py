@@ -9,6 +9,7 @@ from stallmark import cli
 from stallmark.plans.end_to_end import STEPS, annotated_summary, run_scorecard
 from stallmark.plans.incremental import read_scorecard
 from stallmark.registry import QUERIES
+from stallmark.reports.answers import QUESTIONS
 from stallmark.serving.load import serving_table
 from stallmark.serving.summary import read_summary
 from stallmark.sources.catalog import Namespace
@@ -90,6 +91,14 @@ def test_an_aborted_load_fails_the_command_but_not_the_other_loads(stallmark, na
     stallmark("refresh", "--namespace", namespace.name, "--report", "leaderboard")
     assert_same_rows(leaderboard_table(namespace).read().select("seller_id", "rank_now"), [("S001", 1)])
 
+    # A catalog that does not last has forgotten the summary by the next command.
+    namespace.spark.sql(f"DROP VIEW {namespace.name}.summary_seller_month")
+    namespace.spark.sql(f"DROP TABLE {namespace.name}.summary_state")
+    answers = stallmark("answers", "--namespace", namespace.name)
+    assert all(question in answers for question in QUESTIONS) and answers.count("S001") == 2
+    assert "rows withdrawn: 1" in stallmark("withdraw", "2000-01-01", "3000-01-01", "--namespace", namespace.name)
+    assert "S001" not in stallmark("answers", "--namespace", namespace.name)
+
 
 def test_a_query_takes_its_own_options_and_no_others(spark, stallmark, sample_archive, tmp_path):
     stallmark("query", "top_sellers", sample_archive, "--set", "top=2", "--output", tmp_path / "top")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType
 
-from stallmark.functions.measures import line_revenue
+from stallmark.functions.money import line_revenue
 from stallmark.functions.parsing import parse
 from stallmark.functions.text import padded_id, row_hash, tidy_id
 from stallmark.functions.times import seconds_between, utc_literal

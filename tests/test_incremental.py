@@ -6,9 +6,11 @@ import pytest
 
 from stallmark.plans import incremental
 from stallmark.plans.incremental import apply_increment, read_scorecard, scorecard_table
+from stallmark.plans.order_store import read_orders, version_table
 from stallmark.plans.quarantine import LineStore
+from stallmark.plans.queries import quarantine_replay
 from stallmark.plans.silver import build_silver, type_lines
-from stallmark.sources.catalog import Table
+from stallmark.sources.catalog import Namespace, Table
 from tests.compare import assert_same_rows
 from tests.faults import data_files, stopped_at
 from tests.tables import bronze
@@ -74,8 +76,8 @@ def test_an_increment_restates_only_what_it_affects_and_only_once(spark, built):
 
 def test_an_increment_that_is_stopped_after_each_write_doubles_nothing(spark, built):
     increment = bronze(spark, **SECOND)
-    for name in ("silver_items", "silver_rejects", "gold_ledger", "gold_seller_month"):
-        with stopped_at(Table, "_announce_partitions", lambda table, name=name: table.name.endswith(name)):
+    for name in ("silver_order_versions", "silver_items", "silver_rejects", "gold_ledger", "gold_seller_month"):
+        with stopped_at(Table, "announce", lambda table, _, name=name: table.name.endswith(name)):
             apply_increment(built, increment, "second")
     assert apply_increment(built, increment, "second")
     assert_same_rows(read_scorecard(built), SECOND_SCORECARD)
@@ -110,3 +112,27 @@ def test_release_moves_each_line_once_even_if_it_stops_half_way(spark, namespace
     assert [store.release(master(*sellers)) for sellers in ("AB", "ABC", "ABC")] == [2, 1, 0]
     assert_same_rows(store.items.read().select("seller_id"), "ABBC")
     assert_same_rows(store.rejects.read().select("seller_id"), [(None,)])
+
+
+@pytest.mark.parametrize("table_format", ["parquet", "orc"])
+def test_compaction_changes_no_figure_and_increments_go_on_after_it(spark, table_format):
+    namespace = Namespace.temporary(spark, "compacted", table_format)
+    apply_increment(namespace, bronze(spark, "2025-06-01", **FIRST), "first")
+    incremental.compact(namespace)
+    apply_increment(namespace, bronze(spark, **SECOND), "second")
+    orders = read_orders(namespace).collect()
+    assert (len(orders), version_table(namespace).read().count()) == (5, 7)
+    incremental.compact(namespace)
+    assert_same_rows(read_scorecard(namespace), SECOND_SCORECARD)
+    assert_same_rows(read_orders(namespace), orders)
+    assert version_table(namespace).read().count() == 5
+    assert scorecard_table(namespace).registered_format() == table_format
+
+
+def test_a_second_replay_releases_nothing_and_writes_nothing(spark, namespace, odd_archive):
+    first = quarantine_replay(spark, odd_archive, namespace)
+    store = LineStore.of(namespace)
+    files = data_files(store.items) | data_files(store.rejects)
+    assert not first.where("status = 'released'").isEmpty()
+    assert_same_rows(quarantine_replay(spark, odd_archive, namespace), first.where("status = 'held'"))
+    assert data_files(store.items) | data_files(store.rejects) == files

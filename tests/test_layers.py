@@ -6,10 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from stallmark.plans import gold, silver
-from stallmark.plans.bronze import land_feeds, landing_register, read_bronze
+from stallmark.plans.bronze import land_feeds, landing_register, read_bronze, with_row_hash
+from stallmark.plans.checked_gold import build_and_check_gold
 from stallmark.quality.revenue import reconciliation
 from stallmark.reports import lateness, rankings, trends
 from stallmark.schemas import FEED_COLUMNS
+from stallmark.sources.catalog import Namespace
 from tests.compare import assert_same_rows
 from tests.tables import bronze, frame
 
@@ -125,3 +127,21 @@ def test_landing_keeps_repeats_adds_provenance_and_can_be_repeated(namespace, tm
     assert first == second and first[:3] == ("sellers", "S1", hashlib.sha256(b"S1| Hub").hexdigest())
     assert first._source_file.endswith("/sellers/night.csv") and first._ingested_at == datetime(2025, 7, 1)
     assert read_bronze(namespace).orders.columns[6] == "seller_id"
+
+
+def test_the_layers_are_built_from_tables_that_are_registered_elsewhere(spark, namespace, tmp_path):
+    feeds = bronze(
+        spark,
+        sellers=[("A", "KA", None)],
+        orders=[("O1", None, None, "2025-01-05", None, None, "A")],
+        order_items=[(order, "1", "A", None, "2", price, None) for order, price in (("O1", "1.25"), ("O2", "4"))],
+    )
+    for feed, rows in feeds.named().items():
+        with_row_hash(rows).write.saveAsTable(f"{namespace.name}.bronze_{feed}", "json", path=str(tmp_path / feed))
+    silver.build_silver(namespace)
+    other = Namespace.temporary(spark, "gold", "ORC")
+    names = gold.SilverNames(*(f"{namespace.name}.{name}" for name in gold.SilverNames()))
+    for _ in range(2):
+        checks = build_and_check_gold(other, names)
+    assert_same_rows(checks, [(JANUARY, "orc", 1, 0, 1, 1, 2.5, 2.5), (None, "orc", 0, 0, None, None, None, 8.0)])
+    assert_same_rows(other.read("check_revenue"), [(2.5, 10.5, -8.0)])

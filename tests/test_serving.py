@@ -9,15 +9,18 @@ from pathlib import Path
 import pytest
 
 from stallmark.dataset import Dataset
-from stallmark.schemas import GOLD_SCHEMA
+from stallmark.schemas import EXPORT_COLUMNS, GOLD_SCHEMA
 from stallmark.serving import load
 from stallmark.serving.export import export_scorecard
 from stallmark.serving.load import LoadReport, load_folder, load_history, load_lines, serving_table
-from stallmark.serving.publish import LoadAborted, merge_new_rows, publish_snapshot
+from stallmark.serving.publish import merge_new_rows, publish_snapshot
+from stallmark.serving.rollback import withdraw_loads
 from stallmark.serving.summary import keyless_table, read_summary, summary_table
+from stallmark.sources.catalog import Table
+from stallmark.streaming.summary import leaderboard_table
 from tests.compare import assert_same_rows
 from tests.faults import data_files, stopped_at
-from tests.odd_tables import HEADER
+from tests.odd_tables import BAD_LINES, GOOD_LINES, HEADER
 from tests.tables import frame
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
@@ -116,6 +119,41 @@ def test_publishing_again_changes_nothing_and_an_oversized_revenue_is_refused(sp
 
     assert publish_snapshot(namespace, snapshot(1.25), "monday").rows_loaded == 1
     assert publish_snapshot(namespace, snapshot(2.5), "monday") == LoadReport()
-    with pytest.raises(LoadAborted):
-        publish_snapshot(namespace, snapshot(1e10), "tuesday")
+    assert publish_snapshot(namespace, snapshot(1e10), "tuesday").loads_aborted == 1
     assert served(namespace) == [("A", "K\nA", JANUARY, Decimal("1.25"))]
+    assert publish_snapshot(namespace, snapshot(3.75), "wednesday").rows_loaded == 1
+    assert served(namespace) == [("A", "K\nA", JANUARY, Decimal("3.75"))]
+    for view, rows in (("serving_seller_month", 2), ("summary_seller_month", 1)):
+        shown = spark.sql(f"SELECT * FROM {namespace.name}.{view}")
+        assert shown.columns == list(EXPORT_COLUMNS) and shown.count() == rows
+
+
+def test_every_kind_of_bad_line_aborts_the_load_of_a_real_file(namespace, tmp_path):
+    lines = [*BAD_LINES, 'S001,"K"A,2024-01-01,3,10.50,1,0.3,4.5']
+    for number, line in enumerate(lines):
+        (tmp_path / "stage" / str(number)).mkdir(parents=True)
+        (tmp_path / "stage" / str(number) / "a.csv").write_text("\n".join([HEADER, GOOD_LINES[0], line, GOOD_LINES[1]]))
+    assert load_folder(namespace, str(tmp_path / "stage")) == LoadReport(0, 0, len(lines), len(lines))
+    tallies = load_history(namespace).read().select("records", "bad_records", "first_bad_line")
+    assert_same_rows(tallies, [(3, 1, 3)] * len(lines))
+
+
+def test_a_withdrawal_survives_a_stop_and_no_refresh_brings_its_rows_back(namespace, stage):
+    stage.put("one/a.csv", ("A", "KA", JANUARY, 10))
+    stage.put("two/a.csv", ("A", "TN", JANUARY, 99), ("B", "TN", FEBRUARY, 99))
+    load_folder(namespace, stage.path)
+    merge_new_rows(namespace, ["leaderboard"])
+    stage.put("unmerged/a.csv", ("C", "TN", JANUARY, 99))
+    stage.put("later/a.csv", ("D", "DL", JANUARY, 5))
+    load_folder(namespace, stage.path)
+
+    second_and_third = ("2023-11-14 22:14:20", "2023-11-14 22:16:20")
+    with stopped_at(Table, "rewrite", lambda table, *_: table == serving_table(namespace)):
+        withdraw_loads(namespace, *second_and_third)
+    merge_new_rows(namespace)
+    assert [withdraw_loads(namespace, *second_and_third) for _ in range(2)] == [3, 0]
+    assert load_folder(namespace, stage.path) == LoadReport()
+    merge_new_rows(namespace)
+    assert_same_rows(served(namespace), [("A", "KA", JANUARY, 10), ("D", "DL", JANUARY, 5)])
+    assert_same_rows(serving_table(namespace).read().select("seller_id"), "AD")
+    assert_same_rows(leaderboard_table(namespace).read().select("seller_id", "rank_now"), [("A", 1), ("D", 2)])

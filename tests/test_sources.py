@@ -7,44 +7,70 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallmark.sources.catalog import BATCH, Table
-from stallmark.sources.csv_files import read_text_csv, read_typed_csv, write_csv
-from stallmark.sources.scratch import Scratch, scratch_root
+from stallmark.sources.catalog import BATCH, Namespace, Table
+from stallmark.sources.csv_files import files_in, read_text_csv, read_typed_csv, write_csv
+from stallmark.sources.scratch import Scratch, materialize, scratch_root, scratch_scope
 from tests.compare import assert_same_rows
 from tests.faults import data_files, local_path, stopped_at
+from tests.measure import records_moved
 from tests.tables import frame
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 
 
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session in which even a file of a few lines is more than one task's share."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    return session
+
+
+def read_folder(spark, folder):
+    return read_text_csv(spark, files_in(spark, str(folder)), "id").drop("_source_file", "_written_at")
+
+
 def test_text_survives_a_trip_through_csv(spark, tmp_path):
     # Made up to upset a CSV reader.
     texts = [" a ", " ", 'say "hi"', '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\n", "\\", '\\"', "#x", "NULL", "\t"]
-    rows = [(text, text) for text in [*texts, "Ünï \U0001f600", "x" * 50_000, None]]
+    rows = [(text, text) for text in [*texts, 'a\0"b', "Ünï \U0001f600", "x" * 50_000, None]]
     write_csv(frame(spark, "id string, note string", [*rows, ("", "")]).coalesce(2), str(tmp_path))
-    assert_same_rows(read_text_csv(spark, str(tmp_path), "id").drop("_source_file"), [*rows, (None, None)])
+    assert_same_rows(read_folder(spark, tmp_path), [*rows, (None, None)])
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_columns_are_matched_by_each_files_own_header(spark, tmp_path, multiline):
+def test_columns_are_matched_by_each_files_own_header(spark, tmp_path):
     (tmp_path / "old 100%[1].csv").write_text("id,status\n1,paid\n")
     (tmp_path / "new.csv").write_text("\ufeffseller,id,status\r\nS1,2,void\r\n")
     (tmp_path / "nothing.csv").write_text("")
-    rows = read_text_csv(spark, str(tmp_path), "id", multiline)
+    rows = read_folder(spark, tmp_path)
     assert_same_rows(rows.select("id", "status", "seller"), [("1", "paid", None), ("2", "void", "S1")])
 
 
 def test_a_file_without_a_header_is_refused(spark, tmp_path):
     (tmp_path / "headless.csv").write_text("1,sent\n2,paid\n")
     with pytest.raises(ValueError, match="headless.csv"):
-        read_text_csv(spark, str(tmp_path), "id")
+        read_folder(spark, tmp_path)
+
+
+@pytest.mark.parametrize("line, note", [('"a ""b"",\0""c"', 'a "b",\0"c'), ('5" pipe', '5" pipe'), ('"a\nb"', "a\nb")])
+def test_a_large_file_is_split_unless_it_has_a_line_break_in_quotes(splitting, tmp_path, line, note):
+    (tmp_path / "large 100%[1].csv").write_text("\ufeffid,note\r\n" + "".join(f"{n},{line}\r\n" for n in range(1000)))
+    rows = read_folder(splitting, tmp_path)
+    assert_same_rows(rows, [(str(n), note) for n in range(1000)])
+    assert (rows.select(F.spark_partition_id()).distinct().count() > 3) == ("\n" not in note)
+
+
+def test_finding_headers_reads_no_records(spark, tmp_path):
+    write_csv(spark.range(10_000), str(tmp_path / "feed"), compression="gzip")
+    assert records_moved(spark, tmp_path, lambda: read_folder(spark, tmp_path / "feed"))["read"] == 0
+    assert read_folder(spark, tmp_path / "feed").count() == 10_000
 
 
 def test_typed_csv_knows_three_nulls_and_fails_on_a_bad_value(spark, tmp_path):
     schema = StructType.fromDDL("name string, count long")
-    (tmp_path / "good.csv").write_text('name,count\n,1\n"",2\nNULL,NULL\n')
+    (tmp_path / "good.csv").write_text('name,count\n,1\n"",2\nNULL,NULL\n"\0""",3\n')
     (tmp_path / "ignored.txt").write_text("name,count\nx,oops\n")
-    assert_same_rows(read_typed_csv(spark, str(tmp_path), schema), [(None, 1), (None, 2), (None, None)])
+    assert_same_rows(read_typed_csv(spark, str(tmp_path), schema), [(None, 1), (None, 2), (None, None), ('\0"', 3)])
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_typed_csv(spark, str(tmp_path), schema, "*.txt").collect()
 
@@ -103,12 +129,17 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
         assert not local_path(scratch.folder.path).exists() and neighbour.folder.exists()
 
 
-@pytest.mark.parametrize("shared", ["hdfs:///shared", None])
-def test_a_cluster_must_name_its_shared_folder(shared):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    session = SimpleNamespace(conf={"spark.checkpoint.dir": shared}, sparkContext=context)
-    if shared:
-        assert scratch_root(session) == shared
-    else:
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            scratch_root(session)
+def test_a_scope_frees_the_tables_and_namespaces_made_in_it(spark):
+    outside = materialize(spark.range(2))
+    with scratch_scope():
+        files, namespace = materialize(spark.range(3)).inputFiles(), Namespace.temporary(spark, "brief")
+        namespace.table("numbers").overwrite(spark.range(1))
+    assert files and not any(local_path(file).exists() for file in files) and outside.count() == 2
+    assert not namespace.folder.exists() and not spark.catalog.databaseExists(namespace.name)
+
+
+@pytest.mark.parametrize("shared, root", [("hdfs:/shared", "hdfs:/shared"), (None, "hdfs:///lake/stallmark_scratch")])
+def test_scratch_space_is_always_on_shared_storage(shared, root):
+    settings = {"spark.checkpoint.dir": shared, "spark.sql.warehouse.dir": "hdfs:///lake"}
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    assert scratch_root(SimpleNamespace(conf=settings, sparkContext=context)) == root

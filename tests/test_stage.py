@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from stallmark.schemas import EXPORT_COLUMNS
 from stallmark.serving.stage import records_from_files, records_from_lines
+from stallmark.sources.scratch import Scratch
 from tests.odd_tables import HEADER
 from tests.tables import frame
 
@@ -50,7 +51,7 @@ def test_lines_and_files_are_judged_alike_and_rightly(spark, tmp_path):
     assert verdicts(records_from_lines(table)) == expected
 
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *(line for *_, line in lines)]))
-    assert verdicts(records_from_files(spark, str(tmp_path))) == expected
+    assert verdicts(records_from_files(spark, str(tmp_path), Scratch(spark))) == expected
 
 
 def test_a_very_long_line_full_of_quotes_is_read_whole(spark):
@@ -58,3 +59,14 @@ def test_a_very_long_line_full_of_quotes_is_read_whole(spark):
     lines = [("a.csv", 2, f'S1,"{state}",,,,,,'), ("a.csv", 3, f'S1,"{state},,,,,,'), ("a.csv", 4, '"",' * 200_000)]
     read = verdicts(records_from_lines(frame(spark, "file_name string, line_no long, line_text string", lines)))
     assert read == [["S1", 'a",' * 200_000, *[None] * 6], None, None]
+
+
+def test_a_file_is_read_by_many_tasks_even_with_line_breaks_in_quotes(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    states = ["KA", "K\nA", "\n", 'K"\r\n"A', "\0\"", "K\rA", "long\n" * 100] * 20
+    lines = ['a "header', *(f"{in_quotes(state)},{in_quotes(state)},,,,,,1" for state in states)]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode())
+    records = records_from_files(session, str(tmp_path), Scratch(session))
+    assert verdicts(records) == [[state, state, *[None] * 5, 1.0] for state in states]
+    assert len(records.inputFiles()) > 5

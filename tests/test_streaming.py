@@ -9,13 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from stallmark import sql_twins
 from stallmark.dataset import Dataset
-from stallmark.plans.bronze import bronze_table
+from stallmark.plans.incremental import seller_table
 from stallmark.registry import QUERIES
 from stallmark.serving.summary import read_summary
 from stallmark.sources.catalog import Namespace
-from stallmark.sources.feeds import stream_csv_feed
+from stallmark.sources.feeds import Feeds
 from stallmark.streaming import month_close, queries
-from stallmark.streaming.layers import ingest_bronze
+from stallmark.streaming.layers import follow_csv_feeds
 from stallmark.streaming.summary import read_alerts, refresh_summary
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import local_path
@@ -98,20 +98,32 @@ def test_a_stream_that_keeps_running_takes_files_as_they_come(spark, namespace,
     assert_matches_sql(read_summary(namespace), TWINS["summary_refresh_stream"], archive)
 
 
-def test_a_csv_stream_takes_backdated_files_and_refuses_reordered_columns(spark, namespace, tmp_path):
+def test_a_csv_stream_takes_backdated_files_and_knows_headers_by_their_place(namespace, tmp_path):
     def deliver(name: str, text: str, written: int) -> None:
         file = tmp_path / "sellers" / name
-        file.parent.mkdir(exist_ok=True)
         file.write_text(text)
         os.utime(file, (written, written))
-        ingest_bronze(stream_csv_feed(spark, str(tmp_path), "sellers"), "sellers", namespace).awaitTermination()
-
-    deliver("new.csv", "\ufeffseller_id,seller_state,seller_city\nS1,KA,Hub\n,,\n", 1_700_000_000)
-    deliver("years_older.csv", "seller_id,seller_state\nS2,MH\n", 1_600_000_000)
-    with pytest.raises(StreamingQueryException, match="swapped.csv does not have the columns"):
-        deliver("swapped.csv", "seller_state,seller_id\nTN,S3\n", 1_700_000_000)
-    landed = bronze_table(namespace, "sellers").read().select("seller_id", "seller_state", "seller_city")
-    assert_same_rows(landed, [("S1", "KA", "Hub"), (None, None, None), ("S2", "MH", None)])
+        follow_csv_feeds(str(tmp_path), namespace).awaitTermination()
+
+    for feed in Feeds._fields:
+        (tmp_path / feed).mkdir()
+    deliver("new.csv", "\ufeffseller_id,seller_state,seller_city\nS1,KA,Hub\n,,\n,,seller_city\n", 1_700_000_000)
+    deliver("years_older.csv", "seller_state,seller_id\nMH,S2\n", 1_600_000_000)
+    with pytest.raises(StreamingQueryException, match="renamed.csv does not start with a header"):
+        deliver("renamed.csv", "STATE,ID,CITY\nTN,S3,Hub\n", 1_700_000_000)
+    landed = seller_table(namespace).read().select("seller_id", "seller_state", "seller_city")
+    assert_same_rows(landed, [("S1", "KA", "Hub"), (None, None, None), (None, None, "seller_city"), ("S2", "MH", None)])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.stallmark.bytesPerBatch", "1")
+    rows, namespace = odd_tables()["serving_rows"], Namespace.temporary(session, "backlog")
+    for wave in (rows[:300], rows[300:]):
+        archive = write_archive(tmp_path, {"serving_rows": wave})
+    summary = queries.summary_refresh_stream(session, archive, namespace)
+    assert_matches_sql(summary, TWINS["summary_refresh_stream"], archive)
+    assert len(list(local_path(namespace.folder.path).glob("checkpoints/*/commits/[0-9]"))) == 2
 
 
 def test_a_report_that_is_added_later_catches_up_and_stays_current(spark, namespace, tmp_path):
