@@ -18,6 +18,13 @@ BAD_INTEGERS = ["two", "1.0", "1e1", "2147483648", "", "٣", "1 2", ":"]
 BAD_NUMBERS = ["NA", "NaN", "Infinity", "12,50", "1e999", "12f", "0x10", ".", ""]
 FIRST_DAY = datetime(2025, 1, 1)
 
+# Valid times whose month or week, in UTC, can lie outside the years that Python's dates have.
+EXTREME_TIMES = {
+    "earliest": "0001-01-01",
+    "before year 1": "0001-01-01T00:00:00+05:30",
+    "after year 9999": "9999-12-31T23:00:00-05:00",
+}
+
 HEADER = "seller_id,seller_state,month,orders,revenue,late_orders,late_rate,avg_review_score"
 GOOD_LINES = [
     "S001,KA,2024-01-01,3,10.50,1,0.3333333333333333,4.5",
