@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stallmark.llm.arrays import changes, from_cells, lists, packed_rows, text_chunks
+from stallmark.llm.arrays import changes, codes_of, from_cells, lists, packed_rows, text_chunks
 from stallmark.llm.corpus import by_part
-from stallmark.llm.words import part_of, rehashed, stable_order
+from stallmark.llm.words import first_and_repeated, part_of, rehashed
 
 PACKED_PLACES = "part int, doc_ids binary, starts binary"
 
@@ -44,15 +44,6 @@ def homeward(doc_ids: np.ndarray, starts: np.ndarray, parts: int) -> pa.Table:
     return pa.Table.from_batches([packed_rows(homes(doc_ids, parts), doc_ids=doc_ids, starts=starts)])
 
 
-def _first_and_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each hash appears for the first time, and whether it appears more than once."""
-    order, first, repeated = stable_order(hashes), np.ones(len(hashes), bool), np.zeros(len(hashes), bool)
-    later = np.flatnonzero(~changes(hashes[order]))
-    first[order[later]] = False
-    repeated[order[later]] = repeated[order[later - 1]] = True
-    return first, repeated
-
-
 def possibly_repeated(texts: DataFrame, grams_of: Callable[[pa.RecordBatch], Grams], parts: int) -> DataFrame:
     """The places whose n-gram shares its part and a 32-bit checksum with another, packed for `runs_by_document`.
 
@@ -62,7 +53,7 @@ def possibly_repeated(texts: DataFrame, grams_of: Callable[[pa.RecordBatch], Gra
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams in map(grams_of, text_chunks(batches)):
-            (sent, settled), starts = _first_and_repeated(grams.hashes), grams.starts.astype(np.int32)
+            (sent, settled), starts = first_and_repeated(grams.hashes), grams.starts.astype(np.int32)
             yield packed_rows(
                 np.concatenate([grams.parts[sent], parts + homes(grams.doc_ids[settled], parts)]),
                 doc_ids=np.concatenate([grams.doc_ids[sent], grams.doc_ids[settled]]),
@@ -74,7 +65,7 @@ def possibly_repeated(texts: DataFrame, grams_of: Callable[[pa.RecordBatch], Gra
         doc_ids, starts = unpack(part)
         passed = starts != WITNESS
         if part["part"][0].as_py() < parts:
-            passed &= _first_and_repeated(from_cells(part["checksums"], np.uint32)[0].astype(np.uint64) << 32)[1]
+            passed &= first_and_repeated(from_cells(part["checksums"], np.uint32)[0].astype(np.uint64) << 32)[1]
         return homeward(doc_ids[passed], starts[passed], parts)
 
     return by_part(texts.mapInArrow(deal, f"{PACKED_PLACES}, checksums binary")).applyInArrow(screen, PACKED_PLACES)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from stallmark.llm.arrays import expand, offsets_of, run_sums
+from stallmark.llm.arrays import changes, expand, offsets_of, run_sums
 
 # The same separators, for Spark's regular expressions.
 BLANKS = r"[ \t-\r]+"
@@ -78,6 +78,15 @@ def stable_order(hashes: np.ndarray) -> np.ndarray:
     return rough[np.argsort(hashes[rough], kind="stable")]
 
 
+def first_and_repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each hash appears for the first time, and whether it appears more than once."""
+    order, first, repeated = stable_order(hashes), np.ones(len(hashes), bool), np.zeros(len(hashes), bool)
+    later = np.flatnonzero(~changes(hashes[order]))
+    first[order[later]] = False
+    repeated[order[later]] = repeated[order[later - 1]] = True
+    return first, repeated
+
+
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
     """Cut the range of hashes into equal parts, and say which holds each hash. Sorted hashes stay sorted."""
     return ((hashes >> 32) * np.uint64(parts) >> 32).astype(np.int64)
