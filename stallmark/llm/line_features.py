@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stallmark.llm.arrays import codes_of, expand, from_cells, is_first, is_repeated, offsets_of, run_sums
-from stallmark.llm.words import Words, extended, gram_hashes, windows
+from stallmark.llm.arrays import codes_of, expand, from_cells, is_repeated, offsets_of, run_sums
+from stallmark.llm.words import Words, extended, first_and_repeated, gram_hashes, rehashed, windows
 
 BYTE_CLASSES = {
     "lower": string.ascii_lowercase.encode(),
@@ -83,9 +83,9 @@ def _repetitions(words: Words, docs: np.ndarray) -> dict[str, np.ndarray]:
     places, rows, _ = windows(words.lengths, ECHO_WORDS)
     phrases = extended(gram_hashes(words.codes.astype(np.uint64), ECHO_WORDS)[places], docs[rows].view(np.uint64))
     flagged = {
-        "seen_words": lines[~is_first(codes_of(in_line))],
+        "seen_words": lines[~first_and_repeated(rehashed(in_line))[0]],
         "doubled_words": lines[1:][in_line[1:] == in_line[:-1]],
-        "echoes": rows[is_repeated(codes_of(phrases))],
+        "echoes": rows[first_and_repeated(phrases)[1]],
     }
     return {name: np.bincount(at, minlength=len(docs)) / np.maximum(words.lengths, 1) for name, at in flagged.items()}
 
