@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.llm.arrays import changes, expand, from_cells, packed_rows, text_chunks, to_cells
+from stallmark.llm.arrays import changes, expand, from_cells, packed_rows, run_sums, text_chunks, to_cells
 from stallmark.llm.corpus import WIDE_ROWS, by_part, part_count, texts_by_id
 from stallmark.llm.words import Words, gram_hashes, part_of, stable_order
 from stallmark.operators.rows import stack
@@ -29,6 +29,7 @@ from stallmark.sources.scratch import Scratch, materialize
 ORDER = 3
 BACKOFF = 0.4
 WORDS_PER_PART = 1_000_000
+LARGE_COUNT = 255
 
 BLOCK = "doc_ids binary, lengths binary, vocabulary binary, codes binary, words long"
 
@@ -37,7 +38,9 @@ def _blocks(docs: DataFrame, *, counted: bool, scored: bool) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = Words.split(pc.utf8_lower(chunk["text"]))
-            arrays = (chunk["doc_id"].to_numpy(), words.lengths, words.vocabulary_hashes(), words.codes)
+            # With all their first bytes together, then all their second ones and so on, codes compress better.
+            planes = words.codes.view(np.uint8).reshape(-1, 4).T
+            arrays = (chunk["doc_id"].to_numpy(), words.lengths, words.vocabulary_hashes(), planes)
             cells = [[array.tobytes()] for array in arrays]
             yield pa.record_batch([*cells, [len(words.codes)]], ["doc_ids", "lengths", "vocabulary", "codes", "words"])
 
@@ -47,8 +50,8 @@ def _blocks(docs: DataFrame, *, counted: bool, scored: bool) -> DataFrame:
 
 def _words_of(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word of a stored block: its hash, its document's number in the block, and its position there."""
-    hashes = np.frombuffer(block["vocabulary"], np.uint64)[np.frombuffer(block["codes"], np.int32)]
-    return hashes, *expand(np.frombuffer(block["lengths"], np.int64))
+    codes = np.frombuffer(block["codes"], np.uint8).reshape(4, -1).T.ravel().view(np.int32)
+    return np.frombuffer(block["vocabulary"], np.uint64)[codes], *expand(np.frombuffer(block["lengths"], np.int64))
 
 
 def _exploded(hashes: np.ndarray, positions: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,8 +60,21 @@ def _exploded(hashes: np.ndarray, positions: np.ndarray, order: int) -> tuple[np
     return ends, gram_hashes(hashes, order)[ends - (order - 1)]
 
 
+def _packed(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+    """Runs of counts in a byte each. The few that need more are listed again in full."""
+    is_large = counts >= LARGE_COUNT
+    small = to_cells(counts.clip(max=LARGE_COUNT).astype(np.uint8), sizes)
+    return {"small": small, "large": to_cells(counts[is_large], run_sums(is_large, sizes))}
+
+
+def _unpacked(cells: pa.Table) -> np.ndarray:
+    counts = from_cells(cells["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == LARGE_COUNT] = from_cells(cells["large"], np.int64)[0]
+    return counts
+
+
 def _joined_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
-    """For each scored block and part: the model's `counts` of the block's distinct n-grams, in order of hash."""
+    """For each scored block and part: the model's counts of the block's distinct n-grams, in order of hash."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
@@ -75,10 +91,10 @@ def _joined_counts(blocks: DataFrame, order: int, parts: int) -> DataFrame:
         table_rows = np.cumsum(changes(grams[by_gram])) - 1
         count_table = np.bincount(table_rows, from_cells(part["counts"], np.int32)[0][by_gram])
         counts[by_gram] = count_table[table_rows]
-        return part.select(["block", "part"]).append_column("counts", to_cells(counts, sizes)).filter(part["scored"])
+        return pa.table({"block": part["block"], "part": part["part"], **_packed(counts, sizes)}).filter(part["scored"])
 
     dealt = blocks.mapInArrow(deal, "part int, grams binary, counts binary, block long, scored boolean")
-    joined = by_part(dealt).applyInArrow(count_and_join, "block long, part int, counts binary")
+    joined = by_part(dealt).applyInArrow(count_and_join, "block long, part int, small binary, large binary")
     return joined.withColumn("order", F.lit(order))
 
 
@@ -102,7 +118,7 @@ def _score_block(block: dict, counts: pa.Table, order: int, backoff: float, mode
     frequencies, matched = 1 / (context_counts + 1), np.zeros(len(hashes), np.int64)
     for size in range(1, order + 1):
         ends, grams = _exploded(hashes, positions, size)
-        model_counts, _ = from_cells(counts.filter(pc.field("order") == size).sort_by("part")["counts"], np.int64)
+        model_counts = _unpacked(counts.filter(pc.equal(counts["order"], size)).sort_by("part"))
         seen = np.zeros(len(hashes), np.int64)
         seen[ends] = _seen(grams, docs[ends], model_counts, block["counted"])
         known = (seen > 0) & (context_counts >= seen)
