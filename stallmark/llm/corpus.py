@@ -37,7 +37,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
-    """One whole row per non-null key: that with the greatest `value`. Only the keys are shuffled, unless one repeats."""
+    """One whole row per non-null key: that with the greatest `value`. Only keys are shuffled, unless one repeats."""
     rows = rows.where(F.isnotnull(key))
     if rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return rows

@@ -49,7 +49,11 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point
         for step, change in reversed(moves):
             pulls.append(step @ direction / (step @ change))
             direction = direction - pulls[-1] * change
-        direction *= moves[-1][0] @ moves[-1][1] / np.sum(moves[-1][1] ** 2) if moves else 1 / (1 + np.abs(gradient).sum())
+        if moves:
+            step, change = moves[-1]
+            direction *= step @ change / (change @ change)
+        else:
+            direction /= 1 + np.abs(gradient).sum()
         for step, change in moves:
             direction = direction + (pulls.pop() - change @ direction / (step @ change)) * step
         while (trial := objective(point + direction))[0] > loss:

@@ -204,7 +204,7 @@ def near_duplicates(
 
     Words are parted by ASCII blanks, with A to Z in lower case. A text with fewer words than a shingle is one shingle;
     a null, empty or blank one has none and links with nothing; a long one is read whole. Rows become documents as
-    `corpus` says, other columns are ignored, and no documents give no rows. `tokens_per_group` never changes the result.
+    `corpus` says, other columns are ignored, and no documents give no rows. The group size never changes the result.
     """
     if not 0 < percent <= 100:
         raise ValueError("the threshold must be above 0 and at most 100 percent")

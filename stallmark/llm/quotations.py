@@ -61,7 +61,7 @@ def _passages(lines: Column) -> Column:
     def sentences(paragraph: Column) -> Column:
         level = F.substring_index(paragraph, " ", 1)
         split = F.split(F.lower(F.substr(paragraph, F.length(level) + 1)), SENTENCE_BREAK)
-        bare = F.array_remove(F.transform(split, lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", "")), "")
+        bare = F.array_remove(F.transform(split, lambda part: F.regexp_replace(part, r"[^\p{L}\p{N}]+", "")), "")
         fields = {"level": lambda _: level.cast("int"), "hash": F.xxhash64, "size": F.length}
         return F.transform(bare, lambda passage: F.struct(*(of(passage).alias(name) for name, of in fields.items())))
 
@@ -124,7 +124,8 @@ def _turns(parsed: DataFrame, links: DataFrame) -> DataFrame:
         jumped = jumped.selectExpr("message_id", "conversation_id", "earlier + turn AS turn", "settled")
         turns = state.advance(stack([turns.where("settled"), jumped]))
     branches = links.join(turns.where("turn = 0"), "message_id")
-    return stack([turns.drop("settled"), branches.selectExpr("parent_id AS message_id", "conversation_id", "-1L AS turn")])
+    openers = branches.selectExpr("parent_id AS message_id", "conversation_id", "-1L AS turn")
+    return stack([turns.drop("settled"), openers])
 
 
 def build_conversations(

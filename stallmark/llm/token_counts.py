@@ -44,7 +44,9 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     has length 0. No documents give no rows.
     """
     counted = materialize(_documents_by_length(docs, tokenizer_path))
-    amounts = counted.selectExpr("*", "stack(2, 'documents', documents, 'tokens', documents * n_tokens) AS (unit, size)")
+    amounts = counted.selectExpr(
+        "*", "stack(2, 'documents', documents, 'tokens', documents * n_tokens) AS (unit, size)"
+    )
     summed = running_totals(amounts, ["unit"], [F.desc("n_tokens")], "size")
     sums = []
     for unit in ("documents", "tokens"):
@@ -85,5 +87,6 @@ def length_quantiles(histogram: DataFrame, quantiles: Sequence[float]) -> DataFr
     shares = {float(quantile): Fraction(quantile).limit_denominator(1_000_000) for quantile in quantiles}
     asked = [F.struct(*map(F.lit, (quantile, *share.as_integer_ratio()))) for quantile, share in shares.items()]
     rows = histogram.select("*", F.inline(F.array(*asked)).alias("quantile", "numerator", "denominator"))
-    enough = rows.where("(total_documents - documents_at_least + documents) * denominator >= total_documents * numerator")
+    fitting = F.expr("total_documents - documents_at_least + documents")
+    enough = rows.where(fitting * F.col("denominator") >= F.expr("total_documents * numerator"))
     return enough.groupBy("quantile").agg(F.min("n_tokens").alias("n_tokens"))

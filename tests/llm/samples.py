@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "ONE  ",
     "two words",
-    "It's <|endoftext|> we'll<|startoftext|>x 1234, ΟΔΟΣ İ é ́ 世界 🙂.",
-    "wide  blanks  here　\nand\x85 there\x1f \x0b\x0cend \n",
+    "It's <|endoftext|> we'll<|startoftext|>x 1234, ΟΔΟΣ İ e\u0301 \u0301 世界 🙂.",
+    "wide\u00a0 blanks\u2003 here\u3000\nand\x85 there\x1f \x0b\x0cend \n",
     "nul\x00 byte " + "x" * 5000,
 ]
 

@@ -13,13 +13,13 @@ from stallmark.llm import bpe
 from stallmark.llm.arrays import from_cells
 from stallmark.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from stallmark.llm.tokenizer import ID, WordTokenizer, tokenizer_file
-from tests.llm.samples import documents, library_ids, library_tokenizer, messy_documents, numbered, prose
+from tests.llm.samples import library_ids, library_tokenizer, messy_documents, numbered, prose
 from tests.tables import frame
 
 TOKENIZERS = [BYTE_TOKENIZER, WORD_TOKENIZER]
 
 BLANKS = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-FRAGMENTS = [*BLANKS, *" \n" * 8, *"aZé7.,'!Σ́᠎​\x00", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*BLANKS, *" \n" * 8, *"aZé7.,'!Σ\u0301\u180e\u200b\x00", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
@@ -60,5 +60,6 @@ def test_round_trip_equals_the_library_however_many_words_are_broadcast(cluster,
 
 def test_decoding_skips_ids_without_a_piece_and_replaces_broken_characters(spark):
     half_a_character = library_ids(BYTE_TOKENIZER, "世")[:1]
-    rows = frame(spark, "ids array<int>, decoded int", [(None, 0), ([64, None, -1, 10**9, 65], 0), (half_a_character, 0)])
-    assert [row.decoded for row in bpe.decode(rows, tokenizer_file(BYTE_TOKENIZER)).collect()] == ["", "ab", "�"]
+    ids = [None, [64, None, -1, 10**9, 65], half_a_character]
+    rows = frame(spark, "ids array<int>, decoded int", zip(ids, range(3)))
+    assert [row.decoded for row in bpe.decode(rows, tokenizer_file(BYTE_TOKENIZER)).collect()] == ["", "ab", "\ufffd"]

@@ -51,7 +51,8 @@ def test_a_paragraph_is_found_in_a_book(spark):
 def test_merged_sketches_are_the_sketch_of_the_whole(spark):
     words = words_of(prose(1, 2000))
     halves, whole = (" ".join(words[:1004]), " ".join(words[1000:])), " ".join(words)
-    expected, size = spark.range(1).select(fp.sketch(F.lit(whole)), fp.estimated_shingles(fp.sketch(F.lit(whole)))).first()
+    sketch = fp.sketch(F.lit(whole))
+    expected, size = spark.range(1).select(sketch, fp.estimated_shingles(sketch)).first()
     grouped = fp.merge_groups(fp.with_sketch(frame(spark, "source int, text string", zip((1, 1), halves))), ["source"])
     assert of_pairs(spark, [halves], fp.merge) == [expected] == [sorted(row.hash for row in grouped.collect())]
     assert size == pytest.approx(2000, rel=0.2)

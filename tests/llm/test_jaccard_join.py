@@ -43,6 +43,7 @@ def test_no_link_is_lost_or_invented(cluster, percent, tokens_per_group):
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
-    docs = messy_documents(spark, {5: prose(1, 99), 3: edited(prose(1, 99), 0, 1), 4: prose(2, 99), 6: "", 7: "", 8: None})
+    texts = {5: prose(1, 99), 3: edited(prose(1, 99), 0, 1), 4: prose(2, 99), 6: "", 7: "", 8: None}
+    docs = messy_documents(spark, texts)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [3, 4, 6, 7, 8]

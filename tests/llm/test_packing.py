@@ -64,7 +64,8 @@ def test_sequences_hold_every_id_of_every_document(cluster):
     packed = pack(cut_pieces(messy_documents(cluster, texts), tokenizer_file(BYTE_TOKENIZER), capacity=64), 64)
     pieces, rows = sorted(packed.collect()), {row.sequence_id: row for row in sequences(packed).collect()}
     lengths = [piece.length for piece in pieces]
-    assert fills([(p.sequence_id, p.offset, p.length) for p in pieces]) == sorted(map(sum, packed_one_by_one(lengths, 64)))
+    filled = fills([(piece.sequence_id, piece.offset, piece.length) for piece in pieces])
+    assert filled == sorted(map(sum, packed_one_by_one(lengths, 64)))
     assert {piece.doc_id for piece in pieces} == set(texts)
     for doc_id, text in texts.items():
         own = [piece for piece in pieces if piece.doc_id == doc_id]
@@ -75,7 +76,7 @@ def test_sequences_hold_every_id_of_every_document(cluster):
 
 
 def test_packing_carries_clashing_columns_and_repeated_rows(spark):
-    rows = [(1, 0, 4, "x", "y", 9)] * 2 + [(None, None, 2, "x", "y", 9), (2, 0, None, "x", "y", 9), (3, 0, 0, "x", "y", 9)]
+    rows = [(*piece, "x", "y", 9) for piece in [(1, 0, 4), (1, 0, 4), (None, None, 2), (2, 0, None), (3, 0, 0)]]
     pieces = frame(spark, "doc_id long, piece int, length long, item string, row string, offset int", rows)
     packed = pack(pieces, 10).select("length", "item", "row", "sequence_id", "offset").collect()
     assert sorted(packed) == [(2, "x", "y", 0, 8), (4, "x", "y", 0, 0), (4, "x", "y", 0, 4)]

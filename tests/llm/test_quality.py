@@ -39,7 +39,8 @@ def model(training) -> crf.ChainModel:
 
 
 def test_unseen_texts_are_judged_rightly_and_odd_ones_get_a_score(spark, model):
-    good, bad = [prose(-seed, 90) for seed in range(9)] + [prose("long", 80_000)], [junk(-seed, 90) for seed in range(9)]
+    good = [prose(-seed, 90) for seed in range(9)] + [prose("long", 80_000)]
+    bad = [junk(-seed, 90) for seed in range(9)]
     docs = messy_documents(spark, numbered(good + bad))
     rows = quality.classify(docs, model).collect()
     assert len(rows) == docs.count() and all(0 <= row.score <= 1 for row in rows)

@@ -67,13 +67,15 @@ def results(spark, folder) -> dict:
 def test_nearest_vectors(results, folder):
     embeddings = column_by_id(folder, "embeddings", "embedding")
     vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in embeddings.items()}
-    assert_same_rows(results[queries.nearest_vectors], exhaustive(vectors, [key for key in vectors if key % 50 == 0], 5))
+    asked = [vec_id for vec_id in vectors if vec_id % 50 == 0]
+    assert_same_rows(results[queries.nearest_vectors], exhaustive(vectors, asked, 5))
 
 
 def test_quality_scores_match_held_out_labels(results, folder, texts):
     labels, rows = column_by_id(folder, "labels", "quality"), results[queries.quality_scores]
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(str(key).encode()) % 4 == 2 for key in texts}
-    assert np.mean([row.predicted == labels[row.doc_id] for row in rows if row.held_out and row.doc_id in labels]) > 0.95
+    unseen = [row for row in rows if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in unseen]) > 0.95
 
 
 def test_bpe_round_trip(results, texts):

@@ -17,7 +17,7 @@ LONG_TEXT = prose("long", 30_000)
 # Each message's id, minute, role and text.
 MESSAGES = [
     (1, 0, "user", "How do I boil an egg? Mine always\ncrack in the pot."),
-    (2, 1, "assistant", "On Monday, Sam wrote:\r\n\r\n> MINE always crack\r\n> in the pot.\r\n\r\nStart with cold water."),
+    (2, 1, "assistant", "Sam wrote:\r\n\r\n> MINE always crack\r\n> in the pot.\r\n\r\nStart with cold water."),
     (3, 2, "user", "> > How do I boil an egg?\n>\n>Start with cold water.\nThat worked. Thanks."),
     (4, 3, "assistant", "Prick the shell.\n  > How do I boil an egg?"),
     (5, 4, "user", "> A message that was lost.\n>> Prick the shell.\nWith a pin?"),
@@ -42,7 +42,7 @@ MESSAGES = [
 @pytest.fixture(scope="module")
 def messages(cluster):
     start = datetime(2025, 1, 1)
-    rows = [(key, None if minute is None else start + timedelta(minutes=minute), *rest) for key, minute, *rest in MESSAGES]
+    rows = [(key, None if at is None else start + timedelta(minutes=at), *rest) for key, at, *rest in MESSAGES]
     clashing = dict.fromkeys(["lines", "passages", "level", "turn", "content", "row"], F.lit("extra"))
     return frame(cluster, SCHEMA, rows + rows[:3]).withColumns(clashing)
 

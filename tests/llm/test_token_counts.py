@@ -14,7 +14,8 @@ from tests.llm.samples import library_ids, messy_documents, numbered, prose
 
 @pytest.fixture(scope="module")
 def docs(cluster):
-    return messy_documents(cluster, numbered([prose(seed % 7, 10 * (seed % 7)) for seed in range(20)] + [prose(0, 40_000)]))
+    texts = [prose(seed % 7, 10 * (seed % 7)) for seed in range(20)] + [prose(0, 40_000)]
+    return messy_documents(cluster, numbered(texts))
 
 
 @pytest.fixture(scope="module")

@@ -35,7 +35,7 @@ def test_results_are_exact_however_coarse_the_cells(cluster, bits, spread):
 
 
 def test_fewer_candidates_than_k_are_all_returned(spark):
-    assert sorted(searched(spark, [(0, [1, 2]), (1, [-3, 0]), (2, [1, 1])], 50).collect()) == [(0, 1, 2, 3), (0, 2, 1, -3)]
+    assert_same_rows(searched(spark, [(0, [1, 2]), (1, [-3, 0]), (2, [1, 1])], 50), [(0, 1, 2, 3), (0, 2, 1, -3)])
 
 
 def test_components_are_floored_and_unusable_vectors_become_null(spark):
