@@ -11,14 +11,16 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.llm.arrays import CHUNK_BYTES, expand, from_cells, lists, offsets_of, run_sums, slices, text_chunks
+from stallmark.llm.arrays import CHUNK_BYTES, expand, from_cells, lists, run_sums, slices, text_chunks, to_cells
 from stallmark.llm.corpus import share, texts_by_id
-from stallmark.llm.tokenizer import ID, WordTokenizer, spaced_words
+from stallmark.llm.tokenizer import ABSENT, ID, WordTokenizer, rows_among, spaced_words
+from stallmark.llm.words import Words
 from stallmark.operators.sizes import shuffle_partitions
-from stallmark.sources.scratch import materialize
+from stallmark.sources.scratch import Scratch, materialize
 
 BROADCAST_BYTES = 32 << 20
 
@@ -42,12 +44,32 @@ def _word_table(texts: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
 
 
 def _commonest(table: DataFrame, most_bytes: int) -> pa.Table:
-    """The words from some frequency upwards, which with their ids and offsets take at most `most_bytes`."""
+    """The words from some frequency upwards, commonest first. With their ids they take at most `most_bytes`."""
     level = F.floor(4 * F.log2("occurrences"))
-    sizes = table.groupBy(level).agg(F.sum(F.length("word") + F.length("ids") + 8)).collect()
-    sizes.sort(reverse=True)
+    sizes = sorted(table.groupBy(level).agg(F.sum(F.length("word") + F.length("ids") + 8)).collect(), reverse=True)
     fitting = [row[0] for row, total in zip(sizes, accumulate(size for _, size in sizes)) if total <= most_bytes]
-    return table.where(level.isin(fitting)).select("word", "ids").toArrow().combine_chunks()
+    return table.where(level.isin(fitting)).toArrow().sort_by([("occurrences", "descending")])
+
+
+def _ranks(words: Words, common_words: pa.Array) -> np.ndarray:
+    """Each word's row among the common words, or `ABSENT`."""
+    return rows_among(words.vocabulary, common_words)[words.codes]
+
+
+def _rare_ids(texts: DataFrame, table: DataFrame, common_words: Broadcast) -> DataFrame:
+    """For each `doc_id` that has rare words: their `rare_ids`, in the order of their positions."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            words = spaced_words(chunk["text"])
+            (rows, positions), is_rare = expand(words.lengths), _ranks(words, common_words.value) == ABSENT
+            columns = [chunk["doc_id"].take(rows[is_rare]), positions[is_rare]]
+            columns.append(words.vocabulary.take(words.codes[is_rare]))
+            yield pa.record_batch(columns, ["doc_id", "position", "word"])
+
+    rare = texts.mapInArrow(explode, "doc_id long, position long, word binary").join(table, "word")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))["ids"]
+    return rare.repartition(shuffle_partitions(texts), "doc_id").groupBy("doc_id").agg(in_order.alias("rare_ids"))
 
 
 def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -57,37 +79,29 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAS
     says, other columns are ignored, and no documents give no rows. `broadcast_bytes` never changes the result.
     """
     texts = texts_by_id(docs)
-    table = materialize(_word_table(texts, WordTokenizer(tokenizer_path)), compression="zstd")
-    common = share(texts, _commonest(table, broadcast_bytes))
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with Scratch(docs.sparkSession, "words") as scratch:
+        table = scratch.store(_word_table(texts, WordTokenizer(tokenizer_path)), compression="zstd")
+        common = _commonest(table, broadcast_bytes)
+        common_words, common_ids = (share(texts, common[name].combine_chunks()) for name in ("word", "ids"))
+        rare = materialize(_rare_ids(texts, table, common_words), compression="zstd")
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Documents go to meet their rare words as ranks, which take less room than their texts."""
         for chunk in text_chunks(batches):
             words = spaced_words(chunk["text"])
-            is_rare = ~pc.is_in(words.vocabulary, common.value["word"]).to_numpy(zero_copy_only=False)[words.codes]
-            rows, positions = expand(words.lengths)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(rows[is_rare]),
-                    "position": positions[is_rare].astype(np.int32),
-                    "word": words.vocabulary.take(words.codes[is_rare]),
-                }
-            )
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words, rare = spaced_words(chunk["text"]), chunk["rare"].flatten()
-            sources = pc.index_in(words.vocabulary, common.value["word"]).fill_null(0).to_numpy()[words.codes]
-            firsts = np.repeat(offsets_of(words.lengths)[:-1], chunk["rare"].value_lengths().fill_null(0))
-            sources[firsts + rare.field("position").to_numpy()] = len(common.value) + np.arange(len(rare))
-            known = pa.concat_arrays([*common.value["ids"].chunks, rare.field("ids")])
-            ids, counts = from_cells(known.take(sources), ID)
-            ids = lists(ids.view("<i4"), run_sums(counts, words.lengths))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
-
-    rare = texts.mapInArrow(rare_words, "doc_id long, position int, word binary").join(table, "word")
-    by_document = rare.repartition(shuffle_partitions(texts), "doc_id").groupBy("doc_id")
-    gathered = by_document.agg(F.collect_list(F.struct("position", "ids")).alias("rare"))
-    return texts.join(gathered, "doc_id", "left").mapInArrow(assemble, "doc_id long, ids array<int>")
+            yield chunk.set_column(1, "ranks", to_cells(_ranks(words, common_words.value), words.lengths))
+
+    @F.arrow_udf("array<int>")
+    def by_position(ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
+        known = pa.concat_arrays([common_ids.value, rare_ids.flatten()])
+        rows, lengths = from_cells(ranks, np.int32)
+        rows = rows.copy()
+        rows[rows == ABSENT] = np.arange(len(common_ids.value), len(known))
+        ids, counts = from_cells(pc.binary_join(lists(known.take(rows), lengths), b""), "<i4")
+        return lists(ids, counts)
+
+    ranked = texts.mapInArrow(rank, "doc_id long, ranks binary").join(rare, "doc_id", "left")
+    return ranked.select("doc_id", by_position("ranks", "rare_ids").alias("ids"))
 
 
 def _as_text(cells: pa.BinaryArray) -> pa.StringArray:

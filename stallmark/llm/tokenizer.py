@@ -7,7 +7,6 @@ there, and each distinct word be encoded only once, with exactly the ids that th
 import json
 import os
 from functools import cached_property
-from itertools import compress, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,17 +20,17 @@ from stallmark.llm.words import Words
 # Token ids in binary cells: little-endian unsigned 32-bit integers.
 ID = np.dtype("<u4")
 
-# How many words a Python worker remembers the ids of, and the longest such word in bytes.
-CACHED_WORDS = 1_000_000
-CACHED_WORD_BYTES = 32
+# A Python worker remembers the first words that it meets, with their ids, up to about this size.
+REMEMBERED_BYTES = 32 << 20
 
 WORDS_PER_CALL = 2000
+ABSENT = -1
 
 # The last byte but one of each non-ASCII white space character in UTF-8.
 WIDE_BLANK_BYTES = [0x80, 0x81, 0x9A, 0xA0, 0xC2]
 
 # Made-up text with every kind of boundary, on which a tokenizer must agree with its word-by-word form.
-PROBE = " It's  a naïve\ttest,\n\n don't  STOP... 12 345   é ́x 世界 of the\r\nend \n"
+PROBE = " It's  a naïve\ttest,\n\n don't\u00a0 STOP... 12 345 \u2003 e\u0301 \u0301x 世界 of the\r\nend \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,9 +51,11 @@ def spaced_words(texts: pa.Array) -> Words:
     return Words.coded(to_cells(data, np.diff(starts, append=len(data))), np.diff(np.searchsorted(starts, bounds)))
 
 
-def ids_by_position(words: Words, ids: pa.BinaryArray) -> pa.BinaryArray:
-    """The ids of each text, from those of each word of its vocabulary."""
-    return pc.binary_join(lists(ids.take(words.codes), words.lengths), b"")
+def rows_among(vocabulary: pa.Array, many_words: pa.Array) -> np.ndarray:
+    """Each word's row among many distinct others, or `ABSENT`. Only the few are put in a hash table."""
+    places, rows = pc.index_in(many_words, vocabulary), np.full(len(vocabulary), ABSENT, np.int32)
+    rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    return rows
 
 
 class WordTokenizer:
@@ -77,8 +78,8 @@ class WordTokenizer:
         return library
 
     @cached_property
-    def _known(self) -> dict[bytes, bytes]:
-        return {}
+    def _known(self) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([], pa.binary())] * 2, ["word", "ids"])
 
     def encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """The ids of each word."""
@@ -92,17 +93,15 @@ class WordTokenizer:
         return pa.concat_arrays(encoded)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        """The ids of each text, none of which is null. The first words that a worker meets are remembered."""
-        words = spaced_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        unknown = words.vocabulary.filter(ids.is_null())
-        fresh = self.encode_words(unknown)
-        if room := CACHED_WORDS - len(self._known):
-            entries = zip(unknown.to_numpy(zero_copy_only=False), fresh.to_numpy(zero_copy_only=False))
-            is_short = pc.binary_length(unknown).to_numpy() <= CACHED_WORD_BYTES
-            self._known.update(islice(compress(entries, is_short), room))
-        return ids_by_position(words, pc.replace_with_mask(ids, ids.is_null(), fresh))
+        """The ids of each text, none of which is null."""
+        words, known = spaced_words(texts), self._known
+        rows = rows_among(words.vocabulary, known["word"])
+        new = words.vocabulary.filter(rows == ABSENT)
+        rows[rows == ABSENT] = len(known) + np.arange(len(new))
+        known = pa.concat_batches([known, pa.record_batch([new, self.encode_words(new)], known.schema)])
+        if known.nbytes <= REMEMBERED_BYTES:
+            self._known = known
+        return pc.binary_join(lists(known["ids"].take(rows).take(words.codes), words.lengths), b"")
 
     def pieces(self) -> tuple[pa.BinaryArray, bytes]:
         """What each id decodes to, and what stands between two pieces."""
