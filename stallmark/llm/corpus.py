@@ -11,9 +11,12 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from stallmark.llm.arrays import CHUNK_BYTES
 from stallmark.operators.rows import keep_first
 from stallmark.operators.sizes import shuffle_partitions
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A word with its separator seldom averages less. Used for sizing parts only.
 BYTES_PER_WORD = 5
 
@@ -32,6 +35,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    With the default of 64 MB, the copies of one batch and of its results take hundreds of megabytes outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
@@ -46,7 +58,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
-    """Each document's `doc_id` and `text`, which are never null, and no other column."""
+    """Each document's `doc_id` and `text`, which are never null, ready to be handed to Python tasks."""
+    limit_arrow_batches(docs.sparkSession)
     return one_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text")))
 
 
