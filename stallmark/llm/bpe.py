@@ -72,15 +72,19 @@ def _rare_ids(texts: DataFrame, table: DataFrame, common_words: Broadcast) -> Da
     return rare.repartition(shuffle_partitions(texts), "doc_id").groupBy("doc_id").agg(in_order.alias("rare_ids"))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES, *, and_decode: bool = False
+) -> DataFrame:
     """Each document's `doc_id` and token `ids`, as the tokenizer gives them without adding special tokens.
 
     A null or empty text has no ids, and a text of any length is encoded whole. Rows become documents as `corpus`
     says, other columns are ignored, and no documents give no rows. `broadcast_bytes` never changes the result.
+
+    `and_decode` adds what `decode` would, but in the same Python process, which halves the memory outside the heap.
     """
-    texts = texts_by_id(docs)
+    texts, tokenizer = texts_by_id(docs), WordTokenizer(tokenizer_path)
     with Scratch(docs.sparkSession, "words") as scratch:
-        table = scratch.store(_word_table(texts, WordTokenizer(tokenizer_path)), compression="zstd")
+        table = scratch.store(_word_table(texts, tokenizer), compression="zstd")
         common = _commonest(table, broadcast_bytes)
         common_words, common_ids = (share(texts, common[name].combine_chunks()) for name in ("word", "ids"))
         rare = materialize(_rare_ids(texts, table, common_words), compression="zstd")
@@ -91,42 +95,43 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAS
             words = spaced_words(chunk["text"])
             yield chunk.set_column(1, "ranks", to_cells(_ranks(words, common_words.value), words.lengths))
 
-    @F.arrow_udf("array<int>")
-    def by_position(ranks: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        known = pa.concat_arrays([common_ids.value, rare_ids.flatten()])
-        rows, lengths = from_cells(ranks, np.int32)
-        rows = rows.copy()
-        rows[rows == ABSENT] = np.arange(len(common_ids.value), len(known))
-        ids, counts = from_cells(pc.binary_join(lists(known.take(rows), lengths), b""), "<i4")
-        return lists(ids, counts)
+    pieces = share(texts, tokenizer.pieces()) if and_decode else None
+
+    def by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = pa.concat_arrays([common_ids.value, batch["rare_ids"].flatten()])
+            ranks, lengths = from_cells(batch["ranks"], np.int32)
+            rows = ranks.copy()
+            rows[ranks == ABSENT] = np.arange(len(common_ids.value), len(known))
+            ids = lists(*from_cells(pc.binary_join(lists(known.take(rows), lengths), b""), "<i4"))
+            decoded = {"decoded": _joined_pieces(ids, *pieces.value)} if pieces else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     ranked = texts.mapInArrow(rank, "doc_id long, ranks binary").join(rare, "doc_id", "left")
-    return ranked.select("doc_id", by_position("ranks", "rare_ids").alias("ids"))
+    return ranked.mapInArrow(by_position, "doc_id long, ids array<int>" + (", decoded string" if and_decode else ""))
 
 
-def _as_text(cells: pa.BinaryArray) -> pa.StringArray:
-    return pa.array([cell.decode(errors="replace") for cell in cells.to_numpy(zero_copy_only=False)], pa.string())
+def _joined_pieces(rows: pa.ListArray, pieces: pa.BinaryArray, separator: bytes) -> pa.StringArray:
+    """Join lists of ids to the table of pieces, in which a piece's row number is its id, and put each list together."""
+    ids = rows.flatten().fill_null(-1).to_numpy()
+    found = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
+    counts = run_sums(found.is_valid().to_numpy(zero_copy_only=False), rows.value_lengths().fill_null(0).to_numpy())
+    texts = pc.binary_join(lists(found.drop_null(), counts), separator)
+    return pa.array([text.as_py().decode(errors="replace") for text in texts], pa.string())
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Set the column `decoded` to the text of each row's `ids`, special tokens included.
 
-    The table of pieces is as large as the vocabulary, so every task joins to its own copy, in which a piece's
-    row number is its id. Null ids and ids outside the vocabulary are skipped; a null list decodes to empty text.
-    Every row is decoded by itself and keeps its other columns.
+    The table of pieces is only as large as the vocabulary, so it is broadcast. Null ids and ids outside the
+    vocabulary are skipped; a null list decodes to empty text. Every row is decoded by itself and keeps its other
+    columns.
     """
-    pieces, separator = WordTokenizer(tokenizer_path).pieces()
-    shared = share(encoded, pieces)
-
-    def join_pieces(rows: pa.ListArray) -> pa.StringArray:
-        ids = rows.flatten().fill_null(-1).to_numpy()
-        found = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
-        counts = run_sums(found.is_valid().to_numpy(zero_copy_only=False), rows.value_lengths().to_numpy())
-        return _as_text(pc.binary_join(lists(found.drop_null(), counts), separator))
+    pieces = share(encoded, WordTokenizer(tokenizer_path).pieces())
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
-        parts = slices(ids.value_lengths().to_numpy(), CHUNK_BYTES // ID.itemsize)
-        return pa.concat_arrays([join_pieces(ids[rows]) for rows in parts])
+        parts = slices(ids.value_lengths().fill_null(0).to_numpy(), CHUNK_BYTES // ID.itemsize)
+        return pa.concat_arrays([_joined_pieces(ids[rows], *pieces.value) for rows in parts])
 
-    return encoded.withColumn("decoded", decoded(F.coalesce("ids", F.array())))
+    return encoded.withColumn("decoded", decoded("ids"))

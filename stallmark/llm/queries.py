@@ -42,8 +42,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer).select(
+    return bpe.encode(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
