@@ -18,7 +18,8 @@ from stallmark.operators.rows import first_rows
 MOST_RANGES = 32
 
 # Ids are grouped by all but so many of their last characters. The finest grouping with few enough groups is used.
-IGNORED_CHARACTERS = [2, 4, 6, 9, 2**30]
+IGNORED_CHARACTERS = [2, 4, 6, 9]
+SHORTEST_STEM = 3
 MOST_GROUPS = 500
 
 
@@ -37,11 +38,14 @@ def _joined(groups: list[tuple[str, str]]) -> list[tuple[str, str]]:
 def near_ids_of(rows: DataFrame, column: str) -> Column:
     """A condition that holds for every id in a text column of the rows, null included, and for few others."""
     stems = rows.selectExpr(f"{column} AS id", f"explode(array{tuple(IGNORED_CHARACTERS)}) AS ignored")
-    groups = stems.groupBy("ignored", F.expr("left(id, length(id) - ignored)")).agg(F.min("id"), F.max("id"))
+    stem = F.expr(f"left(id, greatest(length(id) - ignored, {SHORTEST_STEM}))")
+    groups = stems.groupBy("ignored", stem).agg(F.min("id"), F.max("id"))
     groupings: dict[int, list] = {ignored: [] for ignored in IGNORED_CHARACTERS}
     for ignored, _, first, last, _ in first_rows(groups, ["ignored"], ["min(id)"], MOST_GROUPS + 1).collect():
         groupings[ignored].append((first, last))
-    finest = next(grouping for grouping in groupings.values() if len(grouping) <= MOST_GROUPS)
+    finest = next((grouping for grouping in groupings.values() if len(grouping) <= MOST_GROUPS), None)
+    if finest is None:
+        return F.lit(True)
     ranges = _joined(sorted(group for group in finest if group[0] is not None))
     has_null = F.isnull(column) if (None, None) in finest else F.lit(False)
     return reduce(or_, (F.col(column).between(*ends) for ends in ranges), has_null)
