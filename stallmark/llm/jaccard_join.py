@@ -4,12 +4,13 @@ Similar documents are put in groups, and each group stores the union of its toke
 any member than with that union, so a group is opened only for the queries whose bound reaches the threshold.
 
 1. Equal sets become one. A set whose tokens are mostly unique in the corpus can have no link, and rests.
-2. The others are sorted by a MinHash, and cut into groups of bounded size.
+2. Sets that differ only in a few unique tokens, as the pages of one template do, become one too. What is left is
+   sorted by a MinHash, and cut into groups of bounded size.
 3. The matrix has a bit for each token and group. Linked sets share one of their rarest few tokens, so only those
    rows are looked up, and a common passage does not lead everywhere.
 4. Each group found bounds its queries by its union, and compares the qualifying ones with its members.
 
-Links are counted where they are found, and only a spanning forest of them is kept. So a crowd of near copies is
+Links are counted where they are found, and only a spanning forest of them is kept. So a crowd of unlike near copies is
 spread over many tasks and yields few rows, although counting its links takes time with the square of its size.
 Shingles are known by 64-bit hashes.
 """
@@ -28,7 +29,7 @@ from stallmark.llm.corpus import one_per_id, part_count, texts_by_id
 from stallmark.llm.places import Grams, possibly_repeated, runs_by_document
 from stallmark.llm.words import Words, gram_hashes, part_of, rehashed, stable_order, windows
 from stallmark.operators.components import connected_components
-from stallmark.operators.joins import lookup
+from stallmark.operators.joins import ADAPTIVE, lookup
 from stallmark.operators.ranking import running_totals
 from stallmark.operators.sizes import shuffle_partitions
 from stallmark.sources.scratch import Scratch, materialize, scratch_scope
@@ -95,21 +96,39 @@ def _with_tokens(sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
     return wanted.mapInArrow(shingle, "doc_id long, n_shingles long, copies long, tokens array<long>")
 
 
-def _members(sets: DataFrame, percent: int, tokens_per_group: int) -> DataFrame:
-    """The sets that may link, each with its `group`, its shared `tokens` rarest first, and how many are `probes`."""
+def _ranked(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that may link, each with its shared `tokens` rarest first, and how many of those are `probes`.
+
+    Sets of one `kind` are linked with each other and with exactly the same others, so one can stand for them all.
+    """
     postings = sets.select("doc_id", "n_shingles", "copies", F.explode("tokens").alias("token"))
     frequencies = materialize(postings.groupBy("token").count().where("count > 1"))
     shared = lookup(postings, frequencies, ["token"]).repartition(shuffle_partitions(sets), "doc_id")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     ranked = shared.groupBy("doc_id", "n_shingles", "copies").agg(rarest_first.alias("tokens"))
     ranked = ranked.selectExpr("*", f"int(size(tokens) - ({percent} * n_shingles + 99) div 100 + 1) AS probes")
-    ranked = materialize(ranked.where("probes > 0").withColumn("weight", F.size("tokens") + SET_OVERHEAD))
-    # The rare tokens are a copy's own edits, so the MinHash is taken over the others.
-    signed = ranked.selectExpr("doc_id", "weight", "array_min(slice(tokens, probes, size(tokens))) AS signature")
-    placed = running_totals(signed, [], ["signature", "doc_id"], "weight")
+    links_with_its_like = f"{100 + percent}L * size(tokens) >= {2 * percent} * n_shingles"
+    kind = f"if({links_with_its_like}, array(n_shingles, xxhash64(tokens), xxhash64(1, tokens)), array(doc_id))"
+    return ranked.where("probes > 0").withColumn("kind", F.expr(kind))
+
+
+def _kinds(ranked: DataFrame) -> DataFrame:
+    """Each kind's least `doc_id`, all its `copies`, its `weight`, and a MinHash as its `signature`."""
+    return ranked.groupBy("kind").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.sum("copies").alias("copies"),
+        F.min(F.size("tokens") + SET_OVERHEAD).alias("weight"),
+        # The rare tokens are a copy's own edits, so only the others count.
+        F.expr("min(array_min(slice(tokens, probes, size(tokens)))) AS signature"),
+    )
+
+
+def _members(ranked: DataFrame, kinds: DataFrame, tokens_per_group: int) -> DataFrame:
+    """The first set of each kind, with the `copies` of the whole kind and its `group`."""
+    placed = running_totals(kinds.drop("kind"), [], ["signature", "doc_id"], "weight")
     # Going by its middle, a set far heavier than a group is alone in its own.
     group = f"(weight_before + weight div 2) div {tokens_per_group} AS group"
-    return ranked.join(placed.selectExpr("doc_id", group), "doc_id")
+    return ranked.drop("kind", "copies").join(placed.selectExpr("doc_id", "copies", "weight", group), "doc_id")
 
 
 def _visits(members: DataFrame) -> DataFrame:
@@ -191,6 +210,19 @@ def _open_groups(members: DataFrame, percent: int, tokens_per_group: int) -> Dat
     return asking.cogroup(asked).applyInArrow(partial(_links, percent=percent), "doc_id long, other long, links long")
 
 
+def _linked(sets: DataFrame, percent: int, tokens_per_group: int) -> DataFrame:
+    """The `component` and the number of `links` of each `set_id` that may have any to other sets."""
+    ranked = materialize(_ranked(sets, percent))
+    kinds = materialize(_kinds(ranked))
+    members = materialize(_members(ranked, kinds, tokens_per_group))
+    links = materialize(_open_groups(members, percent, tokens_per_group))
+    components = connected_components(links, "doc_id", "other").withColumnRenamed("node", "doc_id")
+    counts = links.groupBy("doc_id").agg(F.sum("links").alias("links"))
+    found = kinds.join(components, "doc_id", "left").join(counts, "doc_id", "left")
+    found = found.selectExpr("kind", "nvl(component, doc_id) AS component", "copies - 1 + nvl(links, 0) AS links")
+    return lookup(ranked.selectExpr("doc_id AS set_id", "kind"), materialize(found), ["kind"], hot=ADAPTIVE)
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = THRESHOLD_PERCENT,
@@ -216,18 +248,14 @@ def near_duplicates(
         shared = materialize(_shared_counts(texts, shingle_words, parts))
         hopeful = sets.withColumnRenamed("set_id", "doc_id").join(shared, "doc_id")
         hopeful = _with_tokens(hopeful.where(f"100 * shared >= {percent} * n_shingles"), texts, shingle_words)
-        members = materialize(_members(materialize(hopeful), percent, tokens_per_group))
-        links = materialize(_open_groups(members, percent, tokens_per_group)).withColumnRenamed("doc_id", "set_id")
-
-        components = connected_components(links, "set_id", "other").withColumnRenamed("node", "set_id")
-        counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
-        classes = sets.where("n_shingles > 0").join(components, "set_id", "left").join(counts, "set_id", "left")
+        linked = _linked(materialize(hopeful), percent, tokens_per_group).drop("kind")
+        classes = sets.where("n_shingles > 0").join(linked, "set_id", "left")
         return result.store(
             lookup(digests, materialize(classes), DIGEST, "left").selectExpr(
                 "doc_id",
                 "n_shingles",
                 "coalesce(component, set_id, doc_id) AS component_id",
-                "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+                "coalesce(links, copies - 1, 0) AS n_links",
             )
         )
 

@@ -107,7 +107,7 @@ def reply_links(parsed: DataFrame) -> DataFrame:
 
 
 def _turns(parsed: DataFrame, links: DataFrame) -> DataFrame:
-    """Each message's `conversation_id` and `turn`. Pointers double in every round, so a long chain takes few."""
+    """Each message's `conversation_id` and `turn`. Pointers double at every step, so a long chain takes few."""
     first_replies = keep_first(links, ["parent_id"], ["sent_at", "message_id"]).select("message_id", "parent_id")
     state = IterationState()
     turns = state.advance(

@@ -37,7 +37,9 @@ def test_no_link_is_lost_or_invented(cluster, percent, tokens_per_group):
     chain = [stretch("chain", 10 * step, 100) for step in range(12)]
     boundary = [stretch("tie", 0, 75), stretch("tie", 0, 100), stretch("miss", 0, 74), stretch("miss", 0, 100)]
     sharing = [f"{passage} {prose(seed, seed)}" for seed in range(40)]
-    texts = numbered([*crowd, *chain, *boundary, *sharing, book, edited(book, 0, 100), "", None])
+    pages = [f"{prose('page', 60)} {stretch(f'{own}-{page}-', 0, own)}" for own in (-4, 1, 12) for page in range(4)]
+    apart = [f"{prose('apart', 60)} {stretch(f'{page}+', 0, 12)}" for page in range(3)]
+    texts = numbered([*crowd, *chain, *boundary, *sharing, *pages, *apart, book, edited(book, 0, 100), "", None])
     found = near_duplicates(messy_documents(cluster, texts), percent, tokens_per_group=tokens_per_group)
     assert_same_rows(found, all_pairs(texts, percent))
 
