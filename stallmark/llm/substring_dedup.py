@@ -13,6 +13,7 @@ The last step compares the words themselves, so no hash collision can remove any
 
 import hashlib
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from stallmark.llm.arrays import codes_of, is_first, lists, packed_rows, text_ch
 from stallmark.llm.corpus import by_part, estimated_words, one_per_id, part_count, share, texts_by_id
 from stallmark.llm.places import PACKED_PLACES, Grams, homes, homeward, possibly_repeated, runs_by_document, unpack
 from stallmark.llm.suffix_groups import plan_groups
-from stallmark.llm.words import BLANKS, Words, gram_hashes, windows
+from stallmark.llm.words import Words, gram_hashes, windows
 from stallmark.operators.rows import stack
 from stallmark.operators.sizes import shuffle_partitions
 from stallmark.sources.scratch import Scratch, materialize
@@ -59,9 +60,21 @@ def _possibly_deep(texts: DataFrame, groups: Broadcast, parts: int, window: int)
 
 def _with_words(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Each run of suffixes as a stretch: its `doc_id`, its first `start`, and the `text` that its paths cover."""
-    worded = texts.join(runs, "doc_id").withColumn("words", F.array_remove(F.split("text", BLANKS), ""))
-    text = f"array_join(slice(words, run.first + 1, run.last - run.first + {window}), ' ')"
-    return worded.selectExpr("doc_id", f"inline(transform(runs, run -> struct(run.first AS start, {text} AS text)))")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            stretches = []
+            for doc in chunk.to_pylist():
+                words = doc["text"].split()
+                for first, last in map(dict.values, doc["runs"]):
+                    text = b" ".join(words[first : last + window])
+                    stretches.append({"doc_id": doc["doc_id"], "start": first, "text": text})
+            yield pa.RecordBatch.from_pylist(stretches)
+
+    # As bytes, texts are split at ASCII blanks only.
+    affected = texts.join(runs, "doc_id").withColumn("text", F.col("text").cast("binary"))
+    cuts = affected.mapInArrow(cut, "doc_id long, start long, text binary")
+    return cuts.withColumn("text", F.col("text").cast("string"))
 
 
 def _paths(words: Words, places: np.ndarray, window: int) -> pa.BinaryArray:
@@ -143,15 +156,22 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, suffixes_per_group: in
         return materialize(runs_by_document(repeats, reach=window).selectExpr("doc_id", spans))
 
 
-def _without(text: Column, spans: Column) -> Column:
+def _without(text: bytes, spans: list[dict]) -> bytes:
     """The words outside the spans, each with the blanks that followed it."""
+    words = re.findall(rb"\S+\s*", text)
+    bounds = [0, *(bound for span in spans for bound in (span["start"], span["end"])), len(words)]
+    return b"".join(b"".join(words[start:end]) for start, end in zip(bounds[::2], bounds[1::2]))
+
+
+def _cut(text: Column, spans: Column) -> Column:
+    """A text without its spans. One that has none does not leave the JVM."""
 
-    def kept(words: Column) -> Column:
-        firsts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words))
-        return F.flatten(F.zip_with(firsts, ends, lambda first, end: F.slice(words, first + 1, end - first)))
+    @F.arrow_udf("binary")
+    def cut(texts: pa.Array, their_spans: pa.Array) -> pa.Array:
+        pairs = zip(texts, their_spans.to_pylist())
+        return pa.array((own and _without(text.as_py(), own) for text, own in pairs), pa.binary())
 
-    words = F.regexp_extract_all(text, F.lit(r"[^ \t-\r]+[ \t-\r]*"), 0)
-    return F.array_join(F.transform(F.array(words), kept)[0], "")
+    return F.coalesce(cut(F.when(spans.isNotNull(), text.cast("binary")), spans).cast("string"), text)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, counted_in: str | None = "n_removed") -> DataFrame:
@@ -161,8 +181,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, counted_in: str | None
     """
     docs = one_per_id(docs)
     boxed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
-    row, spans = F.col("row"), F.col("spans")
-    cleaned = row.withField("text", F.when(spans.isNull(), row["text"]).otherwise(_without(row["text"], spans)))
+    cleaned = F.col("row").withField("text", _cut(F.col("row.text"), F.col("spans")))
     if counted_in:
         removed = F.expr("coalesce(reduce(spans, 0L, (words, span) -> words + span.end - span.start), 0)")
         cleaned = cleaned.withField(counted_in, removed)
