@@ -14,13 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallmark.llm.arrays import find, text_chunks
-from stallmark.llm.words import Words, extended, part_of, windows
+from stallmark.llm.arrays import find, from_cells, offsets_of, text_chunks
+from stallmark.llm.corpus import BYTES_PER_WORD
+from stallmark.llm.words import Words, extended, part_of
 from stallmark.sources.scratch import Scratch
 
 # A prefix is crowded from a quarter of a group on. One of just that size shows up this often in the sample.
 SUBTREES_PER_GROUP = 4
 SIGHTINGS = 12
+SNIPPET_BYTES_PER_WORD = 24
 
 # The table of crowded prefixes, at eight bytes each, is broadcast.
 MOST_CROWDED_PREFIXES = 4_000_000
@@ -49,6 +51,15 @@ class SuffixGroups:
         return part_of(prefixes, self.count)
 
 
+def _snippets(chunk: pa.RecordBatch, rate: float, depth: int) -> pa.StringArray:
+    """Bits of the texts from random offsets, about `rate` per word. The second word of each starts a suffix."""
+    data, _ = from_cells(chunk["text"], np.uint8)
+    dice = np.random.default_rng(abs(chunk["doc_id"][0].as_py()))
+    offsets = dice.integers(len(data) + 1, size=dice.poisson(min(rate, 1) * len(data) / BYTES_PER_WORD))
+    snippets = [data[offset : offset + SNIPPET_BYTES_PER_WORD * (depth + 1)].tobytes() for offset in offsets]
+    return pa.array([snippet.decode(errors="replace") for snippet in snippets], pa.string())
+
+
 def plan_groups(texts: DataFrame, depth: int, suffixes: int, count: int) -> SuffixGroups:
     """Split about `suffixes` suffixes into `count` even groups, by prefixes of 1, 2, 4, ... up to `depth` words.
 
@@ -60,9 +71,9 @@ def plan_groups(texts: DataFrame, depth: int, suffixes: int, count: int) -> Suff
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            words = Words.split(chunk["text"])
-            hashes, places = words.hashes(), windows(words.lengths, depth)[0]
-            places = places[np.random.default_rng(abs(chunk["doc_id"][0].as_py())).random(len(places)) < rate]
+            words = Words.split(_snippets(chunk, rate, depth))
+            places = offsets_of(words.lengths)[:-1][words.lengths > depth] + 1
+            hashes = words.hashes()
             prefixes = np.zeros(len(places), np.uint64)
             for length, longer in pairwise([0, *lengths[:-1]]):
                 prefixes = _grown(prefixes, hashes, places, length, longer)
