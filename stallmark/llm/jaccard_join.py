@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stallmark.llm.arrays import changes, expand, find, lists, offsets_of, run_sums, text_chunks
 from stallmark.llm.corpus import one_per_id, part_count, texts_by_id
+from stallmark.llm.id_filter import split_by_ids, without_ids
 from stallmark.llm.places import Grams, possibly_repeated, runs_by_document
 from stallmark.llm.words import Words, gram_hashes, part_of, rehashed, stable_order, windows
 from stallmark.operators.components import connected_components
@@ -92,7 +93,8 @@ def _with_tokens(sets: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             tokens, sizes = _shingle_sets(chunk["text"], size)
             yield chunk.drop_columns("text").append_column("tokens", lists(tokens.view(np.int64), sizes))
 
-    wanted = texts.join(sets, "doc_id").select("doc_id", "n_shingles", "copies", "text")
+    doubtful, _ = split_by_ids(texts, sets)
+    wanted = doubtful.join(sets, "doc_id").select("doc_id", "n_shingles", "copies", "text")
     return wanted.mapInArrow(shingle, "doc_id long, n_shingles long, copies long, tokens array<long>")
 
 
@@ -247,8 +249,9 @@ def near_duplicates(
         parts = part_count(texts, digests.agg(F.sum("n_shingles")).first()[0] or 0, TOKENS_PER_PART)
         shared = materialize(_shared_counts(texts, shingle_words, parts))
         hopeful = sets.withColumnRenamed("set_id", "doc_id").join(shared, "doc_id")
-        hopeful = _with_tokens(hopeful.where(f"100 * shared >= {percent} * n_shingles"), texts, shingle_words)
-        linked = _linked(materialize(hopeful), percent, tokens_per_group).drop("kind")
+        hopeful = hopeful.where(f"100 * shared >= {percent} * n_shingles").select("doc_id", "n_shingles", "copies")
+        shingled = materialize(_with_tokens(materialize(hopeful), texts, shingle_words))
+        linked = _linked(shingled, percent, tokens_per_group).drop("kind")
         classes = sets.where("n_shingles > 0").join(linked, "set_id", "left")
         return result.store(
             lookup(digests, materialize(classes), DIGEST, "left").selectExpr(
@@ -264,4 +267,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT) -> D
     """Keep the document with the least id of each component of `near_duplicates`, with all its columns."""
     docs = one_per_id(docs)
     copies = near_duplicates(docs, percent).where("component_id < doc_id").select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return without_ids(docs, copies)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stallmark.llm.arrays import codes_of, is_first, lists, packed_rows, text_chunks
 from stallmark.llm.corpus import by_part, estimated_words, one_per_id, part_count, share, texts_by_id
+from stallmark.llm.id_filter import split_by_ids
 from stallmark.llm.places import PACKED_PLACES, Grams, homes, homeward, possibly_repeated, runs_by_document, unpack
 from stallmark.llm.suffix_groups import plan_groups
 from stallmark.llm.words import Words, gram_hashes, windows
@@ -71,8 +72,9 @@ def _with_words(runs: DataFrame, texts: DataFrame, window: int) -> DataFrame:
                     stretches.append({"doc_id": doc["doc_id"], "start": first, "text": text})
             yield pa.RecordBatch.from_pylist(stretches)
 
+    doubtful, _ = split_by_ids(texts, runs)
     # As bytes, texts are split at ASCII blanks only.
-    affected = texts.join(runs, "doc_id").withColumn("text", F.col("text").cast("binary"))
+    affected = doubtful.join(runs, "doc_id").withColumn("text", F.col("text").cast("binary"))
     cuts = affected.mapInArrow(cut, "doc_id long, start long, text binary")
     return cuts.withColumn("text", F.col("text").cast("string"))
 
@@ -185,4 +187,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, counted_in: str | None
     if counted_in:
         removed = F.expr("coalesce(reduce(spans, 0L, (words, span) -> words + span.end - span.start), 0)")
         cleaned = cleaned.withField(counted_in, removed)
-    return boxed.join(repeated_spans(docs, window), "doc_id", "left").select(cleaned.alias("row")).select("row.*")
+    spans = repeated_spans(docs, window)
+    doubtful, clear = split_by_ids(boxed, spans)
+    matched = doubtful.join(spans, "doc_id", "left").unionByName(clear, allowMissingColumns=True)
+    return matched.select(cleaned.alias("row")).select("row.*")
