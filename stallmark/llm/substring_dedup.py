@@ -149,10 +149,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, suffixes_per_group: in
     groups = share(texts, plan_groups(texts, window, words, parts))
     with Scratch(docs.sparkSession, "suffixes") as scratch:
         runs = scratch.store(_possibly_deep(texts, groups, parts, window))
-        stretches = scratch.store(_with_words(runs, texts, window), compression="zstd")
+        stretches = _with_words(runs, texts, window).repartition(shuffle_partitions(texts), "doc_id", "start")
+        spread = scratch.store(stretches, compression="zstd")
         suffixes = runs.selectExpr("inline(runs)").agg(F.expr("sum(last - first + 1)")).first()[0] or 1
         waves = math.ceil(suffixes * window / max(words, LEAST_WORDS_PER_WAVE))
-        spread = stretches.repartition(shuffle_partitions(texts), "doc_id", "start")
         repeats = stack(scratch.store(_repeats(spread, groups, parts, window, wave, waves)) for wave in range(waves))
         spans = f"transform(runs, run -> struct(run.first AS start, run.last + {window} AS end)) AS spans"
         return materialize(runs_by_document(repeats, reach=window).selectExpr("doc_id", spans))
