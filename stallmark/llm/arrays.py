@@ -105,5 +105,11 @@ def text_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold about `size` bytes of `text` at most."""
-    return (batch[rows] for batch in batches for rows in text_slices(batch["text"], size))
+    """The same rows, in batches that hold about `size` bytes of `text` at most.
+
+    The pages freed after each go back to the system. Arrow would keep them, even while its worker is idle.
+    """
+    for batch in batches:
+        for rows in text_slices(batch["text"], size):
+            yield batch[rows]
+            pa.default_memory_pool().release_unused()

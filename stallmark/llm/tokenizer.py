@@ -96,12 +96,13 @@ class WordTokenizer:
         """The ids of each text, none of which is null."""
         words, known = spaced_words(texts), self._known
         rows = rows_among(words.vocabulary, known["word"])
-        new = words.vocabulary.filter(rows == ABSENT)
-        rows[rows == ABSENT] = len(known) + np.arange(len(new))
-        known = pa.concat_batches([known, pa.record_batch([new, self.encode_words(new)], known.schema)])
-        if known.nbytes <= REMEMBERED_BYTES:
-            self._known = known
-        return pc.binary_join(lists(known["ids"].take(rows).take(words.codes), words.lengths), b"")
+        is_new = rows == ABSENT
+        new = words.vocabulary.filter(is_new)
+        learnt = pa.record_batch([new, self.encode_words(new)], known.schema)
+        ids = pc.replace_with_mask(known["ids"].take(pa.array(rows, mask=is_new)), is_new, learnt["ids"])
+        if known.nbytes + learnt.nbytes <= REMEMBERED_BYTES:
+            self._known = pa.concat_batches([known, learnt])
+        return pc.binary_join(lists(ids.take(words.codes), words.lengths), b"")
 
     def pieces(self) -> tuple[pa.BinaryArray, bytes]:
         """What each id decodes to, and what stands between two pieces."""
