@@ -4,25 +4,30 @@ Only built-in functions are used.
 
 1. The `>` marks before a line give its quote level. Lines of one level are joined and cut into sentences, so it
    does not matter how a quotation was wrapped or which sentences it picks.
-2. Each such passage is normalised and hashed. A quoted passage is joined to the latest earlier message that has
-   it among its own words.
-3. A message replies to the one that most of its nearest quote level comes from.
+2. Each such passage is normalised and hashed. The rarest passages of a quote level lead to the earlier messages
+   that may be its source, and each of those is scored against the whole level.
+3. A message replies to the one whose own words hold most of its nearest quote level.
 4. Chains of replies become conversations, which hold each message's own words only.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallmark.functions.times import to_utc
 from stallmark.llm.corpus import one_per_id, or_empty
-from stallmark.operators.joins import asof_join, lookup
+from stallmark.operators.joins import asof_join, lookup, tiled_join
 from stallmark.operators.rows import keep_first, stack
-from stallmark.sources.scratch import IterationState, materialize
+from stallmark.operators.skew import hot_keys
+from stallmark.sources.scratch import IterationState, Scratch, materialize
 
 TURNS_PER_ROW = 256
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 UNKNOWN_ROLE = "unknown"
 
+# A quote is all that one message cites at one level.
+QUOTE = ["message_id", "sent_at", "level"]
+JUST_BEFORE = "sent_at - INTERVAL 1 MICROSECOND"
+
 QUOTE_MARKS = r"^[ \t>]*>"
 SENTENCE_BREAK = r"(?<=[.!?])\s+"
 
@@ -87,23 +92,75 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _originals(parsed: DataFrame) -> DataFrame:
+    """Each distinct sentence `hash` of a message's own words, with that message as `parent_id` and its time `at`."""
+    own = F.array_distinct(F.filter("passages", lambda passage: passage["level"] == 0)["hash"])
+    return parsed.withColumn("hash", F.explode(own)).selectExpr("hash", "sent_at AS at", "message_id AS parent_id")
+
+
+def _quoted_sentences(parsed: DataFrame, originals: DataFrame, shared: DataFrame) -> DataFrame:
+    """The quoted sentences that some earlier message holds, each with the `latest` such message.
+
+    `total` is the size of the whole quote, and `favourite` the latest holder of its rarest sentence. `reach` is the
+    size of this sentence and all commoner ones, so the most that a message without any rarer one can score.
+    """
+    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
+    hot = hot_keys(passages, ["hash"])
+    quotes = passages.where("level > 0 AND sent_at IS NOT NULL").withColumn("at", F.expr(JUST_BEFORE))
+    counted = lookup(quotes, shared, ["hash"], "left", hot=hot).fillna(1, ["holders"])
+    traced = asof_join(counted, originals, "hash", "at", "parent_id", hot=hot).withColumnRenamed("parent_id", "latest")
+    in_quote = Window.partitionBy(*QUOTE)
+    known = traced.withColumn("total", F.sum("size").over(in_quote)).where("latest IS NOT NULL")
+    favourite = F.min_by("latest", F.struct("holders", "hash")).over(in_quote)
+    reach = F.sum("size").over(in_quote.orderBy(F.desc("holders"), F.desc("hash")))
+    return known.select(*QUOTE, "hash", "size", "total", "latest", favourite.alias("favourite"), reach.alias("reach"))
+
+
+def _scores(trials: DataFrame, originals: DataFrame) -> DataFrame:
+    """From quoted sentences paired with a `parent_id`, the `score` of each: the size of those that it holds."""
+    held = lookup(trials.select(*QUOTE, "total", "parent_id", "hash", "size"), originals, ["parent_id", "hash"])
+    return held.groupBy(*QUOTE, "total", "parent_id", "at").agg(F.sum("size").alias("score"))
+
+
+def _rivals(leads: DataFrame, originals: DataFrame, shared: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each quote with every `parent_id` that holds one of its `leads` and might win.
+
+    Holders with the same `shared` sentences are of one kind, and the latest stands for them all. Another could
+    score more only by a sentence that it alone holds, and if that matters, the sentence is a lead of its own.
+    """
+    repeated = lookup(originals, shared, ["hash"], "left_semi")
+    kinds = repeated.groupBy("parent_id").agg(F.xxhash64(F.sort_array(F.collect_list("hash"))).alias("kind"))
+    holders = lookup(originals, leads, ["hash"], "left_semi").join(kinds, "parent_id", "left")
+    holders = scratch.store(holders.withColumn("kind", F.xxhash64("hash", "kind")))
+    pairs = scratch.store(tiled_join(leads, holders.select("hash", "kind").distinct(), ["hash"]))
+    found = asof_join(pairs.withColumn("at", F.expr(JUST_BEFORE)), holders, "kind", "at", "parent_id")
+    return scratch.store(found.where("parent_id IS NOT NULL").select(*QUOTE, "parent_id").distinct())
+
+
 def reply_links(parsed: DataFrame) -> DataFrame:
     """Each `message_id` that quotes a known message, with its `sent_at`, its `parent_id` and the quote's `level`.
 
-    The parent must be the source of at least half of a quote level, so a stock phrase in a quotation from elsewhere
-    links nothing. If the nearest level has no source, the next one counts. A tie goes to the greater id.
+    The parent is the earlier message that holds most of a quote level, whoever else repeats those sentences. It must
+    hold at least half, so a stock phrase in a quotation from elsewhere links nothing. If the nearest level has no
+    source, the next one counts. A tie goes to the later message, and then to the greater id.
+
+    The links are those that comparing every pair of messages would give. Each quote's favourite is scored first, and
+    rivals are sought only through the sentences whose reach lets a holder beat it. Mostly there are none.
     """
-    passages = parsed.select("message_id", "sent_at", F.inline("passages"))
-    originals = passages.where("level = 0").selectExpr("hash", "sent_at AS at", "message_id AS parent_id")
-    quotes = passages.where("level > 0 AND sent_at IS NOT NULL")
-    quotes = quotes.withColumn("at", F.expr("sent_at - INTERVAL 1 MICROSECOND"))
-    # A common phrase is cut into time slices by this join, and each quote of it meets a single original.
-    traced = asof_join(quotes, originals, "hash", "at", "parent_id")
-    sources = traced.groupBy("message_id", "sent_at", "level", "parent_id").agg(F.sum("size").alias("size"))
-    main = F.max(F.when(F.isnotnull("parent_id"), F.struct("size", "parent_id"))).alias("main")
-    levels = sources.groupBy("message_id", "sent_at", "level").agg(main, F.sum("size").alias("size"))
-    linked = levels.where("2 * main.size >= size").select("message_id", "sent_at", "main.parent_id", "level")
-    return keep_first(linked, ["message_id"], ["level"])
+    originals = _originals(parsed)
+    with Scratch(parsed.sparkSession) as scratch:
+        shared = scratch.store(originals.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1"))
+        quoted = scratch.store(_quoted_sentences(parsed, originals, shared))
+        scores = scratch.store(_scores(quoted.withColumnRenamed("favourite", "parent_id"), originals))
+        bounded = quoted.where("2 * reach >= total").join(scores.select(*QUOTE, "score"), QUOTE)
+        contested = bounded.where("reach > score OR (reach = score AND latest != favourite)")
+        leads = scratch.store(contested.select(*QUOTE, "hash").distinct())
+        if not leads.isEmpty():
+            trials = quoted.join(_rivals(leads, originals, shared, scratch), QUOTE)
+            scores = stack([scores, _scores(trials, originals)])
+        best_first = ["level", F.desc("score"), F.desc_nulls_last("at"), F.desc("parent_id")]
+        links = keep_first(scores.where("2 * score >= total"), ["message_id"], best_first)
+        return materialize(links.select("message_id", "sent_at", "parent_id", "level"))
 
 
 def _turns(parsed: DataFrame, links: DataFrame) -> DataFrame:
@@ -144,7 +201,7 @@ def build_conversations(
     messages give no rows.
     """
     parsed = materialize(parse_messages(messages))
-    turns = lookup(_turns(parsed, materialize(reply_links(parsed))), parsed.drop("passages"), ["message_id"])
+    turns = lookup(_turns(parsed, reply_links(parsed)), parsed.drop("passages"), ["message_id"])
     part = F.expr(f"int(greatest(turn, 0) div {turns_per_row})").alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("turn", F.struct("message_id", "role", "content").alias("said"))))
     parts = turns.groupBy("conversation_id", part).agg(in_order["said"].alias("turns"))

@@ -1,11 +1,13 @@
 """Threading by quotations. All messages here are made up for the tests."""
 
 from datetime import datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
-from stallmark.llm.quotations import build_conversations, parse_messages
+from stallmark.llm.quotations import build_conversations, parse_messages, reply_links
+from stallmark.sources.scratch import materialize
 from tests.compare import plan_of
 from tests.llm.samples import prose
 from tests.tables import frame
@@ -70,6 +72,57 @@ def test_replies_follow_the_messages_that_they_quote(conversations):
     }
 
 
+def mailbox(spark, mails):
+    """Messages from each one's id, minute and text."""
+    start = datetime(2025, 1, 1)
+    rows = [(key, None if at is None else start + timedelta(minutes=at), "user", text) for key, at, text in mails]
+    return frame(spark, SCHEMA, rows)
+
+
+def test_interleaved_threads_that_share_a_footer_stay_apart(spark):
+    # These mails are made up for the test.
+    notice, advert = "This list is archived in public.", "Sent from my pocket telephone."
+    footer = f"{notice} {advert}"
+    mails = [
+        (1, 0, f"Is the pool open? {footer}"),
+        (2, 1, f"Who has the key? {footer}"),
+        (3, 2, f"Until six. {footer}\n> Is the pool open? {footer}"),
+        (4, 3, f"Lost a glove. {notice}"),
+        (5, 4, f"Who has the key? {advert}"),
+        (6, 5, f"Found a hat. {advert}"),
+        (7, 6, f"The porter. {footer}\n> Who has the key? {footer}"),
+    ]
+    rows = build_conversations(mailbox(spark, mails)).collect()
+    assert sorted([turn.message_id for turn in row.turns] for row in rows) == [[1, 3], [2, 7], [4], [5], [6]]
+
+
+def test_links_equal_those_from_comparing_every_pair_of_messages(cluster):
+    # These mails are made up for the test, from few sentences, so that copies, partial sources and ties abound.
+    dice = Random(7)
+    words = [f"w{number}" + "x" * dice.randrange(4) for number in range(150)]
+
+    def draw():
+        return dice.choices(words, [1 / rank**1.3 for rank in range(1, 151)], k=dice.randint(1, 5))
+
+    def written(levels):
+        return "\n".join(">" * level + ". ".join(said) + "." for level, said in enumerate(levels))
+
+    mails = [(key, dice.choice([None, *range(0, 300, 10)]), [draw(), draw(), draw()]) for key in range(150)]
+    expected = {}
+    for key, at, levels in mails:
+        for level in (2, 1) if at is not None else ():
+            scored = [
+                (sum(len(word) for word in levels[level] if word in own), -1 if then is None else then, other)
+                for other, then, (own, *_) in mails
+                if then is None or then < at
+            ]
+            if scored and 2 * max(scored)[0] >= sum(map(len, levels[level])):
+                expected[key] = (key, max(scored)[2], level)
+    parsed = parse_messages(mailbox(cluster, [(key, at, written(levels)) for key, at, levels in mails]))
+    links = reply_links(materialize(parsed)).select("message_id", "parent_id", "level")
+    assert sorted(map(tuple, links.collect())) == sorted(expected.values())
+
+
 def test_turns_hold_their_own_words_only(conversations):
     assert conversations[1, 0].text == (
         "<|im_start|>user\nHow do I boil an egg? Mine always\ncrack in the pot.<|im_end|>\n"
