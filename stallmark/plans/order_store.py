@@ -1,7 +1,7 @@
 """The clean orders, kept current as versions come in batches: repeated, late or out of order.
 
 A batch appends only the versions that win, each with a note of the one that it replaces, and rewrites nothing.
-Readers use the view `silver_orders`, which hides the replaced versions until `fold_orders` removes them.
+Readers use the view `silver_orders`, which picks each order's winning version; `fold_orders` removes the others.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,15 +29,18 @@ RAW = text_schema(["order_purchase_ts", "estimated_delivery_at", "delivered_at",
 REPLACED = struct_of(seller_id=TEXT, month=DATE, late=BooleanType(), _batch=TEXT)
 STORED = struct_of(**CLEAN_COLUMNS, month=DATE, _raw=RAW, _replaced=REPLACED, _batch=TEXT)
 
+STORED_TIES = [f"_raw.{name}" if name in RAW.names else name for name in VERSION_TIES]
 
-def _without_replaced(table: Table) -> str:
-    notes = f"SELECT order_id AS id, _replaced._batch AS batch FROM {table.sql_name} WHERE _replaced._batch IS NOT NULL"
-    return f"LEFT ANTI JOIN ({notes}) AS replaced ON stored.order_id <=> replaced.id AND stored._batch = replaced.batch"
+
+def _winners_first() -> str:
+    """A SQL window over each order's stored versions, in the order of `_version`."""
+    ties = ", ".join(f"{name} NULLS LAST" for name in STORED_TIES)
+    return f"PARTITION BY order_id ORDER BY _ingested_at DESC NULLS FIRST, {ties}"
 
 
 def version_table(namespace: Namespace) -> Table:
     table = namespace.table("silver_order_versions", BATCH, sorted_by=("order_id",)).ensure(STORED)
-    namespace.ensure_view(ORDERS, table, CLEAN_COLUMNS, _without_replaced(table))
+    namespace.ensure_view(ORDERS, table, CLEAN_COLUMNS, _winners_first())
     return table
 
 
@@ -49,7 +52,7 @@ def read_orders(namespace: Namespace) -> DataFrame:
 
 def _version() -> Column:
     """`version_order` as one value of a stored order. The least wins."""
-    texts = [F.col(f"_raw.{name}" if name in RAW.names else name) for name in VERSION_TIES]
+    texts = map(F.col, STORED_TIES)
     return F.struct(newest_first("_ingested_at"), *(part for text in texts for part in (text.isNull(), text)))
 
 

@@ -102,11 +102,14 @@ class Namespace:
         """A table of this namespace by its plain name, or any other by its qualified one."""
         return read_by_name(self.spark, name) if "." in name else self.table(name).read()
 
-    def ensure_view(self, name: str, table: "Table", columns: Iterable[str], clauses: str = "") -> None:
-        """Show readers some columns of a table, which further SQL `clauses` know as `stored`."""
+    def ensure_view(self, name: str, table: "Table", columns: Iterable[str], first_over: str = "") -> None:
+        """Show readers some columns of a table: all its rows, or the first of each group of the SQL window given."""
         view = _sql_name(f"{self.name}.{name}")
         if not self.spark.catalog.tableExists(view):
-            query = f"SELECT {', '.join(map(quoted, columns))} FROM {table.sql_name} AS stored {clauses}"
+            rows = table.sql_name
+            if first_over:
+                rows = f"(SELECT *, row_number() OVER ({first_over}) AS _position FROM {rows}) WHERE _position = 1"
+            query = f"SELECT {', '.join(map(quoted, columns))} FROM {rows}"
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS {query}")
 
     def claim(self, layer: str, method: str) -> None:

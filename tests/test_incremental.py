@@ -6,10 +6,11 @@ import pytest
 
 from stallmark.plans import incremental
 from stallmark.plans.incremental import apply_increment, read_scorecard, scorecard_table
-from stallmark.plans.order_store import read_orders, version_table
+from stallmark.plans.order_store import fold_orders, read_orders, upsert_orders, version_table
 from stallmark.plans.quarantine import LineStore
 from stallmark.plans.queries import quarantine_replay
 from stallmark.plans.silver import build_silver, type_lines
+from stallmark.sources import catalog
 from stallmark.sources.catalog import Namespace, Table
 from tests.compare import assert_same_rows
 from tests.faults import data_files, stopped_at
@@ -129,6 +130,21 @@ def test_compaction_changes_no_figure_and_increments_go_on_after_it(spark, table
     assert scorecard_table(namespace).registered_format() == table_format
 
 
+def test_replaying_an_earlier_batch_brings_no_replaced_version_back(spark, namespace):
+    for day in (1, 2, 3, 2):
+        versions = [order(0, "A", JANUARY, day), order(day, "A", JANUARY, day)]
+        upsert_orders(namespace, bronze(spark, f"2025-06-0{day}", orders=versions).orders, f"day-{day}")
+    current = read_orders(namespace).selectExpr("order_id", "day(_ingested_at)")
+    assert_same_rows(current, [("O0", 3), ("O1", 1), ("O2", 2), ("O3", 3)])
+
+
+def test_a_fold_that_stops_half_way_shows_each_order_once(spark, namespace):
+    upsert_orders(namespace, bronze(spark, **FIRST).orders, "first")
+    with stopped_at(catalog, "partition_values"):
+        fold_orders(namespace)
+    assert_same_rows(read_orders(namespace).select("order_id"), [("O1",), ("O2",), ("O3",), ("O4",)])
+
+
 def test_a_second_replay_releases_nothing_and_writes_nothing(spark, namespace, odd_archive):
     first = quarantine_replay(spark, odd_archive, namespace)
     store = LineStore.of(namespace)
