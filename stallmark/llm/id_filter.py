@@ -1,35 +1,21 @@
 """Keeping texts out of the shuffle of a join on `doc_id` that they take no part in.
 
-The other side's ids go into a Bloom filter, as a table of 64-bit cells in one of which each id sets a few bits.
-That table has at most `MOST_CELLS` rows, so it can always be broadcast. The filter errs one way only, and the exact
-join follows it: with more ids than it has room for, more texts are shuffled, but no result changes.
+The other side's ids go into the Bloom filter of `key_filter`, and the exact join follows it: with more ids than it
+has room for, more texts are shuffled, but no result changes.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from stallmark.operators.key_filter import MOST_CELLS, split_by_keys
 from stallmark.sources.scratch import materialize
 
-MOST_CELLS = 1 << 21
-IDS_PER_CELL = 4
-BITS_PER_ID = 4
-
-
-def _cell_and_mask(cells: int) -> tuple[Column, Column]:
-    bits = (f"shiftleft(1L, int(xxhash64({bit}, bigint(doc_id)) & 63))" for bit in range(BITS_PER_ID))
-    return F.expr(f"pmod(xxhash64(bigint(doc_id)), {cells}) AS cell"), F.expr(f"{' | '.join(bits)} AS mask")
-
 
 def split_by_ids(docs: DataFrame, ids: DataFrame, most_cells: int = MOST_CELLS) -> tuple[DataFrame, DataFrame]:
     """The rows whose `doc_id` may be among the ids, and all others. Both keep their columns, whatever their names.
 
     The ids are read more than once, so they should be a stored table.
     """
-    cell, mask = _cell_and_mask(min(ids.count() // IDS_PER_CELL + 1, most_cells))
-    cells = ids.select(cell, mask).groupBy("cell").agg(F.bit_or("mask").alias("bits"))
-    probed = docs.select(cell, mask, F.struct("*").alias("row")).join(F.broadcast(cells), "cell", "left")
-    passes = F.expr("(bits & mask) <=> mask")
-    return probed.where(passes).select("row.*"), probed.where(~passes).select("row.*")
+    return split_by_keys(docs, ids, "bigint(doc_id)", most_cells)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, most_cells: int = MOST_CELLS) -> DataFrame:

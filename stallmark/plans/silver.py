@@ -11,6 +11,7 @@ from stallmark.functions.parsing import cast_columns
 from stallmark.functions.text import padded_id
 from stallmark.functions.times import month_of, newest_first
 from stallmark.operators.joins import lookup
+from stallmark.operators.key_filter import keep_first_of_repeats
 from stallmark.operators.rows import keep_first
 from stallmark.operators.sizes import fits_broadcast
 from stallmark.plans.bronze import read_bronze
@@ -133,11 +134,11 @@ def seller_directory(sellers: DataFrame) -> DataFrame:
 
 
 def clean(feeds: Feeds, legacy_sellers: int = LEGACY_SELLERS) -> Silver:
-    """The silver layer of the feeds, not yet stored."""
+    """The silver layer of the feeds, not yet stored. Its rows are wide, so an order sent once is not shuffled."""
     lines = check_sellers(type_lines(feeds.order_items), feeds.sellers)
     return Silver(
         sellers=feeds.sellers,
-        orders=clean_orders(feeds.orders, legacy_sellers),
+        orders=type_orders(keep_first_of_repeats(feeds.orders, "order_id", version_order()), legacy_sellers),
         items=accepted(lines),
         rejects=orphans(lines),
         reviews=clean_reviews(feeds.order_reviews),

@@ -27,6 +27,9 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 DEFAULT_FORMAT = "parquet"
 
+# Most of a bronze or silver row is the hex digits of its hash. Snappy cannot shrink those, while zstd halves them.
+TABLE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 # A reader of a sorted table can skip by the least and greatest value of each stretch of this many rows.
 SORTED_OPTIONS = {"parquet.page.row.count.limit": 1000, "orc.row.index.stride": 1000}
 
@@ -283,7 +286,7 @@ class Table:
         return rows.hint("rebalance", *scattered) if scattered else rows
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        options = {"partitionOverwriteMode": overwrite_mode, **(PARQUET_OPTIONS if self.format == "parquet" else {})}
+        options = {"partitionOverwriteMode": overwrite_mode, **(TABLE_OPTIONS if self.format == "parquet" else {})}
         if self.sorted_by:
             rows, options = rows.sortWithinPartitions(*self.partition_by, *self.sorted_by), options | SORTED_OPTIONS
         return rows.write.format(self.format).mode("overwrite").partitionBy(*self.partition_by).options(**options)

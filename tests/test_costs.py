@@ -3,10 +3,13 @@
 import pytest
 
 from stallmark.dataset import Dataset
+from stallmark.plans.bronze import read_bronze, store_bronze, with_row_hash
 from stallmark.plans.incremental import apply_increment
+from stallmark.plans.silver import build_silver, clean_orders, read_silver
 from stallmark.registry import QUERIES
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import Feeds
+from tests.compare import assert_same_rows
 from tests.measure import records_moved
 
 ORDERS_PER_DAY = 400
@@ -49,6 +52,21 @@ def test_a_day_costs_a_fraction_of_a_rebuild_however_long_the_history(spark, tmp
         assert after_two_years[kind] < 1.5 * after_a_quarter[kind]
 
 
+def test_a_stored_row_hash_takes_little_more_than_its_32_bytes(spark, namespace):
+    table = namespace.table("hashes")
+    table.overwrite(with_row_hash(spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS id")).select("_row_hash"))
+    assert sum(file.size() for file in table.folder.children()) < 40 * 20_000
+
+
+def test_building_silver_does_not_shuffle_orders_that_were_sent_once(spark, namespace, tmp_path):
+    feeds = trading_days(spark, 0, 50)
+    orders = feeds.orders.where("delivered_at IS NULL OR order_id LIKE '%00'")
+    landed = store_bronze(namespace, feeds._replace(orders=orders))
+    moved = records_moved(spark, tmp_path, lambda: build_silver(namespace))
+    assert moved["shuffled_bytes"] < 25 * landed["orders"]
+    assert_same_rows(read_silver(namespace).orders, clean_orders(read_bronze(namespace).orders).collect())
+
+
 # How often each check may go over the order lines, as a feed or as its own stored copy.
 PASSES = {
     "quarantine_audit": 1,
