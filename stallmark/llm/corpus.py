@@ -15,7 +15,17 @@ from stallmark.llm.arrays import CHUNK_BYTES
 from stallmark.operators.rows import keep_first
 from stallmark.operators.sizes import shuffle_partitions
 
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Spark's defaults suit narrow rows. With texts, each of these buffers would take tens of megabytes per task.
+TEXT_BUFFERS = {
+    # A batch for Python and its results are copied several times outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES,
+    # A scan decodes this many texts into one array, which it grows by doubling.
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+    # A vectored read fetches a row group's texts in one piece, and its threads keep a copy outside the heap.
+    "parquet.hadoop.vectored.io.enabled": False,
+    # For a larger piece the garbage collector needs free regions in a row, and grows the heap to find them.
+    "parquet.read.allocation.size": 256 << 10,
+}
 
 # A word with its separator seldom averages less. Used for sizing parts only.
 BYTES_PER_WORD = 5
@@ -35,13 +45,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the session has chosen a size itself.
-
-    With the default of 64 MB, the copies of one batch and of its results take hundreds of megabytes outside the heap.
-    """
-    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(ARROW_BATCH_BYTES, CHUNK_BYTES)
+def limit_text_buffers(spark: SparkSession) -> None:
+    """Have Spark read texts, and hand them to Python, a little at a time. What the session has chosen itself stays."""
+    for name, value in TEXT_BUFFERS.items():
+        if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
 
 
 def or_empty(text: Column | str) -> Column:
@@ -59,7 +67,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
     """Each document's `doc_id` and `text`, which are never null, ready to be handed to Python tasks."""
-    limit_arrow_batches(docs.sparkSession)
+    limit_text_buffers(docs.sparkSession)
     return one_per_id(docs.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty("text").alias("text")))
 
 

@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.llm.arrays import text_chunks
-from stallmark.llm.corpus import limit_arrow_batches, or_empty, share
+from stallmark.llm.corpus import limit_text_buffers, or_empty, share
 from stallmark.llm.tokenizer import ID, WordTokenizer
 from stallmark.operators.ranking import running_totals
 from stallmark.sources.scratch import materialize
 
 
 def _documents_by_length(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    limit_arrow_batches(docs.sparkSession)
+    limit_text_buffers(docs.sparkSession)
     tokenizer = share(docs, WordTokenizer(tokenizer_path))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
