@@ -28,6 +28,8 @@ AMOUNTS = ["order_rows", "orders", "flags", "late_orders", *LINE_AMOUNTS, "score
 # The one amount that is a double may not cancel exactly, so it counts only while a line is behind it.
 STANDING_VAST = "if(vast_lines > 0, vast, 0)"
 
+REVIEW_AMOUNTS = {"scores": "int(review_score IS NOT NULL)", "points": "bigint(review_score)"}
+
 
 class SilverNames(NamedTuple):
     """The catalog names of the tables that the scorecard is built from. A plain name is one in its own namespace."""
@@ -51,17 +53,20 @@ def order_entries(orders: DataFrame, sign: str | int = 1) -> DataFrame:
     return _entries(with_month(orders), sign, **counts, late_orders="int(late)")
 
 
-def line_entries(lines: DataFrame, sign: str | int = 1, keys: Sequence[str] = SELLER_MONTH) -> DataFrame:
-    """The entries of `dated_lines`."""
+def _line_amounts() -> dict[str, str]:
     parts = money_parts("unit_price", "quantity")
     priced = "unit_price IS NOT NULL AND quantity IS NOT NULL"
-    counts = {"prices": f"int({priced})", "vast_lines": f"int({parts['vast']} != 0)"}
-    return _entries(lines, sign, keys, **parts, **counts)
+    return {**parts, "prices": f"int({priced})", "vast_lines": f"int({parts['vast']} != 0)"}
+
+
+def line_entries(lines: DataFrame, sign: str | int = 1, keys: Sequence[str] = SELLER_MONTH) -> DataFrame:
+    """The entries of `dated_lines`."""
+    return _entries(lines, sign, keys, **_line_amounts())
 
 
 def review_entries(reviews: DataFrame, sign: str | int = 1) -> DataFrame:
     """The entries of `placed_reviews`."""
-    return _entries(reviews, sign, scores="int(review_score IS NOT NULL)", points="bigint(review_score)")
+    return _entries(reviews, sign, **REVIEW_AMOUNTS)
 
 
 def dated_lines(lines: DataFrame, orders: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
@@ -76,6 +81,16 @@ def placed_reviews(reviews: DataFrame, orders: DataFrame, hot: Sequence[int] | N
     return lookup(reviews, places, ["order_id"], hot=hot)
 
 
+def line_and_review_entries(lines: DataFrame, reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Entries that sum to those of `dated_lines` and `placed_reviews`, for one shuffle of the orders instead of two."""
+    scores = reviews.select("order_id", "review_score").dropna(subset="review_score")
+    facts = stack([lines.select("order_id", "seller_id", "quantity", "unit_price"), scores])
+    places = with_month(orders).selectExpr("order_id", "seller_id AS order_seller", "month").dropna(subset="month")
+    placed = lookup(facts, places, ["order_id"], hot=ADAPTIVE).where("review_score IS NULL OR order_seller IS NOT NULL")
+    seller = F.expr("if(review_score IS NULL, seller_id, order_seller)")
+    return _entries(placed.withColumn("seller_id", seller), 1, **_line_amounts(), **REVIEW_AMOUNTS)
+
+
 def sum_entries(entries: Iterable[DataFrame], keys: Sequence[str] = SELLER_MONTH) -> DataFrame:
     """One entry per seller-month, or other key, that stands for all the given ones."""
     return stack(entries).groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
@@ -99,12 +114,14 @@ def measures(entries: Iterable[DataFrame]) -> DataFrame:
 def monthly_measures(orders: DataFrame, lines: DataFrame | None = None, reviews: DataFrame | None = None) -> DataFrame:
     """The measures of clean orders, typed lines and reviews. A report leaves out the inputs it does not need.
 
-    Lines and reviews are read once. Orders are read for each input, and so should be a stored table if large.
+    Lines and reviews are read once. With either, orders are read twice, and so should be a stored table if large.
     """
     entries = [order_entries(orders)]
-    if lines is not None:
+    if lines is not None and reviews is not None:
+        entries.append(line_and_review_entries(lines, reviews, orders))
+    elif lines is not None:
         entries.append(line_entries(dated_lines(lines, orders, ADAPTIVE)))
-    if reviews is not None:
+    elif reviews is not None:
         entries.append(review_entries(placed_reviews(reviews, orders, ADAPTIVE)))
     return measures(entries)
 

@@ -12,7 +12,7 @@ from stallmark.functions.text import padded_id
 from stallmark.functions.times import month_of, newest_first
 from stallmark.operators.joins import lookup
 from stallmark.operators.key_filter import keep_first_of_repeats
-from stallmark.operators.rows import keep_first
+from stallmark.operators.rows import keep_first, stack
 from stallmark.operators.sizes import fits_broadcast
 from stallmark.plans.bronze import read_bronze
 from stallmark.schemas import FEED_COLUMNS, PROVENANCE
@@ -91,6 +91,15 @@ def clean_reviews(order_reviews: DataFrame) -> DataFrame:
     return cast_columns(order_reviews, FEED_COLUMNS["order_reviews"]).drop(*PROVENANCE)
 
 
+def _unlisted_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The seller ids that lines name and the master lacks. Each task shuffles an id once.
+
+    Spark may move an anti join below a `distinct`, and would then shuffle the id of every line.
+    """
+    marked = [lines.selectExpr("seller_id", "false AS listed"), sellers.selectExpr("seller_id", "true AS listed")]
+    return stack(marked).groupBy("seller_id").agg(F.max("listed").alias("listed")).where("NOT listed").drop("listed")
+
+
 def check_sellers(
     lines: DataFrame, sellers: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
@@ -103,7 +112,7 @@ def check_sellers(
     if fits_broadcast(master):
         ids, listed = master, True
     else:
-        ids, listed = store(lines.select("seller_id").distinct().join(master, "seller_id", "left_anti")), False
+        ids, listed = store(_unlisted_sellers(lines, sellers)), False
     found = lookup(lines, ids.withColumn("listed", F.lit(listed)), ["seller_id"], "left")
     verdict = F.isnotnull("seller_id") & F.coalesce("listed", F.lit(not listed))
     return found.select(*lines.columns, verdict.alias("listed"))

@@ -28,7 +28,13 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 DEFAULT_FORMAT = "parquet"
 
 # Most of a bronze or silver row is the hex digits of its hash. Snappy cannot shrink those, while zstd halves them.
-TABLE_OPTIONS = {**PARQUET_OPTIONS, "compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+# Version 2 pages keep the lengths of texts out of those digits, and store ids and times as differences.
+TABLE_OPTIONS = {
+    **PARQUET_OPTIONS,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.writer.version": "v2",
+}
 
 # A reader of a sorted table can skip by the least and greatest value of each stretch of this many rows.
 SORTED_OPTIONS = {"parquet.page.row.count.limit": 1000, "orc.row.index.stride": 1000}

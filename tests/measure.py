@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def records_moved(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Counter:
-    """The records `read` and `written`, and the `shuffled_bytes`, of all tasks that end while the action runs."""
+    """The records `read`, `written` and `shuffled`, and the `shuffled_bytes`, of tasks that end during the action."""
     context, java, name = spark._jsc.sc(), spark._jvm, uuid4().hex
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     log = java.org.apache.spark.scheduler.EventLoggingListener(
@@ -30,5 +30,6 @@ def records_moved(spark: SparkSession, folder: Path, action: Callable[[], object
         if metrics := json.loads(line).get("Task Metrics"):
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["written"] += metrics["Output Metrics"]["Records Written"]
+            moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             moved["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return moved

@@ -4,11 +4,13 @@ import pytest
 
 from stallmark.dataset import Dataset
 from stallmark.plans.bronze import read_bronze, store_bronze, with_row_hash
+from stallmark.plans.gold import monthly_measures
 from stallmark.plans.incremental import apply_increment
-from stallmark.plans.silver import build_silver, clean_orders, read_silver
+from stallmark.plans.silver import build_silver, check_sellers, clean_orders, orphans, read_silver
 from stallmark.registry import QUERIES
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import Feeds
+from stallmark.sources.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.measure import records_moved
 
@@ -67,6 +69,38 @@ def test_building_silver_does_not_shuffle_orders_that_were_sent_once(spark, name
     assert_same_rows(read_silver(namespace).orders, clean_orders(read_bronze(namespace).orders).collect())
 
 
+def test_stored_ids_and_times_cost_little_if_each_is_near_the_one_before(spark, namespace):
+    moment = "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, id) AS review_ts"
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("concat('R', id) AS review_id", moment)
+    table = namespace.table("reviews")
+    assert_same_rows(table.overwrite(rows), rows.collect())
+    assert sum(file.size() for file in table.folder.children()) < 20_000
+
+
+def test_finding_unlisted_sellers_does_not_shuffle_an_id_for_every_line(spark, tmp_path):
+    session = spark.newSession()
+    # The master's ids are within this limit as they are stored, but not once they are read.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    columns = (f"string(id) AS seller_{name}" for name in ("id", "state", "city"))
+    sellers = materialize(session.range(0, 2000, 1, 1).selectExpr(*columns))
+    lines = materialize(session.range(0, 400_200, 1, 1).selectExpr("string(id % 2001) AS seller_id"))
+    moved = records_moved(session, tmp_path, lambda: check_sellers(lines, sellers))
+    assert moved["shuffled"] < 5_000
+    assert_same_rows(orphans(check_sellers(lines, sellers)).groupBy("seller_id").count(), [("2000", 200)])
+
+
+def test_the_scorecard_shuffles_the_orders_once_for_lines_and_reviews(cluster, tmp_path):
+    def rows(count: int, *columns: str):
+        return materialize(cluster.range(0, count, 1, 1).selectExpr("string(id) AS order_id", *columns))
+
+    orders = rows(10_000, "if(id = 0, NULL, 'S1') AS seller_id", "date'2020-01-01' AS month", "false AS late")
+    lines = rows(100, "if(id = 1, 'S2', 'S1') AS seller_id", "2 AS quantity", "2.5D AS unit_price")
+    reviews = rows(100, "if(id < 3, nullif(int(id), 1) * 2, 4) AS review_score")
+    monthly = monthly_measures(orders, lines, reviews).select("seller_id", "orders", "revenue", "avg_review_score")
+    assert records_moved(cluster, tmp_path, monthly.collect)["shuffled"] < 11_000
+    assert_same_rows(monthly, [("S1", 9_999, 495.0, 4.0), (None, 1, None, None)])
+
+
 # How often each check may go over the order lines, as a feed or as its own stored copy.
 PASSES = {
     "quarantine_audit": 1,
