@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stallmark.functions.text import row_hash
@@ -27,12 +27,13 @@ def with_row_hash(rows: DataFrame) -> DataFrame:
 
 
 def store_bronze(namespace: Namespace, feeds: Feeds) -> dict[str, int]:
-    """Overwrite one bronze table per feed, and return the rows landed per feed."""
+    """Overwrite one bronze table per feed, and return the rows landed per feed, counted as they are written."""
     namespace.claim("bronze", "rebuilds")
 
     def store(feed: str, rows: DataFrame) -> tuple[str, int]:
-        table = bronze_table(namespace, feed)
-        count = table.overwrite(with_row_hash(rows)).count()
+        table, written = bronze_table(namespace, feed), Observation()
+        table.overwrite(with_row_hash(rows).observe(written, F.count("*").alias("rows")))
+        count = written.get["rows"]
         log.info("landed %d rows in %s", count, table.name)
         return feed, count
 

@@ -5,12 +5,13 @@ with that run; new or changed files start another, which rebuilds the layers and
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallmark.functions.money import PARTS, line_revenue_parts
 from stallmark.plans.bronze import land_feeds, read_bronze
 from stallmark.plans.gold import GOLD, build_gold
 from stallmark.plans.silver import LEGACY_SELLERS, build_silver, read_silver
@@ -23,7 +24,7 @@ from stallmark.serving.summary import read_summary, summary_name
 from stallmark.session import concurrently
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.files import Location, list_files
-from stallmark.sources.scratch import scratch_scope
+from stallmark.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,26 +45,32 @@ def _fingerprint(namespace: Namespace, folder: str) -> str:
     return f"{count} files, digest {digest}"
 
 
-def health_checks(namespace: Namespace) -> dict[str, DataFrame]:
-    """The checks that a person looks at before trusting the stored scorecard."""
+def health_checks(namespace: Namespace, landed: Mapping[str, int] | None = None) -> dict[str, DataFrame]:
+    """The checks that a person looks at before trusting the stored scorecard.
+
+    They share one pass over each silver table. Bronze is read only if the rows `landed` per feed are not given.
+    """
     bronze, silver, gold = read_bronze(namespace), read_silver(namespace), namespace.table(GOLD).read()
-    landed = {f"bronze_{feed}": rows for feed, rows in bronze.named().items()}
+    raw = {f"bronze_{feed}": rows for feed, rows in bronze.named().items()}
     watched = {
         "silver_orders": (silver.orders, "delivered_at"),
         "silver_items": (silver.items, "unit_price"),
         GOLD: (gold, "revenue"),
     }
+    totals = materialize(counts.null_counts(watched, {"silver_items": line_revenue_parts()}))
+    known = dict(totals.select("stage", "row_count").collect())
+    known |= {f"bronze_{feed}": count for feed, count in (landed or {}).items()}
     return {
-        "check_row_counts": counts.row_counts({**landed, **silver.named(), GOLD: gold}),
-        "check_nulls": counts.null_counts(watched),
+        "check_row_counts": counts.row_counts({**raw, **silver.named(), GOLD: gold}, known),
+        "check_nulls": totals.drop(*PARTS),
         "check_volume": counts.volume_profile(gold),
-        "check_revenue": revenue.reconciliation(gold, silver.items),
+        "check_revenue": revenue.reconciliation(gold, totals.where("stage = 'silver_items'"), summed=True),
     }
 
 
-def store_checks(namespace: Namespace) -> None:
+def store_checks(namespace: Namespace, landed: Mapping[str, int] | None = None) -> None:
     """Store the health checks, and log their totals."""
-    checks = health_checks(namespace)
+    checks = health_checks(namespace, landed)
     concurrently(namespace.spark, [partial(namespace.table(name).overwrite, rows) for name, rows in checks.items()])
     for name in TOTALS:
         for row in namespace.table(name).read().collect():
@@ -88,11 +95,12 @@ def run_scorecard(
     """Take the feeds in `<folder>/<feed>` through every step up to `stop_after`. Returns the steps that ran."""
     wanted = STEPS[: STEPS.index(stop_after) + 1]
     run = _current_run(namespace, f"{_fingerprint(namespace, folder)}, {legacy_sellers} legacy sellers")
+    landed: dict[str, int] = {}
     steps: dict[str, Callable[[], object]] = {
-        "bronze": lambda: land_feeds(folder, namespace),
+        "bronze": lambda: landed.update(land_feeds(folder, namespace)),
         "silver": lambda: build_silver(namespace, legacy_sellers),
         "gold": lambda: build_gold(namespace),
-        "checks": lambda: store_checks(namespace),
+        "checks": lambda: store_checks(namespace, landed),
         "export": lambda: stage_snapshot(namespace, namespace.table(GOLD).read(), run.name),
         "load": lambda: _load_or_stop(namespace, run.name),
         "merge": lambda: merge_new_rows(namespace),

@@ -1,8 +1,8 @@
 """Row counts between layers."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallmark.operators.rows import keep_first, stack
@@ -11,26 +11,36 @@ from stallmark.schemas import FEED_COLUMNS, SELLER_MONTH
 from stallmark.serving.summary import HAS_KEY, change_order
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each table. A table's layer is the first word of its name."""
+def row_counts(tables: Mapping[str, DataFrame], known: Mapping[str, int] | None = None) -> DataFrame:
+    """The rows of each table; one whose count is `known` is not read. A table's layer is the first word of its name."""
+
+    def counted(name: str, rows: DataFrame) -> DataFrame:
+        if known and name in known:
+            return rows.sparkSession.range(0, 1, 1, 1).select(F.lit(known[name]).cast("long").alias("row_count"))
+        return rows.select(F.count("*").alias("row_count"))
+
     return stack(
-        rows.select(
-            F.lit(name.partition("_")[0]).alias("layer"),
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
+        counted(name, rows).select(
+            F.lit(name.partition("_")[0]).alias("layer"), F.lit(name).alias("table_name"), "row_count"
         )
         for name, rows in tables.items()
     )
 
 
-def null_counts(stages: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
-    """For each stage, given as its rows and a column: how many rows lack a value there."""
+def null_counts(
+    stages: Mapping[str, tuple[DataFrame, str]], totals: Mapping[str, Sequence[Column]] | None = None
+) -> DataFrame:
+    """For each stage, given as its rows and a column: how many rows lack a value there.
+
+    A stage's `totals` are further aggregates, which are taken in the same pass and are null for the other stages.
+    """
     return stack(
         rows.select(
             F.lit(stage).alias("stage"),
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(column)).alias("null_count"),
+            *(totals or {}).get(stage, []),
         )
         for stage, (rows, column) in stages.items()
     )

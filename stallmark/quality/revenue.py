@@ -62,9 +62,13 @@ def reconcile_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation(scorecard: DataFrame, items: DataFrame) -> DataFrame:
-    """The total of a stored scorecard against that of the stored clean lines. `leakage` explains a difference."""
-    lines = items.agg(*line_revenue_parts()).withColumn("listed", F.lit(True))
+def reconciliation(scorecard: DataFrame, items: DataFrame, *, summed: bool = False) -> DataFrame:
+    """The total of a stored scorecard against that of the stored clean lines. `leakage` explains a difference.
+
+    If `summed`, the lines are given as their `line_revenue_parts`.
+    """
+    totals = items.select(money.PARTS) if summed else items.agg(*line_revenue_parts())
+    lines = totals.withColumn("listed", F.lit(True))
     return reconcile_accounts(stack([scorecard.select("revenue"), lines]))
 
 

@@ -4,7 +4,8 @@ import pytest
 
 from stallmark.dataset import Dataset
 from stallmark.plans.bronze import read_bronze, store_bronze, with_row_hash
-from stallmark.plans.gold import monthly_measures
+from stallmark.plans.end_to_end import TOTALS, store_checks
+from stallmark.plans.gold import build_gold, monthly_measures
 from stallmark.plans.incremental import apply_increment
 from stallmark.plans.silver import build_silver, check_sellers, clean_orders, orphans, read_silver
 from stallmark.registry import QUERIES
@@ -69,6 +70,24 @@ def test_building_silver_does_not_shuffle_orders_that_were_sent_once(spark, name
     assert_same_rows(read_silver(namespace).orders, clean_orders(read_bronze(namespace).orders).collect())
 
 
+def test_landing_counts_its_rows_without_reading_them_back(spark, namespace, tmp_path):
+    feeds = Feeds(*map(materialize, trading_days(spark, 0, 5)))
+    moved = records_moved(spark, tmp_path, lambda: store_bronze(namespace, feeds))
+    assert moved["read"] == moved["written"] == 8020
+
+
+def test_the_health_checks_read_silver_once_and_bronze_only_after_a_restart(spark, namespace, tmp_path):
+    landed = store_bronze(namespace, trading_days(spark, 0, 5))
+    silver_rows = sum(table.count() for table in build_silver(namespace))
+    build_gold(namespace)
+    assert records_moved(spark, tmp_path, lambda: store_checks(namespace, landed))["read"] < 1.05 * silver_rows
+    checks = {name: namespace.read(name).collect() for name in TOTALS}
+    after_restart = records_moved(spark, tmp_path, lambda: store_checks(namespace))
+    assert after_restart["read"] < 1.05 * silver_rows + sum(landed.values())
+    for name, rows in checks.items():
+        assert_same_rows(namespace.read(name), rows)
+
+
 def test_stored_ids_and_times_cost_little_if_each_is_near_the_one_before(spark, namespace):
     moment = "timestamp_ntz'2020-01-01' + make_dt_interval(0, 0, 0, id) AS review_ts"
     rows = spark.range(0, 20_000, 1, 1).selectExpr("concat('R', id) AS review_id", moment)

@@ -6,8 +6,9 @@ from datetime import date, datetime
 import pytest
 
 from stallmark.plans import gold, silver
-from stallmark.plans.bronze import land_feeds, landing_register, read_bronze, with_row_hash
+from stallmark.plans.bronze import land_feeds, landing_register, read_bronze, store_bronze, with_row_hash
 from stallmark.plans.checked_gold import build_and_check_gold
+from stallmark.plans.end_to_end import health_checks
 from stallmark.quality.revenue import reconciliation
 from stallmark.reports import lateness, rankings, trends
 from stallmark.schemas import FEED_COLUMNS
@@ -129,6 +130,31 @@ def test_landing_keeps_repeats_adds_provenance_and_can_be_repeated(namespace, tm
     assert read_bronze(namespace).orders.columns[6] == "seller_id"
 
 
+# Made up for the test: a repeated line, one without an order id or a readable price, and one of nulls only.
+ODD_LINES = [*[("O1", "1", "A", None, "2", "1.25", None)] * 2, (None, "1", "A", None, "1", "NA", None), (None,) * 7]
+
+
+@pytest.mark.parametrize(
+    ("lines", "kept", "unpriced", "revenue"), [(ODD_LINES, 3, 1, (5.0, 5.0, 0.0)), ([], 0, 0, (None, None, None))]
+)
+def test_health_checks_count_repeats_nulls_and_empty_feeds(spark, namespace, lines, kept, unpriced, revenue):
+    orders = [(order, None, None, "2025-01-05", None, None, "A") for order in ("O1", "O1", None)]
+    landed = store_bronze(namespace, bronze(spark, sellers=[("A", "KA", None)], orders=orders, order_items=lines))
+    silver.build_silver(namespace)
+    gold.build_gold(namespace)
+    checks = health_checks(namespace, landed)
+    assert landed == {"sellers": 1, "orders": 3, "order_items": len(lines), "order_reviews": 0}
+    counted = dict(checks["check_row_counts"].drop("layer").collect())
+    assert len(counted) == 10 and counted == {name: namespace.read(name).count() for name in counted}
+    nulls = [
+        ("silver_orders", "delivered_at", 2, 2),
+        ("silver_items", "unit_price", kept, unpriced),
+        (gold.GOLD, "revenue", 1, int(not kept)),
+    ]
+    assert_same_rows(checks["check_nulls"], nulls)
+    assert_same_rows(checks["check_revenue"], [revenue])
+
+
 def test_the_layers_are_built_from_tables_that_are_registered_elsewhere(spark, namespace, tmp_path):
     feeds = bronze(
         spark,
