stream_gold_seller_month: read each batch from its sources once

Symptom: Every use of one feed read all columns of all three streams again: four times in the first batch and seven times in the next.
Evidence: On the sf0.1 feeds with three executors, two batches read 5,002,213 rows in 69 scans and 75 stages; no filter gets through a stream's batch to its files.
Fix: The batch is written once to scratch space, one folder per feed, so each later step reads only its own feed and columns. The copy is freed when the batch ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2644 -> 2530 s, shuffle 4.07 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 5.08 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 554 -> 554 MB; at 6 GB of input CPU 10737 -> 10461 s, shuffle 29.24 -> 28.87 GB, spill 4.12 -> 4.15 GB, read 58.86 -> 31.26 GB, longest task 41 -> 39 s, peak JVM execution memory of a task 1040 -> 914 MB; with hot keys, at 1 GB of input CPU 2532 -> 2595 s, shuffle 4.09 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 5.14 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 554 -> 554 MB.

@@ -59,7 +59,7 @@ def maintain_scorecard(feeds: Feeds, namespace: Namespace, every: str | None = N
         apply_increment(namespace, Feeds(**new, **fixed), name)
 
     streams = {feed: rows for feed, rows in feeds.named().items() if rows.isStreaming}
-    return for_each_joint_batch(streams, apply, namespace.checkpoint("gold_seller_month"), every)
+    return for_each_joint_batch(streams, apply, namespace.checkpoint("gold_seller_month"), every, store=True)
 
 
 def follow_csv_feeds(folder: str, namespace: Namespace, every: str | None = None) -> StreamingQuery:

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stallmark.operators.rows import stack
 from stallmark.schemas import PARQUET_OPTIONS
-from stallmark.sources.catalog import Table
-from stallmark.sources.scratch import scratch_scope
+from stallmark.sources.catalog import TABLE_OPTIONS, Table
+from stallmark.sources.scratch import Scratch, scratch_scope
 
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -30,17 +30,36 @@ def for_each_batch(
     return _writer(stream, checkpoint, every).foreachBatch(scratch_scope()(handle)).start()
 
 
+def _stored_by_stream(rows: DataFrame, streams: int) -> DataFrame:
+    """A scan of a joint batch's copy in scratch space. The settings hold only in the streaming query's own session."""
+    spark = rows.sparkSession
+    # With fewer writers, each task would first sort its rows by stream.
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", streams + 1)
+    # A file holds the rows of one task. However well they compress, no later task is given two files.
+    spark.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    path = (Scratch(spark, "batch").folder / "rows").path
+    rows.write.options(**TABLE_OPTIONS).partitionBy("_stream").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def for_each_joint_batch(
     streams: Mapping[str, DataFrame],
     handle: Callable[[dict[str, DataFrame], int], object],
     checkpoint: str,
     every: str | None,
+    *,
+    store: bool = False,
 ) -> StreamingQuery:
-    """Advance several streams under one position, and hand over each one's new rows by name."""
+    """Advance several streams under one position, and hand over each one's new rows by name.
+
+    No filter reaches the sources of a batch, so any use of one stream's rows reads all columns of all streams.
+    A handler with many such uses should `store` the batch: it is then read once, into a folder per stream.
+    """
     columns = {name: stream.columns for name, stream in streams.items()}
     tagged = stack(stream.withColumn("_stream", F.lit(name)) for name, stream in streams.items())
 
     def separate(rows: DataFrame, batch: int) -> None:
+        rows = _stored_by_stream(rows, len(streams)) if store else rows
         handle({name: rows.where(F.col("_stream") == name).select(columns[name]) for name in columns}, batch)
 
     return for_each_batch(tagged, separate, checkpoint, every)

@@ -12,6 +12,7 @@ from stallmark.registry import QUERIES
 from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import Feeds
 from stallmark.sources.scratch import materialize
+from stallmark.streaming.layers import maintain_scorecard
 from tests.compare import assert_same_rows
 from tests.measure import records_moved
 
@@ -120,6 +121,19 @@ def test_the_scorecard_shuffles_the_orders_once_for_lines_and_reviews(cluster, t
     assert_same_rows(monthly, [("S1", 9_999, 495.0, 4.0), (None, 1, None, None)])
 
 
+def test_the_scorecard_stream_reads_each_row_from_its_sources_once(spark, namespace, tmp_path):
+    for day in (1, 2):
+        feeds = trading_days(spark, day, day + 1)
+        streams = {}
+        for feed in ("orders", "order_items", "order_reviews"):
+            rows, folder = feeds.named()[feed], str(tmp_path / feed)
+            rows.write.parquet(folder, "append")
+            streams[feed] = spark.readStream.schema(rows.schema).parquet(folder)
+        query = maintain_scorecard(feeds._replace(**streams), namespace)
+        query.awaitTermination()
+        assert sum(batch["numInputRows"] for batch in query.recentProgress) == 4 * ORDERS_PER_DAY
+
+
 # How often each check may go over the order lines, as a feed or as its own stored copy.
 PASSES = {
     "quarantine_audit": 1,

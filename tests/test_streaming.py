@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -16,6 +17,7 @@ from stallmark.sources.catalog import Namespace
 from stallmark.sources.feeds import Feeds
 from stallmark.streaming import month_close, queries
 from stallmark.streaming.layers import follow_csv_feeds
+from stallmark.streaming.runner import for_each_joint_batch
 from stallmark.streaming.summary import read_alerts, refresh_summary
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import local_path
@@ -75,6 +77,25 @@ def test_batches_restarts_and_a_replay_do_not_alter_the_result(streamed, odd_arc
     assert_matches_sql(streamed(name=name), TWINS[name], odd_archive)
 
 
+def test_a_stored_batch_keeps_nulls_repeats_and_empty_streams_and_is_then_freed(spark, namespace, tmp_path):
+    handed, files = [], set()
+
+    def handle(new: dict, _: int) -> None:
+        handed.append({feed: Counter(rows.collect()) for feed, rows in new.items()})
+        files.update(*(rows.inputFiles() for rows in new.values()))
+
+    feeds, setting = ("orders", "order_items"), spark.conf.get("spark.sql.files.openCostInBytes")
+    odd = {feed: odd_tables()[f"feed_{feed}"] * 2 for feed in feeds}
+    sent = [odd, {**odd, "orders": []}, dict.fromkeys(feeds, [])]
+    for wave in sent:
+        data = Dataset(spark, write_archive(tmp_path / "in", {f"feed_{feed}": rows for feed, rows in wave.items()}))
+        streams = {feed: data.feed_stream(feed) for feed in feeds}
+        for_each_joint_batch(streams, handle, namespace.checkpoint("joint"), None, store=True).awaitTermination()
+    assert handed == [{feed: Counter(rows) for feed, rows in wave.items()} for wave in sent]
+    assert files and not any(local_path(file).exists() for file in files)
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == setting
+
+
 def test_the_change_feed_hands_over_each_row_in_exactly_one_run(spark, namespace, tmp_path):
     rows = odd_tables()["serving_rows"]
     for wave in ({"serving_rows": rows[:100]}, {"serving_rows": rows[100:]}, {}):
