@@ -96,11 +96,14 @@ def sum_entries(entries: Iterable[DataFrame], keys: Sequence[str] = SELLER_MONTH
     return stack(entries).groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS))
 
 
-def measures(entries: Iterable[DataFrame]) -> DataFrame:
-    """The five measures of each seller-month that has an order. One without any values is null, not zero."""
+def measures(entries: Iterable[DataFrame], *, summed: bool = False) -> DataFrame:
+    """The five measures of each seller-month that has an order. One without any values is null, not zero.
+
+    If `summed`, the entries come from one `sum_entries`, and so need no shuffle.
+    """
     late = F.when(F.col("flags") > 0, F.col("late_orders"))
     revenue = F.when(F.col("prices") > 0, money_total(vast=STANDING_VAST))
-    totals = sum_entries(entries).where("order_rows > 0")
+    totals = (stack(entries) if summed else sum_entries(entries)).where("order_rows > 0")
     return totals.select(
         *SELLER_MONTH,
         "orders",

@@ -11,6 +11,7 @@ applying it again.
 """
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,10 +52,13 @@ def read_scorecard(namespace: Namespace) -> DataFrame:
     return scorecard_table(namespace).read().select(GOLD_SCHEMA.names)
 
 
-def apply_increment(namespace: Namespace, increment: Feeds, batch: str) -> bool:
+def apply_increment(namespace: Namespace, increment: Feeds, batch: str, *, stored: bool = False) -> bool:
     """Apply the feed rows known by the name `batch`. Returns False if that was done before.
 
     The first increment builds the tables. The result always equals a full rebuild from all increments.
+
+    A later increment reads each of its feeds once, and keeps a copy of what it needs again. Pass `stored` to
+    spare that copy if the feeds are already columnar files that hold nothing but the increment.
     """
     if not re.fullmatch(r"\w[\w.-]*", batch):
         raise ValueError(f"an increment is named with letters, digits, '_', '.' and '-', not {batch!r}")
@@ -63,9 +67,12 @@ def apply_increment(namespace: Namespace, increment: Feeds, batch: str) -> bool:
         return False
     _take_turn(namespace, batch)
     (namespace.folder / "increments" / "started").write_text(batch)
+    built = bool(done.children())
     with Scratch(namespace.spark) as scratch:
+        if built and not stored:
+            increment = _store_orders_and_lines(increment, scratch)
         held = _merge_into_silver(namespace, increment, batch, scratch)
-        if done.children():
+        if built:
             _update(namespace, held, batch, scratch)
         else:
             _build(namespace, batch)
@@ -92,6 +99,13 @@ def _take_turn(namespace: Namespace, batch: str) -> None:
         raise RuntimeError(f"increment {previous!r} was interrupted; apply it again first")
 
 
+def _store_orders_and_lines(increment: Feeds, scratch: Scratch) -> Feeds:
+    """Several steps read these two feeds, and each would parse their files or filter their archive again."""
+    writes = [partial(scratch.store, rows) for rows in (increment.orders, increment.order_items)]
+    orders, lines = concurrently(increment.orders.sparkSession, writes)
+    return increment._replace(orders=orders, order_items=lines)
+
+
 def _merge_into_silver(namespace: Namespace, increment: Feeds, batch: str, scratch: Scratch) -> DataFrame:
     """Store the increment's rows, and return how the orders that any of them name stood before it."""
 
@@ -103,22 +117,21 @@ def _merge_into_silver(namespace: Namespace, increment: Feeds, batch: str, scrat
         if waiting and batch in master.partitions():
             lines.release(master.read([batch]))
 
-    def reviews() -> None:
-        review_table(namespace).add_batch(clean_reviews(increment.order_reviews), batch)
-
-    def orders() -> DataFrame:
-        naming = (increment.orders, increment.order_items, increment.order_reviews)
+    def reviews_and_orders() -> DataFrame:
+        reviews = review_table(namespace)
+        reviews.add_batch(clean_reviews(increment.order_reviews), batch)
+        naming = (increment.orders, increment.order_items, reviews.read([batch]))
         held = held_orders(namespace, stack(rows.select("order_id") for rows in naming), batch, scratch)
         add_winners(namespace, increment.orders, held, batch)
         return held
 
-    return concurrently(namespace.spark, [orders, sellers_and_lines, reviews])[0]
+    return concurrently(namespace.spark, [reviews_and_orders, sellers_and_lines])[0]
 
 
 def _build(namespace: Namespace, batch: str) -> None:
     orders, ledger = version_table(namespace).read([batch]), ledger_table(namespace)
     ledger.add_batch(gold.sum_entries([gold.order_entries(orders), *_new_facts(namespace, orders, batch)]), batch)
-    rows = gold.with_seller_state(gold.measures([ledger.read()]), seller_table(namespace).read())
+    rows = gold.with_seller_state(gold.measures([ledger.read()], summed=True), seller_table(namespace).read())
     scorecard_table(namespace).overwrite_partitions(rows)
 
 
@@ -156,9 +169,14 @@ def _order_changes(namespace: Namespace, changed: DataFrame, batch: str) -> list
         "review_score",
         "stack(2, 1, seller_id, month, -1, _replaced.seller_id, _replaced.month) AS (sign, seller_id, month)",
     )
+    versions = changed.selectExpr(
+        "order_id",
+        "_replaced IS NOT NULL AS replaces",
+        "stack(2, 1, seller_id, month, late, -1, _replaced.seller_id, _replaced.month, _replaced.late) "
+        "AS (sign, seller_id, month, late)",
+    )
     return [
-        gold.order_entries(changed),
-        gold.order_entries(changed.where("_replaced IS NOT NULL").select("order_id", "_replaced.*"), sign=-1),
+        gold.order_entries(versions.where("sign > 0 OR replaces"), "sign"),
         gold.line_entries(lines.dropna(subset="month"), "sign"),
         gold.review_entries(reviews.dropna(subset=SELLER_MONTH), "sign"),
     ]

@@ -56,7 +56,7 @@ def maintain_scorecard(feeds: Feeds, namespace: Namespace, every: str | None = N
     def apply(new: dict[str, DataFrame], batch: int) -> None:
         name = f"stream-{batch}"
         fixed = {} if feeds.sellers.isStreaming else {"sellers": unstored_sellers(name)}
-        apply_increment(namespace, Feeds(**new, **fixed), name)
+        apply_increment(namespace, Feeds(**new, **fixed), name, stored=True)
 
     streams = {feed: rows for feed, rows in feeds.named().items() if rows.isStreaming}
     return for_each_joint_batch(streams, apply, namespace.checkpoint("gold_seller_month"), every, store=True)

@@ -6,7 +6,7 @@ from stallmark.dataset import Dataset
 from stallmark.plans.bronze import read_bronze, store_bronze, with_row_hash
 from stallmark.plans.end_to_end import TOTALS, store_checks
 from stallmark.plans.gold import build_gold, monthly_measures
-from stallmark.plans.incremental import apply_increment
+from stallmark.plans.incremental import apply_increment, read_scorecard
 from stallmark.plans.silver import build_silver, check_sellers, clean_orders, orphans, read_silver
 from stallmark.registry import QUERIES
 from stallmark.sources.catalog import Namespace
@@ -56,6 +56,14 @@ def test_a_day_costs_a_fraction_of_a_rebuild_however_long_the_history(spark, tmp
         assert after_two_years[kind] < 1.5 * after_a_quarter[kind]
 
 
+def test_an_increment_goes_over_the_archive_that_it_is_taken_from_once(spark, namespace, tmp_path):
+    archive = trading_days(spark, 900, 1001)
+    apply_increment(namespace, trading_days(spark, 999, 1000), "history")
+    moved = records_moved(spark, tmp_path, lambda: apply_increment(namespace, archive.since("2022-09-27"), "day"))
+    assert moved["read"] < 1.2 * sum(rows.count() for rows in archive)
+    assert read_scorecard(namespace).selectExpr("sum(orders)").first()[0] == 3 * ORDERS_PER_DAY
+
+
 def test_a_stored_row_hash_takes_little_more_than_its_32_bytes(spark, namespace):
     table = namespace.table("hashes")
     table.overwrite(with_row_hash(spark.range(0, 20_000, 1, 1).selectExpr("string(id) AS id")).select("_row_hash"))

@@ -75,6 +75,29 @@ def test_an_increment_restates_only_what_it_affects_and_only_once(spark, built):
     assert untouched and data_files(scorecard_table(built), f"month={MAY}") == untouched
 
 
+def test_increments_keep_null_ids_and_repeats_and_may_be_empty(spark, namespace):
+    # Made up for the test: an order without seller, month or late flag, and rows without an order id.
+    unplaced = ("X", None, None, None, None, "2025-01-09", None)
+    nameless = [(None, *order(0, "A", month, 2)[1:]) for month in (JANUARY, FEBRUARY)]
+    first = bronze(spark, "2025-06-01", sellers=[("A", "KA", None)], orders=[unplaced, nameless[0]])
+    second = bronze(
+        spark,
+        orders=[("X", *order(0, "A", MARCH, 9)[1:]), nameless[1], ("Y", *unplaced[1:])] * 2,
+        order_items=[(order_id, *line(0, "A", "2.5")[1:]) for order_id in ("X", "X", None)],
+        order_reviews=[("RV1", order_id, score, None) for order_id, score in ("X1", "X1", "X4", (None, "5"))],
+    )
+    for batch, increment in {"first": first, "second": second, "empty": bronze(spark)}.items():
+        assert apply_increment(namespace, increment, batch)
+    assert_same_rows(
+        read_scorecard(namespace),
+        [
+            ("A", "KA", FEBRUARY, 0, None, 0, None, None),
+            ("A", "KA", MARCH, 1, 5.0, 1, 1.0, 2.0),
+            (None, None, None, 1, None, None, None, None),
+        ],
+    )
+
+
 def test_an_increment_that_is_stopped_after_each_write_doubles_nothing(spark, built):
     increment = bronze(spark, **SECOND)
     for name in ("silver_order_versions", "silver_items", "silver_rejects", "gold_ledger", "gold_seller_month"):
